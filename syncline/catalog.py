@@ -39,14 +39,11 @@ class Module:
 
 
 class Catalog:
-    """A set of modules with distinct names and id prefixes."""
+    """A set of modules with distinct names. It refuses to resolve ids if two of them share a prefix."""
 
     def __init__(self, modules: Iterable[Module]):
         self._modules = sorted(modules, key=lambda module: module.name)
-        for attribute in ("name", "id_prefix"):
-            counts = Counter(getattr(module, attribute) for module in self._modules)
-            if repeated := sorted(value for value, count in counts.items() if count > 1):
-                raise ValueError(f"the catalog describes a module {attribute} twice: {repeated}")
+        _refuse_repeats("module", self.names)
 
     @classmethod
     def from_settings(cls, settings: DataFrame) -> "Catalog":
@@ -129,6 +126,7 @@ class Catalog:
         return self._lookup("copied_fields", "array<string>", module)
 
     def _names_by_prefix(self) -> Column:
+        _refuse_repeats("id prefix", (module.id_prefix for module in self))
         return constant({module.id_prefix: module.name for module in self}, "map<string,string>")
 
     def _lookup(self, attribute: str, data_type: str, module: ColumnOrName) -> Column:
@@ -138,3 +136,8 @@ class Catalog:
 
 def _distinct_names(names: Iterable[str | None] | None) -> tuple[str, ...]:
     return tuple(dict.fromkeys(name for name in names or () if name is not None))
+
+
+def _refuse_repeats(what: str, values: Iterable[str]) -> None:
+    if repeated := sorted(value for value, count in Counter(values).items() if count > 1):
+        raise ValueError(f"the catalog describes the same {what} twice: {repeated}")

@@ -7,7 +7,7 @@ A name mapped to JSON null is *sent as null*, which clears the field. A name out
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from syncline.functions.json_values import ColumnOrName, as_column, as_json_string, json_null
+from syncline.functions.json_values import ColumnOrName, as_column, as_json_string, fields_of, json_null, member, quoted
 
 OWNER_FIELD = "assigned_user_id"
 
@@ -28,6 +28,17 @@ def with_texts(fields: ColumnOrName, **texts: ColumnOrName) -> Column:
     return overlay(fields, F.create_map(*entries))
 
 
+def json_with_id(text: str, parsed: str, record_id: ColumnOrName) -> Column:
+    """JSON ``text``, whose ``parsed`` object may be null, with its ``id`` member set.
+
+    An object that has members but no id yet, the usual case, is extended without being written anew.
+    """
+    members = F.regexp_replace(text, r"\A\s*\{", "")
+    is_extensible = F.col(parsed).isNotNull() & member(parsed, "id").isNull() & F.col(text).contains(":")
+    extended = F.concat(F.lit('{"id":'), quoted(record_id), F.lit(","), members)
+    return F.when(is_extensible, extended).otherwise(F.to_json(with_texts(fields_of(parsed), id=record_id)))
+
+
 def keep(fields: ColumnOrName, names: ColumnOrName) -> Column:
     """The sent fields that are among ``names``."""
     return F.map_filter(fields, lambda name, _: F.array_contains(names, name))

@@ -11,6 +11,7 @@ from syncline.functions.json_values import (
     if_opens_with,
     member,
     non_empty,
+    opens_with,
     string_of,
     text_of,
     with_computed,
@@ -38,9 +39,7 @@ def decode_changes(messages: DataFrame, catalog: Catalog) -> DataFrame:
     parsed = with_json(messages, key=if_opens_with("msg_key", "{"), record="msg_value")
     op_name = text_of("key", "operation")
     named_id = F.when(op_name == UPDATE, member("record", "id")).when(op_name == DELETE, F.col("record"))
-    named = with_computed(
-        parsed, op_name=op_name, module_name=text_of("key", "module"), named_id=string_of(named_id)
-    )
+    named = with_computed(parsed, op_name=op_name, module_name=text_of("key", "module"), named_id=string_of(named_id))
     is_replicated = F.col("module_name").isin(catalog.replicated().names).eqNullSafe(True)
     status = (
         F.when(F.col("key").isNull(), "bad_key")
@@ -62,6 +61,11 @@ def valid_changes(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("source_id").isNotNull())
 
 
+def only_deletes(changes: DataFrame) -> DataFrame:
+    """The deletes. The test on the raw value runs ahead of the decoding, so no update is parsed."""
+    return changes.where(is_delete() & opens_with("msg_value", '"'))
+
+
 def quarantined(decoded: DataFrame) -> DataFrame:
     """The messages that cannot be applied, as they came, with their ``reason``."""
     refused = decoded.where(F.col("status").isin(*QUARANTINE_REASONS))

@@ -49,7 +49,8 @@ def in_waves(commands: DataFrame, wave_size: int) -> Iterator[DataFrame]:
         yield commands
         return
     in_order = stage(commands.orderBy("command_no"))
-    ends = in_order.select(F.percentile_approx("command_no", [n / waves for n in range(1, waves)], 10 * waves)).first()[0]
+    shares = [wave / waves for wave in range(1, waves)]
+    ends = in_order.select(F.percentile_approx("command_no", shares, accuracy=100 * waves)).first()[0]
     number = F.col("command_no")
     for after, until in pairwise([None, *sorted(set(ends)), None]):
         yield in_order.where(F.lit(after is None) | (number > after)).where(F.lit(until is None) | (number <= until))

@@ -1,6 +1,6 @@
 """Joins and per-key picks that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +42,15 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _pick(choose, rows, keys, order, values, totals) -> DataFrame:
+def _pick(
+    choose: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    totals: dict[str, Column],
+) -> DataFrame:
     picked = choose(F.struct(*order, *values), F.struct(*order)).alias("_picked")
-    grouped = rows.groupBy(*keys).agg(picked, *(total.alias(name) for name, total in totals.items()))
+    # This aggregate sorts, which is quickest when the most specific key leads.
+    grouped = rows.groupBy(*reversed(keys)).agg(picked, *(total.alias(name) for name, total in totals.items()))
     return grouped.select(*keys, "_picked.*", *totals)

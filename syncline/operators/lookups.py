@@ -38,14 +38,20 @@ def find_versions(gets: DataFrame, versions: DataFrame) -> DataFrame:
     ``versions`` are records that were current between the positions ``opens`` and ``closes``. The
     result has ``at`` and their columns.
     """
-    key = [*_PROBE, "created"]
     searched = _searched(gets)
     versions = in_modules(versions, list(searched)).withColumn("span", F.struct("record_no", "opens"))
-    probes = _probes(gets, "at", F.coalesce(F.col("asked_at").cast("string"), F.lit("")).alias("created"))
+    # The time asked for is part of the key. Wrapped in a struct, "no time" is a value like any other.
+    probes = _probes(gets, "at", F.struct("asked_at").alias("when"))
+    is_dated = F.col("when.asked_at").isNotNull()
+    asked = probes.groupBy(*_PROBE).agg(F.bool_and(is_dated).alias("all_dated"), F.bool_or(is_dated).alias("any_dated"))
+
     entries = _entries(versions, searched, "span", "opens", "closes", "created_at")
-    entries = entries.withColumn("created", F.explode(F.array(F.lit(""), F.col("created_at").cast("string"))))
-    wanted = skew_join(entries, probes.select(*key).distinct(), key, "left_semi")
-    hits = match_spans(probes, wanted, key).select("at", "span")
+    spans = (
+        skew_join(entries, asked, _PROBE, "inner")
+        .withColumn("is_dated", F.explode(F.array_distinct(F.array("all_dated", "any_dated"))))
+        .withColumn("when", F.struct(F.when(F.col("is_dated"), F.col("created_at")).alias("asked_at")))
+    )
+    hits = match_spans(probes, spans, [*_PROBE, "when"]).select("at", "span")
     return skew_join(hits, versions, ["span"], "inner").drop("span")
 
 

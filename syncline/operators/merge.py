@@ -14,7 +14,7 @@ from syncline.functions.json_values import fields_of, with_objects
 from syncline.operators.joins import union_all
 from syncline.operators.records import RECORD_COLUMNS, IdIssuer, as_records
 
-_RECORD = ("module_name", "record_no", "origin")
+_RECORD = ("record_no", "origin", "module_name")
 
 
 def net_writes(writes: DataFrame) -> DataFrame:

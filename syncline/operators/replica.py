@@ -15,8 +15,8 @@ from syncline.functions.json_values import (
     with_computed,
     with_objects,
 )
-from syncline.functions.messages import DELETE, TOPIC_ORDER
-from syncline.operators.changes import RECORD_KEY, UPSERT, is_delete, net_changes
+from syncline.functions.messages import TOPIC_ORDER
+from syncline.operators.changes import RECORD_KEY, UPSERT, is_delete, net_changes, only_deletes
 from syncline.operators.joins import first_per_key, skew_join, union_all
 from syncline.operators.records import IdIssuer, as_records, new_origin, replicas, with_source_id
 from syncline.operators.timelines import Timeline, running_count
@@ -72,7 +72,7 @@ def mark_first_matches(matches: DataFrame) -> DataFrame:
 
 def pair_deletes(changes: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
     """Give the n-th delete of a source id the n-th of its replicas, by record number, if there is one."""
-    deletes = stage(distinct_messages(changes.where(is_delete()).select(*RECORD_KEY, *TOPIC_ORDER)))
+    deletes = stage(distinct_messages(only_deletes(changes).select(*RECORD_KEY, *TOPIC_ORDER)))
     matches = stage(find_replicas(deletes, records, catalog))
 
     def in_turn(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -91,9 +91,8 @@ def replication_commands(changes: DataFrame, records: DataFrame, catalog: Catalo
         F.size(F.map_filter("fields", lambda _, value: F.is_variant_null(value))).alias("null_fields"),
         F.to_json("fields").alias("element_json"),
     )
-    deleted = changes.where(is_delete())
     stored = first_matches(replicas(records, catalog).withColumnRenamed("record_id", "target_id"))
-    deletes = skew_join(deleted, stored, RECORD_KEY, "inner").select(*origin, F.lit(DELETE).alias("op_name"), "target_id")
+    deletes = skew_join(only_deletes(changes), stored, RECORD_KEY, "inner").select(*origin, "op_name", "target_id")
     return union_all(upserts, deletes)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from syncline.catalog import Catalog
 from syncline.defaults import TICKET_KEY_FIELD
-from syncline.functions.fields import keep, overlay, with_texts
+from syncline.functions.fields import json_with_id, keep, overlay
 from syncline.functions.json_values import fields_of, text_of, with_objects
 from syncline.functions.messages import LOG_ORDER, POSITION
 from syncline.operators.joins import first_per_key, skew_join, union_all
@@ -146,7 +146,7 @@ def _replies(answered: DataFrame, failures: DataFrame, routing: Routing) -> Data
     notices = with_objects(answered, stored="record_json").select(
         *request,
         "record_ref",
-        F.to_json(with_texts(fields_of("stored"), id="record_id")).alias("msg_value"),
+        json_with_id("record_json", "stored", "record_id").alias("msg_value"),
         F.when(F.col("is_ticket"), F.array(notify, ticket)).otherwise(F.array(notify)).alias("addresses"),
     )
     errors = failures.select(

@@ -114,7 +114,8 @@ class Timeline:
 
     def with_running(self, **values: Running) -> "Timeline":
         """Add running values as new columns. A further call may build on them."""
-        group = self.keys if self._is_hot is None else [*self.keys, "_slice"]
+        # Sorting is quickest when the most specific key leads.
+        group = [*reversed(self.keys), *([] if self._is_hot is None else ["_slice"])]
         window = Window.partitionBy(*group).orderBy(*self.order)
         rows = self._rows.withColumns({name: value.within(window) for name, value in values.items()})
         if self._is_hot is not None:

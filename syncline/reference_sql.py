@@ -1,0 +1,17 @@
+"""The jobs' results stated in plain DuckDB SQL, as a second opinion for the tests and for readers.
+
+A job's statement is the file of its name in the ``sql`` folder of its package. It assumes the
+default settings, reads the input tables as views and may use the parsed tables of ``parsed_tables.sql``.
+"""
+
+from importlib.resources import files
+
+
+def reference_sql() -> dict[str, str]:
+    """One self-contained statement for each job that has one."""
+    parsed_tables = files("syncline.sources").joinpath("parsed_tables.sql").read_text(encoding="utf-8")
+    return {
+        path.name.removesuffix(".sql"): f"{parsed_tables}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        for package in ("syncline.plans", "syncline.streaming")
+        for path in files(package).joinpath("sql").iterdir()
+    }

@@ -4,6 +4,7 @@ Documents are read as whole texts and parsed afterwards. Spark's own JSON reader
 arrays, repeated members and trailing text, and could not hand a broken file over unchanged.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +13,20 @@ from syncline.sources.tables import stream_reader
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, file_text)`` for every file of a folder, empty ones included.
+    """``(file_name, file_text)`` for every file of a folder, empty ones included."""
+    return _named_texts(spark.read.text(folder, wholetext=True)).unionByName(empty_files(spark, folder))
 
-    Spark lists empty files but never opens them, so the texts are joined to its listing.
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, file_text)`` for the files of no bytes, which Spark lists but never scans.
+
+    No file is opened for this.
     """
-    files = spark.read.text(folder, wholetext=True)
-    listing = spark.createDataFrame(((path,) for path in files.inputFiles()), "path string")
-    names = listing.select(_decoded(F.substring_index("path", "/", -1)).alias("file_name"))
-    return names.join(_named_texts(files), "file_name", "left").fillna({"file_text": ""})
+    files = spark.read.format("binaryFile").load(folder)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    names = listed.select(_decoded(F.substring_index("path", "/", -1)).alias("file_name"))
+    scanned = files.select(_decoded(F.col("_metadata.file_name")).alias("file_name"))
+    return names.join(scanned, "file_name", "left_anti").withColumn("file_text", F.lit(""))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from syncline.operators.joins import last_per_key
+from syncline.operators.joins import last_per_key, skew_join
 from syncline.sources import folders
+from syncline.sources.tables import read_folders
 
 # A snapshot holds all rows, a merge all changes since the snapshot, a delta those of one batch.
-_SNAPSHOT, _MERGE, _DELTA = "snapshot", "merge", "delta"
+# Under the same batch id each supersedes the ones that sort before it.
+_DELTA, _MERGE, _SNAPSHOT = "delta", "merge", "snapshot"
 _SEED_BATCH = -1
 
 
@@ -58,10 +60,8 @@ class KeyedTable:
         stored = self._scan(snapshot, matching).select(*self._columns)
         if not changes:
             return stored
-        newest = self._newest(changes, matching)
-        changed_keys = self._scan(changes, matching).select(*self.keys)
-        kept = stored.join(changed_keys, list(self.keys), "left_anti")
-        return newest.where(~F.col("_removed")).select(*self._columns).unionByName(kept)
+        changed = self._newest(changes, matching).where(~F.col("_removed")).select(*self._columns)
+        return changed.unionByName(stored.join(self._scan(changes, matching), list(self.keys), "left_anti"))
 
     def is_empty(self, before: int) -> bool:
         """Whether nothing at all was written ahead of that batch."""
@@ -74,14 +74,15 @@ class KeyedTable:
 
     def commit(self, batch_id: int, rows: DataFrame, removed: Column | bool = False) -> None:
         """Replace the rows with these keys, or delete those for which ``removed`` holds."""
-        delta = rows.select(*self._columns, F.lit(removed).alias("_removed"), F.lit(batch_id).cast("bigint").alias("_batch"))
+        marks = F.lit(removed).alias("_removed"), F.lit(batch_id).cast("bigint").alias("_batch")
+        delta = rows.select(*self._columns, *marks)
         delta.write.mode("overwrite").parquet(self._folder(_Part(batch_id, _DELTA)))
         self._compact(batch_id)
 
     def accumulate(self, batch_id: int, rows: DataFrame, **totals: Column) -> None:
         """Fold ``rows`` into the stored ones by aggregates that can be applied to their own result."""
         if not self.is_empty(batch_id):
-            rows = rows.unionByName(self.read(batch_id, matching=rows.select(*self.keys)))
+            rows = rows.unionByName(self.read(batch_id, matching=rows.select(*self.keys).distinct()))
         self.commit(batch_id, rows.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items())))
 
     def _compact(self, batch_id: int) -> None:
@@ -110,15 +111,14 @@ class KeyedTable:
         return snapshot, changes
 
     def _scan(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _batch bigint")
-        rows = reader.parquet(*map(self._folder, parts))
-        if not parts:
-            return rows.limit(0)
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        schema = f"{self.schema}, _removed boolean, _batch bigint"
+        rows = read_folders(self.spark, [self._folder(part) for part in parts], schema)
+        return rows if matching is None else skew_join(rows, matching, matching.columns, "left_semi")
 
     def _newest(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(parts, matching)
         values = [name for name in self._columns if name not in self.keys]
-        return last_per_key(self._scan(parts, matching), self.keys, ["_batch"], [*values, "_removed"])
+        return rows if len(parts) == 1 else last_per_key(rows, self.keys, ["_batch"], [*values, "_removed"])
 
     def _size(self, parts: list[_Part]) -> int:
         return sum(folders.size_in_bytes(self.spark, self._folder(part)) for part in parts)

@@ -1,7 +1,11 @@
 """The input tables, with their declared schemas, and plain Parquet outputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from syncline.sources import folders
 
@@ -40,7 +44,7 @@ SCHEMAS = {
     "outbox_messages": "message_no bigint, topic string, msg_key string, msg_value string",
 }
 
-_SPREAD_SIZES = range(256 << 10, 1 << 30)
+_SPREAD_SIZES = range(128 << 10, 1 << 30)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = True) -> DataFrame:
@@ -73,6 +77,18 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows of several Parquet folders; without any, a table that the planner knows to be empty."""
+    if not paths:
+        return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*").limit(0)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_committed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of those subfolders of ``path`` whose write ran to its end."""
+    return read_folders(spark, folders.committed_children(spark, path), schema)
+
+
 def _spread(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     if folders.size_in_bytes(spark, path) not in _SPREAD_SIZES:

@@ -5,32 +5,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from syncline.defaults import DEFAULT_TOPIC, FEED_KEY, PERIOD
 from syncline.operators.activity import activity_messages, daily_totals, parse_activity, unreadable_files
-from syncline.sources.json_files import stream_files
+from syncline.sources.json_files import empty_files, stream_files
 from syncline.sources.keyed_tables import KeyedTable
-from syncline.sources.tables import stream_table
+from syncline.sources.tables import stream_table, write_table
 from syncline.sources.topics import Publisher, TopicFolder
 from syncline.streaming.batches import start_batches, write_batch
 from syncline.workspace import cache, fresh_folder
 
 
 def start_file_feed(
-    files: DataFrame,
+    spark: SparkSession,
+    folder: str,
     publisher: Publisher,
     out_dir: str,
     *,
     topic: str = DEFAULT_TOPIC,
     key: str = FEED_KEY,
     period: str | None = PERIOD,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Publish each readable ``(file_name, file_text)`` once. The others go to ``quarantine``."""
+    """Publish each readable file that appears in ``folder``, once. The others go to ``quarantine``.
+
+    The stream never delivers an empty file, so those are listed apart, in ``empty_files``.
+    """
 
-    def publish(parsed: DataFrame, batch_id: int) -> None:
-        # Tiny input files make many tiny tasks; their rows are regrouped into files of a sensible size.
-        parsed = cache(parsed.hint("rebalance"))
+    def publish(files: DataFrame, batch_id: int) -> None:
+        # Tiny input files make many tiny tasks; their rows are regrouped into tasks of a sensible size.
+        parsed = cache(parse_activity(files.hint("rebalance")))
         publisher.publish(activity_messages(parsed, topic, key), ["file_name"], batch_id)
         write_batch(unreadable_files(parsed), f"{out_dir}/quarantine", batch_id)
+        write_table(empty_files(spark, folder), f"{out_dir}/empty_files")
 
-    return start_batches(parse_activity(files), publish, f"{out_dir}/checkpoint", period)
+    return start_batches(stream_files(spark, folder, files_per_batch), publish, f"{out_dir}/checkpoint", period)
 
 
 def feed_folder(
@@ -46,8 +52,9 @@ def feed_folder(
     """Publish each new activity file of a folder in its fixed schema, and return all published so far."""
     out_dir = out_dir or fresh_folder(spark)
     topics = TopicFolder(spark, f"{out_dir}/topics")
-    files = stream_files(spark, folder, files_per_batch)
-    start_file_feed(files, topics, out_dir, topic=topic, key=key, period=period).awaitTermination()
+    start_file_feed(
+        spark, folder, topics, out_dir, topic=topic, key=key, period=period, files_per_batch=files_per_batch
+    ).awaitTermination()
     return topics.read("file_name string, topic string, msg_key string, msg_value string")
 
 

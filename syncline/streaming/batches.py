@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from syncline.sources import folders
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.workspace import scratch
 
@@ -38,11 +37,6 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """What the finished batches wrote with ``write_batch``."""
-    return spark.read.schema(schema).parquet(*folders.committed_children(spark, path))
-
-
 @dataclass(frozen=True)
 class DeliveredOffsets:
     """Remembers which messages a stream has had, in one bit each, to drop redeliveries however late.

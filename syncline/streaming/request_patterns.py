@@ -12,9 +12,9 @@ from syncline.operators.joins import skew_join, union_all
 from syncline.operators.requests import CREATE, GET, REVISE, decode_elements, decode_keys, dispatch_requests, is_kind
 from syncline.routing import DEFAULT_ROUTING, Routing
 from syncline.sources.keyed_tables import KeyedTable
-from syncline.sources.tables import stream_table
+from syncline.sources.tables import read_committed, stream_table
 from syncline.sources.topics import subscribe
-from syncline.streaming.batches import DeliveredOffsets, read_batches, start_batches, write_batch
+from syncline.streaming.batches import DeliveredOffsets, start_batches, write_batch
 from syncline.workspace import cache, fresh_folder
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -167,7 +167,7 @@ def save_signed_match_stream(
     out_dir = out_dir or fresh_folder(spark)
     messages = stream_table(spark, data_dir, "request_messages", files_per_batch)
     start_signed_matches(messages, out_dir, window_seconds=window_seconds, period=period).awaitTermination()
-    return read_batches(spark, f"{out_dir}/pairs", _PAIR_SCHEMA)
+    return read_committed(spark, f"{out_dir}/pairs", _PAIR_SCHEMA)
 
 
 def _kept_table(spark: SparkSession, out_dir: str) -> KeyedTable:

@@ -1,12 +1,15 @@
+import functools
 import os
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
+from unittest import mock
 
 import pytest
 
 from syncline.operators.timelines import MIN_SLICE_ROWS_SETTING
 from syncline.session import build_session
+from syncline.workspace import scratch
 from tests.odd_tables import OddTables
-from tests.support import read_dataset, write_dataset
+from tests.support import read_dataset, run_job, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
+        # Any plan that joins without a condition fails.
+        "spark.sql.crossJoin.enabled": "false",
         # No result may depend on the session's time zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -52,3 +57,38 @@ def sample():
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).build())
+
+
+@pytest.fixture(scope="session")
+def run_on_sample(spark, sample, tmp_path_factory):
+    """Run a job on the sample tables once per session; later calls get the same result and outputs."""
+
+    @functools.cache
+    def run(job_name):
+        return run_job(spark, job_name, sample, tmp_path_factory.mktemp(job_name))
+
+    return run
+
+
+@pytest.fixture
+def dataset(tmp_path):
+    """Write the given tables, and the others empty, to this test's input folder."""
+    return functools.partial(write_dataset, tmp_path / "data")
+
+
+@pytest.fixture
+def out(tmp_path):
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def crash_after_batch():
+    """Within the block, a stream fails after a batch has written everything but before Spark notes it."""
+
+    @contextmanager
+    def crashing_scratch():
+        with scratch():
+            yield
+        raise RuntimeError("a made-up crash")
+
+    return functools.partial(mock.patch, "syncline.streaming.batches.scratch", crashing_scratch)

@@ -157,7 +157,7 @@ class OddTables:
             "sessionID": self._any("made-up-session", "", None),
             "nameOrId": self._mostly(self._any(self._id(table, 1000), *_PLAIN[:3]), *_ODD),
             "nameOrIdFieldName": self._mostly(self._any(*_MODULES[table]["field_names"][:4]), None, "", "extra", share=0.93),
-            "date": self._any(None, "", self._time_text(), self._any(None, "2020-01-27")),
+            "date": self._any(None, "", self._time_text(), "2020-01-27"),
         }
         return table, self._json(key)
 

@@ -1,6 +1,7 @@
 """The write commands and record queries."""
 
 import re
+from typing import NamedTuple
 
 from tests.sequential.values import (
     as_object,
@@ -19,6 +20,14 @@ OPERATIONS = ("create", "upsert", "update", "revise", "delete")
 SUCCESSES = ("created", "updated", "deleted")
 
 
+class Applied(NamedTuple):
+    """The final records, the command that last set each written field, and every command's outcome."""
+
+    store: dict
+    set_by: dict
+    outcomes: list
+
+
 def judge(tables, command, store):
     """The outcome of one command against ``store``, and the record that it concerns."""
     operation, module, element = command["op_name"], command["element_type"], as_object(command["element_json"])
@@ -45,13 +54,14 @@ def judge(tables, command, store):
 
 
 def apply(tables, *operations, as_stored=False):
-    """The final records, and for each written one the command that last set each of its fields."""
-    store, original, set_by, made = stored_records(tables), stored_records(tables), {}, {}
+    store, original = stored_records(tables), stored_records(tables)
+    set_by, made, outcomes = {}, {}, []
     for command in by(tables["write_commands"], "command_no"):
         operation, module = command["op_name"], command["element_type"]
         if operation not in operations:
             continue
         outcome, ref = judge(tables, command, original if as_stored else store)
+        outcomes.append((command["command_no"], outcome))
         if outcome == "deleted":
             del store[module, ref]
         elif outcome in SUCCESSES:
@@ -61,11 +71,11 @@ def apply(tables, *operations, as_stored=False):
                 ref = made.setdefault((module, command["search_on"], field(sent, command["search_on"])), ref)
             store[module, ref] = sent if operation == "update" else store.get((module, ref), {}) | sent
             set_by.setdefault((module, ref), {}).update(dict.fromkeys(sent, command["command_no"]))
-    return store, set_by
+    return Applied(store, set_by, outcomes)
 
 
 def _written_fields(tables, operation):
-    store, set_by = apply(tables, operation)
+    store, set_by, _ = apply(tables, operation)
     for (module, ref), numbers in set_by.items():
         yield from ((ref, name, module, text(value), numbers.get(name)) for name, value in store[module, ref].items())
 
@@ -83,7 +93,7 @@ def record_revise(tables):
 
 
 def record_upsert(tables):
-    store, set_by = apply(tables, "upsert", as_stored=True)
+    store, set_by, _ = apply(tables, "upsert", as_stored=True)
     return filled_fields({name: store[name] for name in set_by})
 
 

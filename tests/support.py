@@ -1,5 +1,6 @@
 """Helpers for writing test tables and comparing results."""
 
+import inspect
 import re
 from collections import Counter
 from pathlib import Path
@@ -8,8 +9,10 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from syncline.jobs import JOBS
 from syncline.sources.tables import SCHEMAS
 from tests.odd_tables import MODULE_SETTINGS
+from tests.sequential import model_of
 from tests.sequential.values import UNREADABLE, compact, parse
 
 _ARROW_TYPES = {
@@ -40,6 +43,23 @@ class Dataset(NamedTuple):
     tables: dict
 
 
+class Result(NamedTuple):
+    columns: list
+    rows: list
+    out_dir: str | None = None
+
+    @classmethod
+    def of(cls, frame, out_dir=None):
+        return cls(frame.columns, frame.collect(), out_dir)
+
+
+def run_job(spark, job_name, dataset, out_dir, **settings):
+    job = JOBS[job_name]
+    if "out_dir" in inspect.signature(job).parameters:
+        settings["out_dir"] = str(out_dir)
+    return Result.of(job(spark, dataset.path, **settings), str(out_dir))
+
+
 def write_rows(folder, table, rows):
     """Add one file of rows, given as dicts or as tuples, to a table."""
     columns = (column.split() for column in SCHEMAS[table].split(","))
@@ -61,29 +81,36 @@ def read_dataset(folder):
     return Dataset(str(folder), {table: pq.read_table(f"{folder}/{table}.parquet").to_pylist() for table in SCHEMAS})
 
 
-def read_output(folder):
+def read_output(*path):
     """The rows of a written Parquet folder, as dicts."""
-    return pq.read_table(folder).to_pylist()
+    return pq.read_table(Path(*path)).to_pylist()
 
 
 def rows_of(frame):
     return Counter(tuple(row) for row in frame.collect())
 
 
-def assert_result(job_name, frame, expected):
+def assert_result(job_name, result, expected):
     """Compare a job's result with the expected rows, in any order."""
-    frame = frame.drop(_CHOSEN_COLUMNS.get(job_name, ""))
-    is_json = [name == _JSON_COLUMNS.get(job_name) for name in frame.columns]
+    columns = [name for name in result.columns if name != _CHOSEN_COLUMNS.get(job_name)]
 
-    def comparable(row):
-        assert len(row) == len(is_json)
-        return tuple(_canonical(value) if flag else _rounded(value) for value, flag in zip(row, is_json))
+    def comparable(values):
+        pairs = zip(columns, values, strict=True)
+        return tuple(_canonical(each) if name == _JSON_COLUMNS.get(job_name) else _rounded(each) for name, each in pairs)
 
-    actual, expected = Counter(map(comparable, frame.collect())), Counter(map(comparable, expected))
+    actual = Counter(comparable([row[name] for name in columns]) for row in result.rows)
+    expected = Counter(map(comparable, expected))
     surplus, missing = sorted(actual - expected, key=repr), sorted(expected - actual, key=repr)
     assert not (surplus or missing), f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
+def assert_sequential(job_name, result, dataset):
+    """Compare a job's result with that of its brute-force version, which must not be empty."""
+    expected = list(model_of(job_name)(dataset.tables))
+    assert expected, "the input does not exercise the job"
+    assert_result(job_name, result, expected)
+
+
 def _rounded(value):
     return float(f"{value:.10g}") if isinstance(value, float) else value
 
