@@ -48,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     writes_itself = "out_dir" in inspect.signature(job).parameters
     if writes_itself:
         settings["out_dir"] = arguments.out
-    result = job(build_session(arguments.master), arguments.data_dir, **settings)
+    spark = build_session(arguments.master, dict(pair.partition("=")[::2] for pair in arguments.conf))
+    result = job(spark, arguments.data_dir, **settings)
     if arguments.out and not writes_itself:
         result = write_table(result, f"{arguments.out}/result")
     if arguments.show:
@@ -69,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     return parser
 
 

@@ -6,7 +6,7 @@ plans as literals, so looking a module up needs no join.
 
 import warnings
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,6 +93,17 @@ class Catalog:
         changed = replace(self[name], copied_fields=_distinct_names(copied_fields), key_field=key_field)
         return Catalog(changed if module.name == name else module for module in self)
 
+    def with_replication(self, settings: Mapping) -> "Catalog":
+        """This catalog with all replication replaced by parsed JSON settings.
+
+        They read ``{"modules": {name: {"fieldsConsiderate": [copied, ...], "fieldsDoQuery": [key, ...]}}}``,
+        and only the first key field counts.
+        """
+        catalog = Catalog(replace(module, copied_fields=(), key_field=None) for module in self)
+        for name, lists in settings["modules"].items():
+            catalog = catalog.replicating(name, lists["fieldsConsiderate"], lists["fieldsDoQuery"][0])
+        return catalog
+
     def warn_about_key_clashes(self) -> None:
         for module in self:
             if module.key_field in module.copied_fields:

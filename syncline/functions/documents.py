@@ -30,11 +30,10 @@ def nodes_of(document: ColumnOrName, text: ColumnOrName) -> Column:
     """All nodes of a parsed document as ``(path, value)``. The braces in its ``text`` bound its depth."""
 
     def children(node: Column) -> Column:
-        members = F.transform(
-            F.map_entries(fields_of(node["value"])),
-            lambda entry: F.struct(F.array_append(node["path"], entry["key"]).alias("path"), entry["value"].alias("value")),
-        )
-        return F.coalesce(members, F.array())
+        def child(entry: Column) -> Column:
+            return F.struct(F.array_append(node["path"], entry["key"]).alias("path"), entry["value"].alias("value"))
+
+        return F.coalesce(F.transform(F.map_entries(fields_of(node["value"])), child), F.array())
 
     def descend(levels: Column, _: Column) -> Column:
         deepest = F.element_at(levels, -1)
@@ -58,9 +57,9 @@ def explode_leaves(documents: DataFrame, *columns: ColumnOrName) -> DataFrame:
     steps = F.transform(
         "path", lambda name: F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
     )
-    return nodes.where(F.coalesce(field_count("value"), F.lit(0)) == 0).select(
-        *columns, F.concat(F.lit("/"), F.array_join(steps, "/")).alias("leaf_path"), text_of("value").alias("leaf_value")
-    )
+    pointer = F.concat(F.lit("/"), F.array_join(steps, "/"))
+    leaves = nodes.where(F.coalesce(field_count("value"), F.lit(0)) == 0)
+    return leaves.select(*columns, pointer.alias("leaf_path"), text_of("value").alias("leaf_value"))
 
 
 def edits_of(document: ColumnOrName, text: ColumnOrName, op_no: Column) -> Column:

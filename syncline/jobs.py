@@ -4,7 +4,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from syncline.plans import capture, history, index, learning, messaging, monitoring, records, repair, replication, requests
+from syncline.plans import (
+    capture,
+    history,
+    index,
+    learning,
+    messaging,
+    monitoring,
+    records,
+    repair,
+    replication,
+    requests,
+)
 from syncline.streaming.activity import activity_rollup_stream, feed_folder
 from syncline.streaming.capture import capture_stream
 from syncline.streaming.index import index_stream, ticket_access_stream
@@ -65,6 +76,7 @@ BATCH_JOBS = _by_name(
     requests.lookup_id_or_name_at,
     requests.custom_creates,
     records.record_query,
+    records.json_export,
     records.record_create,
     records.record_update,
     records.record_revise,

@@ -42,7 +42,8 @@ class Contacts(NamedTuple):
 
 def source_contacts(journal: DataFrame) -> DataFrame:
     """Each contact's last readable version: ``source_id``, its ``seq`` and its ``profile``."""
-    versions = with_objects(journal.where(~F.col("is_deleted")), record="record_json").where(F.col("record").isNotNull())
+    updates = with_objects(journal.where(~F.col("is_deleted")), record="record_json")
+    versions = updates.where(F.col("record").isNotNull())
     profiles = versions.select(F.col("record_id").alias("source_id"), "seq", _profile("record").alias("profile"))
     return last_per_key(profiles, ["source_id"], ["seq"], ["profile"])
 
@@ -100,8 +101,8 @@ def propose_links(candidates: DataFrame, model: LogisticRegressionModel, thresho
 def held_out_accuracy(contacts: Contacts, proposals: DataFrame) -> DataFrame:
     """One row that sets the model's held-out accuracy beside that of choosing the only namesake."""
     namesakes = contacts.candidates.where("is_only_namesake").select("record_no", F.col("source_id").alias("namesake"))
-    held_out = contacts.targets.where("is_held_out").join(proposals, "record_no", "left").join(namesakes, "record_no", "left")
-    return held_out.agg(
+    held_out = contacts.targets.where("is_held_out").join(proposals, "record_no", "left")
+    return held_out.join(namesakes, "record_no", "left").agg(
         F.count("*").alias("held_out"),
         F.try_divide(F.count_if(F.col("source_id") == F.col("label")), F.count("*")).alias("model_accuracy"),
         F.try_divide(F.count_if(F.col("namesake") == F.col("label")), F.count("*")).alias("equal_names_accuracy"),

@@ -42,7 +42,8 @@ def answered_calls(calls: DataFrame) -> DataFrame:
         ),
         F.transform(F.map_keys(filled), lambda name: trait("field", "topic", name)),
     )
-    return asked.select("call_no", "called_at", (F.col("outcome") == REFUSED).alias("is_refused"), traits.alias("traits"))
+    is_refused = F.col("outcome") == REFUSED
+    return asked.select("call_no", "called_at", is_refused.alias("is_refused"), traits.alias("traits"))
 
 
 def train_refusal_model(training: DataFrame) -> PipelineModel:
@@ -56,7 +57,9 @@ def train_refusal_model(training: DataFrame) -> PipelineModel:
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True)
     examples = cache(hasher.transform(counted.union(anchors)).withColumn("label", F.col("is_refused").cast("double")))
     calls = examples.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(weightCol="count", regParam=_PRIOR_STRENGTH / calls, standardization=False, maxIter=30)
+    regression = LogisticRegression(
+        weightCol="count", regParam=_PRIOR_STRENGTH / calls, standardization=False, maxIter=30
+    )
     return PipelineModel([hasher, regression.fit(examples)])
 
 
@@ -64,7 +67,8 @@ def score_calls(calls: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``risk`` of refusal, strictly between 0 and 1, to rows with ``traits``."""
     least = 10.0**-_RISK_DIGITS
     risk = F.round(vector_to_array(F.col("probability"))[1], _RISK_DIGITS)
-    return model.transform(calls).select(*calls.columns, F.least(F.greatest(risk, F.lit(least)), F.lit(1 - least)).alias("risk"))
+    bounded = F.least(F.greatest(risk, F.lit(least)), F.lit(1 - least))
+    return model.transform(calls).select(*calls.columns, bounded.alias("risk"))
 
 
 def loss_report(scored: DataFrame, training: DataFrame) -> DataFrame:

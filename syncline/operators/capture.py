@@ -64,7 +64,8 @@ def retrieve(ids: DataFrame, journal: DataFrame) -> DataFrame:
     """
     live = current_rows(journal).where(~F.col("is_deleted")).select("record_id", "seq", "record_json")
     found = with_objects(ids.join(live, "record_id", "left"), record="record_json")
-    return found.withColumns({name: F.when(F.col("record").isNotNull(), F.col(name)) for name in ("seq", "record_json")})
+    is_readable = F.col("record").isNotNull()
+    return found.withColumns({name: F.when(is_readable, F.col(name)) for name in ("seq", "record_json")})
 
 
 def split_ids(rows: DataFrame, catalog: Catalog) -> DataFrame:

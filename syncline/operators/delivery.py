@@ -6,8 +6,10 @@ import sys
 import time
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import count, pairwise
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,9 @@ from pyspark.sql import functions as F
 from syncline.functions.json_values import fields_of, text_of, with_objects
 from syncline.operators.commands import BY_ID, DELETE, UPSERT
 from syncline.operators.invoke import call_parameters
-from syncline.workspace import stage
+from syncline.sources import folders
+from syncline.sources.tables import read_committed, write_table
+from syncline.workspace import scratch, stage
 
 # send(operation, parameters, command_no) returns the response body, and raises if it got none. A
 # lost executor makes Spark send commands again; the service can recognize them by command_no.
@@ -26,8 +30,9 @@ Connect = Callable[[], AbstractContextManager[Send]]
 
 RESPONSE_SCHEMA = "command_no bigint, op_name string, attempts int, response_body string, failure string"
 HELD_BACK = "held_back"
+WAVE_SIZE = 1_000_000
 
-# This module's functions travel with the tasks, so executors need not have the package installed.
+# The courier and the dry-run client travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -41,58 +46,83 @@ def dry_run() -> Iterator[Send]:
     yield send
 
 
-def in_waves(commands: DataFrame, wave_size: int) -> Iterator[DataFrame]:
-    """Cut commands into consecutive waves of about ``wave_size``; each reads only its own files."""
-    total = commands.count()
-    waves = math.ceil(total / wave_size)
-    if waves <= 1:
-        yield commands
-        return
-    in_order = stage(commands.orderBy("command_no"))
-    shares = [wave / waves for wave in range(1, waves)]
-    ends = in_order.select(F.percentile_approx("command_no", shares, accuracy=100 * waves)).first()[0]
-    number = F.col("command_no")
-    for after, until in pairwise([None, *sorted(set(ends)), None]):
-        yield in_order.where(F.lit(after is None) | (number > after)).where(F.lit(until is None) | (number <= until))
-
+@dataclass(frozen=True)
+class Courier:
+    """Sends commands over parallel ``connections``, trying each up to ``attempts`` times.
 
-def send_commands(
-    commands: DataFrame, connect: Connect, connections: int, attempts: int = 3, pause_seconds: float = 1.0
-) -> DataFrame:
-    """Send the commands over parallel connections when the result is computed, so write it exactly once.
-
-    Commands that name the same record, or search for the same text, go over one connection in order.
-    One that gets no response in ``attempts`` tries has a ``failure``, and those behind it are
-    ``held_back``.
+    Commands that name the same record, or search for the same text, form a *lane*, which goes over
+    one connection in order. A command that gets no response has a ``failure``, and the rest of its
+    lane is ``held_back``.
     """
 
-    def deliver(send: Send, command) -> tuple[int, str | None, str | None]:
-        for attempt in range(1, attempts + 1):
-            try:
-                return attempt, send(command.op_name, command.parameters, command.command_no), None
-            except Exception as error:
-                failure = type(error).__name__
-            if attempt < attempts:
-                time.sleep(pause_seconds * 2 ** (attempt - 1))
-        return attempts, None, failure
+    connect: Connect
+    connections: int
+    attempts: int = 3
+    pause_seconds: float = 1.0
 
-    def run(batches: Iterator) -> Iterator:
+    def send_lanes(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Send one task's commands, which are sorted by lane and number, and give their responses."""
         blocked_lane = None
-        with connect() as send:
+        with self.connect() as send:
             for batch in batches:
-                results = []
+                responses = []
                 for command in batch.itertuples():
-                    results.append((0, None, HELD_BACK) if command.lane == blocked_lane else deliver(send, command))
-                    if results[-1][2] is not None:
-                        blocked_lane = command.lane
-                tries, bodies, failures = zip(*results)
-                yield batch[["command_no", "op_name"]].assign(attempts=tries, response_body=bodies, failure=failures)
+                    is_blocked = command.lane == blocked_lane
+                    attempts, body, failure = (0, None, HELD_BACK) if is_blocked else self._try(send, command)
+                    blocked_lane = command.lane if failure else None
+                    responses.append((command.command_no, command.op_name, attempts, body, failure))
+                yield pd.DataFrame(responses)
+
+    def _try(self, send: Send, command) -> tuple[int, str | None, str | None]:
+        for attempt in count(1):
+            try:
+                return attempt, send(command.op_name, command.parameters, command.command_no), None
+            except Exception as error:
+                if attempt >= self.attempts:
+                    return attempt, None, type(error).__name__
+            time.sleep(self.pause_seconds * 2 ** (attempt - 1))
 
+
+@scratch()
+def deliver(commands: DataFrame, courier: Courier, path: str, wave_size: int = WAVE_SIZE) -> DataFrame:
+    """Send the commands that have no response under ``path`` yet, and return one row per command tried.
+
+    They go out in waves of consecutive commands, and a wave's responses are recorded before the next
+    one starts. That bounds both what a crash can make the job send again and the share of a hot
+    record that one task sees. A wave with a failure is the last.
+    """
+    spark, is_answered = commands.sparkSession, F.col("failure").isNull()
+    answered = read_committed(spark, path, RESPONSE_SCHEMA).where(is_answered)
+    waves = _in_waves(commands.join(answered, "command_no", "left_anti"), wave_size)
+    for wave_no, wave in enumerate(waves, start=len(folders.committed_children(spark, path)) + 1):
+        if not write_table(_send(wave, courier), f"{path}/wave={wave_no}").where(~is_answered).isEmpty():
+            break
+
+    best_try = F.max_by(F.struct("op_name", "response_body", "failure"), F.struct(is_answered, "attempts"))
+    tries = read_committed(spark, path, RESPONSE_SCHEMA).groupBy("command_no")
+    tried = tries.agg(F.sum("attempts").alias("attempts"), best_try.alias("best_try"))
+    return tried.select("command_no", "attempts", "best_try.*")
+
+
+def _send(commands: DataFrame, courier: Courier) -> DataFrame:
+    """The responses. The commands are sent when these are computed, so they must be written exactly once."""
     calls = with_objects(commands, element="element_json").select(
         "command_no", "op_name", call_parameters(commands).alias("parameters"), _lane().alias("lane")
     )
-    in_lanes = calls.repartition(connections, "lane").sortWithinPartitions("lane", "command_no")
-    return in_lanes.mapInPandas(run, RESPONSE_SCHEMA)
+    in_lanes = calls.repartition(courier.connections, "lane").sortWithinPartitions("lane", "command_no")
+    return in_lanes.mapInPandas(courier.send_lanes, RESPONSE_SCHEMA)
+
+
+def _in_waves(commands: DataFrame, wave_size: int) -> list[DataFrame]:
+    """Cut commands into waves of about ``wave_size``. They are sorted once, so each reads only its own files."""
+    waves = math.ceil(commands.count() / wave_size)
+    if waves <= 1:
+        return [commands] * waves
+    in_order, number = stage(commands.orderBy("command_no")), F.col("command_no")
+    shares = [wave / waves for wave in range(1, waves)]
+    ends = in_order.select(F.percentile_approx(number, shares, accuracy=100 * waves)).first()[0]
+    later = (in_order.where((number > after) & (number <= until)) for after, until in pairwise(ends))
+    return [in_order.where(number <= ends[0]), *later, in_order.where(number > ends[-1])]
 
 
 def _lane() -> Column:

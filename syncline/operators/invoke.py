@@ -26,7 +26,12 @@ from syncline.workspace import cache
 Handler = Callable[[DataFrame, DataFrame], DataFrame]
 
 # The service's names for a command's columns, and the two parameters that no command may set.
-PARAMETER_COLUMNS = {"elementType": "element_type", "element": "element_json", "searchOn": "search_on", "id": "record_id"}
+PARAMETER_COLUMNS = {
+    "elementType": "element_type",
+    "element": "element_json",
+    "searchOn": "search_on",
+    "id": "record_id",
+}
 RESERVED_PARAMETERS = ("operation", "sessionName")
 
 
@@ -68,7 +73,8 @@ class Operations:
             F.lit(False).alias("is_success"),
             F.lit(None).cast("string").alias("target_id"),
         )
-        results = union_all(rejected, *(handler(passed(checked, *names), records) for handler, names in names_of.items()))
+        handled = (handler(passed(checked, *names), records) for handler, names in names_of.items())
+        results = union_all(rejected, *handled)
         return results.withColumn("is_success", F.coalesce("is_success", is_success())).select(*rejected.columns)
 
 

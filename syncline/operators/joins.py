@@ -50,7 +50,7 @@ def _pick(
     values: Sequence[str],
     totals: dict[str, Column],
 ) -> DataFrame:
-    picked = choose(F.struct(*order, *values), F.struct(*order)).alias("_picked")
+    picked = choose(F.struct(*dict.fromkeys([*order, *values])), F.struct(*order)).alias("_picked")
     # This aggregate sorts, which is quickest when the most specific key leads.
     grouped = rows.groupBy(*reversed(keys)).agg(picked, *(total.alias(name) for name, total in totals.items()))
     return grouped.select(*keys, "_picked.*", *totals)

@@ -56,7 +56,8 @@ def changed_records(journal: DataFrame, catalog: Catalog) -> DataFrame:
     The running figure is the union of the daily sketches, so the journal is read once and no record
     id is shuffled.
     """
-    days = resolve_modules(journal, catalog).groupBy("module_name", F.col("modified_at").cast("date").alias("change_day"))
+    day = F.col("modified_at").cast("date").alias("change_day")
+    days = resolve_modules(journal, catalog).groupBy("module_name", day)
     sketches = days.agg(F.count("*").alias("changes"), _sketch("record_id").alias("sketch"))
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("module_name").orderBy("change_day"))
     estimates = {"day_records": F.hll_sketch_estimate("sketch"), "records_so_far": F.hll_sketch_estimate(so_far)}

@@ -91,7 +91,8 @@ def field_entries(records: DataFrame, searched: Mapping[str, Sequence[str]], *co
     """``columns``, ``module_name``, ``field_name`` and ``text`` for each non-empty searched field."""
     names = constant(searched, "map<string,array<string>>")[F.col("module_name")]
     parsed = with_objects(in_modules(records, list(searched)), stored="record_json")
-    entries = parsed.select(*columns, "module_name", F.explode(keep(fields_of("stored"), names)).alias("field_name", "text"))
+    members = F.explode(keep(fields_of("stored"), names)).alias("field_name", "text")
+    entries = parsed.select(*columns, "module_name", members)
     return entries.withColumn("text", text_of("text")).where(F.col("text") != "")
 
 

@@ -3,7 +3,7 @@
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.catalog import Catalog
@@ -116,11 +116,16 @@ def cluster_contacts(contacts: DataFrame, address_fields: Sequence[str], number_
     Each contact is linked only to the first holder of a value, so a switchboard number shared by
     millions gives that many edges and not their square.
     """
-    values = [
-        *(("address", F.translate(F.trim(text_of("stored", name)), string.ascii_uppercase, string.ascii_lowercase)) for name in address_fields),
-        *(("number", F.regexp_replace(text_of("stored", name), "[^0-9]", "")) for name in number_fields),
-    ]
-    entries = F.array(*(F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in values))
+
+    def address(name: str) -> Column:
+        lowered = F.translate(F.trim(text_of("stored", name)), string.ascii_uppercase, string.ascii_lowercase)
+        return F.struct(F.lit("address").alias("kind"), lowered.alias("value"))
+
+    def number(name: str) -> Column:
+        digits = F.regexp_replace(text_of("stored", name), "[^0-9]", "")
+        return F.struct(F.lit("number").alias("kind"), digits.alias("value"))
+
+    entries = F.array(*map(address, address_fields), *map(number, number_fields))
     parsed = with_objects(contacts, stored="record_json")
     held = stage(parsed.select(F.col("record_no").alias("a"), F.inline(entries)).where(F.col("value") != ""))
     shared = held.groupBy("kind", "value").agg(F.min("a").alias("b"), F.max("a").alias("last"))

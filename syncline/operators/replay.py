@@ -55,7 +55,8 @@ def replay_upserts(upserts: DataFrame, others: DataFrame, records: DataFrame) ->
         "record_no": F.when(kind == _STORED, number),
         "origin": F.when(kind == _MADE, new_origin(number)),
     }
-    return upserts.join(matched.withColumnRenamed("at", "command_no"), "command_no").withColumns(decision).drop("goes_to")
+    decided = upserts.join(matched.withColumnRenamed("at", "command_no"), "command_no")
+    return decided.withColumns(decision).drop("goes_to")
 
 
 def _record(kind: int | Column, number: str | Column) -> Column:
@@ -110,7 +111,9 @@ def _match(searches: DataFrame, holdings: DataFrame) -> DataFrame:
     Holders are added to running sums when they take a text and subtracted when they lose it, so
     whenever their count is one the sums spell out that holder.
     """
-    steps = F.array(*(F.struct(F.col(end).alias("at"), F.lit(step).alias("step")) for end, step in [("at", 1), ("until", -1)]))
+    steps = F.array(
+        F.struct(F.col("at"), F.lit(1).alias("step")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("step"))
+    )
     moves = holdings.select(*SEARCH, "holder", F.inline(steps)).where((F.col("step") == 1) | F.col("at").isNotNull())
     events = union_all(moves, searches.withColumns({"step": F.lit(0), "holder": _record(0, F.lit(0))}))
     step = F.col("step")

@@ -71,6 +71,7 @@ def validate_requests(routed: DataFrame, catalog: Catalog) -> DataFrame:
     is_get = is_kind(GET)
     asked_at = parse_time("date_text", allow_bare_date=True)
     knows_field = F.array_contains(catalog.field_names("table_name"), F.col("field_name"))
+    is_unknown = ~catalog.describes("table_name") | (is_get & ~knows_field)
     # The texts that clients receive on the error topic, in the order of the checks.
     reason = (
         F.when(~F.col("has_key"), "Bad key")
@@ -78,7 +79,7 @@ def validate_requests(routed: DataFrame, catalog: Catalog) -> DataFrame:
         .when(is_get & _is_missing("name_or_id"), "Miss nameOrId field")
         .when(~is_get & F.col("element").isNull(), "Bad value")
         .when(is_get & ~_is_missing("date_text") & asked_at.isNull(), "Bad date")
-        .when(~catalog.describes("table_name") | (is_get & ~knows_field), F.concat(F.lit("Error on: "), "requested_module"))
+        .when(is_unknown, F.concat(F.lit("Error on: "), "requested_module"))
     )
     return with_computed(decode_elements(routed), asked_at=asked_at, reason=reason)
 

@@ -63,20 +63,21 @@ def reply_messages(calls: DataFrame, routing: Routing = DEFAULT_ROUTING) -> Data
     is_get = F.col("topic") == routing.get_topic
     records = F.when(is_get, elements_of("result")).when(is_object("result"), F.array("result"))
     complaint = F.when(is_get, F.concat_ws("", F.lit("Error on: "), "module_name")).otherwise(F.col("command_json"))
-    answered = with_outcome(with_requested_module(calls)).select(
-        "call_no", "request_key", complaint.alias("complaint"), F.when(F.col("outcome") == OK, records).alias("records")
-    )
-    is_failed = F.col("is_failed")
+    answered = with_outcome(with_requested_module(calls)).withColumn("records", F.when(F.col("outcome") == OK, records))
     replies = answered.select(
-        "*", F.col("records").isNull().alias("is_failed")
-    ).select("call_no", "request_key", "complaint", is_failed, F.posexplode_outer("records").alias("place", "record"))
+        "call_no",
+        "request_key",
+        F.when(F.col("records").isNull(), F.struct(complaint.alias("value"))).alias("complaint"),
+        "records",
+    ).select("call_no", "request_key", "complaint", F.posexplode_outer("records").alias("place", "record"))
+    is_failed = F.col("complaint").isNotNull()
     messages = replies.where(is_failed | F.col("place").isNotNull()).select(
         "call_no",
         F.coalesce(F.col("place") + 1, F.lit(1)).alias("reply_no"),
         text_of("record", "id").alias("record_id"),
         F.when(is_failed, routing.error_topic).otherwise(routing.notify_topic).alias("topic"),
         F.col("request_key").alias("msg_key"),
-        F.when(is_failed, F.col("complaint")).otherwise(F.to_json("record")).alias("msg_value"),
+        F.when(is_failed, F.col("complaint.value")).otherwise(F.to_json("record")).alias("msg_value"),
     )
     return with_partition(messages)
 

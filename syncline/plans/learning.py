@@ -31,7 +31,8 @@ def contact_link_model(
     out_dir = out_dir or fresh_folder(spark)
     journal = read_table(spark, data_dir, "source_changes").where(F.col("record_id").startswith(f"{id_prefix}x"))
     records = in_modules(read_table(spark, data_dir, "target_records"), [module])
-    contacts = contact_links.prepare_contacts(contact_links.source_contacts(journal), records, key_field, hold_out_every)
+    sources = contact_links.source_contacts(journal)
+    contacts = contact_links.prepare_contacts(sources, records, key_field, hold_out_every)
 
     is_open = F.col("label").isNull() | F.col("is_held_out")
     if contacts.targets.where(~is_open).isEmpty():

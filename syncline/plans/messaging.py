@@ -45,7 +45,12 @@ def message_trace(
 
 
 def message_defaults(
-    spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, key: str = DEFAULT_KEY, value: str = DEFAULT_VALUE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str = DEFAULT_TOPIC,
+    key: str = DEFAULT_KEY,
+    value: str = DEFAULT_VALUE,
 ) -> DataFrame:
     """Show the outbox as it would be sent, defaults filled in, with the reason for each unsendable row."""
     return outbox.fill_defaults(read_table(spark, data_dir, "outbox_messages", spread=False), topic, key, value)

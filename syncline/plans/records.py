@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.catalog import Catalog
-from syncline.operators import commands, delivery
+from syncline.functions.json_values import with_objects
+from syncline.operators import commands
 from syncline.operators.commands import BY_ID, CREATE, OPERATIONS, REVISE, UPDATE, UPSERT, passed
 from syncline.operators.conditions import Condition, all_of, any_of, equals, like, select_records
+from syncline.operators.delivery import WAVE_SIZE, Connect, Courier, deliver, dry_run
 from syncline.operators.invoke import Operations
 from syncline.operators.joins import union_all
-from syncline.operators.records import IdIssuer, as_records, explode_fields, filled_fields
+from syncline.operators.records import IdIssuer, as_records, explode_fields, filled_fields, in_modules
 from syncline.operators.replay import replay_upserts
 from syncline.operators.responses import classify_responses
-from syncline.sources import folders
+from syncline.sources.json_files import export_json
 from syncline.sources.tables import read_table, write_table
 from syncline.workspace import cache, fresh_folder, scratch
 
@@ -60,6 +62,14 @@ def record_query(
     return select_records(records, catalog[module], condition).select("record_id", "created_at", "record_json")
 
 
+def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the target's records as one folder of JSON lines per described module, types and nulls kept."""
+    records = in_modules(read_table(spark, data_dir, "target_records"), Catalog.load(spark, data_dir).names)
+    parsed = with_objects(records, record="record_json").select("module_name", "record_id", "record")
+    exported = export_json(parsed, f"{out_dir or fresh_folder(spark)}/export", "module_name")
+    return exported.withColumn("record", F.coalesce(F.to_json("record"), F.lit("null")))
+
+
 @scratch()
 def record_create(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert records under new ids, filling in the owner where none was sent; return their fields."""
@@ -121,41 +131,26 @@ def invoke_operation(
     return write_table(outcomes, f"{out_dir or fresh_folder(spark)}/outcomes")
 
 
-@scratch()
 def remote_command_delivery(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
-    connect: delivery.Connect = delivery.dry_run,
+    connect: Connect = dry_run,
     connections: int | None = None,
-    wave_size: int = 1_000_000,
-    attempts: int = 3,
-    pause_seconds: float = 1.0,
+    wave_size: int = WAVE_SIZE,
+    attempts: int = Courier.attempts,
+    pause_seconds: float = Courier.pause_seconds,
 ) -> DataFrame:
     """Send the commands through the caller's client, and return every recorded response, classified.
 
-    Without ``connect`` this is a dry run. Commands go out in waves, and each wave's ``responses`` are
-    recorded before the next starts. The job stops after a wave in which a command got no response;
-    run again, it sends only the commands that still have none.
+    Without ``connect`` this is a dry run. The job stops early if the service cannot be reached; run
+    again with the same ``out_dir``, it sends only the commands that have no response yet.
     """
+    courier = Courier(connect, connections or spark.sparkContext.defaultParallelism, attempts, pause_seconds)
     path = f"{out_dir or fresh_folder(spark)}/responses"
-    is_answered = F.col("failure").isNull()
-
-    def recorded() -> DataFrame:
-        return spark.read.schema(delivery.RESPONSE_SCHEMA).parquet(*folders.committed_children(spark, path))
-
-    pending = read_table(spark, data_dir, "write_commands").join(recorded().where(is_answered), "command_no", "left_anti")
-    connections = connections or spark.sparkContext.defaultParallelism
-    waves_done = len(folders.committed_children(spark, path))
-    for wave_no, wave in enumerate(delivery.in_waves(pending, wave_size), start=waves_done + 1):
-        sent = delivery.send_commands(wave, connect, connections, attempts, pause_seconds)
-        if not write_table(sent, f"{path}/wave={wave_no}").where(~is_answered).isEmpty():
-            break
-
-    last_try = F.max_by(F.struct("op_name", "response_body", "failure"), F.struct(is_answered, "attempts"))
-    tries = recorded().groupBy("command_no").agg(F.sum("attempts").alias("attempts"), last_try.alias("last_try"))
-    return classify_responses(tries.select("command_no", "attempts", "last_try.*")).select(
+    responses = deliver(read_table(spark, data_dir, "write_commands"), courier, path, wave_size)
+    return classify_responses(responses).select(
         "command_no", "op_name", "attempts", "outcome", "failure", "error_code", "response_body"
     )
 

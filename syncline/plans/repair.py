@@ -24,7 +24,9 @@ def replica_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @scratch()
-def replica_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, user: str = JOB_USER) -> DataFrame:
+def replica_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, user: str = JOB_USER
+) -> DataFrame:
     """Bring the target to the source's current state without the topic; return it field by field.
 
     Duplicate and unreadable records are left alone and listed in ``unrepaired``. The ``cursor`` is

@@ -26,7 +26,9 @@ def read_changes(spark: SparkSession, data_dir: str, catalog: Catalog, topic: st
 
 
 @scratch()
-def change_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, topic: str = CHANGE_TOPIC) -> DataFrame:
+def change_decode(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, topic: str = CHANGE_TOPIC
+) -> DataFrame:
     """Sort the change topic into upserts, deletes, skipped and quarantined messages.
 
     One pass writes a folder per status, with keys and values unchanged: ``verdict=valid`` is the
@@ -117,7 +119,9 @@ def command_build(spark: SparkSession, data_dir: str, *, topic: str = CHANGE_TOP
 
 
 @scratch()
-def record_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, topic: str = CHANGE_TOPIC) -> DataFrame:
+def record_delete(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, topic: str = CHANGE_TOPIC
+) -> DataFrame:
     """Apply the topic's deletes to a target that may hold a source id several times, one record per delete."""
     out_dir = out_dir or fresh_folder(spark)
     catalog, records = Catalog.load(spark, data_dir), read_table(spark, data_dir, "target_records")

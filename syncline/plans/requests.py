@@ -43,7 +43,8 @@ def topic_dispatch(spark: SparkSession, data_dir: str, *, routing: Routing = DEF
 
 def message_decode(spark: SparkSession, data_dir: str, *, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
     """Decode each request's key into columns, without its session id, and count a write's fields."""
-    requests = decode_elements(decode_keys(dispatch_requests(_messages(spark, data_dir, routing.request_topics), routing)))
+    messages = _messages(spark, data_dir, routing.request_topics)
+    requests = decode_elements(decode_keys(dispatch_requests(messages, routing)))
     return requests.select(*POSITION, "has_key", *KEY_MEMBERS, field_count("element").alias("field_count"))
 
 
@@ -185,7 +186,9 @@ def _routed(spark: SparkSession, data_dir: str, routing: Routing) -> DataFrame:
     return routed.where(F.col("requested_module") != "")
 
 
-def _validated(spark: SparkSession, data_dir: str, catalog: Catalog, routing: Routing, topics: Sequence[str]) -> DataFrame:
+def _validated(
+    spark: SparkSession, data_dir: str, catalog: Catalog, routing: Routing, topics: Sequence[str]
+) -> DataFrame:
     return validate_requests(route_requests(_messages(spark, data_dir, topics), routing), catalog)
 
 

@@ -1,6 +1,8 @@
-"""Folder operations on any file system that Spark can reach."""
+"""Folder operations on any file system that Spark can reach. Only this module calls into the JVM directly."""
 
-from pyspark.sql import SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
 
@@ -31,9 +33,23 @@ def committed_children(spark: SparkSession, path: str) -> list[str]:
     return [marker.rpartition("/")[0] for marker in matching(spark, f"{path}/*/{_COMMIT_MARKER}")]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
+
+def usage(spark: SparkSession, path: str) -> Usage:
     files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
+    summary = files.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
+def listing(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a column ``path``, without fetching the paths into Python one by one."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("path")
 
 
 class ScratchFolder:

@@ -4,11 +4,11 @@ Documents are read as whole texts and parsed afterwards. Spark's own JSON reader
 arrays, repeated members and trailing text, and could not hand a broken file over unchanged.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.functions.messages import KEEP_NULLS
+from syncline.sources import folders
 from syncline.sources.tables import stream_reader
 
 
@@ -23,9 +23,8 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     No file is opened for this.
     """
     files = spark.read.format("binaryFile").load(folder)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    names = listed.select(_decoded(F.substring_index("path", "/", -1)).alias("file_name"))
-    scanned = files.select(_decoded(F.col("_metadata.file_name")).alias("file_name"))
+    names = folders.listing(files).select(_decoded(F.substring_index("path", "/", -1)).alias("file_name"))
+    scanned = _in_fewer_tasks(files.select(_file_name()))
     return names.join(scanned, "file_name", "left_anti").withColumn("file_text", F.lit(""))
 
 
@@ -41,7 +40,18 @@ def export_json(rows: DataFrame, path: str, folder_column: str) -> DataFrame:
 
 
 def _named_texts(files: DataFrame) -> DataFrame:
-    return files.select(_decoded(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("file_text"))
+    return _in_fewer_tasks(files.select(_file_name(), F.col("value").alias("file_text")))
+
+
+def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Spark gives a task only a few dozen tiny files; each task would then write a tiny file of its own."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.coalesce(tasks)
+
+
+def _file_name() -> Column:
+    return _decoded(F.col("_metadata.file_name")).alias("file_name")
 
 
 def _decoded(name: Column) -> Column:

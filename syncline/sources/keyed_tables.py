@@ -35,7 +35,7 @@ class KeyedTable:
     """A table with one row per value of the non-null ``keys``.
 
     Every ``merge_every`` batches the changes are merged into one folder. The snapshot is rewritten
-    only once they reach a quarter of its size. Folders that this supersedes are left in place.
+    only once they reach a quarter of its size. Nothing is deleted: see ``superseded_folders``.
     """
 
     spark: SparkSession
@@ -43,6 +43,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     merge_every: int = 16
+    locate_above_files: int = 256
 
     def seed(self, rows: DataFrame) -> None:
         """Write the rows that the table starts from, unless an earlier start has."""
@@ -57,7 +58,7 @@ class KeyedTable:
         It must consist of columns that never change for a key.
         """
         snapshot, changes = self._parts(before)
-        stored = self._scan(snapshot, matching).select(*self._columns)
+        stored = self._scan_snapshot(snapshot, matching).select(*self._columns)
         if not changes:
             return stored
         changed = self._newest(changes, matching).where(~F.col("_removed")).select(*self._columns)
@@ -85,23 +86,30 @@ class KeyedTable:
             rows = rows.unionByName(self.read(batch_id, matching=rows.select(*self.keys).distinct()))
         self.commit(batch_id, rows.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items())))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no later batch or reader needs, for a retention job to remove."""
+        snapshot, changes = self._parts(None)
+        return [self._folder(part) for part in self._all_parts() if part not in snapshot + changes]
+
     def _compact(self, batch_id: int) -> None:
         """Merge the batches ahead of this one, which can no longer be run again."""
         snapshot, changes = self._parts(batch_id)
         if len(changes) < max(self.merge_every, 2):
             return
-        if 4 * self._size(changes) >= self._size(snapshot):
+        if 4 * self._usage(changes).bytes >= self._usage(snapshot).bytes:
             kind, rows = _SNAPSHOT, self.read(batch_id)
         else:
             kind, rows = _MERGE, self._newest(changes)
         rows.write.mode("overwrite").parquet(self._folder(_Part(changes[-1].batch_id, kind)))
 
+    def _all_parts(self) -> list[_Part]:
+        names = (path.rpartition("/")[2].split("-", 1) for path in folders.committed_children(self.spark, self.path))
+        return sorted(_Part(int(batch_id), kind) for kind, batch_id in names)
+
     def _parts(self, before: int | None) -> tuple[list[_Part], list[_Part]]:
         """The newest snapshot, if any, and the folders of changes to apply to it."""
-        names = (path.rpartition("/")[2].split("-", 1) for path in folders.committed_children(self.spark, self.path))
-        parts = sorted(_Part(int(batch_id), kind) for kind, batch_id in names)
         snapshot, changes = [], []
-        for part in parts:
+        for part in self._all_parts():
             if before is not None and part.batch_id >= before:
                 break
             if part.kind == _SNAPSHOT:
@@ -112,16 +120,25 @@ class KeyedTable:
 
     def _scan(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
         schema = f"{self.schema}, _removed boolean, _batch bigint"
-        rows = read_folders(self.spark, [self._folder(part) for part in parts], schema)
-        return rows if matching is None else skew_join(rows, matching, matching.columns, "left_semi")
+        return _keep_matching(read_folders(self.spark, [self._folder(part) for part in parts], schema), matching)
+
+    def _scan_snapshot(self, snapshot: list[_Part], matching: DataFrame | None) -> DataFrame:
+        """In a large snapshot, find the files with matches from the matched columns, and read only those whole."""
+        rows = self._scan(snapshot)
+        if matching is not None and self._usage(snapshot).files > self.locate_above_files:
+            located = _keep_matching(rows.select(*matching.columns, "_metadata.file_name"), matching)
+            names = [row.file_name for row in located.select("file_name").distinct().collect()]
+            rows = rows.where(F.col("_metadata.file_name").isin(names))
+        return _keep_matching(rows, matching)
 
     def _newest(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
         rows = self._scan(parts, matching)
         values = [name for name in self._columns if name not in self.keys]
         return rows if len(parts) == 1 else last_per_key(rows, self.keys, ["_batch"], [*values, "_removed"])
 
-    def _size(self, parts: list[_Part]) -> int:
-        return sum(folders.size_in_bytes(self.spark, self._folder(part)) for part in parts)
+    def _usage(self, parts: list[_Part]) -> folders.Usage:
+        usages = [folders.usage(self.spark, self._folder(part)) for part in parts]
+        return folders.Usage(sum(usage.files for usage in usages), sum(usage.bytes for usage in usages))
 
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/{part.kind}-{part.batch_id}"
@@ -129,3 +146,7 @@ class KeyedTable:
     @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
+
+
+def _keep_matching(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    return rows if matching is None else skew_join(rows, matching, matching.columns, "left_semi")

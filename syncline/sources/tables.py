@@ -44,15 +44,16 @@ SCHEMAS = {
     "outbox_messages": "message_no bigint, topic string, msg_key string, msg_value string",
 }
 
-_SPREAD_SIZES = range(128 << 10, 1 << 30)
+_SPREAD_SIZES = range(128 << 10, 256 << 20)
+_MAX_SPREAD = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = True) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder.
 
     Compressed JSON is far more work than its size suggests, and a small table has too few splits to
-    occupy the cores. With ``spread``, a table below 1 GiB is dealt out to them first; a larger one
-    is never shuffled for this.
+    occupy the cores. With ``spread``, a table of few files and under 256 MiB is dealt out to them
+    first; a larger one is never shuffled for this.
     """
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -90,8 +91,8 @@ def read_committed(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    if folders.size_in_bytes(spark, path) not in _SPREAD_SIZES:
+    cores, usage = rows.sparkSession.sparkContext.defaultParallelism, folders.usage(rows.sparkSession, path)
+    if usage.files >= cores or usage.bytes not in _SPREAD_SIZES:
         return rows
-    key = "offset_no" if "offset_no" in rows.columns else rows.columns[0]
-    return rows.repartition(spark.sparkContext.defaultParallelism, key)
+    # Copies of a message then share a task, so dropping them needs no further shuffle.
+    return rows.repartition(min(cores, _MAX_SPREAD), "offset_no" if "offset_no" in rows.columns else rows.columns[0])

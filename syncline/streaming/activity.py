@@ -30,8 +30,7 @@ def start_file_feed(
     """
 
     def publish(files: DataFrame, batch_id: int) -> None:
-        # Tiny input files make many tiny tasks; their rows are regrouped into tasks of a sensible size.
-        parsed = cache(parse_activity(files.hint("rebalance")))
+        parsed = cache(parse_activity(files))
         publisher.publish(activity_messages(parsed, topic, key), ["file_name"], batch_id)
         write_batch(unreadable_files(parsed), f"{out_dir}/quarantine", batch_id)
         write_table(empty_files(spark, folder), f"{out_dir}/empty_files")
@@ -74,7 +73,8 @@ def start_activity_rollup(
 
 
 def totals_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = "square_id string, activity_day date, samples bigint, sms_total double, call_total double, internet_total double"
+    totals = "samples bigint, sms_total double, call_total double, internet_total double"
+    schema = f"square_id string, activity_day date, {totals}"
     return KeyedTable(spark, f"{out_dir}/daily_totals", schema, ["square_id", "activity_day"])
 
 

@@ -95,9 +95,10 @@ def start_ticket_access(
         write_batch(unkeyed, f"{out_dir}/unkeyed", batch_id)
 
         texts = (text_of("ticket", field).alias(column) for column, field in _ACCESS_FIELDS.items())
+        keyed = tickets.where(key.isNotNull()).select(key.alias("barcode"), "call_no", *texts)
         table.accumulate(
             batch_id,
-            tickets.where(key.isNotNull()).select(key.alias("barcode"), "call_no", *texts, F.lit(1).alias("times_issued")),
+            keyed.withColumn("times_issued", F.lit(1)),
             call_no=F.max("call_no"),
             times_issued=F.sum("times_issued"),
             **{column: F.max_by(column, "call_no") for column in _ACCESS_FIELDS},

@@ -73,7 +73,7 @@ def topic_trace_stream(
 ) -> DataFrame:
     """Log one readable line per message of the subscribed topics, with session ids masked."""
     out_dir = out_dir or fresh_folder(spark)
-    streams = (stream_table(spark, data_dir, name, files_per_batch).withColumn("log_name", F.lit(name)) for name in logs)
+    streams = (stream_table(spark, data_dir, log, files_per_batch).withColumn("log_name", F.lit(log)) for log in logs)
     start_trace(union_all(*streams), out_dir, topics=topics, group=group, period=period).awaitTermination()
     return read_trace(spark, out_dir, group)
 

@@ -1,6 +1,6 @@
 """Keeping the target's tables in step with the change topic."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +39,15 @@ def start_replica(
     """
     catalog.warn_about_key_clashes()
     position_type = messages.select(*order).schema.simpleString()
-    table = _replica_table(target.sparkSession, out_dir, f"source_id string, applied {position_type}, is_seeded boolean")
+    bookkeeping = "source_id string", f"applied {position_type}", "is_seeded boolean"
+    table = _replica_table(target.sparkSession, out_dir, *bookkeeping)
     table.seed(seed_replica(target, catalog, position_type))
 
     def merge(decoded: DataFrame, batch_id: int) -> None:
         decoded = cache(decoded)
         write_batch(quarantined(decoded).distinct(), f"{out_dir}/quarantine", batch_id)
 
-        net = stage(net_changes(valid_changes(decoded), ["record", *({"sent_at"} - set(order))], order))
+        net = stage(net_changes(valid_changes(decoded), ["record", "sent_at"], order))
         matched = cache(match_replica(net, table.read(batch_id, matching=net.select(*RECORD_KEY))))
         write_batch(matched.where(F.col("copies") > 1).select(*RECORD_KEY, "copies"), f"{out_dir}/conflicts", batch_id)
 
@@ -68,12 +69,18 @@ def replica_stream(
     *,
     topic: str = CHANGE_TOPIC,
     user: str = JOB_USER,
+    replication: Mapping | None = None,
     period: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Replicate the change topic into the target, and return the replicated modules field by field."""
+    """Replicate the change topic into the target, and return the replicated modules field by field.
+
+    ``replication``, in the form of ``Catalog.with_replication``, takes the place of the stored settings.
+    """
     out_dir = out_dir or fresh_folder(spark)
     catalog = Catalog.load(spark, data_dir)
+    if replication is not None:
+        catalog = catalog.with_replication(replication)
     messages = stream_table(spark, data_dir, "change_messages", files_per_batch)
     target = read_table(spark, data_dir, "target_records")
     start_replica(messages, target, catalog, out_dir, topic=topic, user=user, period=period).awaitTermination()

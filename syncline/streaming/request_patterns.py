@@ -135,7 +135,8 @@ def start_signed_matches(
     waiting = KeyedTable(spark, f"{out_dir}/waiting", _WAITING_SCHEMA, POSITION)
 
     def pair(saves: DataFrame, signed: DataFrame) -> DataFrame:
-        return _pairs(subscribe(saves, [routing.save_topic]), subscribe(signed, [routing.signed_topic]), window_seconds * SECOND)
+        saves, signed = subscribe(saves, [routing.save_topic]), subscribe(signed, [routing.signed_topic])
+        return _pairs(saves, signed, window_seconds * SECOND)
 
     def match(creates: DataFrame, batch_id: int) -> None:
         fresh = cache(delivered.first_deliveries(cache(creates), batch_id))

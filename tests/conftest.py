@@ -1,13 +1,12 @@
 import functools
 import os
-from contextlib import ExitStack, contextmanager
-from unittest import mock
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import ExitStack
 
 import pytest
 
 from syncline.operators.timelines import MIN_SLICE_ROWS_SETTING
 from syncline.session import build_session
-from syncline.workspace import scratch
 from tests.odd_tables import OddTables
 from tests.support import read_dataset, run_job, write_dataset
 
@@ -25,7 +24,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     yield session
     session.stop()
 
@@ -60,14 +59,31 @@ def odd(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def run_on_sample(spark, sample, tmp_path_factory):
-    """Run a job on the sample tables once per session; later calls get the same result and outputs."""
+def side_by_side(request):
+    """Memoize a function of a job name. Its first call also starts it for the other cases of one test.
+
+    A job on small tables mostly waits for planning, so a few of them at once finish much sooner.
+    """
+    with ThreadPoolExecutor(max_workers=4) as pool:
+
+        def memoize(run, test_name):
+            start = functools.cache(functools.partial(pool.submit, run))
+            cases = [item for item in request.session.items if item.originalname == test_name]
+
+            def result(job_name):
+                wait([start(case.callspec.params["job_name"]) for case in cases])
+                return start(job_name).result()
 
-    @functools.cache
-    def run(job_name):
-        return run_job(spark, job_name, sample, tmp_path_factory.mktemp(job_name))
+            return result
 
-    return run
+        yield memoize
+
+
+@pytest.fixture(scope="session")
+def run_on_sample(spark, sample, side_by_side, tmp_path_factory):
+    """Run a job on the sample tables once per session; later calls get the same result and outputs."""
+    folder = tmp_path_factory.mktemp("sample")
+    return side_by_side(lambda job_name: run_job(spark, job_name, sample, folder / job_name), "test_sample_tables")
 
 
 @pytest.fixture
@@ -79,16 +95,3 @@ def dataset(tmp_path):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
-
-
-@pytest.fixture
-def crash_after_batch():
-    """Within the block, a stream fails after a batch has written everything but before Spark notes it."""
-
-    @contextmanager
-    def crashing_scratch():
-        with scratch():
-            yield
-        raise RuntimeError("a made-up crash")
-
-    return functools.partial(mock.patch, "syncline.streaming.batches.scratch", crashing_scratch)

@@ -8,24 +8,26 @@ import json
 import random
 from datetime import datetime, timedelta
 
-MODULE_SETTINGS = [
-    {
+
+def _module(name, prefix, other_fields, copied_fields=None, key_fields=None):
+    return {
         "module_name": name,
         "id_prefix": prefix,
-        "field_names": ["id", *fields.split(), "assigned_user_id"],
-        "copied_fields": copied and copied.split(),
-        "key_fields": keys if keys is None else keys.split(),
+        "field_names": ["id", *(copied_fields or ()), *other_fields, "assigned_user_id"],
+        "copied_fields": copied_fields,
+        "key_fields": key_fields,
     }
-    for name, prefix, fields, copied, keys in [
-        ("Contacts", "12", "firstname lastname phone email birthday mobile cf_1163", "firstname lastname phone email birthday", "cf_1163"),
-        ("Accounts", "11", "accountname website phone email1 email2 fax cf_1145", "accountname website phone email1 email2 fax", "cf_1145"),
-        ("Leads", "10", "lead_no email it's.a/name", "lead_no email it's.a/name", "lead_no email"),
-        ("Cases", "120", "title status priority case_ref", None, None),
-        ("Campaigns", "1", "title", None, ""),
-        ("cbManifestazioni", "45", "title starts_at seats_left status element_type", None, None),
-        ("cbAbbonamenti", "46", "title price_cents entries status element_type", None, None),
-        ("cbElencoTitoli", "47", "barcode event_id holder sector seat_no status element_type", None, None),
-    ]
+
+
+MODULE_SETTINGS = [
+    _module("Contacts", "12", ["mobile", "cf_1163"], "firstname lastname phone email birthday".split(), ["cf_1163"]),
+    _module("Accounts", "11", ["cf_1145"], "accountname website phone email1 email2 fax".split(), ["cf_1145"]),
+    _module("Leads", "10", [], ["lead_no", "email", "it's.a/name"], ["lead_no", "email"]),
+    _module("Cases", "120", ["title", "status", "priority", "case_ref"]),
+    _module("Campaigns", "1", ["title"], key_fields=[]),
+    _module("cbManifestazioni", "45", ["title", "starts_at", "seats_left", "status", "element_type"]),
+    _module("cbAbbonamenti", "46", ["title", "price_cents", "entries", "status", "element_type"]),
+    _module("cbElencoTitoli", "47", ["barcode", "event_id", "holder", "sector", "seat_no", "status", "element_type"]),
 ]
 
 _MODULES = {row["module_name"]: row for row in MODULE_SETTINGS}
@@ -35,11 +37,23 @@ _ODD = [
     *(1, "1", True, "true", -2.5, [], {}, [1, {"k": None}], {"z": 1, "y": [2]}),
     *("O'Neil", "x@mail😀.example", "X@Mail1.example ", "x@mail1.example", "+999 400 1000000", "9994001000000"),
 ]
-_ODD_IDS = ["", "12", "x5", "12x", "12X3", " 12x1", "012x1", "1x2x3", "99x1", "12x٣", "12x007", "12x" + "9" * 19, '12x"\\']
+_ODD_IDS = [
+    *("", "12", "x5", "12x", "12X3", " 12x1", "012x1", "1x2x3", "99x1"),
+    *("12x٣", "12x007", "12x" + "9" * 19, '12x"\\'),
+]
+
+# Values that meet the default record query, or only just miss it.
+_QUERIED = [
+    *({"lastname": name} for name in ("O'Neil", "O'", "o'Neil")),
+    *({"email": address} for address in ("x@mail😀.example", "x@mail12.example", "x@mail1-example")),
+    {"phone": "+999 400 1000000"},
+]
 
 # The capture start, the first stop of a scan, an hour that New York's clocks skip, and the epoch.
-_MOMENTS = [datetime(2020, 1, 27), datetime(2020, 1, 27), datetime(2020, 1, 30), datetime(2019, 3, 10, 2, 30), datetime(1970, 1, 1)]
-_STEPS = [timedelta(seconds=seconds) for seconds in (0, 0, 1e-6, 1, 60, 60.000001, 1800, 1800.000001, 3600, 3600.000001)]
+_MOMENTS = [*[datetime(2020, 1, 27)] * 2, datetime(2020, 1, 30), datetime(2019, 3, 10, 2, 30), datetime(1970, 1, 1)]
+
+# Distances in seconds that lie on, or just beyond, the gaps and windows of the streams.
+_STEPS = (0, 0, 1e-6, 1, 60, 60.000001, 1800, 1800.000001, 3600, 3600.000001)
 
 
 class OddTables:
@@ -73,11 +87,12 @@ class OddTables:
         return [{number_column: number} | make() for number in numbers]
 
     def _time(self):
-        return self._any(*_MOMENTS) + self._any(-1, 1) * self._any(*_STEPS)
+        return self._any(*_MOMENTS) + timedelta(seconds=self._any(-1, 1) * self._any(*_STEPS))
 
     def _time_text(self):
-        odd = ("2020-02-30 00:00:00", "2020-01-27", "2020-01-27T00:00:00", "2020-01-27 24:00:00", "2020-01-27 00:00:00\n")
-        return self._mostly(self._time().strftime("%Y-%m-%d %H:%M:%S"), *odd, "0000-01-01", 5)
+        unreal = "2020-02-30 00:00:00", "2020-01-27 24:00:00", "0000-01-01"
+        misspelled = "2020-01-27", "2020-01-27T00:00:00", "2020-01-27 00:00:00\n", 5
+        return self._mostly(self._time().strftime("%Y-%m-%d %H:%M:%S"), *unreal, *misspelled)
 
     def _json(self, value):
         whole = json.dumps(value, ensure_ascii=self._any(True, False), indent=self._any(None, None, 1))
@@ -96,7 +111,8 @@ class OddTables:
 
     def _fields(self, module, **more):
         names = [*_MODULES[module]["field_names"][1:], "extra", ""]
-        record = {name: self._mostly(self._any(*_PLAIN), *_ODD, share=0.6) for name in names if self._random.random() < 0.6}
+        sent = [name for name in names if self._random.random() < 0.6]
+        record = {name: self._mostly(self._any(*_PLAIN), *_ODD, share=0.6) for name in sent}
         return record | self._any({}, {"assigned_user_id": "19x1"}) | more
 
     def _source_record(self, module, record_id):
@@ -111,7 +127,8 @@ class OddTables:
         return {"record_id": record_id, "modified_at": self._time(), "is_deleted": is_deleted, "record_json": stored}
 
     def _response(self, result):
-        error = self._any({"code": self._any("A", "B", "é", 5, None), "message": self._any("no", None, [1])}, "no", 3, None)
+        details = {"code": self._any("A", "B", "é", 5, None), "message": self._any("no", None, [1])}
+        error = self._any(details, details, "no", 3, None)
         body = {"success": self._mostly(self._mostly(True, False), "true", 1, None), "result": result, "error": error}
         return self._json({name: value for name, value in body.items() if self._random.random() < 0.95})
 
@@ -156,27 +173,35 @@ class OddTables:
             "userID": self._mostly(self._any("19x5", "19x5", "19x6"), None, "", 19),
             "sessionID": self._any("made-up-session", "", None),
             "nameOrId": self._mostly(self._any(self._id(table, 1000), *_PLAIN[:3]), *_ODD),
-            "nameOrIdFieldName": self._mostly(self._any(*_MODULES[table]["field_names"][:4]), None, "", "extra", share=0.93),
+            "nameOrIdFieldName": self._mostly(self._any(*_MODULES[table]["field_names"][:4]), None, "", "extra"),
             "date": self._any(None, "", self._time_text(), "2020-01-27"),
         }
         return table, self._json(key)
 
     def _request(self):
         table, key = self._request_key()
-        topic = self._any("get_topic", "get_topic", "update_topic", "update_topic", "save_topic", "signed_topic", "stray")
+        topic = self._any(*["get_topic", "update_topic"] * 2, "save_topic", "signed_topic", "stray")
         return topic, key, self._json(self._fields(table, id=self._mostly(self._id(table, 1000), None, share=0.95)))
 
     def _target(self):
-        rows = []
+        records = [("Contacts", 2000 + n, fields | {"assigned_user_id": "19x1"}) for n, fields in enumerate(_QUERIED)]
         for module, settings in _MODULES.items():
-            for number in range(1000, 1030 if settings["key_fields"] else 1008):
-                link = self._any(self._id(module), self._id(module, 1000), f"{settings['id_prefix']}x{number - 1}", None)
-                record = self._any(self._fields(module), {}) | dict.fromkeys((settings["key_fields"] or [])[:1], link)
-                created_at = self._any(_MOMENTS[0], self._time())
-                row = {"record_id": f"{settings['id_prefix']}x{number}", "module_name": module, "created_at": created_at}
-                rows.append(row | {"record_json": self._json(record) or ""})
-        numbers = self._random.sample(range(-5, 1000), len(rows))
-        return [{"record_no": number} | row for number, row in zip(numbers, rows)]
+            key_field = (settings["key_fields"] or [])[:1]
+            for number in range(1000, 1030 if key_field else 1008):
+                neighbour = f"{settings['id_prefix']}x{number - 1}"
+                link = self._any(self._id(module), self._id(module, 1000), neighbour, None)
+                fields = self._mostly(self._fields(module), {}) | dict.fromkeys(key_field, link)
+                records.append((module, number, fields))
+        return [
+            {
+                "record_no": record_no,
+                "record_id": f"{_MODULES[module]['id_prefix']}x{number}",
+                "module_name": module,
+                "created_at": self._any(_MOMENTS[0], self._time()),
+                "record_json": self._json(fields) or "",
+            }
+            for record_no, (module, number, fields) in zip(self._random.sample(range(-5, 1000), len(records)), records)
+        ]
 
     def _command(self):
         module = self._module()
@@ -206,16 +231,15 @@ class OddTables:
 
     def _document(self, depth=0):
         names = self._random.sample(["a", "ab", "b", "a/b", "~0", "", "é\""], self._random.randrange(4))
-        nested = (self._document(depth + 1) if depth < 5 and self._random.random() < 0.6 else self._any(*_ODD) for _ in names)
-        return dict(zip(names, nested))
+        nested = [name for name in names if depth < 5 and self._random.random() < 0.6]
+        return {name: self._document(depth + 1) if name in nested else self._any(*_ODD) for name in names}
 
     def _documents(self):
+        def stored(doc_id):
+            return self._json(self._document() | self._any({}, {"barcode": "a"}) | {"id": doc_id}) or ""
+
         return [
-            {
-                "doc_id": f"47x{number}",
-                "index_name": index,
-                "doc_json": self._json(self._document() | self._any({}, {"barcode": "a"}) | {"id": f"47x{number}"}) or "",
-            }
+            {"doc_id": f"47x{number}", "index_name": index, "doc_json": stored(f"47x{number}")}
             for index in ("ticket_access_information", "ticket_archive")
             for number in range(1001, 1010)
         ]
@@ -232,19 +256,22 @@ class OddTables:
 
     def _activity_file(self, number):
         measures = ("SmsInActivity", "SmsOutActivity", "CallInActivity", "CallOutActivity", "InternetTrafficActivity")
-        content = {name: self._mostly("1.25", 3, 0.5, "1.", ".5", "-1", "1e3", "7\n", "n/a", None, True) for name in measures}
+        odd_numbers = 3, 0.5, "1.", ".5", "-1", "1e3", "7\n", "n/a", None, True
+        content = {name: self._mostly("1.25", *odd_numbers) for name in measures}
         content |= {
             "SquareId": self._mostly(self._any("Q1", "Q2"), "", None, 7, " Q1", [], {}),
-            "TimeInterval": self._mostly(self._any("1580083199999", "1580083200000"), "0", 1580083200000, "9" * 14, None),
+            "TimeInterval": self._mostly(self._any("1580083199999", 1580083200000), "0", "9" * 14, None),
             "user": self._mostly({"firstName": self._any(*_ODD), "LastName": "b"}, None, {}, "name", []),
             self._any("CountryCode", "countrycode", "extra"): self._any(*_ODD),
         }
         name = self._any("activity", "with space", "100%+", "a=b") + f"-{number}.json"
-        return {"file_name": name, "arrived_at": self._time(), "file_text": self._mostly(self._json(content) or "", "", share=0.95)}
+        text = self._mostly(self._json(content) or "", "", share=0.95)
+        return {"file_name": name, "arrived_at": self._time(), "file_text": text}
 
     def _outbox_message(self):
+        bad_folder_names = " ", "a/b", "é", "_hidden", "__HIVE_DEFAULT_PARTITION__", "t" * 300
         return {
-            "topic": self._any(None, "", " ", "007", "7", "a/b", "é", "null", "_hidden", "__HIVE_DEFAULT_PARTITION__", "t" * 300),
+            "topic": self._any(None, "", "007", "7", "null", *bad_folder_names),
             "msg_key": self._any(None, "", "k", "null"),
             "msg_value": self._any(None, "", "two\r\nlines"),
         }

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from tests.sequential.values import (
     as_object,
     by,
+    compact,
     field,
     fields,
     filled_fields,
@@ -122,3 +123,8 @@ def record_query(tables):
         )
         if row["module_name"] == "Contacts" and any(alternatives) and field(record, "assigned_user_id") == "19x1":
             yield pick(row, "record_id", "created_at", "record_json")
+
+
+def json_export(tables):
+    rows = (row for row in tables["target_records"] if row["module_name"] in modules(tables))
+    return [(row["module_name"], row["record_id"], compact(as_object(row["record_json"]))) for row in rows]

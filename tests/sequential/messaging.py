@@ -47,7 +47,8 @@ def response_classify(tables):
             yield number, "ok", len(result) if isinstance(result, list) else int(result is not None), None, None
         elif body.get("success") is False:
             error = body.get("error")
-            yield number, "refused", None, field(error, "code"), error if isinstance(error, str) else field(error, "message")
+            message = error if isinstance(error, str) else field(error, "message")
+            yield number, "refused", None, field(error, "code"), message
         else:
             yield number, "no_flag", None, None, None
 
@@ -61,13 +62,14 @@ def reply_routing(tables):
             yield call["call_no"], 1, "error_topic", call["request_key"], None, complaint, None
             continue
         for reply_no, record in enumerate(result if is_get else [result], 1):
-            yield call["call_no"], reply_no, "notify_topic", call["request_key"], field(record, "id"), None, compact(record)
+            reply = field(record, "id"), None, compact(record)
+            yield call["call_no"], reply_no, "notify_topic", call["request_key"], *reply
 
 
 def _tickets(tables):
     for call in by(tables["service_calls"], "call_no"):
-        is_order = call["topic"] in ("save_topic", "signed_topic") and _module(call) in ("orderTickets", "orderAbbonamenti")
-        if is_order and _result(call, dict) is not None:
+        is_order = _module(call) in ("orderTickets", "orderAbbonamenti")
+        if is_order and call["topic"] in ("save_topic", "signed_topic") and _result(call, dict) is not None:
             yield call["call_no"], _result(call, dict)
 
 
@@ -80,12 +82,15 @@ def ticket_access_stream(tables):
     for barcode, tickets in grouped(_tickets(tables), lambda each: field(each[1], "barcode")).items():
         if barcode:
             call_no, ticket = tickets[-1]
-            yield barcode, call_no, *(field(ticket, name) for name in ("id", "event_id", "holder", "status")), len(tickets)
+            texts = (field(ticket, name) for name in ("id", "event_id", "holder", "status"))
+            yield barcode, call_no, *texts, len(tickets)
 
 
 def service_error_report(tables):
-    groups = grouped(tables["service_calls"], lambda call: (call["called_at"].date(), call["topic"], _module(call) or ""))
-    for key, calls in groups.items():
+    def group(call):
+        return call["called_at"].date(), call["topic"], _module(call) or ""
+
+    for key, calls in grouped(tables["service_calls"], group).items():
         codes = [field(fields(call["response_body"]).get("error"), "code") for call in calls if not _succeeded(call)]
         counts = Counter(code for code in codes if code is not None)
         top = min(counts, key=lambda code: (-counts[code], code), default=None)
@@ -165,6 +170,7 @@ def activity_rollup_stream(tables):
         return float(value) if re.fullmatch(r"[0-9]{1,15}(\.[0-9]+)?", value or "") else 0.0
 
     readable = filter(None, map(_activity, tables["activity_files"]))
-    samples = (each for each in readable if each["SquareId"] and re.fullmatch("[0-9]{1,13}", each["TimeInterval"] or ""))
+    timed = (each for each in readable if re.fullmatch("[0-9]{1,13}", each["TimeInterval"] or ""))
+    samples = (each for each in timed if each["SquareId"])
     for key, group in grouped(samples, square_and_day).items():
         yield *key, len(group), *(sum(measure(each[name]) for each in group for name in names) for names in MEASURES)

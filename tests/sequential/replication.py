@@ -60,7 +60,8 @@ def per_record(tables):
 def replica_ids(tables):
     """The target ids of each module and source id, in the order of the record numbers."""
     keys, store = key_fields(tables), stored_records(tables)
-    groups = grouped((name for name in store if name[0] in keys), lambda name: (name[0], field(store[name], keys[name[0]])))
+    replicated = (name for name in store if name[0] in keys)
+    groups = grouped(replicated, lambda name: (name[0], field(store[name], keys[name[0]])))
     return {key: [name[1] for name in names] for key, names in groups.items() if key[1]}
 
 
@@ -165,7 +166,7 @@ def replica_rebuild(tables):
 
 
 def quarantine_replay(tables):
-    settings = [row | {"key_fields": ["case_ref"]} for row in tables["module_settings"] if row["module_name"] == "Cases"]
+    settings = [modules(tables)["Cases"] | {"key_fields": ["case_ref"]}]
     for (_, source_id), changes in _live(tables | {"module_settings": settings}).items():
         texts = (field(changes[-1]["value"], name) for name in ("title", "status", "priority"))
         yield source_id, *texts, "19x1", len(changes)
@@ -229,12 +230,13 @@ def capture_loss_audit(tables):
         delivered = {row["seq"] for row in rows if any(vouches(change, row) for change in changes[key])}
         for row in rows:
             if key[0] in SUBSCRIBED and row["seq"] not in delivered:
-                yield row["seq"], *key, source.op_name(row), row["modified_at"], any(seq > row["seq"] for seq in delivered)
+                is_superseded = any(seq > row["seq"] for seq in delivered)
+                yield row["seq"], *key, source.op_name(row), row["modified_at"], is_superseded
 
 
 def replica_reconcile(tables):
     keys, store, ids = key_fields(tables), stored_records(tables), replica_ids(tables)
-    current = {(module_of(tables, record_id), record_id): rows[-1] for record_id, rows in source.histories(tables).items()}
+    current = {(module_of(tables, each), each): rows[-1] for each, rows in source.histories(tables).items()}
     for key in {*ids, *(key for key in current if key[0] in keys and key[1])}:
         module, row, copies, stale = key[0], current.get(key), ids.get(key, []), None
         if row is None:

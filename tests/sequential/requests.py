@@ -118,7 +118,8 @@ def message_decode(tables):
 
 
 def request_routing(tables):
-    return [pick(each, *POSITION, "kind", "table", "write_name", "op", "is_ticket", "userID") for each in _routed(tables)]
+    for request in _routed(tables):
+        yield pick(request, *POSITION, "kind", "table", "write_name", "op", "is_ticket", "userID")
 
 
 def module_alias(tables):

@@ -52,7 +52,9 @@ def _journal_messages(tables):
 
 
 def capture_stream(tables):
-    return [(row["seq"], row["record_id"], *sent) for row, sent in _journal_messages(tables) if row["modified_at"] > START]
+    for row, sent in _journal_messages(tables):
+        if row["modified_at"] > START:
+            yield row["seq"], row["record_id"], *sent
 
 
 def message_encode(tables):
@@ -84,7 +86,8 @@ def module_catalog(tables):
 def record_id_split(tables):
     for record_id in histories(tables):
         prefix, number, *_ = *record_id.split("x"), ""
-        yield record_id, prefix, int(number) if re.fullmatch("[0-9]{1,18}", number) else None, module_of(tables, record_id)
+        record_no = int(number) if re.fullmatch("[0-9]{1,18}", number) else None
+        yield record_id, prefix, record_no, module_of(tables, record_id)
 
 
 def record_history(tables):
@@ -172,7 +175,8 @@ def sync_publish(tables):
     for poll in _good_polls(tables):
         wanted = [entry for entry in _changes(poll) if module_of(tables, entry[2]) in SUBSCRIBED]
         for send_no, (operation, _, record_id, element) in enumerate(wanted, 1):
-            key, size = change_key(operation, module_of(tables, record_id)), len(element) if operation == "update" else None
+            key = change_key(operation, module_of(tables, record_id))
+            size = len(element) if operation == "update" else None
             yield poll["sync_no"], send_no, "first_topic", key, record_id, size, compact(element)
 
 

@@ -27,6 +27,7 @@ _ARROW_TYPES = {
 # Per job, the column whose JSON may be spelled in any way, and the column whose value is the job's choice.
 _JSON_COLUMNS = {
     "command_build": "command_json",
+    "json_export": "record",
     "replica_commands": "element_json",
     "reply_routing": "reply_json",
     "request_commands": "command_json",
@@ -60,6 +61,14 @@ def run_job(spark, job_name, dataset, out_dir, **settings):
     return Result.of(job(spark, dataset.path, **settings), str(out_dir))
 
 
+def crash_after_last_batch(out_dir):
+    """Leave a stream as if it had died after its last batch wrote everything but before Spark noted that."""
+    (commits,) = Path(out_dir).rglob("commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in str(last), f".{last}.crc":
+        (commits / name).unlink(missing_ok=True)
+
+
 def write_rows(folder, table, rows):
     """Add one file of rows, given as dicts or as tuples, to a table."""
     columns = (column.split() for column in SCHEMAS[table].split(","))
@@ -95,8 +104,8 @@ def assert_result(job_name, result, expected):
     columns = [name for name in result.columns if name != _CHOSEN_COLUMNS.get(job_name)]
 
     def comparable(values):
-        pairs = zip(columns, values, strict=True)
-        return tuple(_canonical(each) if name == _JSON_COLUMNS.get(job_name) else _rounded(each) for name, each in pairs)
+        normalizers = (_canonical if name == _JSON_COLUMNS.get(job_name) else _rounded for name in columns)
+        return tuple(normalize(value) for normalize, value in zip(normalizers, values, strict=True))
 
     actual = Counter(comparable([row[name] for name in columns]) for row in result.rows)
     expected = Counter(map(comparable, expected))

@@ -54,7 +54,8 @@ def test_changed_records_are_estimated_closely(spark, data, out):
 
 
 def test_distinct_texts_are_estimated_closely(spark, data, out):
-    filled = grouped((row for row in filled_fields(stored_records(data.tables)) if row[3]), lambda row: (row[0], row[2]))
+    non_empty = (row for row in filled_fields(stored_records(data.tables)) if row[3])
+    filled = grouped(non_empty, lambda row: (row[0], row[2]))
     rows = sorted(run_job(spark, "search_field_profile", data, out).rows)
     expected = [(*key, len(texts), about(len({row[3] for row in texts}))) for key, texts in sorted(filled.items())]
     assert [row[:4] for row in rows] == expected
@@ -104,7 +105,8 @@ def test_risks_do_not_depend_on_the_scored_responses(spark, run_on_sample, sampl
 
     refusal = {"response_body": '{"success":false}', "elapsed_ms": 1}
     calls = [call | refusal if call["called_at"] >= START else call for call in sample.tables["service_calls"]]
-    risks = {row.call_no: row.risk for row in run_job(spark, "call_refusal_model", dataset(service_calls=calls), out).rows}
+    rerun = run_job(spark, "call_refusal_model", dataset(service_calls=calls), out)
+    risks = {row.call_no: row.risk for row in rerun.rows}
     assert all(risks[row.call_no] == row.risk for row in rows)
 
 
@@ -155,5 +157,6 @@ def test_held_out_labels_do_not_influence_links(spark, run_on_sample, sample, da
 
 def test_nothing_is_proposed_without_training_labels(spark, dataset, out):
     contact = {"firstname": "Sam", "lastname": "Doe"}
-    data = dataset(source_changes=[(1, "12x1", NOON, False, json.dumps(contact))], target_records=[record("12x7", **contact)])
+    journal = [(1, "12x1", NOON, False, json.dumps(contact))]
+    data = dataset(source_changes=journal, target_records=[record("12x7", **contact)])
     assert list(map(tuple, run_job(spark, "contact_link_model", data, out).rows)) == [("12x7", False, None, None)]

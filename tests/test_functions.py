@@ -17,7 +17,7 @@ JSON_VALUES = st.recursive(
     max_leaves=6,
 )
 # Made-up corruptions of valid JSON.
-DAMAGE = st.sampled_from(["", "", " ", "\n", "]", "}", ",", ",1", ",0]", "x", "{}", "\x00", "\x0b", "//", "﻿"])
+DAMAGE = st.sampled_from(["", "", " ", "\n", "]", "}", ",", ",1", ",0]", "x", "{}", "\x00", "\x0b", "//", "\ufeff"])
 
 
 def evaluate(spark, texts, expression, parse=with_json):
@@ -106,8 +106,9 @@ def test_ids_split_at_their_first_two_separators(spark):
 
 
 def test_times_are_read_strictly_and_in_utc(spark):
-    unreadable = ["2020-02-30 00:00:00", "2020-1-01 00:00:00", "2020-01-01T00:00:00", "2020-01-01 00:00:60", "2020-01-01"]
-    assert not any(evaluate(spark, unreadable, times.parse_time("text")))
+    unreal = ["2020-02-30 00:00:00", "2020-01-01 00:00:60"]
+    misspelled = ["2020-1-01 00:00:00", "2020-01-01T00:00:00", "2020-01-01"]
+    assert not any(evaluate(spark, unreal + misspelled, times.parse_time("text")))
 
     texts, time = ["2019-03-10 02:30:15", "1969-12-31 23:59:59"], times.parse_time("text")
     assert evaluate(spark, texts, times.format_time(time)) == texts

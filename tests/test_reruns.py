@@ -25,7 +25,7 @@ def test_failed_polls_leave_the_cursor_alone(spark, dataset, out):
     data = dataset(sync_responses=[(1, at(0), "0", '{"success":false}'), (2, at(1), "0", None)])
     assert not run_job(spark, "sync_publish", data, out).rows
     assert Cursor(spark, f"{out}/cursor").load().position is None
-    assert sorted((row["sync_no"], row["reason"]) for row in read_output(out, "failed")) == [(1, "refused"), (2, "no_response")]
+    assert {row["sync_no"]: row["reason"] for row in read_output(out, "failed")} == {1: "refused", 2: "no_response"}
 
 
 def test_scans_neither_overlap_nor_leave_gaps(spark, dataset, out):

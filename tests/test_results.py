@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from syncline.jobs import BATCH_JOBS, STREAM_JOBS
+from syncline.operators.timelines import MIN_SLICE_ROWS_SETTING
 from syncline.reference_sql import reference_sql
 from tests.sequential import model_of
 from tests.support import assert_result, assert_sequential, run_job
@@ -28,6 +29,14 @@ def database(sample):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def run_on_odd(spark, odd, side_by_side, tmp_path_factory):
+    """Run a job on the odd tables, in a session where a key with a handful of rows counts as hot."""
+    session, folder = spark.newSession(), tmp_path_factory.mktemp("results")
+    session.conf.set(MIN_SLICE_ROWS_SETTING, 2)
+    return side_by_side(lambda job_name: run_job(session, job_name, odd, folder / job_name), "test_odd_tables")
+
+
 def test_every_exact_job_has_a_brute_force_version():
     assert {name for name in BATCH_JOBS | STREAM_JOBS if not model_of(name)} == OPEN_ENDED
 
@@ -44,7 +53,6 @@ def test_reference_sql(job_name, run_on_sample, database):
     assert_result(job_name, result, relation.fetchall())
 
 
-@pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("job_name", [name for name in BATCH_JOBS if name not in OPEN_ENDED])
-def test_odd_tables(job_name, spark, odd, out):
-    assert_sequential(job_name, run_job(spark, job_name, odd, out), odd)
+def test_odd_tables(job_name, run_on_odd, odd):
+    assert_sequential(job_name, run_on_odd(job_name), odd)

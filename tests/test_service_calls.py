@@ -1,10 +1,14 @@
 """Users' own operations, and delivery through their own client."""
 
 import json
+import subprocess
+import sys
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from syncline.operators.delivery import Courier, dry_run
 from syncline.operators.invoke import Operations, call_parameters, per_command
 from syncline.sources.tables import read_table
 from tests.rows import command, record
@@ -60,7 +64,8 @@ def test_registered_operations_run_beside_the_built_in_ones(spark, dataset, out)
 
 
 def test_parameters_cannot_set_the_operation_or_the_session(spark, dataset):
-    commands = read_table(spark, dataset(write_commands=[command(1, "delete", record_id="12x1")]).path, "write_commands")
+    data = dataset(write_commands=[command(1, "delete", record_id="12x1")])
+    commands = read_table(spark, data.path, "write_commands")
     # The session name is made up for the test.
     commands = commands.withColumn("parameters", F.expr("map('operation', 'x', 'sessionName', 'made-up', 'note', 'n')"))
     parameters = commands.select(call_parameters(commands)).first()[0]
@@ -97,3 +102,9 @@ def test_a_dry_run_returns_every_command_as_it_would_be_sent(spark, odd, out):
     }
     rows = run_job(spark, "remote_command_delivery", odd, out).rows
     assert {row.command_no: json.loads(row.response_body)["result"] for row in rows} == expected
+
+
+def test_executors_do_not_need_the_package(tmp_path):
+    task = cloudpickle.dumps(Courier(dry_run, connections=1).send_lanes)
+    load = "import pickle, sys; sys.modules['syncline'] = None; pickle.loads(sys.stdin.buffer.read())"
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)

@@ -26,9 +26,16 @@ def test_an_oversized_catalog_is_refused(spark):
         Catalog.from_settings(spark.range(MAX_MODULES + 1))
 
 
+def test_replication_settings_can_replace_the_stored_ones(spark, odd):
+    settings = {"modules": {"Cases": {"fieldsConsiderate": ["title", "title"], "fieldsDoQuery": ["case_ref", "title"]}}}
+    (module,) = Catalog.load(spark, odd.path).with_replication(settings).replicated()
+    assert (module.name, module.copied_fields, module.key_field) == ("Cases", ("title",), "case_ref")
+
+
 def test_topics_and_routes_can_be_replaced(spark, dataset, out):
     routing = Routing(save_topic="new", routes=[Route("people", "Contacts", "Person", "enrol", is_ticket=True)])
-    data = dataset(request_messages=[request(1, "new", "people"), request(2, "new", "orderTickets"), request(3, "save_topic")])
+    messages = [request(1, "new", "people"), request(2, "new", "orderTickets"), request(3, "save_topic")]
+    data = dataset(request_messages=messages)
     assert sorted(row[2:8] for row in run_job(spark, "request_routing", data, out, routing=routing).rows) == [
         (1, "create", "Contacts", "Person", "enrol", True),
         (2, "create", "orderTickets", "orderTickets", "create", False),

@@ -77,9 +77,10 @@ def test_a_join_to_an_aggregate_is_split_where_it_is_skewed(skewed, configure):
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    joined = skew_join(skewed, skewed.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max(F.struct("id", "count")))
-    assert len(joined.collect()) == 501
-    assert "skew=true" in plan_of(joined)
+    joined = skew_join(skewed, skewed.groupBy("key").count(), ["key"])
+    regrouped = joined.groupBy("key").agg(F.max(F.struct("id", "count")))
+    assert len(regrouped.collect()) == 501
+    assert "skew=true" in plan_of(regrouped)
 
 
 def test_spans_meet_exactly_the_points_inside_them(spark):
@@ -127,10 +128,10 @@ def test_components_of_a_shuffled_path_and_a_big_star(spark):
 
 def test_a_long_chain_of_dependent_upserts_takes_few_passes(spark, dataset, out):
     """Each upsert finds the record only through the value that the one before it wrote."""
-    names = "phone", "email"
+    steps = [("phone", "email"), ("email", "phone")] * 100
     chain = [
-        command(number, "upsert", search_on=names[number % 2], **{names[number % 2]: number, names[~number % 2]: number + 1})
-        for number in range(200)
+        command(number, "upsert", search_on=searched, **{searched: number, written: number + 1})
+        for number, (searched, written) in enumerate(steps)
     ]
     data = dataset(target_records=[record("12x1", phone=0)], write_commands=chain)
     with mock.patch.object(replay, "_match", wraps=replay._match) as passes:

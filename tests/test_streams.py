@@ -1,12 +1,13 @@
 """Streams must give the same result however their input is cut, delayed, repeated or interrupted."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from syncline.catalog import Catalog, KeyFieldClash
+from syncline.functions.messages import LOG_ORDER
 from syncline.sources.tables import read_table, stream_table
 from syncline.sources.topics import TopicFolder
 from syncline.streaming.capture import start_capture
@@ -17,7 +18,15 @@ from syncline.streaming.request_patterns import request_session_stream
 from syncline.streaming.requests import request_stream
 from tests.rows import at, change, get, index_operation, record, request
 from tests.sequential.values import by
-from tests.support import assert_sequential, read_output, rows_of, run_job, write_rows
+from tests.support import (
+    assert_sequential,
+    crash_after_last_batch,
+    read_output,
+    rows_of,
+    run_job,
+    write_dataset,
+    write_rows,
+)
 
 STREAMED_TABLES = {
     "activity_rollup_stream": ["activity_files"],
@@ -35,21 +44,37 @@ STREAMED_TABLES = {
 }
 
 
-@pytest.mark.parametrize("job_name", STREAMED_TABLES)
-def test_late_rows_a_stop_and_a_crash_change_nothing(job_name, spark, odd, dataset, out, crash_after_batch):
-    """The odd tables are in random order, so half of what arrives after the stop is late."""
-    streamed = {name: odd.tables[name] for name in STREAMED_TABLES[job_name]}
-    if job_name == "request_stream":
-        streamed = {name: by(rows, "sent_at", "topic", "partition_no", "offset_no") for name, rows in streamed.items()}
-
-    arriving = dataset(**odd.tables | {name: rows[: len(rows) // 2] for name, rows in streamed.items()})
-    run_job(spark, job_name, arriving, out)
-    for name, rows in streamed.items():
-        write_rows(arriving.path, name, rows[len(rows) // 2 :])
-    with crash_after_batch(), pytest.raises(StreamingQueryException, match="made-up crash"):
+@pytest.fixture(scope="module")
+def run_with_mishaps(spark, odd, side_by_side, tmp_path_factory):
+    """Stream half of the odd tables, stop, stream the rest, crash and restart.
+
+    The tables are in random order, so much of the second half is late and some of it is redelivered.
+    Only the request service needs its batches in log order.
+    """
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run(job_name):
+        streamed, out = {name: odd.tables[name] for name in STREAMED_TABLES[job_name]}, folder / job_name / "out"
+        if job_name == "request_stream":
+            streamed = {name: by(rows, *LOG_ORDER) for name, rows in streamed.items()}
+        first_halves = {name: rows[: len(rows) // 2] for name, rows in streamed.items()}
+        arriving = write_dataset(folder / job_name / "data", **odd.tables | first_halves)
         run_job(spark, job_name, arriving, out)
+        for name, rows in streamed.items():
+            write_rows(arriving.path, name, rows[len(rows) // 2 :])
+        before_crash = run_job(spark, job_name, arriving, out)
+        crash_after_last_batch(out)
+        return before_crash, run_job(spark, job_name, arriving, out)
 
-    assert_sequential(job_name, run_job(spark, job_name, arriving, out), odd)
+    return side_by_side(run, "test_late_rows_a_stop_and_a_crash_change_nothing")
+
+
+@pytest.mark.parametrize("job_name", STREAMED_TABLES)
+def test_late_rows_a_stop_and_a_crash_change_nothing(job_name, run_with_mishaps, odd):
+    before_crash, after_restart = run_with_mishaps(job_name)
+    assert_sequential(job_name, after_restart, odd)
+    assert Counter(after_restart.rows) == Counter(before_crash.rows)
+    assert [path.name for path in sorted(Path(after_restart.out_dir).rglob("commits/[0-9]*"))] == ["0", "1"]
 
 
 def test_a_periodic_capture_keeps_running_and_quarantines(spark, dataset, out):
@@ -88,15 +113,15 @@ def test_late_changes_neither_revive_nor_spare_a_deleted_record(spark, dataset,
     assert (survivor.origin, filled) == ("new:12x2", {"phone": "new", "assigned_user_id": "19x1", "cf_1163": "12x2"})
 
 
-def test_replica_ids_survive_a_retry_and_are_never_reused(spark, dataset, out, crash_after_batch):
+def test_replica_ids_survive_a_retry_and_are_never_reused(spark, dataset, out):
     def ids():
         return dict(read_replica(spark, out).select("origin", "record_id").collect())
 
     data = dataset(change_messages=[change(number, "update", f"12x{number}") for number in range(20)])
-    with crash_after_batch(), pytest.raises(StreamingQueryException):
-        replica_stream(spark, data.path, out)
+    replica_stream(spark, data.path, out)
+    crash_after_last_batch(out)
     first_attempt = ids()
-    write_rows(data.path, "change_messages", [change(20 + number, "update", f"12x{2 * number}") for number in range(20)])
+    write_rows(data.path, "change_messages", [change(20 + n, "update", f"12x{2 * n}") for n in range(20)])
     replica_stream(spark, data.path, out)
 
     assert len(first_attempt) == 20 and first_attempt.items() <= ids().items()
@@ -120,7 +145,8 @@ def test_a_client_can_use_the_id_from_its_reply(spark, dataset, out):
     write_rows(data.path, "request_messages", [create, revise, get(3, "lastname", new_id)])
     replies = sorted(request_stream(spark, data.path, out).collect(), key=lambda row: row.offset_no)
     assert [(row.offset_no, row.out_topic) for row in replies] == [(number, "notify_topic") for number in (1, 2, 3)]
-    assert json.loads(replies[2].out_value) == {"id": new_id, "lastname": "Doe", "phone": "1", "assigned_user_id": "19x5"}
+    found = json.loads(replies[2].out_value)
+    assert found == {"id": new_id, "lastname": "Doe", "phone": "1", "assigned_user_id": "19x5"}
 
 
 def test_a_late_put_takes_up_the_patches_after_it(spark, dataset, out):
