@@ -4,7 +4,10 @@
 SUBSCRIBED_MODULES = ("Contacts", "Accounts")
 CHANGE_TOPIC = "first_topic"
 CAPTURE_START = 1580083200
+
+# Batch scans: the start when none is configured, and the epoch seconds at which a backlog is cut into runs.
 FALLBACK_START = 1568194862
+SCAN_STOPS = (1580342400,)
 
 # Replication: the target user who owns replicated records.
 JOB_USER = "19x1"

@@ -10,14 +10,15 @@ well the six fields agree.
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.functions.json_values import non_empty, text_of, with_objects
+from syncline.models.regression import fit_regression, probability
 from syncline.operators.joins import last_per_key, skew_join
-from syncline.workspace import cache, stage
+from syncline.workspace import stage
 
 EVIDENCE = ("firstname", "lastname", "email", "phone", "mobile", "birthday")
 
@@ -30,7 +31,6 @@ _EQUAL, _SIMILAR, _DIFFERENT = _LEVELS = (1, 2, 3)
 _MAX_TYPOS = 2
 
 _PRIOR_STRENGTH = 1.0
-_SCORE_DIGITS = 6
 
 
 class Contacts(NamedTuple):
@@ -79,20 +79,13 @@ def train_link_model(candidates: DataFrame) -> LogisticRegressionModel:
     anchors = candidates.sparkSession.range(0, 2, 1, 1).select(
         F.array_repeat(F.when(is_match, _EQUAL).otherwise(_DIFFERENT), len(EVIDENCE)), is_match, F.lit(1)
     )
-    # There are at most 2 * 4^6 patterns. One sorted partition makes the fit repeat to the last bit.
-    examples = patterns.union(anchors).repartition(1).sortWithinPartitions("agreement", "is_match", "count")
-    examples = cache(examples.select(_features().alias("features"), F.col("is_match").cast("double"), "count"))
-    pairs = examples.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(
-        labelCol="is_match", weightCol="count", regParam=_PRIOR_STRENGTH / pairs, standardization=False, maxIter=30
-    )
-    return regression.fit(examples)
+    examples = patterns.union(anchors).select(_features().alias("features"), F.col("is_match").alias("label"), "count")
+    return fit_regression(examples, _PRIOR_STRENGTH)
 
 
 def propose_links(candidates: DataFrame, model: LogisticRegressionModel, threshold: float) -> DataFrame:
     """``record_no, source_id, score``: the best candidate above the threshold, else the only namesake."""
-    scored = model.transform(candidates.withColumn("features", _features()))
-    scored = scored.withColumn("score", F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS))
+    scored = model.transform(candidates.withColumn("features", _features())).withColumn("score", probability())
     plausible = scored.where((F.col("score") >= threshold) | F.col("is_only_namesake"))
     best = last_per_key(plausible, ["record_no"], ["score", "is_only_namesake", "source_id"])
     return best.select("record_no", "source_id", "score")

@@ -1,20 +1,17 @@
 """Predicting which calls the record service will refuse, from what is known before a call is made."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.functions.fields import no_fields
 from syncline.functions.json_values import fields_of, text_of, with_objects
+from syncline.models.regression import PROBABILITY_DIGITS, fit_regression, probability
 from syncline.operators.responses import OK, REFUSED, with_outcome, with_requested_module
-from syncline.workspace import cache
 
 _FEATURES = 2**15
 _PRIOR_STRENGTH = 3.0
-_RISK_DIGITS = 6
 
 
 def answered_calls(calls: DataFrame) -> DataFrame:
@@ -49,26 +46,20 @@ def answered_calls(calls: DataFrame) -> DataFrame:
 def train_refusal_model(training: DataFrame) -> PipelineModel:
     """A logistic regression on hashed traits. Calls with equal traits are counted before the fit.
 
-    The penalty weighs as much as a few calls, so it protects a short history and fades in a long
-    one. One call of each outcome without traits keeps the fit defined for any history.
+    One call of each outcome without traits keeps the fit defined for any history.
     """
     counted = training.groupBy("traits", "is_refused").count()
     anchors = training.sparkSession.range(0, 2, 1, 1).select(F.array(), F.col("id") == 0, F.lit(1))
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True)
-    examples = cache(hasher.transform(counted.union(anchors)).withColumn("label", F.col("is_refused").cast("double")))
-    calls = examples.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_STRENGTH / calls, standardization=False, maxIter=30
-    )
-    return PipelineModel([hasher, regression.fit(examples)])
+    examples = hasher.transform(counted.union(anchors)).withColumnRenamed("is_refused", "label")
+    return PipelineModel([hasher, fit_regression(examples, _PRIOR_STRENGTH)])
 
 
 def score_calls(calls: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``risk`` of refusal, strictly between 0 and 1, to rows with ``traits``."""
-    least = 10.0**-_RISK_DIGITS
-    risk = F.round(vector_to_array(F.col("probability"))[1], _RISK_DIGITS)
-    bounded = F.least(F.greatest(risk, F.lit(least)), F.lit(1 - least))
-    return model.transform(calls).select(*calls.columns, bounded.alias("risk"))
+    least = 10.0**-PROBABILITY_DIGITS
+    risk = F.least(F.greatest(probability(), F.lit(least)), F.lit(1 - least))
+    return model.transform(calls).select(*calls.columns, risk.alias("risk"))
 
 
 def loss_report(scored: DataFrame, training: DataFrame) -> DataFrame:

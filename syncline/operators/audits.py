@@ -49,7 +49,7 @@ def lost_changes(journal: DataFrame, changes: DataFrame) -> DataFrame:
 def outdated_updates(changes: DataFrame) -> DataFrame:
     """The updates that the topic carries after a newer version of their record."""
     stamps = changes.select(*RECORD_KEY, *TOPIC_ORDER, _modified_at().alias("modified_at"))
-    timeline = Timeline.of(stage(distinct_messages(stamps)), RECORD_KEY, TOPIC_ORDER).with_running(
+    timeline = Timeline.staged(distinct_messages(stamps), RECORD_KEY, TOPIC_ORDER).with_running(
         newest_before=greatest_before("modified_at"), next_offset=following("offset_no")
     )
     return timeline.rows.where(F.col("modified_at") < F.col("newest_before")).select(

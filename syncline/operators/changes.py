@@ -21,7 +21,6 @@ from syncline.functions.messages import DELETE, TOPIC_ORDER, UPDATE
 from syncline.operators.joins import last_per_key
 from syncline.operators.timelines import Timeline, last_before
 from syncline.sources.topics import distinct_messages
-from syncline.workspace import stage
 
 RECORD_KEY = ("module_name", "source_id")
 
@@ -104,7 +103,7 @@ def drop_redundant_updates(changes: DataFrame, catalog: Catalog) -> DataFrame:
     is_kept = is_delete() | ~F.col("digest").eqNullSafe(F.col("previous"))
     if_kept = F.when(is_kept, F.struct("partition_no", "offset_no", "op_name"))
     timeline = (
-        Timeline.of(stage(distinct_messages(digests)), RECORD_KEY, TOPIC_ORDER)
+        Timeline.staged(distinct_messages(digests), RECORD_KEY, TOPIC_ORDER)
         .with_running(previous=last_before("digest"))
         .with_running(kept_before=last_before(if_kept))
     )

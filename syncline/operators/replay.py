@@ -36,17 +36,8 @@ def replay_upserts(upserts: DataFrame, others: DataFrame, records: DataFrame) ->
 
     ``others`` are the decided creates, updates, revises and deletes of the same log.
     """
-    searches = upserts.select(*SEARCH, F.col("command_no").alias("at"))
-    writes = stage(_searched_writes(upserts, others.where(is_success()), records))
-    guess = searches.select("at", F.when(F.lit(False), _record(_MADE, "at")).alias("goes_to"))
-    for pass_no in count():
-        follow_chains = pass_no >= _PASSES_WITHOUT_CHAINS
-        matched = stage(_match(searches, _holdings(writes, guess, follow_chains)))
-        if follow_chains:
-            matched = stage(_follow_chains(matched))
-        if matched.exceptAll(guess).isEmpty():
-            break
-        guess = matched
+    searches = stage(upserts.select(*SEARCH, F.col("command_no").alias("at")))
+    matched = _settle(searches, stage(_searched_writes(upserts, others.where(is_success()), records)))
 
     kind, number = F.col("goes_to.kind"), F.col("goes_to.no")
     is_maker = (kind == _MADE) & (number == F.col("command_no"))
@@ -59,6 +50,20 @@ def replay_upserts(upserts: DataFrame, others: DataFrame, records: DataFrame) ->
     return decided.withColumns(decision).drop("goes_to")
 
 
+def _settle(searches: DataFrame, writes: DataFrame) -> DataFrame:
+    """Match all upserts again and again, starting from "none is accepted", until nothing changes."""
+    most_events = searches.count() + 2 * writes.count()
+    guess = searches.select("at", F.lit(None).cast("struct<kind:int,no:bigint>").alias("goes_to"))
+    for pass_no in count():
+        follow_chains = pass_no >= _PASSES_WITHOUT_CHAINS
+        matched = stage(_match(searches, _holdings(writes, guess, follow_chains, most_events), most_events))
+        if follow_chains:
+            matched = stage(_follow_chains(matched))
+        if matched.exceptAll(guess).isEmpty():
+            return matched
+        guess = matched
+
+
 def _record(kind: int | Column, number: str | Column) -> Column:
     return F.named_struct(F.lit("kind"), F.lit(kind).cast("int"), F.lit("no"), number)
 
@@ -91,7 +96,7 @@ def _searched_writes(upserts: DataFrame, accepted: DataFrame, records: DataFrame
     return union_all(written, stored)
 
 
-def _holdings(writes: DataFrame, guess: DataFrame, follow_chains: bool) -> DataFrame:
+def _holdings(writes: DataFrame, guess: DataFrame, follow_chains: bool, most_events: int) -> DataFrame:
     """Under a guess: which ``holder`` has which text, from ``at`` to ``until``."""
     by_upsert = F.col("record.kind") == _OF_UPSERT
     is_maker = F.col("goes_to") == _record(_MADE, "at")
@@ -101,11 +106,12 @@ def _holdings(writes: DataFrame, guess: DataFrame, follow_chains: bool) -> DataF
         writes.where(~by_upsert).withColumn("goes_to", F.col("record")), guessed.where(is_maker | ~F.col("is_search"))
     )
     holder = F.col("record" if follow_chains else "goes_to").alias("holder")
-    timeline = Timeline.of(stage(placed.select(*SEARCH, "at", "goes_to", holder)), ["goes_to", "field_name"], ["at"])
+    held = placed.select(*SEARCH, "at", "goes_to.*", holder)
+    timeline = Timeline.staged(held, ["field_name", "kind", "no"], ["at"], at_most=most_events)
     return timeline.with_running(until=following("at")).rows.where(F.col("text") != "")
 
 
-def _match(searches: DataFrame, holdings: DataFrame) -> DataFrame:
+def _match(searches: DataFrame, holdings: DataFrame, most_events: int) -> DataFrame:
     """Where each upsert ``goes_to``: the only holder of its text, a record of its own, or null.
 
     Holders are added to running sums when they take a text and subtracted when they lose it, so
@@ -117,7 +123,9 @@ def _match(searches: DataFrame, holdings: DataFrame) -> DataFrame:
     moves = holdings.select(*SEARCH, "holder", F.inline(steps)).where((F.col("step") == 1) | F.col("at").isNotNull())
     events = union_all(moves, searches.withColumns({"step": F.lit(0), "holder": _record(0, F.lit(0))}))
     step = F.col("step")
-    timeline = Timeline.of(stage(events.withColumn("is_move", step != 0)), SEARCH, ["at", "is_move", "holder"])
+    # An upsert searches before its own writes take effect.
+    events = events.withColumn("is_move", step != 0)
+    timeline = Timeline.staged(events, SEARCH, ["at", "is_move", "holder"], at_most=most_events)
     summed = timeline.with_running(
         holders=running_sum(step),
         kind=running_sum(step * F.col("holder.kind")),

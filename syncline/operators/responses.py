@@ -79,7 +79,7 @@ def reply_messages(calls: DataFrame, routing: Routing = DEFAULT_ROUTING) -> Data
         F.col("request_key").alias("msg_key"),
         F.when(is_failed, F.col("complaint.value")).otherwise(F.to_json("record")).alias("msg_value"),
     )
-    return with_partition(messages)
+    return with_partition(messages, routing.reply_partitions)
 
 
 def created_tickets(calls: DataFrame, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
@@ -90,13 +90,13 @@ def created_tickets(calls: DataFrame, routing: Routing = DEFAULT_ROUTING) -> Dat
     return created.select("call_no", F.col("result").alias("ticket"))
 
 
-def ticket_messages(tickets: DataFrame, topic: str, key_field: str) -> DataFrame:
+def ticket_messages(tickets: DataFrame, routing: Routing, key_field: str) -> DataFrame:
     """One message per ticket, keyed by a field of what the service returned; the key may be null."""
     messages = tickets.select(
         "call_no",
         text_of("ticket", "id").alias("record_id"),
-        F.lit(topic).alias("topic"),
+        F.lit(routing.ticket_topic).alias("topic"),
         text_of("ticket", key_field).alias("msg_key"),
         F.to_json("ticket").alias("msg_value"),
     )
-    return with_partition(messages)
+    return with_partition(messages, routing.reply_partitions)

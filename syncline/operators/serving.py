@@ -157,4 +157,5 @@ def _replies(answered: DataFrame, failures: DataFrame, routing: Routing) -> Data
         "msg_key",
         "reason",
     )
-    return with_partition(union_all(notices.select("*", F.inline("addresses")).drop("addresses"), errors))
+    replies = union_all(notices.select("*", F.inline("addresses")).drop("addresses"), errors)
+    return with_partition(replies, routing.reply_partitions)

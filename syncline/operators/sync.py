@@ -15,7 +15,6 @@ from syncline.operators.capture import encode_changes, retrieve
 from syncline.operators.joins import skew_join, union_all
 from syncline.operators.responses import OK
 from syncline.operators.timelines import Timeline, running_count, running_sum
-from syncline.workspace import stage
 
 
 def sync_entries(polls: DataFrame) -> DataFrame:
@@ -58,8 +57,8 @@ def number_changes(polls: DataFrame) -> DataFrame:
     """Number the changes of all polls without gaps as ``change_no``, and mark each record's last one."""
     changes = F.filter(_entries(), lambda entry: entry["record_id"].isNotNull())
     changes = F.transform(changes, lambda entry: entry.dropFields("element"))
-    lists = stage(_good(polls).select("sync_no", changes.alias("changes")))
-    counted = Timeline.of(lists, [], ["sync_no"]).with_running(so_far=running_sum(F.size("changes"))).rows
+    lists = _good(polls).select("sync_no", changes.alias("changes"))
+    counted = Timeline.staged(lists, [], ["sync_no"]).with_running(so_far=running_sum(F.size("changes"))).rows
     listed = counted.withColumn("before", F.col("so_far") - F.size("changes")).select(
         "sync_no", "before", F.posexplode("changes")
     )
@@ -94,7 +93,7 @@ def outages(polls: DataFrame) -> DataFrame:
     is_good = F.col("is_good")
     backlog = F.size(_list("updated")).cast("bigint") + F.size(_list("deleted"))
     verdicts = polls.select("sync_no", "polled_at", (F.col("outcome") == OK).alias("is_good"), backlog.alias("backlog"))
-    counted = Timeline.of(stage(verdicts), [], ["sync_no"]).with_running(good_so_far=running_count(is_good)).rows
+    counted = Timeline.staged(verdicts, [], ["sync_no"]).with_running(good_so_far=running_count(is_good)).rows
     failed_no = F.when(~is_good, F.col("sync_no"))
     # A run of failures and the good poll after it have the same number of good polls before them.
     runs = counted.groupBy((F.col("good_so_far") - is_good.cast("int")).alias("good_before")).agg(

@@ -69,7 +69,7 @@ def check_tickets(creates: DataFrame, records: DataFrame) -> DataFrame:
     winners = claims.groupBy(*_SEAT).agg(F.min(F.struct("at")).alias("winner"))
     is_free = F.col("winner").isNull() | F.col("winner.at").eqNullSafe(F.col("at"))
     seated = skew_join(orders, winners, _SEAT).withColumn("is_free", is_free).fillna({"event_id": ""})
-    queued = Timeline.of(stage(seated), ["event_id"], ["at"]).with_running(sold=running_count(F.col("is_free")))
+    queued = Timeline.staged(seated, ["event_id"], ["at"]).with_running(sold=running_count(F.col("is_free")))
 
     stored = _stored(records, EVENT_MODULE, "status", "seats_left").withColumnRenamed("record_id", "event_id")
     events = first_per_key(stored, ["event_id"], ["record_no"], ["status", "seats_left"])

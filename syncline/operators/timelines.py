@@ -97,8 +97,8 @@ class Timeline:
     ) -> "Timeline":
         """Find the hot keys of ``rows`` and cut them.
 
-        ``rows`` are read several times, so they should be a table or be staged. If they are costly
-        but stem from a cheap table with the same keys and order, pass that as ``sample_from``.
+        ``rows`` are read several times, so they should be a table. If they are costly but stem from a
+        table with the same keys and order, pass that as ``sample_from``.
         """
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         place = F.struct(key_hash.alias("key_hash"), *order)
@@ -108,6 +108,18 @@ class Timeline:
         is_hot = key_hash.isin(cuts.hot_hashes)
         return cls(rows.withColumn("_slice", F.when(is_hot, cuts.rank_of(place)).otherwise(0)), keys, order, is_hot)
 
+    @classmethod
+    def staged(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, at_most: int | None = None
+    ) -> "Timeline":
+        """Like ``of``, for rows that are costly to compute and so are staged first.
+
+        If the caller knows that they number ``at_most`` one slice, no key can be hot and that is skipped.
+        """
+        if at_most is not None and at_most <= _min_slice_rows(rows):
+            return cls(rows, keys, order)
+        return cls.of(stage(rows), keys, order)
+
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop("_slice")
@@ -151,7 +163,7 @@ def match_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> Dat
         points.select(*keys, "at", F.lit("point").alias("mark")), spans.select(*keys, "span", F.inline(ends))
     ).withColumn("is_endless", (F.col("mark") == "closes") & F.col("at").isNull())
     is_point = F.col("mark") == "point"
-    timeline = Timeline.of(stage(marks), keys, ["is_endless", "at", "span"])
+    timeline = Timeline.staged(marks, keys, ["is_endless", "at", "span"])
     ranked = stage(timeline.with_running(rank=running_count(is_point)).rows)
 
     ranges = (
@@ -185,12 +197,15 @@ class _Cuts:
         )
 
 
+def _min_slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+
+
 def _sample_cuts(rows: DataFrame, place: Column, has_keys: bool) -> _Cuts | None:
-    conf = rows.sparkSession.conf
-    total = rows.count()
-    even_share = min(math.ceil(total / (2 * int(conf.get("spark.sql.shuffle.partitions")))), _MAX_SLICE_ROWS)
-    least = int(conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))) if has_keys else 1
-    slice_rows = max(least, even_share, math.ceil(total / _MAX_SLICES))
+    """Cut so that a slice is about half of an even shuffle partition; None if no key is that large."""
+    total, partitions = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = min(math.ceil(total / (2 * partitions)), _MAX_SLICE_ROWS)
+    slice_rows = max(_min_slice_rows(rows) if has_keys else 1, even_share, math.ceil(total / _MAX_SLICES))
     if total <= slice_rows:
         return None
 

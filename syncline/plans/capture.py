@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.catalog import Catalog
-from syncline.defaults import CAPTURE_START, CHANGE_TOPIC, FALLBACK_START, SUBSCRIBED_MODULES, TOPIC_PARTITIONS
+from syncline.defaults import (
+    CAPTURE_START,
+    CHANGE_TOPIC,
+    FALLBACK_START,
+    SCAN_STOPS,
+    SUBSCRIBED_MODULES,
+    TOPIC_PARTITIONS,
+)
 from syncline.functions.json_values import field_count
 from syncline.functions.messages import operation_name
 from syncline.functions.times import SECOND, to_epoch
@@ -31,7 +38,7 @@ def change_scan(
     out_dir: str | None = None,
     *,
     start: int | None = CAPTURE_START,
-    stops: Sequence[int] = (1580342400,),
+    stops: Sequence[int] = SCAN_STOPS,
 ) -> DataFrame:
     """Extract the changes since the saved cursor, in runs that neither overlap nor leave gaps.
 

@@ -110,7 +110,7 @@ def ticket_fanout(
 ) -> DataFrame:
     """Publish every created ticket to the access topic, keyed by the barcode that the service returned."""
     tickets = responses.created_tickets(read_table(spark, data_dir, "service_calls"), routing)
-    messages = responses.ticket_messages(tickets, routing.ticket_topic, key_field)
+    messages = responses.ticket_messages(tickets, routing, key_field)
     published = _publish(messages, ["call_no"], out_dir or fresh_folder(spark))
     return published.select("call_no", "topic", "msg_key", "record_id", "msg_value").toDF(
         "call_no", "out_topic", "out_key", "record_id", "out_value"

@@ -7,7 +7,7 @@ default settings, reads the input tables as views and may use the parsed tables
 from importlib.resources import files
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """One self-contained statement for each job that has one."""
     parsed_tables = files("syncline.sources").joinpath("parsed_tables.sql").read_text(encoding="utf-8")
     return {

@@ -3,6 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from syncline.defaults import TOPIC_PARTITIONS
+
 
 @dataclass(frozen=True)
 class Route:
@@ -35,6 +37,7 @@ class Routing:
     notify_topic: str = "notify_topic"
     error_topic: str = "error_topic"
     ticket_topic: str = "ticket_access_information"
+    reply_partitions: int = TOPIC_PARTITIONS
     routes: Sequence[Route] = DEFAULT_ROUTES
 
     def __post_init__(self) -> None:

@@ -68,8 +68,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader whose micro-batches take at most that many new files, or all of them."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    """A reader whose micro-batches take at most that many new files, or all of them.
+
+    By default Spark ignores a file that is dated a week before the newest one; here none is too old.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -17,6 +17,7 @@ from syncline.functions.times import from_epoch
 from syncline.sources import folders
 from syncline.sources.tables import stream_reader
 
+_KAFKA_FORMAT = "kafka"
 _WIRE_COLUMNS = ("topic", "partition_no", "msg_key", "msg_value")
 
 
@@ -77,7 +78,7 @@ class KafkaTopics:
     def publish(self, messages: DataFrame, identity: Sequence[str], batch_id: int = 0) -> None:
         """Send each partition's messages in ``identity`` order. One task feeds one partition."""
         in_order = messages.repartition("topic", "partition_no").sortWithinPartitions(*identity)
-        to_kafka(in_order).write.format("kafka").options(**self._options()).save()
+        to_kafka(in_order).write.format(_KAFKA_FORMAT).options(**self._options()).save()
 
     def read(self, topics: Sequence[str]) -> DataFrame:
         return self._load(self.spark.read, topics)
@@ -87,7 +88,7 @@ class KafkaTopics:
 
     def _load(self, reader, topics: Sequence[str]) -> DataFrame:
         options = {"subscribe": ",".join(topics), "startingOffsets": "earliest", **self._options()}
-        return from_kafka(reader.format("kafka").options(**options).load())
+        return from_kafka(reader.format(_KAFKA_FORMAT).options(**options).load())
 
     def _options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}

@@ -1,11 +1,11 @@
-"""Every job against its brute-force version and its reference SQL."""
+"""Every job against its brute-force version and its SQL statement."""
 
 import duckdb
 import pytest
 
 from syncline.jobs import BATCH_JOBS, STREAM_JOBS
 from syncline.operators.timelines import MIN_SLICE_ROWS_SETTING
-from syncline.reference_sql import reference_sql
+from syncline.result_sql import result_sql
 from tests.sequential import model_of
 from tests.support import assert_result, assert_sequential, run_job
 
@@ -46,9 +46,9 @@ def test_sample_tables(job_name, run_on_sample, sample):
     assert_sequential(job_name, run_on_sample(job_name), sample)
 
 
-@pytest.mark.parametrize("job_name", sorted(reference_sql()))
-def test_reference_sql(job_name, run_on_sample, database):
-    result, relation = run_on_sample(job_name), database.sql(reference_sql()[job_name])
+@pytest.mark.parametrize("job_name", sorted(result_sql()))
+def test_result_sql(job_name, run_on_sample, database):
+    result, relation = run_on_sample(job_name), database.sql(result_sql()[job_name])
     assert result.columns == relation.columns
     assert_result(job_name, result, relation.fetchall())
 

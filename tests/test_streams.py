@@ -1,6 +1,7 @@
 """Streams must give the same result however their input is cut, delayed, repeated or interrupted."""
 
 import json
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -170,6 +171,14 @@ def test_a_late_request_bridges_two_sessions(spark, dataset, out):
     assert rows_of(request_session_stream(spark, data.path, out)) == {("19x5", at(0), at(3600), 1, 1, 1): 1}
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, dataset, out):
+    data = dataset(source_changes=[(1, "12x1", at(0), True, None)])
+    run_job(spark, "capture_stream", data, out)
+    write_rows(data.path, "source_changes", [(2, "12x1", at(0), True, None)])
+    os.utime(max(Path(data.path, "source_changes.parquet").iterdir()), (0, 0))
+    assert sorted(row.seq for row in run_job(spark, "capture_stream", data, out).rows) == [1, 2]
+
+
 def test_each_consumer_group_has_its_own_position_and_log(spark, dataset, out):
     # The session id is made up for the test.
     data = dataset(request_messages=[request(1, "get_topic", sessionID="made-up-secret")])
