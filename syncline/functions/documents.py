@@ -9,6 +9,7 @@ last sent there, which wiped everything beneath it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncline.functions.arrays import count_up_to
 from syncline.functions.json_values import (
     ColumnOrName,
     as_column,
@@ -27,7 +28,7 @@ _NODES_TYPE = "array<struct<path:array<string>,value:variant>>"
 
 
 def nodes_of(document: ColumnOrName, text: ColumnOrName) -> Column:
-    """All nodes of a parsed document as ``(path, value)``. The braces in its ``text`` bound its depth."""
+    """All nodes of a parsed document as ``(path, value)``. Its ``text`` tells how deep to look."""
 
     def children(node: Column) -> Column:
         def child(entry: Column) -> Column:
@@ -41,9 +42,8 @@ def nodes_of(document: ColumnOrName, text: ColumnOrName) -> Column:
         return F.when(F.size(deepest) > 0, deeper).otherwise(levels)
 
     root = F.array(F.struct(F.array().alias("path"), as_column(document).alias("value"))).cast(_NODES_TYPE)
-    braces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("{")))
     return F.aggregate(
-        F.array_repeat(F.lit(0), braces),
+        F.array_repeat(F.lit(0), _depth(text)),
         F.array(root),
         descend,
         lambda levels: F.flatten(F.slice(levels, 2, F.size(levels))),
@@ -86,14 +86,19 @@ def apply_edits(documents: DataFrame, written_at: Column | None = None) -> DataF
 
     last = F.filter("_both", lambda node, i: ~_next("_both", i)["path"].eqNullSafe(node["path"]))
     cuts = F.filter("_both", lambda node, i: node["cut_no"].isNotNull() & _is_beneath(_next("_both", i), node))
-    rows = with_computed(rows, _last=last, _cuts=cuts)
+    rows = with_computed(rows, _last=last, _cut_paths=cuts["path"], _cut_numbers=cuts["cut_no"])
+    rows = with_computed(rows, _nodes=F.filter("_last", lambda node: ~_is_wiped(node, "_cut_paths", "_cut_numbers")))
+    return rows.withColumn("doc_json", F.coalesce(_as_json("_nodes"), "doc_json")).select(*documents.columns)
 
-    def is_wiped(node: Column) -> Column:
-        is_stored = node["op_no"].isNull()
-        return F.exists("_cuts", lambda cut: _is_beneath(node, cut) & (is_stored | (node["op_no"] < cut["cut_no"])))
 
-    rows = with_computed(rows, _nodes=F.filter("_last", lambda node: ~is_wiped(node)))
-    return rows.withColumn("doc_json", F.coalesce(_as_json("_nodes"), "doc_json")).select(*documents.columns)
+def _depth(text: ColumnOrName) -> Column:
+    """How deeply the braces outside strings nest: the greatest prefix sum, found by folding from the right."""
+    braces = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"|[^"{}]++', "")
+    return F.aggregate(
+        F.split(F.reverse(braces), ""),
+        F.lit(0),
+        lambda deepest, brace: F.greatest(deepest + F.when(brace == "{", 1).otherwise(-1), F.lit(0)),
+    )
 
 
 def _next(nodes: str, index: Column) -> Column:
@@ -105,6 +110,22 @@ def _is_beneath(node: Column, ancestor: Column) -> Column:
     return (F.size(node["path"]) > depth) & (F.slice(node["path"], 1, depth) == ancestor["path"])
 
 
+def _is_wiped(node: Column, cut_paths: str, cut_numbers: str) -> Column:
+    """Whether one of the node's ancestors was cut after the node was written."""
+
+    def is_cut_later(depth: Column) -> Column:
+        ancestor = F.slice(node["path"], 1, depth)
+
+        def wipes(place: Column) -> Column:
+            is_later = node["op_no"].isNull() | (node["op_no"] < F.get(cut_numbers, place))
+            return F.get(cut_paths, place).eqNullSafe(ancestor) & is_later
+
+        return F.exists(F.array(count_up_to(F.col(cut_paths), ancestor) - 1), wipes)
+
+    depth = F.size(node["path"])
+    return (F.size(cut_paths) > 0) & (depth > 1) & F.exists(F.sequence(F.lit(1), depth - 1), is_cut_later)
+
+
 def _as_json(nodes: str) -> Column:
     """Write sorted nodes as one object. The depth of the next node tells how many objects to close."""
 

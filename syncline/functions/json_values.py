@@ -39,17 +39,25 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def with_json(rows: DataFrame, **texts: ColumnOrName) -> DataFrame:
     """Add each text, parsed, as a variant column; unreadable text gives null.
 
-    Spark's parser stops after the first value and ignores what follows. Each text is therefore
-    parsed as ``[text, hash(text)]``: the hash is the second element only if the text was exactly
-    one value.
+    Spark's parser stops after the first value and ignores what follows. Nothing can follow an object
+    whose only closing brace is its last character. Any other text is parsed as ``[text, hash(text)]``,
+    where the hash comes out as the second element only if the text was exactly one value.
     """
-    wrapped, values = {}, {}
-    for name, text in texts.items():
-        pair, seal = f"_{name}_pair", F.xxhash64(text)
-        wrapped[pair] = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        values[name] = F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
-    return with_computed(rows.withColumns(wrapped), **values).drop(*wrapped)
+    sources, steps, values = {}, {}, {}
+    for name, source in texts.items():
+        text, is_flat, parsed = f"_{name}_text", f"_{name}_is_flat", f"_{name}_parsed"
+        sources[text] = as_column(source)
+
+        first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1
+        seal = F.xxhash64(text)
+        sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+        steps[is_flat] = F.col(text).startswith("{") & (first_brace == F.octet_length(text))
+        steps[parsed] = F.try_parse_json(F.when(steps[is_flat], F.col(text)).otherwise(sealed))
+
+        is_intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
+        unsealed = F.try_variant_get(parsed, "$[0]", "variant")
+        values[name] = F.when(F.col(is_flat), F.col(parsed)).when(is_intact, unsealed)
+    return with_computed(rows.withColumns(sources).withColumns(steps), **values).drop(*sources, *steps)
 
 
 def with_objects(rows: DataFrame, **texts: ColumnOrName) -> DataFrame:

@@ -131,12 +131,12 @@ def _candidates(sources: DataFrame, targets: DataFrame) -> DataFrame:
     pairs = hits.groupBy("record_no", "seq").agg((F.min("combination") == 0).alias("is_only_namesake"))
     both = skew_join(pairs.join(targets, "record_no"), sources.withColumnRenamed("profile", "other"), ["seq"], "inner")
 
-    def level(name: str) -> Column:
-        own, other = F.col("profile")[name], F.col("other")[name]
+    def level(own: Column, other: Column) -> Column:
         typos = F.levenshtein(own, other, _MAX_TYPOS)
         return F.when(own == other, _EQUAL).when(typos >= 0, _SIMILAR).when(own != other, _DIFFERENT).otherwise(0)
 
-    agreement = F.array(*map(level, EVIDENCE)).alias("agreement")
+    sides = (F.array(*(f"{side}.{name}" for name in EVIDENCE)) for side in ("profile", "other"))
+    agreement = F.zip_with(*sides, level).alias("agreement")
     return both.select("record_no", "label", "is_held_out", "source_id", "is_only_namesake", agreement)
 
 

@@ -11,7 +11,7 @@ from syncline.functions.ids import id_number, id_prefix
 from syncline.functions.json_values import with_objects
 from syncline.functions.messages import UPDATE, change_key, change_value, operation_name, partition_for
 from syncline.functions.times import from_epoch
-from syncline.operators.joins import last_per_key
+from syncline.workspace import stage
 
 
 def scan_changes(journal: DataFrame, since: int, until: int | None = None) -> DataFrame:
@@ -51,19 +51,17 @@ def flag_unreadable(changes: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.when(is_unreadable, "unreadable_record")).drop("record")
 
 
-def current_rows(journal: DataFrame, keys: Sequence[str] = ("record_id",)) -> DataFrame:
-    """Each record's journal row with the highest ``seq``."""
-    return last_per_key(journal, keys, ["seq"], ["modified_at", "is_deleted", "record_json"])
-
-
 def retrieve(ids: DataFrame, journal: DataFrame) -> DataFrame:
     """Add ``seq``, ``record_json`` and the parsed ``record`` to rows with distinct ``record_id``.
 
     All three are null for a record that is unknown, deleted or unreadable: an older version never
-    stands in for it.
+    stands in for it. The wanted rows are found on ids alone, so a short list of ids never makes the
+    journal's records go through a shuffle.
     """
-    live = current_rows(journal).where(~F.col("is_deleted")).select("record_id", "seq", "record_json")
-    found = with_objects(ids.join(live, "record_id", "left"), record="record_json")
+    wanted = stage(ids.join(journal.groupBy("record_id").agg(F.max("seq").alias("seq")), "record_id", "left"))
+    live = journal.where(~F.col("is_deleted")).select("seq", "record_json")
+    fetched = live.join(wanted.select("seq", "record_id"), "seq").drop("seq")
+    found = with_objects(wanted.join(fetched, "record_id", "left"), record="record_json")
     is_readable = F.col("record").isNotNull()
     return found.withColumns({name: F.when(is_readable, F.col(name)) for name in ("seq", "record_json")})
 

@@ -1,6 +1,7 @@
 """Reading the change topic: decoding it, and reducing it to what a replica needs."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from syncline.functions.messages import DELETE, TOPIC_ORDER, UPDATE
 from syncline.operators.joins import last_per_key
 from syncline.operators.timelines import Timeline, last_before
 from syncline.sources.topics import distinct_messages
+from syncline.workspace import stage
 
 RECORD_KEY = ("module_name", "source_id")
 
@@ -29,6 +31,11 @@ SKIPPED = "skipped"
 QUARANTINE_REASONS = ("bad_key", "unconfigured", "bad_value")
 
 
+class Condensed(NamedTuple):
+    net: DataFrame
+    quarantined: DataFrame
+
+
 def decode_changes(messages: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``op_name``, ``module_name``, ``source_id``, the parsed ``record`` and a ``status``.
 
@@ -67,15 +74,28 @@ def only_deletes(changes: DataFrame) -> DataFrame:
 
 def quarantined(decoded: DataFrame) -> DataFrame:
     """The messages that cannot be applied, as they came, with their ``reason``."""
-    refused = decoded.where(F.col("status").isin(*QUARANTINE_REASONS))
-    return refused.drop("op_name", "module_name", "source_id", "record").withColumnRenamed("status", "reason")
+    return decoded.where(F.col("status").isin(*QUARANTINE_REASONS)).select(*_quarantine_columns(decoded))
 
 
-def net_changes(
-    changes: DataFrame, /, values: Sequence[str], order: Sequence[str] = TOPIC_ORDER, **totals: Column
-) -> DataFrame:
+def net_changes(changes: DataFrame, values: Sequence[str], /, **totals: Column) -> DataFrame:
     """Per record, its last change and ``any_delete``. Copies of a message make no difference to either."""
-    return last_per_key(changes, RECORD_KEY, order, ["op_name", *values], **totals, any_delete=F.bool_or(is_delete()))
+    totals["any_delete"] = F.bool_or(is_delete())
+    return last_per_key(changes, RECORD_KEY, TOPIC_ORDER, ["op_name", *values], **totals)
+
+
+def condense(decoded: DataFrame, order: Sequence[str]) -> Condensed:
+    """The net changes, with ``record`` and ``sent_at``, and each quarantined message once, in one pass.
+
+    A quarantined message forms a group of its own, so only the much smaller result has to be kept.
+    """
+    refused = F.when(F.col("source_id").isNull(), F.struct(*_quarantine_columns(decoded)))
+    messages = decoded.where(F.col("status") != SKIPPED).withColumn("refused", refused)
+    values, any_delete = ["op_name", "record", "sent_at"], F.bool_or(is_delete())
+    groups = stage(last_per_key(messages, ["refused", *RECORD_KEY], order, values, any_delete=any_delete))
+    return Condensed(
+        net=valid_changes(groups).drop("refused"),
+        quarantined=groups.where(F.col("source_id").isNull()).select("refused.*"),
+    )
 
 
 def compact_changes(changes: DataFrame) -> DataFrame:
@@ -111,3 +131,8 @@ def drop_redundant_updates(changes: DataFrame, catalog: Catalog) -> DataFrame:
     return runs.agg((F.count("*") - 1).alias("absorbed")).select(
         "kept.partition_no", "kept.offset_no", *RECORD_KEY, "kept.op_name", "absorbed"
     )
+
+
+def _quarantine_columns(decoded: DataFrame) -> list[Column | str]:
+    added = "op_name", *RECORD_KEY, "record", "status"
+    return [*(name for name in decoded.columns if name not in added), F.col("status").alias("reason")]

@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return skew_join(links, least, ["low"]).select("high", F.coalesce("least", "low").alias("low")).distinct()
+    return skew_join(links, least, ["low"]).select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from syncline.catalog import Catalog
 from syncline.functions.fields import OWNER_FIELD, differences
 from syncline.functions.json_values import text_of, texts_of, with_computed, with_objects
-from syncline.operators.capture import current_rows, resolve_modules
+from syncline.operators.capture import resolve_modules
 from syncline.operators.changes import RECORD_KEY
 from syncline.operators.graphs import connected_components, follow_parents
-from syncline.operators.joins import first_per_key, skew_join, union_all
+from syncline.operators.joins import first_per_key, last_per_key, skew_join, union_all
 from syncline.operators.merge import change_records, new_records
 from syncline.operators.records import IdIssuer, in_modules, new_origin, replicas, with_source_id
 from syncline.operators.replica import with_replica_fields
-from syncline.workspace import stage
+from syncline.workspace import cache, stage
 
 MISSING, STALE, UNDELETED = "missing", "stale", "undeleted"
 DUPLICATE, UNREADABLE = "duplicate", "unreadable"
@@ -30,7 +30,8 @@ def reconcile(journal: DataFrame, records: DataFrame, catalog: Catalog) -> DataF
     source's current ``record`` and the first copy's ``record_no`` come along.
     """
     changes = resolve_modules(journal.where(F.col("record_id") != ""), catalog.replicated())
-    source = current_rows(changes.withColumnRenamed("record_id", "source_id"), RECORD_KEY)
+    changes = changes.withColumnRenamed("record_id", "source_id")
+    source = last_per_key(changes, RECORD_KEY, ["seq"], ["modified_at", "is_deleted", "record_json"])
     copies = replicas(records, catalog).withColumnRenamed("record_id", "target_id")
     target = first_per_key(copies, RECORD_KEY, ["record_no"], ["target_id", "stored"], copies=F.count("*"))
     paired = source.join(target, list(RECORD_KEY), "full").fillna({"copies": 0})
@@ -78,20 +79,22 @@ def backfill(records: DataFrame, verdicts: DataFrame, user: str, issuer: IdIssue
 
 
 def duplicate_replicas(records: DataFrame, catalog: Catalog) -> DataFrame:
-    """The records that share a source id, each compared with the oldest one, which ``is_kept``."""
-    stored = stage(replicas(records, catalog).select(*RECORD_KEY, "record_no", "record_id", "stored"))
-    groups = stored.groupBy(*RECORD_KEY).agg(F.count("*").alias("copies"), F.min("record_no").alias("record_no"))
-    survivors = stored.join(groups.where(F.col("copies") > 1).select("record_no", "copies"), "record_no").select(
-        *RECORD_KEY, "copies", F.struct("record_no", "record_id", "stored").alias("survivor")
+    """The records that share a source id, each compared with the oldest one, which ``is_kept``.
+
+    The groups are found on ids alone; only their members' fields are fetched.
+    """
+    keyed = stage(replicas(records, catalog).select(*RECORD_KEY, "record_no"))
+    groups = keyed.groupBy(*RECORD_KEY).agg(F.count("*").alias("copies"), F.min("record_no").alias("survivor_no"))
+    numbers = stage(skew_join(keyed, groups.where(F.col("copies") > 1), RECORD_KEY, "inner").drop("module_name"))
+    members = with_objects(cache(records.join(numbers, "record_no")), stored="record_json")
+
+    is_kept = F.col("record_no") == F.col("survivor_no")
+    survivors = members.where(is_kept).select(
+        "survivor_no", F.col("record_id").alias("survivor_id"), texts_of("stored").alias("survivor_texts")
     )
-    return skew_join(stored, survivors, RECORD_KEY, "inner").select(
-        "record_no",
-        "record_id",
-        *RECORD_KEY,
-        F.col("survivor.record_id").alias("survivor_id"),
-        (F.col("record_no") == F.col("survivor.record_no")).alias("is_kept"),
-        "copies",
-        F.size(differences(texts_of("stored"), texts_of("survivor.stored"))).alias("differing_fields"),
+    differing_fields = F.size(differences(texts_of("stored"), "survivor_texts")).alias("differing_fields")
+    return skew_join(members, survivors, ["survivor_no"], "inner").select(
+        *records.columns, "source_id", "survivor_id", is_kept.alias("is_kept"), "copies", differing_fields
     )
 
 

@@ -9,10 +9,12 @@ one summary row per slice. The result equals that of the plain window wherever t
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from syncline.functions.arrays import count_up_to
 from syncline.functions.json_values import ColumnOrName, as_column
 from syncline.operators.joins import union_all
 from syncline.workspace import stage
@@ -106,7 +108,8 @@ class Timeline:
         if cuts is None:
             return cls(rows, keys, order)
         is_hot = key_hash.isin(cuts.hot_hashes)
-        return cls(rows.withColumn("_slice", F.when(is_hot, cuts.rank_of(place)).otherwise(0)), keys, order, is_hot)
+        slice_no = F.coalesce(F.when(is_hot, count_up_to(cuts.places, place)), F.lit(0))
+        return cls(rows.withColumn("_slice", slice_no), keys, order, is_hot)
 
     @classmethod
     def staged(
@@ -179,23 +182,12 @@ def match_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> Dat
     return covered.join(ranked.where(is_point).select(*keys, "rank", "at"), [*keys, "rank"]).drop("rank")
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """The sorted places at which hot keys are cut: a literal of about ``_MAX_SLICES`` entries at most."""
+class _Cuts(NamedTuple):
+    """The sorted ``places`` at which hot keys are cut: a literal of about ``_MAX_SLICES`` entries at most."""
 
     places: Column
-    count: int
     hot_hashes: list[int]
 
-    def rank_of(self, place: Column) -> Column:
-        """The number of cuts at or before ``place``, by binary search."""
-        steps = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            lambda rank, step: F.when(F.get(self.places, rank + step - 1) <= place, rank + step).otherwise(rank),
-        )
-
 
 def _min_slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
@@ -214,12 +206,10 @@ def _sample_cuts(rows: DataFrame, place: Column, has_keys: bool) -> _Cuts | None
     rank = F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place"))
     chosen = sample.withColumn("rank", rank).where(F.col("rank") % stride == 0)
     places = chosen.agg(F.sort_array(F.collect_list("place")).alias("places"))
-    text, count, hot_hashes = places.select(
-        F.to_json("places", _EXACT_TIMES), F.size("places"), F.array_distinct("places.key_hash")
-    ).first()
-    if not count:
+    text, hot_hashes = places.select(F.to_json("places", _EXACT_TIMES), F.array_distinct("places.key_hash")).first()
+    if not hot_hashes:
         return None
-    return _Cuts(F.from_json(F.lit(text), places.schema["places"].dataType, _EXACT_TIMES), count, hot_hashes)
+    return _Cuts(F.from_json(F.lit(text), places.schema["places"].dataType, _EXACT_TIMES), hot_hashes)
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -53,10 +53,10 @@ def replica_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or fresh_folder(spark)
     records = read_table(spark, data_dir, "target_records")
     duplicates = write_table(repair.duplicate_replicas(records, Catalog.load(spark, data_dir)), f"{out_dir}/duplicates")
-    surplus = duplicates.where(~F.col("is_kept")).select("record_no", "survivor_id")
+    surplus = duplicates.where(~F.col("is_kept"))
     write_table(records.join(surplus, "record_no", "left_anti"), f"{out_dir}/target_records")
-    write_table(records.join(surplus, "record_no"), f"{out_dir}/removed")
-    return duplicates.drop("record_no")
+    write_table(surplus.select(*records.columns, "survivor_id"), f"{out_dir}/removed")
+    return duplicates.select("record_id", *RECORD_KEY, "survivor_id", "is_kept", "copies", "differing_fields")
 
 
 def echo_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,12 +146,11 @@ def replica_rebuild(
     catalog = Catalog.load(spark, data_dir).only(modules).replicated()
     live = cache(replica.live_records(read_changes(spark, data_dir, catalog, topic)))
     tables = []
-    for module in (catalog[name] for name in modules):
-        table = write_table(replica.typed_replica(live, module, user), f"{out_dir}/tables/{module.name}")
-        key = F.lit(module.name).alias("module_name"), table[module.key_field].alias("source_id")
-        tables.append(table.select(*key, *(name for name in table.columns if name != module.key_field)))
-    rebuilt = union_all(*tables)
-    return rebuilt.select(*(name for name in rebuilt.columns if name != OWNER_FIELD), OWNER_FIELD)
+    for name in modules:
+        module = catalog[name]
+        table = write_table(replica.typed_replica(live, module, user), f"{out_dir}/tables/{name}")
+        tables.append(table.withColumnRenamed(module.key_field, "source_id").withColumn("module_name", F.lit(name)))
+    return _arranged(union_all(*tables), first=RECORD_KEY, last=[OWNER_FIELD])
 
 
 @scratch()
@@ -185,7 +184,7 @@ def quarantine_replay(
     write_table(quarantined(decoded), f"{out_dir}/still_quarantined")
     live = replica.live_records(valid_changes(decoded), replayed=F.count("*"))
     table = write_table(replica.typed_replica(live, catalog[module], user, "replayed"), f"{out_dir}/tables/{module}")
-    return table.select(key_field, *(name for name in table.columns if name != key_field))
+    return _arranged(table, first=[key_field])
 
 
 def _messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
@@ -210,3 +209,9 @@ def _commands(spark: SparkSession, data_dir: str, topic: str, user: str) -> Data
 def _listed_fields(rows: DataFrame, *columns: str) -> DataFrame:
     listed = rows.select(*columns, F.explode("fields").alias("field_name", "field_value"))
     return listed.withColumn("field_value", text_of("field_value"))
+
+
+def _arranged(table: DataFrame, first: Sequence[str], last: Sequence[str] = ()) -> DataFrame:
+    """Move columns to the ends. They are named after fields, so any character may occur in a name."""
+    names = [*first, *(name for name in table.columns if name not in (*first, *last)), *last]
+    return table.select(*(f"`{name.replace('`', '``')}`" for name in names))

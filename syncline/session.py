@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # JSON swells when it is read, so judge whether a table is small enough to broadcast by that size.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # A file stream would otherwise start one listing task per new file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # Every micro-batch builds the same plans again; let them share their compiled code.

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from syncline.catalog import Catalog
 from syncline.defaults import CHANGE_TOPIC, JOB_USER, PERIOD, SUBSCRIBED_MODULES
 from syncline.functions.messages import TOPIC_ORDER
-from syncline.operators.changes import RECORD_KEY, decode_changes, net_changes, quarantined, valid_changes
+from syncline.operators.changes import RECORD_KEY, condense, decode_changes
 from syncline.operators.records import RECORD_COLUMNS, IdIssuer, filled_fields, in_modules
 from syncline.operators.replica import match_replica, merge_replica, seed_replica
 from syncline.plans.capture import SYNC_MESSAGE_SCHEMA, SYNC_ORDER, sync_publish
@@ -17,7 +17,7 @@ from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import SCHEMAS, read_table, stream_table
 from syncline.sources.topics import TopicFolder, subscribe
 from syncline.streaming.batches import start_batches, write_batch
-from syncline.workspace import cache, fresh_folder, stage
+from syncline.workspace import cache, fresh_folder
 
 
 def start_replica(
@@ -44,10 +44,9 @@ def start_replica(
     table.seed(seed_replica(target, catalog, position_type))
 
     def merge(decoded: DataFrame, batch_id: int) -> None:
-        decoded = cache(decoded)
-        write_batch(quarantined(decoded).distinct(), f"{out_dir}/quarantine", batch_id)
+        net, quarantined = condense(decoded, order)
+        write_batch(quarantined, f"{out_dir}/quarantine", batch_id)
 
-        net = stage(net_changes(valid_changes(decoded), ["record", "sent_at"], order))
         matched = cache(match_replica(net, table.read(batch_id, matching=net.select(*RECORD_KEY))))
         write_batch(matched.where(F.col("copies") > 1).select(*RECORD_KEY, "copies"), f"{out_dir}/conflicts", batch_id)
 

@@ -34,7 +34,7 @@ _MODULES = {row["module_name"]: row for row in MODULE_SETTINGS}
 _PLAIN = ["a", "b", "c", "d", "e", "f"]
 _ODD = [
     *(None, "", " a", "A", "null", "é", "e\u0301", "😀", 'q"\\', "two\nlines", "100%", "12x1001", "47x1001"),
-    *(1, "1", True, "true", -2.5, [], {}, [1, {"k": None}], {"z": 1, "y": [2]}),
+    *("}}", '\\"}{', 1, "1", True, "true", -2.5, [], {}, [1, {"k": None}], {"z": 1, "y": [2]}),
     *("O'Neil", "x@mail😀.example", "X@Mail1.example ", "x@mail1.example", "+999 400 1000000", "9994001000000"),
 ]
 _ODD_IDS = [

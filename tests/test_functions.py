@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from syncline.functions import fields, ids, json_values, messages, times
+from syncline.functions.arrays import count_up_to
 from syncline.functions.json_values import fields_of, member, text_of, with_json, with_objects
 from tests.sequential import values
 
@@ -36,7 +37,7 @@ def test_parsing_agrees_with_a_strict_parser(spark, cases):
 def test_only_whole_strict_objects_are_objects(spark):
     # Deliberately corrupted JSON, made up for the test.
     broken = [None, "", "{", "{'a':1}", "{a:1}", '{"a":1,}', '{"a":01}', '{"a":NaN}', '{"a":1,"a":1}', '{"a":"\t"}']
-    others = ["null", "[]", '"{}"', "[{}]", "{} {}", "{}]", "{},0]", "{} x"]
+    others = ["null", "[]", '"{}"', "[{}]", "{} {}", "{}]", "{},0]", "{} x", "{}}", '{"a":"}"}}', "1 }"]
     is_object = F.col("value").isNotNull()
     assert not any(evaluate(spark, broken + others, is_object, with_objects))
     assert all(evaluate(spark, ["{}", ' \r\n{"a":{"a":1},"A":2}\t'], is_object, with_objects))
@@ -115,3 +116,11 @@ def test_times_are_read_strictly_and_in_utc(spark):
     assert evaluate(spark, texts, times.to_epoch(time)) == [1552185015, -1]
     hours = [datetime(2019, 3, 10, 2), datetime(1969, 12, 31, 23)]
     assert evaluate(spark, texts, times.floor_time(time, times.HOUR)) == hours
+
+
+def test_binary_search_counts_like_a_scan(spark):
+    cases = spark.range(20 * 42).selectExpr(
+        "int(id % 42) - 1 AS value", "slice(sequence(0, 40, 2), 1, int(id div 42)) AS evens"
+    )
+    scanned = F.size(F.filter("evens", lambda even: even <= F.col("value")))
+    assert cases.where(~count_up_to(F.col("evens"), F.col("value")).eqNullSafe(scanned)).isEmpty()

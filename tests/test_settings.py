@@ -11,7 +11,7 @@ from syncline.operators.conditions import any_of, equals, like
 from syncline.operators.delivery import dry_run
 from syncline.routing import Route, Routing
 from tests.odd_tables import MODULE_SETTINGS
-from tests.rows import record, request
+from tests.rows import change, record, request
 from tests.support import read_output, run_job
 
 
@@ -32,6 +32,13 @@ def test_replication_settings_can_replace_the_stored_ones(spark, odd):
     assert (module.name, module.copied_fields, module.key_field) == ("Cases", ("title",), "case_ref")
 
 
+def test_a_table_can_be_rebuilt_for_a_module_with_odd_field_names(spark, dataset, out):
+    data = dataset(change_messages=[change(1, "update", "10x1", "Leads", **{"lead_no": "L1", "it's.a/name": "v"})])
+    (row,) = run_job(spark, "replica_rebuild", data, out, modules=["Leads"]).rows
+    assert (row.source_id, row["it's.a/name"]) == ("10x1", "v")
+    assert read_output(out, "tables", "Leads")[0]["lead_no"] == "10x1"
+
+
 def test_topics_and_routes_can_be_replaced(spark, dataset, out):
     routing = Routing(save_topic="new", routes=[Route("people", "Contacts", "Person", "enrol", is_ticket=True)])
     messages = [request(1, "new", "people"), request(2, "new", "orderTickets"), request(3, "save_topic")]

@@ -1,5 +1,6 @@
 """The operators that must hold up under hot keys and long chains, and the plans that they produce."""
 
+import json
 import random
 from collections import Counter
 from unittest import mock
@@ -9,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from syncline.catalog import Catalog
+from syncline.defaults import DEFAULT_INDEX
 from syncline.operators import capture, graphs, replay
 from syncline.operators.joins import skew_join
 from syncline.operators.timelines import (
@@ -23,7 +25,7 @@ from syncline.operators.timelines import (
 from syncline.plans.monitoring import changed_records_estimate
 from syncline.plans.replication import read_changes
 from syncline.sources.tables import read_table
-from tests.rows import command, record
+from tests.rows import command, index_operation, record
 from tests.support import assert_sequential, rows_of, run_job
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
@@ -141,6 +143,20 @@ def test_a_long_chain_of_dependent_upserts_takes_few_passes(spark, dataset, out)
     assert passes.call_count <= 7
 
 
+def test_very_wide_and_very_deep_documents_are_patched(spark, dataset, out):
+    def nested(depth, value):
+        return {"a": nested(depth - 1, value)} if depth else value
+
+    stored = {"wide": {f"m{n}": {"old": n} for n in range(3000)}, "deep": nested(150, {"old": 1})}
+    patches = [("wide", {f"m{n}": value}) for value in (None, {"new": 1}) for n in range(0, 4000, 2)]
+    patches += [("deep", nested(*edit)) for edit in [(150, {"new": 1}), (100, {"b": {"c": 1}}), (100, {"b": 2})]]
+    data = dataset(
+        index_documents=[(doc_id, DEFAULT_INDEX, json.dumps(document)) for doc_id, document in stored.items()],
+        index_operations=[index_operation(number, "patch", *patch) for number, patch in enumerate(patches)],
+    )
+    assert_sequential("index_patch", run_job(spark, "index_patch", data, out), data)
+
+
 def test_capture_pushes_its_time_bounds_down_and_never_shuffles(spark, sample, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     changes = capture.scan_changes(read_table(spark, sample.path, "source_changes", spread=False), 1, 2 * 10**15)
