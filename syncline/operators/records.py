@@ -20,6 +20,7 @@ from syncline.functions.json_values import (
     constant,
     fields_of,
     text_of,
+    texts_of,
     with_objects,
 )
 from syncline.functions.times import from_epoch, to_epoch
@@ -69,8 +70,7 @@ def replicas(records: DataFrame, catalog: Catalog) -> DataFrame:
 def explode_fields(records: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``columns``, ``field_name`` and the text ``field_value`` for every member of every record."""
     parsed = with_objects(records, stored="record_json")
-    members = parsed.select(*columns, F.explode(fields_of("stored")).alias("field_name", "field_value"))
-    return members.withColumn("field_value", text_of("field_value"))
+    return parsed.select(*columns, F.explode(texts_of("stored")).alias("field_name", "field_value"))
 
 
 def filled_fields(records: DataFrame) -> DataFrame:

@@ -5,19 +5,25 @@ goes is found as a fixed point: guess it for all of them, work out which record
 value when, and match every upsert again. A guess that is right up to some command gives the right
 answer for the next one too, so the passes end, and they end in the sequential result.
 
-All upserts are matched in every pass, and the number of passes follows the longest chain of upserts
-that decide each other's fate, not the length of the log. Chains that merely hand one record on are
-skipped through in a logarithmic number of joins.
+The number of passes follows the longest chain of dependent upserts, not the length of the log, and a
+few are usually enough. Two further measures, taken only when they are not, deal with long chains:
+
+* Chains that merely hand one record on are skipped through in a logarithmic number of joins.
+* The log falls into *tangles*: writes connected by a record or a searched value. Each tangle of
+  bounded size is gone through in order inside a task, and the passes continue on the larger ones.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncline.functions.json_values import constant, text_of
+from syncline.functions.json_values import ColumnOrName, constant, text_of
 from syncline.operators.commands import AMBIGUOUS, CREATE, CREATED, DELETE, SEARCH, UPDATE, UPDATED, is_success
-from syncline.operators.graphs import follow_parents
+from syncline.operators.graphs import connected_components, follow_parents
 from syncline.operators.joins import skew_join, union_all
 from syncline.operators.records import field_entries, new_origin, searched_fields
 from syncline.operators.timelines import Timeline, following, running_sum
@@ -26,9 +32,11 @@ from syncline.workspace import stage
 # A record is named by a kind and a number: a stored record by its own, a made one by that of the
 # command that made it. "Wherever that upsert goes" stands in for a record that is not known yet.
 _STORED, _MADE, _OF_UPSERT = 0, 1, 2
+_RECORD_TYPE = "struct<kind:int,no:bigint>"
 
-# Most logs settle in this many passes, which are cheaper without following chains.
-_PASSES_WITHOUT_CHAINS = 4
+_PASSES_BEFORE_CHAINS = 4
+_PASSES_BEFORE_TANGLES = 7
+_MAX_TANGLE_WRITES = 1_000_000
 
 
 def replay_upserts(upserts: DataFrame, others: DataFrame, records: DataFrame) -> DataFrame:
@@ -36,8 +44,12 @@ def replay_upserts(upserts: DataFrame, others: DataFrame, records: DataFrame) ->
 
     ``others`` are the decided creates, updates, revises and deletes of the same log.
     """
-    searches = stage(upserts.select(*SEARCH, F.col("command_no").alias("at")))
-    matched = _settle(searches, stage(_searched_writes(upserts, others.where(is_success()), records)))
+    writes = stage(_searched_writes(upserts, others.where(is_success()), records))
+    matched = _settle(writes, range(_PASSES_BEFORE_TANGLES))
+    if matched is None:
+        tangled, is_small = stage(_with_tangles(writes)), F.col("tangle_writes") <= _MAX_TANGLE_WRITES
+        large = _settle(tangled.where(~is_small), count(_PASSES_BEFORE_CHAINS))
+        matched = _match_in_turn(tangled.where(is_small)).unionByName(large)
 
     kind, number = F.col("goes_to.kind"), F.col("goes_to.no")
     is_maker = (kind == _MADE) & (number == F.col("command_no"))
@@ -50,26 +62,15 @@ def replay_upserts(upserts: DataFrame, others: DataFrame, records: DataFrame) ->
     return decided.withColumns(decision).drop("goes_to")
 
 
-def _settle(searches: DataFrame, writes: DataFrame) -> DataFrame:
-    """Match all upserts again and again, starting from "none is accepted", until nothing changes."""
-    most_events = searches.count() + 2 * writes.count()
-    guess = searches.select("at", F.lit(None).cast("struct<kind:int,no:bigint>").alias("goes_to"))
-    for pass_no in count():
-        follow_chains = pass_no >= _PASSES_WITHOUT_CHAINS
-        matched = stage(_match(searches, _holdings(writes, guess, follow_chains, most_events), most_events))
-        if follow_chains:
-            matched = stage(_follow_chains(matched))
-        if matched.exceptAll(guess).isEmpty():
-            return matched
-        guess = matched
-
-
-def _record(kind: int | Column, number: str | Column) -> Column:
+def _record(kind: int | Column, number: ColumnOrName) -> Column:
     return F.named_struct(F.lit("kind"), F.lit(kind).cast("int"), F.lit("no"), number)
 
 
 def _searched_writes(upserts: DataFrame, accepted: DataFrame, records: DataFrame) -> DataFrame:
-    """Every stored value of, and write to, a field that some upsert searches on. ``at`` is null if stored."""
+    """Every stored value of, and write to, a field that some upsert searches on.
+
+    ``at`` is the command, or null if stored. ``is_search`` marks the value that an upsert matches on.
+    """
     searched = searched_fields(upserts)
     stored = field_entries(records, searched, _record(_STORED, "record_no").alias("record"))
     stored = skew_join(stored, upserts.select(*SEARCH).distinct(), SEARCH, "left_semi")
@@ -96,6 +97,22 @@ def _searched_writes(upserts: DataFrame, accepted: DataFrame, records: DataFrame
     return union_all(written, stored)
 
 
+def _settle(writes: DataFrame, passes: Iterable[int]) -> DataFrame | None:
+    """``(at, goes_to)`` per upsert once a pass changes nothing; None if the passes run out first."""
+    searches = writes.where("is_search").select(*SEARCH, "at")
+    most_events = 3 * writes.count()
+    guess = searches.select("at", F.lit(None).cast(_RECORD_TYPE).alias("goes_to"))
+    for pass_no in passes:
+        follow_chains = pass_no >= _PASSES_BEFORE_CHAINS
+        matched = stage(_match(searches, _holdings(writes, guess, follow_chains, most_events), most_events))
+        if follow_chains:
+            matched = stage(_follow_chains(matched))
+        if matched.exceptAll(guess).isEmpty():
+            return matched
+        guess = matched
+    return None
+
+
 def _holdings(writes: DataFrame, guess: DataFrame, follow_chains: bool, most_events: int) -> DataFrame:
     """Under a guess: which ``holder`` has which text, from ``at`` to ``until``."""
     by_upsert = F.col("record.kind") == _OF_UPSERT
@@ -117,23 +134,21 @@ def _match(searches: DataFrame, holdings: DataFrame, most_events: int) -> DataFr
     Holders are added to running sums when they take a text and subtracted when they lose it, so
     whenever their count is one the sums spell out that holder.
     """
+    step = F.col("step")
     steps = F.array(
         F.struct(F.col("at"), F.lit(1).alias("step")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("step"))
     )
-    moves = holdings.select(*SEARCH, "holder", F.inline(steps)).where((F.col("step") == 1) | F.col("at").isNotNull())
+    moves = holdings.select(*SEARCH, "holder", F.inline(steps)).where((step == 1) | F.col("at").isNotNull())
     events = union_all(moves, searches.withColumns({"step": F.lit(0), "holder": _record(0, F.lit(0))}))
-    step = F.col("step")
     # An upsert searches before its own writes take effect.
     events = events.withColumn("is_move", step != 0)
-    timeline = Timeline.staged(events, SEARCH, ["at", "is_move", "holder"], at_most=most_events)
-    summed = timeline.with_running(
+    summed = Timeline.staged(events, SEARCH, ["at", "is_move", "holder"], at_most=most_events).with_running(
         holders=running_sum(step),
         kind=running_sum(step * F.col("holder.kind")),
         no=running_sum(step * F.col("holder.no").cast("decimal(19,0)")),
     )
-    goes_to = F.when(F.col("holders") == 0, _record(_MADE, "at")).when(
-        F.col("holders") == 1, _record(F.col("kind"), F.col("no").try_cast("bigint"))
-    )
+    only_holder = _record(F.col("kind"), F.col("no").try_cast("bigint"))
+    goes_to = F.when(F.col("holders") == 0, _record(_MADE, "at")).when(F.col("holders") == 1, only_holder)
     return summed.rows.where(step == 0).select("at", goes_to.alias("goes_to"))
 
 
@@ -146,3 +161,39 @@ def _follow_chains(matched: DataFrame) -> DataFrame:
     # A chain that starts at a rejected upsert has nothing to hand on.
     goes_to = F.coalesce("goes_to", _record(_MADE, "node"))
     return starts.unionByName(followed.select(F.col("node").alias("at"), goes_to.alias("goes_to")))
+
+
+def _with_tangles(writes: DataFrame) -> DataFrame:
+    """Add each write's ``tangle`` and its number of writes. A hash collision merely joins two tangles."""
+    nodes = writes.withColumn("node", F.xxhash64("record"))
+    searched = skew_join(nodes, writes.where("is_search").select(*SEARCH).distinct(), SEARCH, "left_semi")
+    components = connected_components(searched.select(F.col("node").alias("a"), F.xxhash64(*SEARCH).alias("b")))
+    tangled = skew_join(nodes, components, ["node"]).withColumn("tangle", F.coalesce("component", "node"))
+    return skew_join(tangled, tangled.groupBy("tangle").agg(F.count("*").alias("tangle_writes")), ["tangle"])
+
+
+def _match_in_turn(writes: DataFrame) -> DataFrame:
+    """``(at, goes_to)`` per upsert, by going through each tangle in order. A task holds one tangle at a time."""
+    record_type = pa.struct([("kind", pa.int32()), ("no", pa.int64())])
+    schema = pa.schema([("at", pa.int64()), ("goes_to", record_type)])
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tangle = goes_to = None
+        for batch in batches:
+            matched = []
+            for write in batch.to_pylist():
+                if write["tangle"] != tangle:
+                    tangle, held, holders = write["tangle"], {}, defaultdict(set)
+                value = tuple(write[name] for name in SEARCH)
+                if write["is_search"]:
+                    goes_to = None if len(holders[value]) > 1 else next(iter(holders[value]), (_MADE, write["at"]))
+                    matched.append({"at": write["at"], "goes_to": goes_to})
+                if record := goes_to if write["kind"] == _OF_UPSERT else (write["kind"], write["no"]):
+                    holders[held.get((record, write["field_name"]))].discard(record)
+                    holders[value].add(record)
+                    held[record, write["field_name"]] = value
+            yield pa.RecordBatch.from_pylist(matched, schema)
+
+    grouped = writes.select("tangle", "at", "is_search", "record.*", *SEARCH).repartition("tangle")
+    in_turn = grouped.sortWithinPartitions("tangle", "at", F.desc("is_search"))
+    return in_turn.mapInArrow(match, f"at bigint, goes_to {_RECORD_TYPE}")

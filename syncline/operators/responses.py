@@ -1,6 +1,6 @@
 """The record service's raw responses: classified, and turned into reply and ticket messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.functions.json_values import (
@@ -60,24 +60,20 @@ def reply_messages(calls: DataFrame, routing: Routing = DEFAULT_ROUTING) -> Data
     Every returned record gives a notify message, so a get without a match gives none. A failed call
     gives one error message, which holds the command of a write or names the module of a get.
     """
+
+    def reply(topic: str, value: Column, record_id: Column) -> Column:
+        return F.struct(F.lit(topic).alias("topic"), value.alias("msg_value"), record_id.alias("record_id"))
+
     is_get = F.col("topic") == routing.get_topic
     records = F.when(is_get, elements_of("result")).when(is_object("result"), F.array("result"))
+    notices = F.transform(records, lambda record: reply(routing.notify_topic, F.to_json(record), text_of(record, "id")))
     complaint = F.when(is_get, F.concat_ws("", F.lit("Error on: "), "module_name")).otherwise(F.col("command_json"))
-    answered = with_outcome(with_requested_module(calls)).withColumn("records", F.when(F.col("outcome") == OK, records))
-    replies = answered.select(
-        "call_no",
-        "request_key",
-        F.when(F.col("records").isNull(), F.struct(complaint.alias("value"))).alias("complaint"),
-        "records",
-    ).select("call_no", "request_key", "complaint", F.posexplode_outer("records").alias("place", "record"))
-    is_failed = F.col("complaint").isNotNull()
-    messages = replies.where(is_failed | F.col("place").isNotNull()).select(
-        "call_no",
-        F.coalesce(F.col("place") + 1, F.lit(1)).alias("reply_no"),
-        text_of("record", "id").alias("record_id"),
-        F.when(is_failed, routing.error_topic).otherwise(routing.notify_topic).alias("topic"),
-        F.col("request_key").alias("msg_key"),
-        F.when(is_failed, F.col("complaint.value")).otherwise(F.to_json("record")).alias("msg_value"),
+    error = F.array(reply(routing.error_topic, complaint, F.lit(None).cast("string")))
+    replies = F.coalesce(F.when(F.col("outcome") == OK, notices), error)
+
+    listed = with_outcome(with_requested_module(calls)).select("call_no", "request_key", F.posexplode(replies))
+    messages = listed.select(
+        "call_no", (F.col("pos") + 1).alias("reply_no"), F.col("request_key").alias("msg_key"), "col.*"
     )
     return with_partition(messages, routing.reply_partitions)
 

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     # Split skewed joins, and size tasks at run time. Compressed JSON is much work per byte.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # JSON swells when it is read, so judge whether a table is small enough to broadcast by that size.

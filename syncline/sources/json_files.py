@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from syncline.functions.messages import KEEP_NULLS
 from syncline.sources import folders
-from syncline.sources.tables import stream_reader
+from syncline.sources.tables import overwriting, stream_reader
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def export_json(rows: DataFrame, path: str, folder_column: str) -> DataFrame:
     """Replace ``path`` by one folder of JSON lines per value of a column, nulls included; read it back."""
-    rows.write.mode("overwrite").options(**KEEP_NULLS).partitionBy(folder_column).json(path)
+    overwriting(rows).options(**KEEP_NULLS).partitionBy(folder_column).json(path)
     return rows.sparkSession.read.schema(rows.schema).json(path).select(*rows.columns)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from syncline.operators.joins import last_per_key, skew_join
 from syncline.sources import folders
-from syncline.sources.tables import read_folders
+from syncline.sources.tables import overwriting, read_folders
 
 # A snapshot holds all rows, a merge all changes since the snapshot, a delta those of one batch.
 # Under the same batch id each supersedes the ones that sort before it.
@@ -49,7 +49,7 @@ class KeyedTable:
         """Write the rows that the table starts from, unless an earlier start has."""
         folder = self._folder(_Part(_SEED_BATCH, _SNAPSHOT))
         if not folders.is_committed(self.spark, folder):
-            rows.select(*self._columns).write.mode("overwrite").parquet(folder)
+            overwriting(rows.select(*self._columns)).parquet(folder)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` found.
@@ -77,7 +77,7 @@ class KeyedTable:
         """Replace the rows with these keys, or delete those for which ``removed`` holds."""
         marks = F.lit(removed).alias("_removed"), F.lit(batch_id).cast("bigint").alias("_batch")
         delta = rows.select(*self._columns, *marks)
-        delta.write.mode("overwrite").parquet(self._folder(_Part(batch_id, _DELTA)))
+        overwriting(delta).parquet(self._folder(_Part(batch_id, _DELTA)))
         self._compact(batch_id)
 
     def accumulate(self, batch_id: int, rows: DataFrame, **totals: Column) -> None:
@@ -100,10 +100,10 @@ class KeyedTable:
             kind, rows = _SNAPSHOT, self.read(batch_id)
         else:
             kind, rows = _MERGE, self._newest(changes)
-        rows.write.mode("overwrite").parquet(self._folder(_Part(changes[-1].batch_id, kind)))
+        overwriting(rows).parquet(self._folder(_Part(changes[-1].batch_id, kind)))
 
     def _all_parts(self) -> list[_Part]:
-        names = (path.rpartition("/")[2].split("-", 1) for path in folders.committed_children(self.spark, self.path))
+        names = (path.rpartition("/")[2].split("=") for path in folders.committed_children(self.spark, self.path))
         return sorted(_Part(int(batch_id), kind) for kind, batch_id in names)
 
     def _parts(self, before: int | None) -> tuple[list[_Part], list[_Part]]:
@@ -141,7 +141,7 @@ class KeyedTable:
         return folders.Usage(sum(usage.files for usage in usages), sum(usage.bytes for usage in usages))
 
     def _folder(self, part: _Part) -> str:
-        return f"{self.path}/{part.kind}-{part.batch_id}"
+        return f"{self.path}/{part.kind}={part.batch_id}"
 
     @cached_property
     def _columns(self) -> list[str]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -76,9 +76,15 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStrea
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def overwriting(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its whole folder and marks it when done, whatever the session's defaults."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options)
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a job's output, replacing that of an earlier run, and return it as written."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    overwriting(rows).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

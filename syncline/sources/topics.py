@@ -27,7 +27,7 @@ def subscribe(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Drop the copies that redelivery leaves in a log."""
-    return messages.dropDuplicates([name for name in POSITION if name in messages.columns])
+    return messages.dropDuplicates([name for name in reversed(POSITION) if name in messages.columns])
 
 
 class Publisher(Protocol):

@@ -1,5 +1,6 @@
 """What all streams share: the micro-batch loop, side outputs and the memory of delivered offsets."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from syncline.sources import folders
 from syncline.sources.keyed_tables import KeyedTable
+from syncline.sources.tables import overwriting
 from syncline.workspace import scratch
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -34,7 +37,16 @@ def start_batches(
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write a batch's share of a side output, replacing that of a failed attempt."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    overwriting(rows).parquet(f"{path}/batch={batch_id}")
+
+
+def pin_settings(spark: SparkSession, out_dir: str, **settings: object) -> None:
+    """Note the settings that a stream's stored state depends on, and refuse to resume under others."""
+    path, text = f"{out_dir}/settings", json.dumps(settings, sort_keys=True)
+    if not folders.is_committed(spark, path):
+        overwriting(spark.range(0, 1, 1, 1).select(F.lit(text))).text(path)
+    elif (pinned := spark.read.text(path).first().value) != text:
+        raise ValueError(f"{out_dir} was started with {pinned} and cannot resume with {text}; use a new folder")
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from syncline.operators.changes import QUARANTINE_REASONS, SKIPPED, UPSERT, deco
 from syncline.operators.joins import union_all
 from syncline.sources import folders
 from syncline.sources.keyed_tables import KeyedTable
-from syncline.sources.tables import MESSAGE_LOGS, stream_table
+from syncline.sources.tables import MESSAGE_LOGS, overwriting, stream_table
 from syncline.sources.topics import subscribe
 from syncline.streaming.batches import DeliveredOffsets, start_batches
 from syncline.workspace import cache, fresh_folder
@@ -48,7 +48,7 @@ def start_trace(
 
     def log(lines: DataFrame, batch_id: int) -> None:
         text = delivered.first_deliveries(cache(lines), batch_id).select(F.concat_ws("\t", *_TRACE_COLUMNS))
-        text.write.mode("overwrite").text(f"{out_dir}/{group}/log/batch={batch_id}")
+        overwriting(text).text(f"{out_dir}/{group}/log/batch={batch_id}")
 
     traced = subscribe(messages, split_topics(topics)).withColumn("trace_line", trace_line()).select(*_TRACE_COLUMNS)
     return start_batches(traced, log, f"{out_dir}/{group}/checkpoint", period)

@@ -16,7 +16,7 @@ from syncline.plans.capture import SYNC_MESSAGE_SCHEMA, SYNC_ORDER, sync_publish
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import SCHEMAS, read_table, stream_table
 from syncline.sources.topics import TopicFolder, subscribe
-from syncline.streaming.batches import start_batches, write_batch
+from syncline.streaming.batches import pin_settings, start_batches, write_batch
 from syncline.workspace import cache, fresh_folder
 
 
@@ -35,9 +35,13 @@ def start_replica(
 
     The result is that of applying them by ``order``, whatever order they arrive in and however often.
     Bad messages go to ``quarantine``, and source ids that the target holds several times to
-    ``conflicts``. ``read_replica`` gives the records.
+    ``conflicts``. ``read_replica`` gives the records; to change a key field or add a module, start in
+    a new folder with those as the target.
     """
     catalog.warn_about_key_clashes()
+    key_fields = {module.name: module.key_field for module in catalog.replicated()}
+    pin_settings(target.sparkSession, out_dir, key_fields=key_fields, order=order)
+
     position_type = messages.select(*order).schema.simpleString()
     bookkeeping = "source_id string", f"applied {position_type}", "is_seeded boolean"
     table = _replica_table(target.sparkSession, out_dir, *bookkeeping)

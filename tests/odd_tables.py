@@ -110,7 +110,7 @@ class OddTables:
         return self._mostly(f"{_MODULES[module]['id_prefix']}x{number}", *_ODD_IDS, share=0.9)
 
     def _fields(self, module, **more):
-        names = [*_MODULES[module]["field_names"][1:], "extra", ""]
+        names = [*_MODULES[module]["field_names"][1:], "extra", "", "Phone", "ID"]
         sent = [name for name in names if self._random.random() < 0.6]
         record = {name: self._mostly(self._any(*_PLAIN), *_ODD, share=0.6) for name in sent}
         return record | self._any({}, {"assigned_user_id": "19x1"}) | more
@@ -230,7 +230,7 @@ class OddTables:
         }
 
     def _document(self, depth=0):
-        names = self._random.sample(["a", "ab", "b", "a/b", "~0", "", "é\""], self._random.randrange(4))
+        names = self._random.sample(["a", "A", "ab", "a/b", "~0", "", "é\""], self._random.randrange(4))
         nested = [name for name in names if depth < 5 and self._random.random() < 0.6]
         return {name: self._document(depth + 1) if name in nested else self._any(*_ODD) for name in names}
 

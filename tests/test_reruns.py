@@ -62,3 +62,11 @@ def test_the_compacted_topic_gives_the_same_replica_and_is_compact(spark, run_on
     data = dataset(**sample.tables | {"change_messages": read_output(compacted.out_dir, "compacted_messages")})
     assert sorted(replication.replica_stream(data.tables)) == sorted(replication.replica_stream(sample.tables))
     assert sorted(run_job(spark, "change_log_compaction", data, out).rows) == sorted(compacted.rows)
+
+
+def test_a_streams_quarantine_is_replayed_without_the_topic(spark, run_on_sample, sample, dataset, out):
+    quarantine = f"{run_on_sample('replica_stream').out_dir}/quarantine"
+    no_messages = dataset(module_settings=sample.tables["module_settings"])
+    for _ in range(2):
+        result = run_job(spark, "quarantine_replay", no_messages, out, quarantine_dir=quarantine)
+        assert_sequential("quarantine_replay", result, sample)

@@ -14,6 +14,7 @@ from syncline.defaults import DEFAULT_INDEX
 from syncline.operators import capture, graphs, replay
 from syncline.operators.joins import skew_join
 from syncline.operators.timelines import (
+    MIN_SLICE_ROWS_SETTING,
     Timeline,
     following,
     greatest_before,
@@ -26,7 +27,7 @@ from syncline.plans.monitoring import changed_records_estimate
 from syncline.plans.replication import read_changes
 from syncline.sources.tables import read_table
 from tests.rows import command, index_operation, record
-from tests.support import assert_sequential, rows_of, run_job
+from tests.support import assert_sequential, read_output, rows_of, run_job
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -140,7 +141,30 @@ def test_a_long_chain_of_dependent_upserts_takes_few_passes(spark, dataset, out)
         result = run_job(spark, "command_log_replay", data, out)
     assert_sequential("command_log_replay", result, data)
     assert {row.record_ref for row in result.rows} == {"12x1"}
-    assert passes.call_count <= 7
+    assert passes.call_count <= 6
+
+
+def test_a_long_chain_of_upserts_that_spoil_each_other_takes_few_passes(spark, dataset, out, configure):
+    """An accepted upsert gives its record the value that the next one searches for, making that one ambiguous."""
+    configure(MIN_SLICE_ROWS_SETTING, 50_000)
+    steps = list(enumerate([("phone", "email"), ("email", "phone")] * 30))
+    data = dataset(
+        target_records=[record(f"12x{number}", **{searched: number}) for number, (searched, _) in steps],
+        write_commands=[
+            command(number, "upsert", search_on=searched, **{searched: number, written: number + 1})
+            for number, (searched, written) in steps
+        ],
+    )
+    with mock.patch.object(replay, "_match", wraps=replay._match) as passes:
+        assert_sequential("command_log_replay", run_job(spark, "command_log_replay", data, out), data)
+    assert Counter(row["outcome"] for row in read_output(out, "outcomes")) == {"updated": 30, "ambiguous": 30}
+    assert passes.call_count <= 8
+
+
+def test_small_and_large_tangles_together_give_the_sequential_result(spark, odd, out, configure):
+    configure(MIN_SLICE_ROWS_SETTING, 50_000)
+    with mock.patch.multiple(replay, _PASSES_BEFORE_TANGLES=0, _MAX_TANGLE_WRITES=20):
+        assert_sequential("command_log_replay", run_job(spark, "command_log_replay", odd, out), odd)
 
 
 def test_very_wide_and_very_deep_documents_are_patched(spark, dataset, out):

@@ -136,6 +136,14 @@ def test_a_copied_key_field_is_warned_about(spark, dataset, out):
         start_replica(messages, target, Catalog.load(spark, data.path), out).stop()
 
 
+def test_a_replica_refuses_to_resume_under_other_key_fields(spark, dataset, out):
+    data = dataset()
+    replica_stream(spark, data.path, out)
+    cases = {"modules": {"Cases": {"fieldsConsiderate": ["title"], "fieldsDoQuery": ["case_ref"]}}}
+    with pytest.raises(ValueError, match="cannot resume"):
+        replica_stream(spark, data.path, out, replication=cases)
+
+
 def test_a_client_can_use_the_id_from_its_reply(spark, dataset, out):
     create = request(1, "save_topic", value={"lastname": "Doe"})
     data = dataset(request_messages=[create])
