@@ -67,8 +67,9 @@ def revise_in_order(requests: DataFrame, records: DataFrame, catalog: Catalog) -
     """
     names = catalog.storable_fields()
     slots = range(max((len(module.storable_fields) for module in catalog), default=0))
-    sent_before = {f"slot_{slot}": last_before(F.col("fields")[F.get(names, slot)]) for slot in slots}
-    revises = stage(_revises(requests, catalog))
+    sent = F.transform(names, lambda name: F.col("fields")[name])
+    revises = stage(_revises(requests, catalog).withColumn("sent", sent))
+    sent_before = {f"slot_{slot}": last_before(F.get("sent", slot)) for slot in slots}
     running = Timeline.of(revises, _RECORD_NAME, ["at"]).with_running(closes=following("at"), **sent_before)
     values = F.slice(F.array(*sent_before).cast("array<variant>"), 1, F.size(names))
     earlier = F.map_filter(F.map_from_arrays(names, values), lambda _, value: value.isNotNull())

@@ -85,7 +85,8 @@ def overwriting(rows: DataFrame) -> DataFrameWriter:
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a job's output, replacing that of an earlier run, and return it as written."""
     overwriting(rows).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*rows.columns) if partition_by else written
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
