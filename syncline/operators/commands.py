@@ -111,7 +111,7 @@ def decide_upserts(upserts: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def created_records(decided: DataFrame, issuer: IdIssuer) -> DataFrame:
-    """The records of accepted creates that no other command touches, which therefore need no merge."""
+    """The records of the accepted creates. Only an upsert could touch them, so without any they need no merge."""
     set_by = F.transform_values("fields", lambda _name, _value: F.col("command_no"))
     accepted = with_operations(decided, CREATE).where(is_success())
     return new_records(accepted.select("module_name", "origin", "fields", set_by.alias("set_by")), issuer)

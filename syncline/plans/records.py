@@ -23,6 +23,7 @@ from syncline.sources.json_files import export_json
 from syncline.sources.tables import read_table, write_table
 from syncline.workspace import cache, fresh_folder, scratch
 
+# The query that runs when none is given; it uses every form of condition.
 DEFAULT_CONDITION = all_of(
     any_of(like("lastname", "O'%"), like("email", "%@mail_.example"), equals("phone", "+999 400 1000000")),
     equals("assigned_user_id", "19x1"),

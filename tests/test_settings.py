@@ -5,11 +5,14 @@ import json
 import pytest
 
 from syncline.__main__ import main, parse_settings
-from syncline.catalog import MAX_MODULES, Catalog
+from syncline.catalog import MAX_MODULES, Catalog, Module
 from syncline.jobs import JOBS
+from syncline.operators.changes import decode_changes, valid_changes
 from syncline.operators.conditions import any_of, equals, like
 from syncline.operators.delivery import dry_run
+from syncline.operators.replica import live_records, typed_replica
 from syncline.routing import Route, Routing
+from syncline.sources.tables import MESSAGE_SCHEMA
 from tests.odd_tables import MODULE_SETTINGS
 from tests.rows import change, record, request
 from tests.support import read_output, run_job
@@ -39,6 +42,14 @@ def test_a_table_can_be_rebuilt_for_a_module_with_odd_field_names(spark, dataset
     assert read_output(out, "tables", "Leads")[0]["lead_no"] == "10x1"
 
 
+def test_operators_work_on_a_users_own_catalog_and_rows(spark):
+    people = Module("People", id_prefix="7", copied_fields=("name", "email"), key_field="source_ref")
+    log = spark.createDataFrame([change(n, "update", "7x1", "People", name=f"v{n}") for n in (1, 2)], MESSAGE_SCHEMA)
+    live = live_records(valid_changes(decode_changes(log, Catalog([people]))))
+    (row,) = typed_replica(live, people, user="19x1").collect()
+    assert row.asDict() == {"name": "v2", "email": None, "assigned_user_id": "19x1", "source_ref": "7x1"}
+
+
 def test_topics_and_routes_can_be_replaced(spark, dataset, out):
     routing = Routing(save_topic="new", routes=[Route("people", "Contacts", "Person", "enrol", is_ticket=True)])
     messages = [request(1, "new", "people"), request(2, "new", "orderTickets"), request(3, "save_topic")]

@@ -14,7 +14,6 @@ from syncline.defaults import DEFAULT_INDEX
 from syncline.operators import capture, graphs, replay
 from syncline.operators.joins import skew_join
 from syncline.operators.timelines import (
-    MIN_SLICE_ROWS_SETTING,
     Timeline,
     following,
     greatest_before,
@@ -26,11 +25,9 @@ from syncline.operators.timelines import (
 from syncline.plans.monitoring import changed_records_estimate
 from syncline.plans.replication import read_changes
 from syncline.sources.tables import read_table
-from tests.rows import command, index_operation, record
+from tests.rows import command, index_operation, record, request
 from tests.support import assert_sequential, read_output, rows_of, run_job
 
-pytestmark = pytest.mark.usefixtures("tiny_slices")
-
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
@@ -48,6 +45,7 @@ def skewed(spark):
     )
 
 
+@pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_a_sliced_timeline_equals_a_plain_window(skewed, keys):
     timeline = Timeline.of(skewed, keys, ["time", "id"]).with_running(
@@ -66,6 +64,7 @@ def test_a_sliced_timeline_equals_a_plain_window(skewed, keys):
     assert rows_of(timeline.with_running(sum=running_sum(F.col("count"))).rows.select(plain.columns)) == rows_of(plain)
 
 
+@pytest.mark.usefixtures("tiny_slices")
 def test_a_hot_key_is_spread_over_the_tasks(skewed, configure):
     configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -86,6 +85,7 @@ def test_a_join_to_an_aggregate_is_split_where_it_is_skewed(skewed, configure):
     assert "skew=true" in plan_of(regrouped)
 
 
+@pytest.mark.usefixtures("tiny_slices")
 def test_spans_meet_exactly_the_points_inside_them(spark):
     rng = random.Random(0)
     points = [(rng.choice("aab"), 2 * number) for number in range(300)]
@@ -129,6 +129,7 @@ def test_components_of_a_shuffled_path_and_a_big_star(spark):
     assert passes.call_count <= 10
 
 
+@pytest.mark.usefixtures("tiny_slices")
 def test_a_long_chain_of_dependent_upserts_takes_few_passes(spark, dataset, out):
     """Each upsert finds the record only through the value that the one before it wrote."""
     steps = [("phone", "email"), ("email", "phone")] * 100
@@ -144,9 +145,8 @@ def test_a_long_chain_of_dependent_upserts_takes_few_passes(spark, dataset, out)
     assert passes.call_count <= 6
 
 
-def test_a_long_chain_of_upserts_that_spoil_each_other_takes_few_passes(spark, dataset, out, configure):
+def test_a_long_chain_of_upserts_that_spoil_each_other_takes_few_passes(spark, dataset, out):
     """An accepted upsert gives its record the value that the next one searches for, making that one ambiguous."""
-    configure(MIN_SLICE_ROWS_SETTING, 50_000)
     steps = list(enumerate([("phone", "email"), ("email", "phone")] * 30))
     data = dataset(
         target_records=[record(f"12x{number}", **{searched: number}) for number, (searched, _) in steps],
@@ -161,8 +161,7 @@ def test_a_long_chain_of_upserts_that_spoil_each_other_takes_few_passes(spark, d
     assert passes.call_count <= 8
 
 
-def test_small_and_large_tangles_together_give_the_sequential_result(spark, odd, out, configure):
-    configure(MIN_SLICE_ROWS_SETTING, 50_000)
+def test_small_and_large_tangles_together_give_the_sequential_result(spark, odd, out):
     with mock.patch.multiple(replay, _PASSES_BEFORE_TANGLES=0, _MAX_TANGLE_WRITES=20):
         assert_sequential("command_log_replay", run_job(spark, "command_log_replay", odd, out), odd)
 
@@ -181,6 +180,17 @@ def test_very_wide_and_very_deep_documents_are_patched(spark, dataset, out):
     assert_sequential("index_patch", run_job(spark, "index_patch", data, out), data)
 
 
+def test_revises_of_a_module_with_many_fields(spark, dataset, out):
+    names = [f"field_{number}" for number in range(120)]
+    revises = [request(n, "update_topic", value={"id": "12x1", names[7 * n % 120]: n % 3 or None}) for n in range(150)]
+    data = dataset(
+        module_settings=[("Contacts", "12", names, None, None)],
+        target_records=[record("12x1", field_119="stored")],
+        request_messages=revises,
+    )
+    assert_sequential("revise_replies", run_job(spark, "revise_replies", data, out), data)
+
+
 def test_capture_pushes_its_time_bounds_down_and_never_shuffles(spark, sample, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     changes = capture.scan_changes(read_table(spark, sample.path, "source_changes", spread=False), 1, 2 * 10**15)
