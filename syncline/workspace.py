@@ -4,6 +4,8 @@ Intermediate tables go to the shared folder that the cluster names in ``spark.ch
 they outlive any executor.
 """
 
+import functools
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,15 +20,14 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared working folder. Only a local session falls back to a temporary one."""
+    """The shared working folder. Only a session that runs in one process falls back to a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.startswith("local"):
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="syncline-"))
-    else:
-        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/syncline")
+    if not re.fullmatch(r"local(\[.*])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="syncline-"))
     return context.getCheckpointDir()
 
 
@@ -65,6 +66,22 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def staged_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is staged and the tables it staged on the way are released."""
+
+    @functools.wraps(build)
+    def run(*arguments, **settings) -> DataFrame:
+        with ExitStack() as intermediates:
+            enclosing = _scope.set(intermediates)
+            try:
+                rows = build(*arguments, **settings)
+            finally:
+                _scope.reset(enclosing)
+            return stage(rows)
+
+    return run
+
+
 def cache(rows: DataFrame) -> DataFrame:
     """Keep ``rows`` on the executors for several writes. A lost block is computed again."""
     rows.persist()

@@ -49,8 +49,15 @@ def tiny_slices(configure):
 
 
 @pytest.fixture(scope="session")
-def sample():
-    return read_dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(data_root):
+    return read_dataset(os.path.join(data_root, "sf0.01"))
 
 
 @pytest.fixture(scope="session")
