@@ -4,12 +4,13 @@ import argparse
 import inspect
 import json
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from syncline.jobs import JOBS, Job
 from syncline.routing import Routing
 from syncline.session import build_session
 from syncline.sources.tables import write_table
+from syncline.workspace import scratch
 
 # Settings whose value is Python code, given as package.module:name.
 _IMPORTED_SETTINGS = ("connect", "operations", "rules")
@@ -36,10 +37,10 @@ def parse_settings(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     return settings
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     try:
         settings = parse_settings(job, arguments.set)
     except ValueError as error:
@@ -49,22 +50,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     if writes_itself:
         settings["out_dir"] = arguments.out
     spark = build_session(arguments.master, dict(pair.partition("=")[::2] for pair in arguments.conf))
-    result = job(spark, arguments.data_dir, **settings)
-    if arguments.out and not writes_itself:
-        result = write_table(result, f"{arguments.out}/result")
-    if arguments.show:
-        result.show(arguments.show, truncate=60)
+    with scratch():
+        result = job(spark, arguments.data_dir, **settings)
+        if arguments.out and not writes_itself:
+            result = write_table(result, f"{arguments.out}/result")
+        if arguments.show:
+            result.show(arguments.show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name:26}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    summaries = (f"  {name:26}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="syncline",
         description="Run one job on a folder of Parquet tables.",
         epilog="\n".join(["jobs:", *summaries]).replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder with the input")
     parser.add_argument("--out", metavar="DIR", help="the folder for outputs and saved positions; reuse it to resume")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")

@@ -63,7 +63,7 @@ class Catalog:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Catalog":
-        return cls.from_settings(read_table(spark, data_dir, "module_settings", spread=False))
+        return cls.from_settings(read_table(spark, data_dir, "module_settings"))
 
     def __iter__(self) -> Iterator[Module]:
         return iter(self._modules)

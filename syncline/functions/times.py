@@ -11,6 +11,9 @@ SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 
+# The option that keeps microseconds in JSON.
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 _MICROSECOND = "interval '0.000001' second"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"

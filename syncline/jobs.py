@@ -17,12 +17,13 @@ from syncline.plans import (
     requests,
 )
 from syncline.streaming.activity import activity_rollup_stream, feed_folder
-from syncline.streaming.capture import capture_stream
+from syncline.streaming.capture import capture_stream, sync_publish
 from syncline.streaming.index import index_stream, ticket_access_stream
 from syncline.streaming.monitors import change_rate_stream, topic_trace_stream
-from syncline.streaming.replica import replica_stream, sync_to_replica
+from syncline.streaming.remote import remote_replication
+from syncline.streaming.replica import replica_bootstrap, replica_stream, sync_to_replica
 from syncline.streaming.request_patterns import request_session_stream, resend_dedup_stream, save_signed_match_stream
-from syncline.streaming.requests import request_stream
+from syncline.streaming.requests import request_stream, ticket_sales_stream
 
 Job = Callable[..., DataFrame]
 
@@ -40,9 +41,9 @@ BATCH_JOBS = _by_name(
     capture.change_union,
     capture.change_unnest,
     capture.retrieve_by_id,
-    capture.sync_publish,
     capture.sync_export,
     capture.sync_outages,
+    capture.sync_cursor_audit,
     replication.change_decode,
     replication.operation_split,
     replication.latest_change,
@@ -92,6 +93,7 @@ BATCH_JOBS = _by_name(
     messaging.response_classify,
     messaging.reply_routing,
     messaging.ticket_fanout,
+    messaging.failed_write_redrive,
     index.index_put,
     index.index_patch,
     index.index_delete,
@@ -115,9 +117,12 @@ BATCH_JOBS = _by_name(
 
 STREAM_JOBS = _by_name(
     capture_stream,
+    sync_publish,
     replica_stream,
     sync_to_replica,
+    replica_bootstrap,
     request_stream,
+    ticket_sales_stream,
     index_stream,
     ticket_access_stream,
     activity_rollup_stream,
@@ -131,4 +136,7 @@ STREAM_JOBS = _by_name(
 # These two read a folder of JSON files instead of a folder of tables.
 FILE_JOBS = _by_name(messaging.scan_folder, feed_folder)
 
-JOBS = BATCH_JOBS | STREAM_JOBS | FILE_JOBS
+# This one cannot run without the caller's client for the record service.
+CLIENT_JOBS = _by_name(remote_replication)
+
+JOBS = BATCH_JOBS | STREAM_JOBS | FILE_JOBS | CLIENT_JOBS

@@ -1,10 +1,9 @@
 """Linking hand-entered target contacts to source contacts, learnt from the replicas already linked.
 
-A source contact is a candidate for a target contact if some combination of their fields is equal
-and belongs to that source contact alone. A value shared by several, such as a common last name,
-identifies nobody by itself and counts through its combinations with other fields. So no two groups
-of contacts are ever compared in pairs. A logistic regression then scores each candidate from how
-well the six fields agree.
+Contacts in which some combination of fields is equal form a block. Within each of its blocks, a target
+contact's candidates are the two source contacts next to it in the order of their profiles. So a common
+last name gives two candidates like a rare one, and no two groups are ever compared in pairs. A logistic
+regression then scores each candidate from how well the six fields agree.
 """
 
 from itertools import combinations
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 
 from syncline.functions.json_values import non_empty, text_of, with_objects
 from syncline.models.regression import fit_regression, probability
-from syncline.operators.joins import last_per_key, skew_join
+from syncline.operators.joins import last_per_key, skew_join, union_all
+from syncline.operators.timelines import Timeline, running_count
 from syncline.workspace import stage
 
 EVIDENCE = ("firstname", "lastname", "email", "phone", "mobile", "birthday")
@@ -113,22 +113,35 @@ def _profile(record: str) -> Column:
     return F.struct(*(comparable(name).alias(name) for name in EVIDENCE), written_name.alias("written_name"))
 
 
-def _keys(contacts: DataFrame, identity: str) -> DataFrame:
+def _keys(contacts: DataFrame, *columns: str) -> DataFrame:
     """A hash of each filled combination of a contact's fields. Combination 0 is the written name."""
     hashes = (
         f"if({' and '.join(f'profile.{name} is not null' for name in names)},"
         f" xxhash64({', '.join(f'profile.{name}' for name in names)}), null)"
         for names in [("written_name",), *_COMBINATIONS]
     )
-    keys = contacts.select(identity, F.posexplode(F.array(*map(F.expr, hashes))).alias("combination", "key"))
+    keys = contacts.select(*columns, F.posexplode(F.array(*map(F.expr, hashes))).alias("combination", "key"))
     return keys.where(F.col("key").isNotNull())
 
 
+def _neighbours(sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """``record_no, seq, is_only_namesake``. Blocks are sorted by the profiles' ranks, which are short."""
+    contacts = union_all(sources.select("seq", "profile"), targets.select("record_no", "profile"))
+    ranked = Timeline.of(contacts, [], ["profile", "record_no", "seq"]).with_running(rank=running_count())
+    keys, block = _keys(stage(ranked.rows), "seq", "record_no", "rank"), ["combination", "key"]
+
+    sizes = keys.groupBy(*block).agg(F.count("seq").alias("holders"), F.count("record_no").alias("seekers"))
+    members = skew_join(keys, sizes.where(F.least("holders", "seekers") > 0), block, "inner")
+    is_source, place = F.col("seq").isNotNull(), F.col("place")
+    placed = stage(Timeline.staged(members, block, ["rank"]).with_running(place=running_count(is_source)).rows)
+    seeking = placed.where(~is_source).drop("seq").withColumn("place", F.explode(F.array(place, place + 1)))
+    hits = skew_join(seeking, placed.where(is_source).select(*block, "place", "seq"), [*block, "place"], "inner")
+    is_only_namesake = F.bool_or((F.col("combination") == 0) & (F.col("holders") == 1))
+    return hits.groupBy("record_no", "seq").agg(is_only_namesake.alias("is_only_namesake"))
+
+
 def _candidates(sources: DataFrame, targets: DataFrame) -> DataFrame:
-    key = ["combination", "key"]
-    holders = _keys(sources, "seq").groupBy(*key).agg(F.min("seq").alias("seq"), F.count("*").alias("holders"))
-    hits = skew_join(_keys(targets, "record_no"), holders.where(F.col("holders") == 1), key, "inner")
-    pairs = hits.groupBy("record_no", "seq").agg((F.min("combination") == 0).alias("is_only_namesake"))
+    pairs = _neighbours(sources, targets)
     both = skew_join(pairs.join(targets, "record_no"), sources.withColumnRenamed("profile", "other"), ["seq"], "inner")
 
     def level(own: Column, other: Column) -> Column:

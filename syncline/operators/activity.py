@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from syncline.functions.fields import keep
 from syncline.functions.json_values import constant, fields_of, json_type, member, with_computed, with_objects
-from syncline.functions.messages import KEEP_NULLS
+from syncline.functions.messages import KEEP_NULLS, partition_for
 from syncline.functions.times import MILLISECOND, from_epoch
-from syncline.operators.outbox import with_partition
 
 # The members of an activity file and of its "user" object, in wire order, with their column names.
 ACTIVITY_MEMBERS = {
@@ -61,15 +60,18 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("activity").isNull()).drop("activity")
 
 
-def activity_messages(parsed: DataFrame, topic: str, key: str) -> DataFrame:
-    """One message per readable file, with every member of the schema written, null or not."""
-    messages = parsed.where(F.col("activity").isNotNull()).select(
+def activity_messages(parsed: DataFrame, topic: str, key: str, partitions: int) -> DataFrame:
+    """One message per readable file, with every member of the schema written, null or not.
+
+    All share one key but have no order, so they are spread over the partitions by file name.
+    """
+    return parsed.where(F.col("activity").isNotNull()).select(
         "file_name",
         F.lit(topic).alias("topic"),
         F.lit(key).alias("msg_key"),
         F.to_json("activity", KEEP_NULLS).alias("msg_value"),
+        partition_for("file_name", partitions).alias("partition_no"),
     )
-    return with_partition(messages)
 
 
 def daily_totals(parsed: DataFrame) -> DataFrame:

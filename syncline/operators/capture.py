@@ -14,9 +14,15 @@ from syncline.functions.times import from_epoch
 from syncline.workspace import stage
 
 
-def scan_changes(journal: DataFrame, since: int, until: int | None = None) -> DataFrame:
+def journal_as_of(journal: DataFrame, second: int) -> DataFrame:
+    """The rows ahead of the first one that was modified after an epoch second."""
+    cut = journal.where(F.col("modified_at") > from_epoch(second)).agg(F.min("seq")).first()[0]
+    return journal if cut is None else journal.where(F.col("seq") < cut)
+
+
+def scan_changes(journal: DataFrame, since: int | None, until: int | None = None) -> DataFrame:
     """The journal rows with ``since < modified_at <= until``, in epoch microseconds, as changes."""
-    changes = journal.where(F.col("modified_at") > from_epoch(since, unit=1))
+    changes = journal if since is None else journal.where(F.col("modified_at") > from_epoch(since, unit=1))
     if until is not None:
         changes = changes.where(F.col("modified_at") <= from_epoch(until, unit=1))
     op_name = operation_name("is_deleted").alias("op_name")

@@ -84,14 +84,15 @@ def net_changes(changes: DataFrame, values: Sequence[str], /, **totals: Column)
 
 
 def condense(decoded: DataFrame, order: Sequence[str]) -> Condensed:
-    """The net changes, with ``record`` and ``sent_at``, and each quarantined message once, in one pass.
+    """The net changes, and each quarantined message once, in one pass.
 
-    A quarantined message forms a group of its own, so only the much smaller result has to be kept.
+    A net change has the last ``record`` and the position of the ``last_delete``. A quarantined message forms
+    a group of its own, so only the much smaller result has to be kept.
     """
     refused = F.when(F.col("source_id").isNull(), F.struct(*_quarantine_columns(decoded)))
     messages = decoded.where(F.col("status") != SKIPPED).withColumn("refused", refused)
-    values, any_delete = ["op_name", "record", "sent_at"], F.bool_or(is_delete())
-    groups = stage(last_per_key(messages, ["refused", *RECORD_KEY], order, values, any_delete=any_delete))
+    values, last_delete = ["op_name", "record"], F.max(F.when(is_delete(), F.struct(*order)))
+    groups = stage(last_per_key(messages, ["refused", *RECORD_KEY], order, values, last_delete=last_delete))
     return Condensed(
         net=valid_changes(groups).drop("refused"),
         quarantined=groups.where(F.col("source_id").isNull()).select("refused.*"),

@@ -4,6 +4,8 @@
 ``record_no`` and ``target_id`` if that is stored, ``origin`` if a command makes it.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from syncline.functions.fields import default_owner, keep
 from syncline.functions.json_values import fields_of, non_empty, text_of, with_computed, with_objects
 from syncline.operators.joins import first_per_key, skew_join, union_all
 from syncline.operators.merge import change_records, merge_writes, net_writes, new_records
-from syncline.operators.records import IdIssuer, as_records, field_entries, new_origin, searched_fields
+from syncline.operators.records import IdIssuer, as_records, field_entries, new_origin, searched_fields, signed_origin
 from syncline.workspace import cache
 
 CREATE, UPSERT, UPDATE, REVISE, DELETE = OPERATIONS = ("create", "upsert", "update", "revise", "delete")
@@ -21,6 +23,9 @@ BY_ID = (UPDATE, REVISE, DELETE)
 CREATED, UPDATED, DELETED = SUCCESSES = ("created", "updated", "deleted")
 AMBIGUOUS = "ambiguous"
 
+# The checks of a single command, in order, named by the reason that each one gives.
+CHECKS = ("unknown_module", "bad_element", "bad_search")
+
 SEARCH = ("module_name", "field_name", "text")
 
 
@@ -32,11 +37,14 @@ def is_success() -> Column:
     return F.col("outcome").isin(*SUCCESSES)
 
 
-def check_commands(commands: DataFrame, catalog: Catalog) -> DataFrame:
+def check_commands(
+    commands: DataFrame, catalog: Catalog, waived: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Parse each command and add the ``reason``, if any, why no target could accept it.
 
     Also adds ``module_name``, the storable ``fields``, the ``named_id`` of a command that names its
-    record, and the ``field_name`` and ``text`` that an upsert searches for.
+    record, and the ``field_name`` and ``text`` that an upsert searches for. ``waived`` lists, for any
+    of the ``CHECKS``, the operations that need not pass it.
     """
     op_name = F.col("op_name")
     named = commands.withColumns({"module_name": F.col("element_type"), "field_name": F.col("search_on")})
@@ -44,11 +52,9 @@ def check_commands(commands: DataFrame, catalog: Catalog) -> DataFrame:
     sent = F.when(op_name == CREATE, default_owner(fields_of("element"), "user_id")).otherwise(fields_of("element"))
     stored = with_computed(parsed, fields=keep(sent, catalog.storable_fields()))
     text = non_empty(text_of(F.col("fields")[F.col("search_on")]))
-    reason = (
-        F.when(~catalog.describes(), "unknown_module")
-        .when((op_name != DELETE) & F.col("element").isNull(), "bad_element")
-        .when((op_name == UPSERT) & text.isNull(), "bad_search")
-    )
+    faults = ~catalog.describes(), (op_name != DELETE) & F.isnull("element"), (op_name == UPSERT) & text.isNull()
+    applies = (~op_name.isin(*(waived or {}).get(check, ())).eqNullSafe(True) for check in CHECKS)
+    reason = F.coalesce(*(F.when(fault & counts, check) for fault, counts, check in zip(faults, applies, CHECKS)))
     named_id = F.when(op_name == DELETE, F.col("record_id")).otherwise(text_of("element", "id"))
     return stored.withColumns({"named_id": named_id, "text": text, "reason": reason}).drop("element")
 
@@ -66,10 +72,10 @@ def with_failed_checks(decided: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 def decide_creates(creates: DataFrame, records: DataFrame) -> DataFrame:
-    """Every create makes a record, unless ``records`` already holds the one it made in an earlier run."""
+    """Every create makes a record, unless ``records`` holds one that the same number and content made before."""
     made = as_records(records).where(F.col("origin").isNotNull()).select("module_name", "origin", "record_no")
     outcome = F.when(F.col("record_no").isNull(), CREATED).otherwise("already_created")
-    named = creates.withColumn("origin", new_origin("command_no"))
+    named = creates.withColumn("origin", signed_origin("command_no", "user_id", "element_json"))
     return named.join(made, ["module_name", "origin"], "left").withColumn("outcome", outcome)
 
 

@@ -1,135 +1,98 @@
-"""Sending commands to a remote record service through a client that the caller supplies."""
+"""Sending a table of commands to a remote record service, in order wherever order can matter.
+
+Commands that may address the same record form a *lane*, which goes over one connection by
+``command_no``. A command that gets no response holds back the rest of its lane, and only that.
+"""
 
-import json
 import math
-import sys
-import time
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
-from itertools import count, pairwise
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncline.functions.json_values import fields_of, text_of, with_objects
-from syncline.operators.commands import BY_ID, DELETE, UPSERT
+from syncline.functions.json_values import text_of, with_objects
+from syncline.operators.clients import HELD_BACK, Courier, send_commands
+from syncline.operators.commands import BY_ID, CREATE, DELETE, UPSERT
 from syncline.operators.invoke import call_parameters
+from syncline.operators.joins import skew_join
+from syncline.operators.responses import classify_responses
 from syncline.sources import folders
-from syncline.sources.tables import read_committed, write_table
+from syncline.sources.tables import read_committed, read_folders, write_table
 from syncline.workspace import scratch, stage
 
-# send(operation, parameters, command_no) returns the response body, and raises if it got none. A
-# lost executor makes Spark send commands again; the service can recognize them by command_no.
-Send = Callable[[str, dict[str, str], int], str | None]
-
-# Opens one client per task. Logging in and the session are its business.
-Connect = Callable[[], AbstractContextManager[Send]]
-
-RESPONSE_SCHEMA = "command_no bigint, op_name string, attempts int, response_body string, failure string"
-HELD_BACK = "held_back"
+NOT_SENT = "not_sent"
 WAVE_SIZE = 1_000_000
 
-# The courier and the dry-run client travel with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@contextmanager
-def dry_run() -> Iterator[Send]:
-    """A client that sends nothing and answers with what it would have sent."""
-
-    def send(operation: str, parameters: dict[str, str], _command_no: int) -> str:
-        return json.dumps({"success": True, "result": {"dry_run": True, "operation": operation, **parameters}})
-
-    yield send
+_RESPONSE_SCHEMA = "command_no bigint, lane bigint, attempts int, response_body string, failure string"
 
 
-@dataclass(frozen=True)
-class Courier:
-    """Sends commands over parallel ``connections``, trying each up to ``attempts`` times.
-
-    Commands that name the same record, or search for the same text, form a *lane*, which goes over
-    one connection in order. A command that gets no response has a ``failure``, and the rest of its
-    lane is ``held_back``.
-    """
-
-    connect: Connect
-    connections: int
-    attempts: int = 3
-    pause_seconds: float = 1.0
-
-    def send_lanes(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Send one task's commands, which are sorted by lane and number, and give their responses."""
-        blocked_lane = None
-        with self.connect() as send:
-            for batch in batches:
-                responses = []
-                for command in batch.itertuples():
-                    is_blocked = command.lane == blocked_lane
-                    attempts, body, failure = (0, None, HELD_BACK) if is_blocked else self._try(send, command)
-                    blocked_lane = command.lane if failure else None
-                    responses.append((command.command_no, command.op_name, attempts, body, failure))
-                yield pd.DataFrame(responses)
-
-    def _try(self, send: Send, command) -> tuple[int, str | None, str | None]:
-        for attempt in count(1):
-            try:
-                return attempt, send(command.op_name, command.parameters, command.command_no), None
-            except Exception as error:
-                if attempt >= self.attempts:
-                    return attempt, None, type(error).__name__
-            time.sleep(self.pause_seconds * 2 ** (attempt - 1))
+@scratch()
+def deliver(commands: DataFrame, courier: Courier | None, path: str, wave_size: int = WAVE_SIZE) -> DataFrame:
+    """Send the commands that have no response under ``path`` yet, and return every command with its fate.
 
+    Without a ``courier`` this is a preview, which sends and writes nothing. A command that was never
+    tried has the outcome ``not_sent``.
 
-@scratch()
-def deliver(commands: DataFrame, courier: Courier, path: str, wave_size: int = WAVE_SIZE) -> DataFrame:
-    """Send the commands that have no response under ``path`` yet, and return one row per command tried.
+    An optional column ``record_key`` names each command's record within its module. Without it a command's
+    id does, but an upsert may match any record, so a module with such upserts is a single lane.
 
-    They go out in waves of consecutive commands, and a wave's responses are recorded before the next
-    one starts. That bounds both what a crash can make the job send again and the share of a hot
-    record that one task sees. A wave with a failure is the last.
+    Commands go out in waves, and a wave's responses are recorded before the next one starts. That bounds
+    what a crash can make the job send again and what one task sees of a hot lane, and changes no result.
     """
     spark, is_answered = commands.sparkSession, F.col("failure").isNull()
-    answered = read_committed(spark, path, RESPONSE_SCHEMA).where(is_answered)
-    waves = _in_waves(commands.join(answered, "command_no", "left_anti"), wave_size)
-    for wave_no, wave in enumerate(waves, start=len(folders.committed_children(spark, path)) + 1):
-        if not write_table(_send(wave, courier), f"{path}/wave={wave_no}").where(~is_answered).isEmpty():
-            break
-
-    best_try = F.max_by(F.struct("op_name", "response_body", "failure"), F.struct(is_answered, "attempts"))
-    tries = read_committed(spark, path, RESPONSE_SCHEMA).groupBy("command_no")
-    tried = tries.agg(F.sum("attempts").alias("attempts"), best_try.alias("best_try"))
-    return tried.select("command_no", "attempts", "best_try.*")
-
-
-def _send(commands: DataFrame, courier: Courier) -> DataFrame:
-    """The responses. The commands are sent when these are computed, so they must be written exactly once."""
-    calls = with_objects(commands, element="element_json").select(
-        "command_no", "op_name", call_parameters(commands).alias("parameters"), _lane().alias("lane")
+    if courier is not None:
+        answered = read_committed(spark, path, _RESPONSE_SCHEMA).where(is_answered)
+        _send_in_waves(_calls(commands.join(answered, "command_no", "left_anti")), courier, path, wave_size)
+
+    best_try = F.max_by(F.struct("response_body", "failure"), F.struct(is_answered, "attempts"))
+    tries = read_committed(spark, path, _RESPONSE_SCHEMA).groupBy("command_no")
+    tried = tries.agg(F.sum("attempts").alias("attempts"), best_try.alias("best")).select("*", "best.*")
+    parameters = F.to_json(call_parameters(commands)).alias("parameters")
+    listed = commands.select("command_no", "op_name", "user_id", parameters)
+    fates = classify_responses(listed.join(tried, "command_no", "left").fillna({"attempts": 0}))
+    was_tried = F.col("attempts") > 0
+    return fates.select(
+        *listed.columns,
+        "attempts",
+        F.when(was_tried, F.col("outcome")).otherwise(NOT_SENT).alias("outcome"),
+        F.when(was_tried, F.col("failure")).otherwise(None if courier is None else HELD_BACK).alias("failure"),
+        "error_code",
+        "response_body",
     )
-    in_lanes = calls.repartition(courier.connections, "lane").sortWithinPartitions("lane", "command_no")
-    return in_lanes.mapInPandas(courier.send_lanes, RESPONSE_SCHEMA)
-
 
-def _in_waves(commands: DataFrame, wave_size: int) -> list[DataFrame]:
-    """Cut commands into waves of about ``wave_size``. They are sorted once, so each reads only its own files."""
-    waves = math.ceil(commands.count() / wave_size)
-    if waves <= 1:
-        return [commands] * waves
-    in_order, number = stage(commands.orderBy("command_no")), F.col("command_no")
-    shares = [wave / waves for wave in range(1, waves)]
-    ends = in_order.select(F.percentile_approx(number, shares, accuracy=100 * waves)).first()[0]
-    later = (in_order.where((number > after) & (number <= until)) for after, until in pairwise(ends))
-    return [in_order.where(number <= ends[0]), *later, in_order.where(number > ends[-1])]
 
-
-def _lane() -> Column:
+def _calls(commands: DataFrame) -> DataFrame:
     op_name = F.col("op_name")
-    subject = (
-        F.when(op_name == DELETE, F.col("record_id"))
-        .when(op_name.isin(*BY_ID), text_of("element", "id"))
-        .when(op_name == UPSERT, text_of(fields_of("element")[F.col("search_on")]))
-    )
-    return F.xxhash64("element_type", F.coalesce(subject, F.col("command_no").cast("string")))
+    record_key = F.col("record_key").cast("string") if "record_key" in commands.columns else F.lit(None)
+    named_id = F.when(op_name == DELETE, F.col("record_id")).when(op_name.isin(*BY_ID), text_of("element", "id"))
+    # Keys and ids cannot be compared with each other either.
+    is_vague = F.bool_or(record_key.isNull() & (op_name == UPSERT))
+    is_mixed = F.bool_or(record_key.isNotNull()) & F.bool_or(record_key.isNull() & op_name.isin(CREATE, *BY_ID))
+    modules = commands.groupBy("element_type").agg((is_vague | is_mixed).alias("is_one_lane"))
+
+    subject = F.coalesce(record_key, named_id, F.col("command_no").cast("string"))
+    lane = F.xxhash64("element_type", F.when(~F.col("is_one_lane").eqNullSafe(True), subject))
+    parsed = with_objects(skew_join(commands, modules, ["element_type"]), element="element_json")
+    parameters = call_parameters(commands).alias("parameters")
+    return parsed.select("command_no", "op_name", "user_id", parameters, lane.alias("lane"))
+
+
+def _send_in_waves(calls: DataFrame, courier: Courier, path: str, wave_size: int) -> None:
+    spark, written = calls.sparkSession, []
+    for wave_no, wave in enumerate(_in_waves(calls, wave_size), start=len(folders.committed_children(spark, path)) + 1):
+        blocked = read_folders(spark, written, _RESPONSE_SCHEMA).where(F.col("failure") != HELD_BACK)
+        free = wave.join(blocked, "lane", "left_anti")
+        written.append(f"{path}/wave={wave_no}")
+        write_table(courier.run(free, ["lane"], ["command_no"], send_commands, _RESPONSE_SCHEMA), written[-1])
+
+
+def _in_waves(calls: DataFrame, wave_size: int) -> list[DataFrame]:
+    """Cut calls into waves of about ``wave_size``. They are sorted once, so each reads only its own files."""
+    in_order, number = stage(calls.orderBy("command_no")), F.col("command_no")
+    waves = math.ceil(in_order.count() / wave_size)
+    if not waves:
+        return []
+    shares = [wave / waves for wave in range(1, waves + 1)]
+    ends = in_order.select(F.percentile_approx(number, shares, accuracy=100 * waves)).first()[0][:-1]
+    bounds = pairwise([F.lit(False), *(number <= end for end in ends), F.lit(True)])
+    return [in_order.where(~is_earlier & is_reached) for is_earlier, is_reached in bounds]

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncline.operators.joins import skew_join
-from syncline.workspace import stage
+from syncline.workspace import stage, staged_result
 
 
+@staged_result
 def follow_parents(links: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links, one per node, up to a node without a parent.
 
@@ -33,6 +34,7 @@ def follow_parents(links: DataFrame) -> DataFrame:
     return walks.select("node", *(F.when(F.col("is_settled"), F.col(name)).alias(name) for name in ("root", "depth")))
 
 
+@staged_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give ``(node, component)`` for undirected ``(a, b)`` edges; the component is its least node.
 

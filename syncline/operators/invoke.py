@@ -1,7 +1,7 @@
 """Dispatching commands to the handlers registered under their operation names."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from syncline.catalog import Catalog
 from syncline.operators.commands import (
     BY_ID,
+    CHECKS,
     CREATE,
     CREATED,
     UPSERT,
@@ -54,9 +55,13 @@ class Operations:
     def __init__(self) -> None:
         self._handlers: dict[str, Handler] = {CREATE: _accept_creates, UPSERT: decide_upserts}
         self._handlers |= dict.fromkeys(BY_ID, decide_by_id)
+        self._checks: dict[str, Sequence[str]] = {}
 
-    def register(self, name: str, handler: Handler) -> "Operations":
-        self._handlers[name] = handler
+    def register(self, name: str, handler: Handler, checks: Sequence[str] = ("unknown_module",)) -> "Operations":
+        """Add or replace an operation. Only commands that pass ``checks``, some of the ``CHECKS``, reach it."""
+        if unknown := set(checks).difference(CHECKS):
+            raise ValueError(f"unknown checks {sorted(unknown)}; there are {CHECKS}")
+        self._handlers[name], self._checks[name] = handler, checks
         return self
 
     def invoke(self, commands: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
@@ -66,7 +71,8 @@ class Operations:
             names_of[handler].append(name)
 
         reason = F.when(F.col("op_name").isin(*self._handlers), F.col("reason")).otherwise("unknown_operation")
-        checked = cache(check_commands(commands, catalog).withColumn("reason", reason))
+        waived = {check: [name for name, own in self._checks.items() if check not in own] for check in CHECKS}
+        checked = cache(check_commands(commands, catalog, waived).withColumn("reason", reason))
         rejected = checked.where(F.col("reason").isNotNull()).select(
             "command_no",
             F.col("reason").alias("outcome"),

@@ -6,10 +6,11 @@ each record lists the texts it can be found by, and the two sides meet in one eq
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncline.functions.json_values import ColumnOrName
+from syncline.functions.json_values import ColumnOrName, constant, texts_of, with_computed, with_objects
 from syncline.operators.joins import skew_join
 from syncline.operators.records import field_entries, in_modules, searched_fields
 from syncline.operators.timelines import match_spans
@@ -18,6 +19,9 @@ from syncline.operators.timelines import match_spans
 _BY_ID = ""
 _PROBE = ("module_name", "field_name", "text")
 
+_SLOTS_PER_GET = 16
+_MAX_SLOTS = 1 << 22
+
 
 def find_records(gets: DataFrame, records: DataFrame, identity: Sequence[str], *, dated: bool = False) -> DataFrame:
     """One row per valid get and matching record: the get's ``identity``, ``by_id`` and the record.
@@ -32,13 +36,43 @@ def find_records(gets: DataFrame, records: DataFrame, identity: Sequence[str], *
     return skew_join(found, in_modules(records, list(searched)), ["record_no"], "inner")
 
 
-def find_versions(gets: DataFrame, versions: DataFrame) -> DataFrame:
+def may_be_found(records: DataFrame, gets: DataFrame, searched: Mapping[str, Sequence[str]], n_gets: int) -> DataFrame:
+    """The records that some get may find, and a few others, in one scan without a shuffle.
+
+    The gets' texts are hashed into a table of bounded size. Very many gets fill it, and all records pass.
+    """
+    n_slots = min(_SLOTS_PER_GET * (n_gets + 256), _MAX_SLOTS)
+
+    def slot(field_name: ColumnOrName, text: ColumnOrName) -> Column:
+        return F.pmod(F.xxhash64("module_name", field_name, text), F.lit(n_slots)).cast("int")
+
+    is_asked = np.zeros(n_slots, np.uint8)
+    is_asked[_probes(gets).select(slot("field_name", "text")).distinct().toArrow()[0].to_numpy()] = 1
+
+    def is_hit(field_name: Column) -> Column:
+        text = F.when(field_name == _BY_ID, F.col("record_id")).otherwise(F.col("texts")[field_name])
+        return F.substring(F.lit(is_asked.tobytes()), slot(field_name, text) + 1, 1) == F.lit(b"\x01")
+
+    names = F.array_append(constant(searched, "map<string,array<string>>")[F.col("module_name")], _BY_ID)
+    parsed = with_objects(in_modules(records, list(searched)), stored="record_json")
+    return with_computed(parsed, texts=texts_of("stored")).where(F.exists(names, is_hit)).select(*records.columns)
+
+
+def find_stored(gets: DataFrame, records: DataFrame, searched: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Like ``find_versions``, for records that do not change while the gets are served."""
+    probes = _probes(gets, "at", F.struct("asked_at").alias("when"))
+    times = F.array_distinct(F.array(F.lit(None), "created_at"))
+    entries = _entries(records, searched, "record_no", "created_at").withColumn("asked_at", F.explode(times))
+    hits = skew_join(probes, entries.withColumn("when", F.struct("asked_at")), [*_PROBE, "when"], "inner")
+    return skew_join(hits.select("at", "record_no"), records, ["record_no"], "inner")
+
+
+def find_versions(gets: DataFrame, versions: DataFrame, searched: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per valid get and the version of a record that matched at the get's position ``at``.
 
     ``versions`` are records that were current between the positions ``opens`` and ``closes``. The
-    result has ``at`` and their columns.
+    result has ``at`` and their columns. ``searched`` lists the fields that the gets name, by module.
     """
-    searched = _searched(gets)
     versions = in_modules(versions, list(searched)).withColumn("span", F.struct("record_no", "opens"))
     # The time asked for is part of the key. Wrapped in a struct, "no time" is a value like any other.
     probes = _probes(gets, "at", F.struct("asked_at").alias("when"))

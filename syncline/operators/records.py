@@ -31,6 +31,7 @@ RECORD_COLUMNS = ("record_no", "record_id", "module_name", "created_at", "record
 FIRST_FRESH_NUMBER = 10**15
 _NUMBER_CEILING = 2**62
 _LANES = 2**16
+_SIGNATURE = "#content="
 
 
 def as_records(target: DataFrame) -> DataFrame:
@@ -48,9 +49,15 @@ def new_origin(cause: ColumnOrName) -> Column:
     return F.concat(F.lit("new:"), as_column(cause).cast("string"))
 
 
+def signed_origin(cause: ColumnOrName, *content: str) -> Column:
+    """An origin that ends in a digest of ``content``, to tell apart causes from different logs that share a number."""
+    return F.concat(new_origin(cause), F.lit(_SIGNATURE), F.sha2(F.to_json(F.array(*content)), 256).substr(1, 32))
+
+
 def record_ref() -> Column:
     """A name for a record that does not depend on the number it was given."""
-    return F.coalesce("origin", "record_id").alias("record_ref")
+    unsigned = F.regexp_replace("origin", rf"{_SIGNATURE}[0-9a-f]{{32}}\z", "")
+    return F.coalesce(unsigned, "record_id").alias("record_ref")
 
 
 def with_source_id(records: DataFrame, catalog: Catalog) -> DataFrame:
@@ -96,6 +103,12 @@ def field_entries(records: DataFrame, searched: Mapping[str, Sequence[str]], *co
     return entries.withColumn("text", text_of("text")).where(F.col("text") != "")
 
 
+def number_mark() -> Column:
+    """A number above which fresh ones can clash with neither this record's number nor its id."""
+    numbers = F.col("record_no"), F.substring_index("record_id", "x", -1).try_cast("bigint")
+    return F.greatest(F.lit(FIRST_FRESH_NUMBER), *(F.when(number < _NUMBER_CEILING, number) for number in numbers))
+
+
 @dataclass(frozen=True)
 class IdIssuer:
     """Gives new records numbers above ``after``. The same records get the same numbers on a retry."""
@@ -107,10 +120,13 @@ class IdIssuer:
     @classmethod
     def above(cls, records: DataFrame, catalog: Catalog) -> "IdIssuer":
         """An issuer whose numbers and ids differ from all those in ``records``."""
-        numbers = F.col("record_no"), F.substring_index("record_id", "x", -1).try_cast("bigint")
-        highest = (F.max(F.when(number < _NUMBER_CEILING, number)) for number in numbers)
         latest = F.coalesce(to_epoch(F.max("created_at"), unit=1), F.lit(0))
-        return cls(catalog, *records.agg(F.greatest(F.lit(FIRST_FRESH_NUMBER), *highest), latest).first())
+        return cls(catalog, *records.agg(F.coalesce(F.max(number_mark()), F.lit(FIRST_FRESH_NUMBER)), latest).first())
+
+    @classmethod
+    def after_mark(cls, mark: int | None, catalog: Catalog) -> "IdIssuer":
+        """An issuer for a table whose greatest ``number_mark`` is known; None if it never had a row."""
+        return cls(catalog, mark or FIRST_FRESH_NUMBER)
 
     def issue(self, new_records: DataFrame) -> DataFrame:
         """Add ``record_no`` and ``record_id`` to rows with distinct ``module_name`` and ``origin``.

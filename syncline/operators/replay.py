@@ -6,15 +6,16 @@ value when, and match every upsert again. A guess that is right up to some comma
 answer for the next one too, so the passes end, and they end in the sequential result.
 
 The number of passes follows the longest chain of dependent upserts, not the length of the log, and a
-few are usually enough. Two further measures, taken only when they are not, deal with long chains:
+few are usually enough. A module whose upserts have settled takes no part in later passes. Two further
+measures shorten long chains when the first passes have not been enough, whatever the size of the log:
 
 * Chains that merely hand one record on are skipped through in a logarithmic number of joins.
-* The log falls into *tangles*: writes connected by a record or a searched value. Each tangle of
-  bounded size is gone through in order inside a task, and the passes continue on the larger ones.
+* The log is cut into stretches of bounded length, and a task *rehearses* each one in order from the
+  state that the current guess gives it. That only improves the next guess, which a pass still has to confirm.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 
 from syncline.functions.json_values import ColumnOrName, constant, text_of
 from syncline.operators.commands import AMBIGUOUS, CREATE, CREATED, DELETE, SEARCH, UPDATE, UPDATED, is_success
-from syncline.operators.graphs import connected_components, follow_parents
+from syncline.operators.graphs import follow_parents
 from syncline.operators.joins import skew_join, union_all
 from syncline.operators.records import field_entries, new_origin, searched_fields
-from syncline.operators.timelines import Timeline, following, running_sum
+from syncline.operators.timelines import Timeline, following, match_spans, running_count, running_sum
 from syncline.workspace import stage
 
 # A record is named by a kind and a number: a stored record by its own, a made one by that of the
@@ -35,8 +36,10 @@ _STORED, _MADE, _OF_UPSERT = 0, 1, 2
 _RECORD_TYPE = "struct<kind:int,no:bigint>"
 
 _PASSES_BEFORE_CHAINS = 4
-_PASSES_BEFORE_TANGLES = 7
-_MAX_TANGLE_WRITES = 1_000_000
+_PASSES_BEFORE_REHEARSALS = 6
+_COMMANDS_PER_STRETCH = 100_000
+# A rehearsal leaves a value with more holders than this as the last pass decided it.
+_MAX_REHEARSED_HOLDERS = 16
 
 
 def replay_upserts(upserts: DataFrame, others: DataFrame, records: DataFrame) -> DataFrame:
@@ -44,21 +47,18 @@ def replay_upserts(upserts: DataFrame, others: DataFrame, records: DataFrame) ->
 
     ``others`` are the decided creates, updates, revises and deletes of the same log.
     """
-    writes = stage(_searched_writes(upserts, others.where(is_success()), records))
-    matched = _settle(writes, range(_PASSES_BEFORE_TANGLES))
-    if matched is None:
-        tangled, is_small = stage(_with_tangles(writes)), F.col("tangle_writes") <= _MAX_TANGLE_WRITES
-        large = _settle(tangled.where(~is_small), count(_PASSES_BEFORE_CHAINS))
-        matched = _match_in_turn(tangled.where(is_small)).unionByName(large)
+    accepted = others.where(is_success())
+    matched = _settle(stage(_searched_writes(upserts, accepted, records)))
+    creates = accepted.where(F.col("op_name") == CREATE).select(_record(_MADE, "command_no").alias("goes_to"), "origin")
 
     kind, number = F.col("goes_to.kind"), F.col("goes_to.no")
     is_maker = (kind == _MADE) & (number == F.col("command_no"))
     decision = {
         "outcome": F.when(kind.isNull(), AMBIGUOUS).when(is_maker, CREATED).otherwise(UPDATED),
         "record_no": F.when(kind == _STORED, number),
-        "origin": F.when(kind == _MADE, new_origin(number)),
+        "origin": F.when(kind == _MADE, F.coalesce("origin", new_origin(number))),
     }
-    decided = upserts.join(matched.withColumnRenamed("at", "command_no"), "command_no")
+    decided = upserts.join(skew_join(matched, creates, ["goes_to"]).withColumnRenamed("at", "command_no"), "command_no")
     return decided.withColumns(decision).drop("goes_to")
 
 
@@ -97,20 +97,29 @@ def _searched_writes(upserts: DataFrame, accepted: DataFrame, records: DataFrame
     return union_all(written, stored)
 
 
-def _settle(writes: DataFrame, passes: Iterable[int]) -> DataFrame | None:
-    """``(at, goes_to)`` per upsert once a pass changes nothing; None if the passes run out first."""
-    searches = writes.where("is_search").select(*SEARCH, "at")
-    most_events = 3 * writes.count()
-    guess = searches.select("at", F.lit(None).cast(_RECORD_TYPE).alias("goes_to"))
-    for pass_no in passes:
-        follow_chains = pass_no >= _PASSES_BEFORE_CHAINS
-        matched = stage(_match(searches, _holdings(writes, guess, follow_chains, most_events), most_events))
-        if follow_chains:
-            matched = stage(_follow_chains(matched))
-        if matched.exceptAll(guess).isEmpty():
-            return matched
-        guess = matched
-    return None
+def _settle(writes: DataFrame) -> DataFrame:
+    """``(at, goes_to)`` per upsert, taken for each module from the first pass that changes nothing in it."""
+    most_events, settled = 3 * writes.count(), []
+    guess = writes.where("is_search").select("at", F.lit(None).cast(_RECORD_TYPE).alias("goes_to"))
+    for pass_no in count():
+        searches, follow_chains = writes.where("is_search").select(*SEARCH, "at"), pass_no >= _PASSES_BEFORE_CHAINS
+        counted = stage(_match(searches, _holdings(writes, guess, follow_chains, most_events), most_events))
+        matched = stage(_follow_chains(counted)) if follow_chains else counted
+        changed = matched.join(guess.toDF("at", "guessed"), "at").where(~F.equal_null("goes_to", "guessed"))
+        # Up to its first change a module is right. There is one of these for each module of the catalog at most.
+        frontiers = dict(changed.groupBy("module_name").agg(F.min("at")).collect())
+
+        is_open = F.col("module_name").isin(*frontiers)
+        settled.append(matched.where(~is_open).select("at", "goes_to"))
+        if not frontiers:
+            return union_all(*settled)
+        writes, matched = writes.where(is_open), matched.where(is_open)
+        if pass_no + 1 >= _PASSES_BEFORE_REHEARSALS:
+            is_right = F.col("at") <= constant(frontiers, "map<string,bigint>")[F.col("module_name")]
+            rehearsed = matched.join(_rehearse(writes, matched, most_events), "at")
+            better = F.when(is_right, F.col("goes_to")).otherwise(F.col("rehearsed"))
+            matched = stage(rehearsed.withColumn("goes_to", better))
+        guess = matched.select("at", "goes_to")
 
 
 def _holdings(writes: DataFrame, guess: DataFrame, follow_chains: bool, most_events: int) -> DataFrame:
@@ -149,51 +158,68 @@ def _match(searches: DataFrame, holdings: DataFrame, most_events: int) -> DataFr
     )
     only_holder = _record(F.col("kind"), F.col("no").try_cast("bigint"))
     goes_to = F.when(F.col("holders") == 0, _record(_MADE, "at")).when(F.col("holders") == 1, only_holder)
-    return summed.rows.where(step == 0).select("at", goes_to.alias("goes_to"))
+    return summed.rows.where(step == 0).select(*SEARCH, "at", "holders", goes_to.alias("goes_to"))
 
 
 def _follow_chains(matched: DataFrame) -> DataFrame:
     """Replace "wherever that upsert goes" by the record at the start of the chain."""
     is_link = F.col("goes_to.kind").eqNullSafe(_OF_UPSERT)
     links = matched.where(is_link).select(F.col("at").alias("node"), F.col("goes_to.no").alias("parent"))
-    starts = matched.where(~is_link)
-    followed = follow_parents(links).join(starts.withColumnRenamed("at", "root"), "root")
+    starts = matched.where(~is_link).select(F.col("at").alias("root"), F.col("goes_to").alias("start"))
+    followed = follow_parents(links).join(starts, "root").select(F.col("node").alias("at"), "start")
     # A chain that starts at a rejected upsert has nothing to hand on.
-    goes_to = F.coalesce("goes_to", _record(_MADE, "node"))
-    return starts.unionByName(followed.select(F.col("node").alias("at"), goes_to.alias("goes_to")))
+    goes_to = F.when(is_link, F.coalesce("start", _record(_MADE, "at"))).otherwise(F.col("goes_to"))
+    return matched.join(followed, "at", "left").withColumn("goes_to", goes_to).drop("start")
 
 
-def _with_tangles(writes: DataFrame) -> DataFrame:
-    """Add each write's ``tangle`` and its number of writes. A hash collision merely joins two tangles."""
-    nodes = writes.withColumn("node", F.xxhash64("record"))
-    searched = skew_join(nodes, writes.where("is_search").select(*SEARCH).distinct(), SEARCH, "left_semi")
-    components = connected_components(searched.select(F.col("node").alias("a"), F.xxhash64(*SEARCH).alias("b")))
-    tangled = skew_join(nodes, components, ["node"]).withColumn("tangle", F.coalesce("component", "node"))
-    return skew_join(tangled, tangled.groupBy("tangle").agg(F.count("*").alias("tangle_writes")), ["tangle"])
+def _rehearse(writes: DataFrame, matched: DataFrame, most_events: int) -> DataFrame:
+    """``(at, rehearsed)``: where each upsert goes if ``matched`` is right for all earlier stretches."""
+    commands = Timeline.staged(writes.select("at").dropna().distinct(), [], ["at"]).with_running(rank=running_count())
+    stretches = stage(commands.rows.select("at", F.floor(F.col("rank") / _COMMANDS_PER_STRETCH).alias("stretch")))
+    starts = stretches.groupBy("stretch").agg(F.min("at").alias("at"))
+    is_crowded = (F.max("holders") > _MAX_REHEARSED_HOLDERS).alias("is_crowded")
+    sought = stage(matched.join(stretches, "at").groupBy("stretch", *SEARCH).agg(is_crowded).join(starts, "stretch"))
+
+    # Positions are doubled, so that the start of a stretch lies just before its first command.
+    def doubled(name: str) -> Column:
+        return F.col(name).cast("decimal(20,0)") * 2
+
+    holdings = _holdings(writes, matched.select("at", "goes_to"), False, most_events)
+    spans = holdings.select(
+        *SEARCH, F.struct("holder", "at").alias("span"), doubled("at").alias("opens"), doubled("until").alias("closes")
+    )
+    points = sought.where(~F.col("is_crowded")).withColumn("at", doubled("at") - 1)
+    inherited = match_spans(points, spans, SEARCH).join(points, [*SEARCH, "at"])
+
+    verdicts = matched.join(stretches, "at").join(sought.drop("at"), ["stretch", *SEARCH])
+    own = writes.join(stretches, "at").join(verdicts.select("at", "is_crowded", "goes_to"), "at", "left")
+    return _match_in_turn(union_all(own, inherited.select("stretch", *SEARCH, F.col("span.holder").alias("record"))))
 
 
 def _match_in_turn(writes: DataFrame) -> DataFrame:
-    """``(at, goes_to)`` per upsert, by going through each tangle in order. A task holds one tangle at a time."""
+    """Go through each stretch in order, the holdings that it inherits first. A task holds one stretch at a time."""
     record_type = pa.struct([("kind", pa.int32()), ("no", pa.int64())])
-    schema = pa.schema([("at", pa.int64()), ("goes_to", record_type)])
+    schema = pa.schema([("at", pa.int64()), ("rehearsed", record_type)])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tangle = goes_to = None
+        stretch = goes_to = None
         for batch in batches:
             matched = []
             for write in batch.to_pylist():
-                if write["tangle"] != tangle:
-                    tangle, held, holders = write["tangle"], {}, defaultdict(set)
+                if write["stretch"] != stretch:
+                    stretch, held, holders = write["stretch"], {}, defaultdict(set)
                 value = tuple(write[name] for name in SEARCH)
                 if write["is_search"]:
                     goes_to = None if len(holders[value]) > 1 else next(iter(holders[value]), (_MADE, write["at"]))
-                    matched.append({"at": write["at"], "goes_to": goes_to})
+                    if write["is_crowded"]:
+                        goes_to = write["goes_to"] and tuple(write["goes_to"].values())
+                    matched.append({"at": write["at"], "rehearsed": goes_to})
                 if record := goes_to if write["kind"] == _OF_UPSERT else (write["kind"], write["no"]):
                     holders[held.get((record, write["field_name"]))].discard(record)
                     holders[value].add(record)
                     held[record, write["field_name"]] = value
             yield pa.RecordBatch.from_pylist(matched, schema)
 
-    grouped = writes.select("tangle", "at", "is_search", "record.*", *SEARCH).repartition("tangle")
-    in_turn = grouped.sortWithinPartitions("tangle", "at", F.desc("is_search"))
-    return in_turn.mapInArrow(match, f"at bigint, goes_to {_RECORD_TYPE}")
+    rows = writes.select("stretch", "at", "is_search", "is_crowded", "goes_to", "record.*", *SEARCH)
+    in_turn = rows.repartition("stretch").sortWithinPartitions("stretch", "at", F.desc("is_search"))
+    return in_turn.mapInArrow(match, f"at bigint, rehearsed {_RECORD_TYPE}")

@@ -9,6 +9,7 @@ from syncline.catalog import Catalog, Module
 from syncline.functions.fields import OWNER_FIELD, overlay, project, stamp_owner
 from syncline.functions.json_values import (
     ColumnOrName,
+    as_column,
     as_json_string,
     fields_of,
     text_of,
@@ -21,7 +22,10 @@ from syncline.operators.joins import first_per_key, skew_join, union_all
 from syncline.operators.records import IdIssuer, as_records, new_origin, replicas, with_source_id
 from syncline.operators.timelines import Timeline, running_count
 from syncline.sources.topics import distinct_messages
-from syncline.workspace import stage
+from syncline.workspace import cache, stage
+
+# A replica row's last change, its last delete, and the update that created it (null for a seeded record).
+REPLICA_POSITIONS = ("applied", "deleted", "born")
 
 
 def with_copied_fields(changes: DataFrame, catalog: Catalog, record: ColumnOrName = "record") -> DataFrame:
@@ -93,16 +97,21 @@ def replication_commands(changes: DataFrame, records: DataFrame, catalog: Catalo
     )
     stored = first_matches(replicas(records, catalog).withColumnRenamed("record_id", "target_id"))
     deletes = skew_join(only_deletes(changes), stored, RECORD_KEY, "inner").select(*origin, "op_name", "target_id")
-    return union_all(upserts, deletes)
+    return union_all(upserts, deletes).withColumn("user_id", F.lit(user))
+
+
+def as_write_commands(commands: DataFrame) -> DataFrame:
+    """A written table of ``replication_commands`` in the form that ``delivery.deliver`` takes."""
+    numbered = Timeline.of(commands, [], TOPIC_ORDER).with_running(command_no=running_count()).rows
+    return numbered.withColumnsRenamed({"target_id": "record_id", "source_id": "record_key"})
 
 
 def seed_replica(records: DataFrame, catalog: Catalog, position_type: str) -> DataFrame:
     """The target's records as the rows of a replica table, before any change.
 
-    Such a row also has its ``source_id``, the position of the last change ``applied`` to it,
-    ``is_live`` (false for a tombstone) and ``is_seeded`` (true until the record's first delete).
+    Such a row also has its ``source_id``, ``is_live`` (false for a tombstone) and the ``REPLICA_POSITIONS``.
     """
-    state = {"applied": F.lit(None).cast(position_type), "is_live": F.lit(True), "is_seeded": F.lit(True)}
+    state = dict.fromkeys(REPLICA_POSITIONS, F.lit(None).cast(position_type)) | {"is_live": F.lit(True)}
     return with_source_id(as_records(records), catalog).drop("stored").withColumns(state)
 
 
@@ -110,40 +119,66 @@ def match_replica(net: DataFrame, replica: DataFrame) -> DataFrame:
     """Add to each net change the replica row that it addresses and the number of such ``copies``."""
     values = [name for name in replica.columns if name not in (*RECORD_KEY, "record_no")]
     held = first_per_key(replica, RECORD_KEY, ["record_no"], values, copies=F.count("*"))
-    return net.join(held, list(RECORD_KEY), "left").fillna({"copies": 0, "is_seeded": False})
+    return net.join(held, list(RECORD_KEY), "left").fillna({"copies": 0, "is_live": False})
+
+
+def update_times(decoded: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The record, the position ``at`` and the time ``updated_at`` of each valid update."""
+    updates = decoded.where(F.col("status") == UPSERT)
+    return updates.select(*RECORD_KEY, F.struct(*order).alias("at"), F.col("sent_at").alias("updated_at"))
+
+
+def late_deletes(matched: DataFrame) -> DataFrame:
+    """The records for which a delete has arrived after a later change."""
+    return matched.where(F.col("last_delete") < F.col("applied")).select(*RECORD_KEY)
 
 
-def merge_replica(matched: DataFrame, order: Sequence[str], user: str, issuer: IdIssuer) -> DataFrame:
+def merge_replica(
+    matched: DataFrame, updates: DataFrame, order: Sequence[str], user: str, issuer: IdIssuer
+) -> DataFrame:
     """The replica rows that the matched changes write; ``is_removed`` marks those to take out.
 
     A change at or below a row's position has been seen or overtaken, and tombstones keep their
-    position, so the outcome does not depend on the order of arrival. Even a late delete counts in one
-    respect: it ends the seeded record, and what is left is a new one with the copied fields alone.
-    Source ids with several copies are left untouched.
+    position, so the outcome does not depend on the order of arrival. Every delete, however late, ends
+    the record that stood before it. The first update after the last delete creates a new one, with a
+    new id and the copied fields alone. Source ids with several copies are left untouched.
+
+    ``updates`` are the ``update_times`` of these changes, and of all earlier ones for the ``late_deletes``.
     """
+    due = matched.where(F.col("copies") <= 1).withColumn("deleted", F.greatest("deleted", "last_delete"))
+    since_delete = skew_join(updates, due.select(*RECORD_KEY, "deleted"), RECORD_KEY, "inner")
+    firsts = first_per_key(since_delete.where(_is_after("at", "deleted")), RECORD_KEY, ["at"], ["updated_at"])
+
     position = F.struct(*order)
-    is_newer = F.coalesce(position > F.col("applied"), F.lit(True))
-    ends_seeded = F.col("is_seeded") & F.col("any_delete")
-    due = matched.where((F.col("copies") <= 1) & (is_newer | ends_seeded))
+    is_newer = _is_after(position, "applied")
+    survives = F.col("is_live") & ~_is_after("last_delete", "born")
+    is_born = ~survives | (F.col("at") < F.col("born"))
+    is_live = F.when(is_newer, ~is_delete()).otherwise(F.col("is_live"))
+    is_renewed = is_live & ~survives
 
+    parsed = with_objects(due.join(firsts, list(RECORD_KEY), "left"), stored="record_json")
     source = F.when(is_newer, F.col("record")).otherwise(F.col("stored"))
-    sent = with_replica_fields(with_objects(due, stored="record_json"), issuer.catalog, user, source)
-    is_live = F.when(is_newer, ~is_delete()).otherwise(F.col("is_live"))
-    kept_fields = F.when(~F.col("any_delete"), fields_of("stored"))
-    rows = sent.select(
-        *RECORD_KEY,
-        F.when(~ends_seeded, F.col("record_no")).alias("record_no"),
-        "record_id",
-        "origin",
-        "created_at",
-        "sent_at",
-        F.when(is_live, F.to_json(overlay(kept_fields, "fields"))).alias("record_json"),
-        F.greatest(position, "applied").alias("applied"),
-        is_live.alias("is_live"),
-        (F.col("is_seeded") & ~ends_seeded).alias("is_seeded"),
-        F.lit(False).alias("is_removed"),
+    sent = with_replica_fields(parsed, issuer.catalog, user, source)
+    rows = cache(
+        sent.select(
+            *RECORD_KEY,
+            "record_no",
+            "record_id",
+            "origin",
+            F.when(is_born, F.col("updated_at")).otherwise(F.col("created_at")).alias("created_at"),
+            F.when(is_live, F.to_json(overlay(F.when(survives, fields_of("stored")), "fields"))).alias("record_json"),
+            F.greatest(position, "applied").alias("applied"),
+            "deleted",
+            F.when(is_born, F.col("at")).otherwise(F.col("born")).alias("born"),
+            is_live.alias("is_live"),
+            is_renewed.alias("is_removed"),
+        )
     )
-    is_new = F.col("record_no").isNull()
-    inserted = rows.where(is_new).withColumns({"origin": new_origin("source_id"), "created_at": F.col("sent_at")})
-    removed = due.where(ends_seeded).select(*RECORD_KEY, "record_no", F.lit(True).alias("is_removed"))
-    return union_all(rows.where(~is_new), issuer.issue(inserted), removed)
+    inserted = rows.where(F.col("is_removed") | F.col("record_no").isNull())
+    inserted = inserted.withColumns({"origin": new_origin("source_id"), "is_removed": F.lit(False)})
+    return union_all(rows.where(F.col("record_no").isNotNull()), issuer.issue(inserted))
+
+
+def _is_after(position: ColumnOrName, other: str) -> Column:
+    """Whether there is a ``position`` and it follows the ``other``, if any."""
+    return F.coalesce(as_column(position) > F.col(other), as_column(position).isNotNull())

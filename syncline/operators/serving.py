@@ -3,6 +3,7 @@
 The functions take distinct requests as ``requests.validate_requests`` returns them.
 """
 
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +15,12 @@ from syncline.functions.fields import json_with_id, keep, overlay
 from syncline.functions.json_values import fields_of, text_of, with_objects
 from syncline.functions.messages import LOG_ORDER, POSITION
 from syncline.operators.joins import first_per_key, skew_join, union_all
-from syncline.operators.lookups import find_versions
-from syncline.operators.merge import change_records, net_writes, new_records
+from syncline.operators.lookups import find_stored, find_versions, may_be_found
+from syncline.operators.merge import change_records, net_writes
 from syncline.operators.outbox import with_partition
 from syncline.operators.records import RECORD_COLUMNS, IdIssuer, as_records, record_ref
-from syncline.operators.requests import CREATE, GET, REVISE, request_command, stamped_fields, valid_requests
+from syncline.operators.requests import CREATE, GET, REVISE, is_kind, request_command, stamped_fields, valid_requests
+from syncline.operators.ticketing import Rule, judge_creates, with_barcodes
 from syncline.operators.timelines import Timeline, following, last_before
 from syncline.routing import Routing
 from syncline.workspace import stage
@@ -28,7 +30,10 @@ UNKNOWN_ID = "Unknown id"
 # The columns that tell one reply from another.
 REPLY_IDENTITY = ("request_topic", "request_partition", "request_offset", "topic", "record_ref")
 
-_RECORD_NAME = ("module_name", "record_id")
+RECORD_NAME = ("module_name", "record_id")
+
+# Gives the stored records with the modules and ids of a table, or all of them for None.
+RecordReader = Callable[[DataFrame | None], DataFrame]
 
 
 class Written(NamedTuple):
@@ -36,30 +41,49 @@ class Written(NamedTuple):
     failed_revises: DataFrame
 
 
+class Created(NamedTuple):
+    records: DataFrame
+    outcomes: DataFrame
+
+
 class Served(NamedTuple):
-    changed_records: DataFrame
+    changed_records: DataFrame | None
     replies: DataFrame
 
 
 def apply_requests(requests: DataFrame, records: DataFrame, issuer: IdIssuer) -> Written:
     """The whole record table after the creates and revises, and the revises that found no record."""
-    numbers = records.groupBy(*_RECORD_NAME).agg(F.min("record_no").alias("record_no"))
-    revises = stage(skew_join(_revises(requests, issuer.catalog), numbers, _RECORD_NAME))
-    is_found = F.col("record_no").isNotNull()
-    writes = revises.where(is_found).withColumns(
-        {"origin": F.lit(None).cast("string"), "is_replace": F.lit(False), "is_delete": F.lit(False)}
-    )
-    made = _created(requests, issuer).select(*RECORD_COLUMNS)
-    failed = _placed(requests).join(revises.where(~is_found), "at", "left_semi")
+    revises = stage(_numbered(valid_revises(requests, issuer.catalog), records))
+    made = _created(_creates(requests, issuer.catalog), issuer).select(*RECORD_COLUMNS)
+    failed = _placed(requests).join(revises.where(F.col("record_no").isNull()), "at", "left_semi")
     return Written(
-        records=change_records(records, net_writes(writes).drop("set_by")).unionByName(made),
+        records=_revised(records, revises).unionByName(made),
         failed_revises=failed.select(
             *LOG_ORDER, "msg_key", request_command().alias("command_json"), F.lit(UNKNOWN_ID).alias("reason")
         ),
     )
 
 
-def revise_in_order(requests: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
+def run_creates(requests: DataFrame, records: DataFrame, issuer: IdIssuer, rules: Mapping[str, Rule]) -> Created:
+    """The whole record table after the creates that have a rule, and the outcome of each."""
+    creates = _creates(requests, issuer.catalog).where(F.col("op_name").isin(*rules))
+    judged = stage(judge_creates(creates, records, valid_revises(requests.limit(0), issuer.catalog), rules))
+    made = stage(_created(judged.where(F.col("reason").isNull()), issuer, rules))
+    revised = _revised(records, _numbered(_effects(judged), records))
+    outcome = F.coalesce("reason", F.lit("created")).alias("outcome")
+    outcomes = union_all(made, judged.where(F.col("reason").isNotNull())).select("*", "at.*")
+    return Created(
+        records=revised.unionByName(made.select(*RECORD_COLUMNS)),
+        outcomes=outcomes.select(*POSITION, "op_name", outcome, "record_id", "barcode"),
+    )
+
+
+def valid_revises(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    """``at``, ``module_name``, ``record_id`` and the storable ``fields`` of each valid revise."""
+    return _writes(requests, REVISE, catalog, text_of("element", "id").alias("record_id"))
+
+
+def revise_in_order(revises: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
     """Each revise that finds its record, with the record's fields just ``before`` and ``after`` it.
 
     ``at`` is the revise's position and ``closes`` that of the record's next one. The n-th storable
@@ -68,48 +92,116 @@ def revise_in_order(requests: DataFrame, records: DataFrame, catalog: Catalog) -
     names = catalog.storable_fields()
     slots = range(max((len(module.storable_fields) for module in catalog), default=0))
     sent = F.transform(names, lambda name: F.col("fields")[name])
-    revises = stage(_revises(requests, catalog).withColumn("sent", sent))
+    columns, revises = revises.columns, stage(revises.withColumn("sent", sent))
     sent_before = {f"slot_{slot}": last_before(F.get("sent", slot)) for slot in slots}
-    running = Timeline.of(revises, _RECORD_NAME, ["at"]).with_running(closes=following("at"), **sent_before)
+    running = Timeline.of(revises, RECORD_NAME, ["at"]).with_running(closes=following("at"), **sent_before)
     values = F.slice(F.array(*sent_before).cast("array<variant>"), 1, F.size(names))
     earlier = F.map_filter(F.map_from_arrays(names, values), lambda _, value: value.isNotNull())
-    tracked = running.rows.select(*_RECORD_NAME, "at", "closes", "fields", earlier.alias("earlier"))
+    tracked = running.rows.select(*columns, "closes", earlier.alias("earlier"))
 
-    named = as_records(records).join(revises.select(*_RECORD_NAME).distinct(), list(_RECORD_NAME), "left_semi")
-    stored = first_per_key(named, _RECORD_NAME, ["record_no"], ["created_at", "origin", "record_json"])
+    named = as_records(records).join(revises.select(*RECORD_NAME).distinct(), list(RECORD_NAME), "left_semi")
+    stored = first_per_key(named, RECORD_NAME, ["record_no"], ["created_at", "origin", "record_json"])
     stored = with_objects(stored, stored="record_json").drop("record_json")
     return (
-        skew_join(tracked, stored, _RECORD_NAME, "inner")
+        skew_join(tracked, stored, RECORD_NAME, "inner")
         .withColumn("before", overlay(fields_of("stored"), "earlier"))
         .withColumn("after", overlay("before", "fields"))
         .drop("stored", "earlier", "fields")
     )
 
 
-def serve_requests(requests: DataFrame, records: DataFrame, issuer: IdIssuer, routing: Routing) -> Served:
-    """The final state of the records that the requests write, and all reply messages.
+def serve_requests(
+    requests: DataFrame, read_records: RecordReader, issuer: IdIssuer, routing: Routing, rules: Mapping[str, Rule]
+) -> Served:
+    """The final state of the records that a written table of requests changes, if any, and all reply messages.
 
     Every write makes a version of its record that lasts until the next one, and every get is matched
-    against the versions that were current at its position.
+    against the versions that were current at its position. The stored records are narrowed once to those
+    that the requests may touch, and no step is planned for a kind of request that is absent.
     """
-    revised = revise_in_order(requests, records, issuer.catalog).withColumn("record_json", F.to_json("after"))
-    written = stage(
-        union_all(
-            revised.select(*RECORD_COLUMNS, "at", "closes"), _created(requests, issuer).select(*RECORD_COLUMNS, "at")
-        )
-    )
-    first_writes = written.groupBy("record_no").agg(F.min("at").alias("closes"))
-    versions = union_all(
-        written.withColumnRenamed("at", "opens"), as_records(records).join(first_writes, "record_no", "left")
-    )
-    found = find_versions(valid_requests(_placed(requests), GET), versions)
-    results = union_all(written, found).select("at", record_ref(), "record_id", "record_json")
+    demand, catalog = _Demand.of(requests), issuer.catalog
+    placed, creates, revises = _placed(requests), _creates(requests, catalog), valid_revises(requests, catalog)
+    failures, revises = [placed.where(F.col("reason").isNotNull())], revises.withColumn("is_effect", F.lit(False))
+    if rules := {name: rule for name, rule in rules.items() if name in demand.create_ops}:
+        judged = stage(judge_creates(creates, read_records(None), revises, rules))
+        refused = judged.where(F.col("reason").isNotNull()).select("at", "reason")
+        failures.append(placed.drop("reason").join(refused, "at"))
+        creates = judged.where(F.col("reason").isNull())
+        revises = revises.unionByName(_effects(judged).withColumn("is_effect", F.lit(True)))
+
+    has_revises, gets = demand.has_revises or bool(rules), valid_requests(placed, GET)
+    records = _touched_records(read_records, gets, revises if has_revises else None, demand)
+    writes = [_created(creates, issuer, rules).withColumn("is_effect", F.lit(False))] if demand.create_ops else []
+    if has_revises:
+        writes.append(revise_in_order(revises, records, catalog).withColumn("record_json", F.to_json("after")))
+    if not writes:
+        found = find_stored(gets, records, demand.searched)
+        return Served(changed_records=None, replies=_replies(placed, found, union_all(*failures), routing))
+
+    closes = F.col("closes") if has_revises else F.when(F.lit(False), F.col("at")).alias("closes")
+    written = stage(union_all(*writes).select(*RECORD_COLUMNS, "at", closes, "is_effect"))
+    results = [written.where(~F.col("is_effect"))]
+    if demand.searched:
+        first_writes = written.groupBy("record_no").agg(F.min("at").alias("closes"))
+        versions = union_all(written.withColumnRenamed("at", "opens"), records.join(first_writes, "record_no", "left"))
+        results.append(find_versions(gets, versions, demand.searched))
+    if demand.has_revises:
+        unknown = valid_requests(placed, REVISE).join(written, "at", "left_anti")
+        failures.append(unknown.withColumn("reason", F.lit(UNKNOWN_ID)))
     return Served(
         changed_records=written.where(F.col("closes").isNull()).select(*RECORD_COLUMNS),
-        replies=_replies(skew_join(_placed(requests), results, ["at"], "inner"), _failures(requests, written), routing),
+        replies=_replies(placed, union_all(*results), union_all(*failures), routing),
     )
 
 
+class _Demand(NamedTuple):
+    """What the valid requests ask for. Validation bounds it by the catalog and the routes."""
+
+    n_requests: int
+    searched: dict[str, list[str]]
+    create_ops: set[str]
+    has_revises: bool
+
+    @classmethod
+    def of(cls, requests: DataFrame) -> "_Demand":
+        subject = F.when(is_kind(GET), F.col("field_name")).otherwise(F.col("op_name"))
+        valid = valid_requests(requests, GET, CREATE, REVISE)
+        rows, searched = valid.groupBy("request_kind", "table_name", subject).count().collect(), {}
+        for _, module, field_name, _ in sorted(row for row in rows if row[0] == GET):
+            searched.setdefault(module, []).append(field_name)
+        create_ops = {op_name for kind, _, op_name, _ in rows if kind == CREATE}
+        return cls(sum(row["count"] for row in rows), searched, create_ops, any(row[0] == REVISE for row in rows))
+
+
+def _touched_records(
+    read_records: RecordReader, gets: DataFrame, revises: DataFrame | None, demand: _Demand
+) -> DataFrame:
+    """Scan the modules that gets search, since any field can match, and look the other revised records up by id."""
+    parts, probes = [], gets.select("table_name", "field_name", "name_or_id")
+    if revises is not None:
+        is_elsewhere = ~F.col("module_name").isin(*demand.searched)
+        parts.append(read_records(revises.where(is_elsewhere).select(*RECORD_NAME).distinct()).where(is_elsewhere))
+        probes = probes.union(revises.select("module_name", F.lit(None), "record_id"))
+    if demand.searched:
+        parts.append(may_be_found(read_records(None), probes, demand.searched, demand.n_requests))
+    return stage(union_all(*parts)) if parts else read_records(None).limit(0)
+
+
+def _numbered(revises: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the ``record_no`` that each revise addresses, or null for an unknown id."""
+    return skew_join(revises, records.groupBy(*RECORD_NAME).agg(F.min("record_no").alias("record_no")), RECORD_NAME)
+
+
+def _revised(records: DataFrame, numbered: DataFrame) -> DataFrame:
+    flags = {"origin": F.lit(None).cast("string"), "is_replace": F.lit(False), "is_delete": F.lit(False)}
+    writes = numbered.where(F.col("record_no").isNotNull()).withColumns(flags)
+    return change_records(records, net_writes(writes).drop("set_by"))
+
+
+def _effects(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNull() & F.col("effect").isNotNull()).select("at", "effect.*")
+
+
 def _placed(requests: DataFrame) -> DataFrame:
     return requests.withColumn("at", F.struct(*LOG_ORDER))
 
@@ -120,23 +212,18 @@ def _writes(requests: DataFrame, kind: str, catalog: Catalog, *columns: Column)
     return writes.select("at", F.col("table_name").alias("module_name"), fields.alias("fields"), *columns)
 
 
-def _revises(requests: DataFrame, catalog: Catalog) -> DataFrame:
-    return _writes(requests, REVISE, catalog, text_of("element", "id").alias("record_id"))
-
-
-def _created(requests: DataFrame, issuer: IdIssuer) -> DataFrame:
-    origin, created_at = F.concat_ws("/", *POSITION).alias("origin"), F.col("sent_at").alias("created_at")
-    return new_records(_writes(requests, CREATE, issuer.catalog, origin, created_at), issuer)
+def _creates(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    return _writes(requests, CREATE, catalog, F.col("op_name"), F.col("is_ticket"))
 
 
-def _failures(requests: DataFrame, written: DataFrame) -> DataFrame:
-    """The invalid requests, and the revises that wrote nothing."""
-    placed = _placed(requests)
-    unknown = valid_requests(placed, REVISE).join(written, "at", "left_anti").withColumn("reason", F.lit(UNKNOWN_ID))
-    return placed.where(F.col("reason").isNotNull()).unionByName(unknown)
+def _created(creates: DataFrame, issuer: IdIssuer, rules: Mapping[str, Rule] | None = None) -> DataFrame:
+    origin = F.concat_ws("/", *(F.col("at")[name] for name in POSITION))
+    issued = issuer.issue(creates.withColumns({"origin": origin, "created_at": F.col("at.sent_at")}))
+    return (with_barcodes(issued, rules) if rules else issued).withColumn("record_json", F.to_json("fields"))
 
 
-def _replies(answered: DataFrame, failures: DataFrame, routing: Routing) -> DataFrame:
+def _replies(placed: DataFrame, results: DataFrame, failures: DataFrame, routing: Routing) -> DataFrame:
+    answered = skew_join(placed, results.select("at", record_ref(), "record_id", "record_json"), ["at"], "inner")
     request = [F.col(name).alias(alias) for name, alias in zip(POSITION, REPLY_IDENTITY)]
 
     def address(topic: str, key: Column) -> Column:

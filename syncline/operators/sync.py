@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from syncline.catalog import Catalog
 from syncline.defaults import TOPIC_PARTITIONS
-from syncline.functions.json_values import elements_of, field_count, json_null, member, string_of
+from syncline.functions.json_values import elements_of, field_count, json_null, json_type, member, string_of
 from syncline.functions.messages import DELETE, UPDATE
+from syncline.functions.times import to_epoch
 from syncline.operators.capture import encode_changes, retrieve
 from syncline.operators.joins import skew_join, union_all
 from syncline.operators.responses import OK
-from syncline.operators.timelines import Timeline, running_count, running_sum
+from syncline.operators.timelines import Timeline, greatest_before, last_before, running_count, running_sum
+from syncline.workspace import stage
 
 
 def sync_entries(polls: DataFrame) -> DataFrame:
@@ -107,6 +109,48 @@ def outages(polls: DataFrame) -> DataFrame:
     return runs.where(F.col("failed_polls") > 0).drop("good_before")
 
 
+def audit_cursors(polls: DataFrame) -> DataFrame:
+    """Judge each poll among those of its ``poller``, in epoch seconds.
+
+    A poll has ``failed`` without a result, and a ``bad_cursor`` if that is no number or lies ahead. Any
+    other reads from its cursor up to its own time. It is the ``first``, is ``continuous`` with the furthest
+    that earlier polls read, or has ``skipped`` or ``reread`` a window. ``unread_seconds`` is the part of a
+    skipped window that no poll of that poller ever reads.
+    """
+    since, until, mark = F.col("since"), F.col("until"), F.col("mark")
+    has_result = (F.col("outcome") == OK) & (json_type("result") != "null").eqNullSafe(True)
+    fault = F.when(~has_result, "failed").when(~(since <= until).eqNullSafe(True), "bad_cursor")
+    cursor = F.regexp_extract("since_text", r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
+    timed = polls.withColumns({"since": cursor, "until": to_epoch("polled_at")})
+    spans = stage(timed.select("sync_no", "poller", since, until, fault.alias("verdict")))
+
+    reads = F.col("verdict").isNull()
+    marked = Timeline.of(spans.where(reads), ["poller"], ["sync_no"]).with_running(mark=greatest_before(until)).rows
+    verdict = F.when(mark.isNull(), "first").when(since > mark, "skipped").when(since < mark, "reread")
+    unread = _unread_before(spans.where(reads))
+    for end in ("since", "mark"):
+        marked = skew_join(marked, unread.toDF("poller", end, f"unread_to_{end}"), ["poller", end])
+    judged = marked.select(
+        "sync_no",
+        "poller",
+        verdict.otherwise("continuous").alias("verdict"),
+        F.when(since != mark, F.least(since, mark)).alias("window_from"),
+        F.when(since > mark, since).when(since < mark, F.least(mark, until)).alias("window_to"),
+        F.when(since > mark, F.col("unread_to_since") - F.col("unread_to_mark")).alias("unread_seconds"),
+    )
+    return union_all(judged, spans.where(~reads).select("sync_no", "poller", "verdict"))
+
+
+def _unread_before(spans: DataFrame) -> DataFrame:
+    """For each end of a poller's spans, the seconds up to there that none of them covers."""
+    ends = spans.select("poller", F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("second", "step"))
+    steps = ends.groupBy("poller", "second").agg(F.sum("step").alias("step"))
+    gap = F.coalesce(F.when(F.col("open") == F.col("step"), F.col("second") - F.col("previous")), F.lit(0))
+    timeline = Timeline.staged(steps, ["poller"], ["second"])
+    swept = timeline.with_running(open=running_sum(F.col("step")), previous=last_before("second"))
+    return stage(swept.with_running(unread=running_sum(gap)).rows.select("poller", "second", "unread"))
+
+
 def _good(polls: DataFrame) -> DataFrame:
     return polls.where(F.col("outcome") == OK)
 

@@ -1,42 +1,37 @@
 """The business rules behind the named create operations for events, season passes and tickets.
 
-A *rule* takes the valid creates of one operation, with their stamped ``fields``, and the stored
-records. It returns the same creates with a ``reason`` for each one that it refuses.
+A *rule* takes the valid creates of one operation, the stored records, and the revises that are served
+among those creates. Creates and revises have a position ``at``, a ``module_name`` and their ``fields``,
+and a revise also a ``record_id``. The rule returns the same creates with a ``reason`` for each one that
+it refuses. It may add an ``effect``: a struct of module, id and fields, with which that create revises
+a stored record.
 """
 
 from collections.abc import Callable, Mapping
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncline.functions.fields import keep, overlay, with_texts
-from syncline.functions.json_values import as_json_string, non_empty, text_of, with_objects
-from syncline.functions.messages import LOG_ORDER, POSITION
+from syncline.functions.fields import overlay, with_texts
+from syncline.functions.json_values import as_json_string, fields_of, non_empty, text_of, with_objects
 from syncline.functions.times import parse_time
 from syncline.operators.joins import first_per_key, skew_join, union_all
-from syncline.operators.merge import change_records
-from syncline.operators.records import RECORD_COLUMNS, IdIssuer, in_modules
-from syncline.operators.requests import CREATE, stamped_fields, valid_requests
-from syncline.operators.timelines import Timeline, running_count
+from syncline.operators.records import in_modules
+from syncline.operators.timelines import Timeline, following, last_before, running_count, running_sum
 from syncline.workspace import stage
 
-Rule = Callable[[DataFrame, DataFrame], DataFrame]
+Rule = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 EVENT_MODULE = "cbManifestazioni"
 TICKET_MODULE = "cbElencoTitoli"
 CLOSED_STATUSES = ("cancelled", "closed", "sold out")
 
-_CREATE_COLUMNS = ("at", "module_name", "op_name", "is_ticket", "fields")
+_CANCELLED = "cancelled"
 _SEAT = ("event_id", "sector", "seat_no")
+_EFFECT_TYPE = "struct<module_name:string,record_id:string,fields:map<string,variant>>"
 
 
-class Created(NamedTuple):
-    records: DataFrame
-    outcomes: DataFrame
-
-
-def check_events(creates: DataFrame, _records: DataFrame) -> DataFrame:
+def check_events(creates: DataFrame, _records: DataFrame, _revises: DataFrame) -> DataFrame:
     """An event needs a title, a real start time and a whole number of seats."""
     reason = (
         F.when(_sent("title").isNull(), "no_title")
@@ -46,7 +41,7 @@ def check_events(creates: DataFrame, _records: DataFrame) -> DataFrame:
     return creates.withColumns({"reason": reason, "fields": _default_status("on sale")})
 
 
-def check_passes(creates: DataFrame, _records: DataFrame) -> DataFrame:
+def check_passes(creates: DataFrame, _records: DataFrame, _revises: DataFrame) -> DataFrame:
     """A season pass needs a title, at least one entry and a price in whole cents."""
     reason = (
         F.when(_sent("title").isNull(), "no_title")
@@ -56,32 +51,32 @@ def check_passes(creates: DataFrame, _records: DataFrame) -> DataFrame:
     return creates.withColumns({"reason": reason, "fields": _default_status("on sale")})
 
 
-def check_tickets(creates: DataFrame, records: DataFrame) -> DataFrame:
+def check_tickets(creates: DataFrame, records: DataFrame, revises: DataFrame) -> DataFrame:
     """Sell tickets first come, first served: for an open event, while seats are left, one per seat.
 
     An order without sector or seat number is for standing room, and an event without a seat count
-    has no limit.
+    has no limit. A sale counts a seat off. A revise that sets ``seats_left`` replaces the count; one
+    that cancels or moves a ticket frees its seat and leaves the count alone. A ticket that is ordered as
+    cancelled never holds its seat.
     """
     orders = stage(creates.withColumns({name: _sent(name) for name in _SEAT}))
-    held = _stored(records, TICKET_MODULE, *_SEAT, "status").where(~F.col("status").eqNullSafe("cancelled"))
-    claims = union_all(orders.select(*_SEAT, "at"), held.select(*_SEAT)).dropna(subset=list(_SEAT))
-    # A stored ticket has no position, which sorts before that of any order.
-    winners = claims.groupBy(*_SEAT).agg(F.min(F.struct("at")).alias("winner"))
-    is_free = F.col("winner").isNull() | F.col("winner.at").eqNullSafe(F.col("at"))
-    seated = skew_join(orders, winners, _SEAT).withColumn("is_free", is_free).fillna({"event_id": ""})
-    queued = Timeline.staged(seated, ["event_id"], ["at"]).with_running(sold=running_count(F.col("is_free")))
-
-    stored = _stored(records, EVENT_MODULE, "status", "seats_left").withColumnRenamed("record_id", "event_id")
-    events = first_per_key(stored, ["event_id"], ["record_no"], ["status", "seats_left"])
-    sold_before = F.col("sold") - F.col("is_free").cast("int")
+    events = _states(records, revises, EVENT_MODULE, "status", "seats_left")
+    is_cancelled = _sent("status").eqNullSafe(_CANCELLED).alias("is_cancelled")
+    offers = _with_offers(orders.select("at", *_SEAT, is_cancelled).dropna(subset="event_id"), events)
+    held = _orders_for_held_seats(orders, _states(records, revises, TICKET_MODULE, *_SEAT, "status"))
+    queue = stage(offers.join(held, "at", "left").fillna({"is_held": False}))
+    judged = union_all(_sell(queue.where("is_open")), queue.where(~F.col("is_open"))).drop(*_SEAT)
+
     reason = (
-        F.when(F.col("record_no").isNull(), "unknown_event")
-        .when(F.col("status").isin(*CLOSED_STATUSES), "event_closed")
-        .when(sold_before >= _count(F.col("seats_left")), "sold_out")
+        F.when(F.col("is_open").isNull(), "unknown_event")
+        .when(~F.col("is_open"), "event_closed")
+        .when(F.col("is_sold_out"), "sold_out")
         .when(~F.col("is_free"), "seat_taken")
     )
-    judged = skew_join(queued.rows, events, ["event_id"])
-    return judged.withColumns({"reason": reason, "fields": _default_status("issued")})
+    left = F.create_map(F.lit("seats_left"), (F.col("seats") - F.col("sold")).cast("variant"))
+    effect = F.when(reason.isNull() & F.col("seats").isNotNull(), F.struct(F.lit(EVENT_MODULE), "event_id", left))
+    verdict = {"reason": reason, "fields": _default_status("issued"), "effect": effect.cast(_EFFECT_TYPE)}
+    return orders.join(judged, "at", "left").withColumns(verdict)
 
 
 DEFAULT_RULES: Mapping[str, Rule] = {
@@ -101,50 +96,94 @@ def barcode(number: Column) -> Column:
     return F.concat(F.lit("T"), number.cast("string"), check.cast("string"))
 
 
-def run_creates(
-    requests: DataFrame, records: DataFrame, issuer: IdIssuer, rules: Mapping[str, Rule] = DEFAULT_RULES
-) -> Created:
-    """Apply each named operation's rule, make the records, issue barcodes and count the sold seats off."""
-    creates = valid_requests(requests, CREATE).withColumns(
-        {
-            "at": F.struct(*LOG_ORDER),
-            "module_name": F.col("table_name"),
-            "fields": keep(stamped_fields(), issuer.catalog.storable_fields("table_name")),
-        }
-    )
-    verdicts = (
-        rule(creates.where(F.col("op_name") == name).select(*_CREATE_COLUMNS), records) for name, rule in rules.items()
-    )
-    judged = stage(union_all(*(verdict.select(*_CREATE_COLUMNS, "reason", "at.*") for verdict in verdicts)))
-
-    accepted = judged.where(F.col("reason").isNull())
-    issued = issuer.issue(accepted.withColumns({"origin": F.concat_ws("/", *POSITION), "created_at": F.col("sent_at")}))
-    coded = issued.withColumn("barcode", F.when(F.col("is_ticket"), barcode(F.col("record_no"))))
-    fields = F.when(F.col("is_ticket"), with_texts("fields", barcode="barcode")).otherwise(F.col("fields"))
-    made = stage(coded.withColumn("record_json", F.to_json(fields)))
-
-    outcomes = union_all(made, judged.where(F.col("reason").isNotNull()))
-    return Created(
-        records=_count_seats_off(records, made.where("is_ticket")).unionByName(made.select(*RECORD_COLUMNS)),
-        outcomes=outcomes.select(
-            *POSITION, "op_name", F.coalesce("reason", F.lit("created")).alias("outcome"), "record_id", "barcode"
-        ),
-    )
+def judge_creates(creates: DataFrame, records: DataFrame, revises: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """Give each create to the rule of its ``op_name``. One without a rule is accepted as it is."""
+    verdicts = [rule(creates.where(F.col("op_name") == name), records, revises) for name, rule in rules.items()]
+    accepted = {"reason": F.lit(None).cast("string"), "effect": F.lit(None).cast(_EFFECT_TYPE)}
+    others = creates.where(~F.col("op_name").isin(*rules)).withColumns(accepted)
+    return union_all(others, *(each.select(*set(others.columns) & set(each.columns)) for each in verdicts))
+
 
+def with_barcodes(issued: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """Give each numbered ticket that a rule has accepted its ``barcode``, as a column and among its fields."""
+    is_sold = F.col("is_ticket") & F.col("op_name").isin(*rules)
+    coded = issued.withColumn("barcode", F.when(is_sold, barcode(F.col("record_no"))))
+    fields = F.when(is_sold, with_texts("fields", barcode="barcode")).otherwise(F.col("fields"))
+    return coded.withColumn("fields", fields)
 
-def _count_seats_off(records: DataFrame, tickets: DataFrame) -> DataFrame:
-    sales = tickets.groupBy(_sent("event_id").alias("record_id")).count()
-    left = _count(F.col("seats_left")) - F.col("count")
-    changes = _stored(records, EVENT_MODULE, "seats_left").join(sales, "record_id").where(left.isNotNull())
-    fields = F.create_map(F.lit("seats_left"), left.cast("variant")).alias("fields")
-    return change_records(
-        records, changes.select("record_no", fields, F.lit(False).alias("is_replace"), F.lit(False).alias("is_delete"))
+
+def _states(records: DataFrame, revises: DataFrame, module: str, *names: str) -> DataFrame:
+    """Some fields of a module's records, from ``at`` (null: as stored) ``until`` the record's next revise.
+
+    Each field is a struct of its ``text`` and the position at which it was set.
+    """
+    stored = with_objects(in_modules(records, [module]), stored="record_json").withColumn("fields", fields_of("stored"))
+    texts = stored.select("record_id", "record_no", *(_sent(name).alias(name) for name in names))
+    firsts = stage(first_per_key(texts, ["record_id"], ["record_no"], names))
+    known = skew_join(in_modules(revises, [module]), firsts.select("record_id"), ["record_id"], "left_semi")
+
+    def write(name: str) -> Column:
+        is_set = F.col("at").isNull() | F.col("fields")[name].isNotNull()
+        return F.when(is_set, F.struct(F.coalesce(name, _sent(name)).alias("text"), "at")).alias(name)
+
+    writes = union_all(firsts, known).select("record_id", "at", *map(write, names))
+    earlier = {f"earlier_{name}": last_before(name) for name in names}
+    tracked = Timeline.staged(writes, ["record_id"], ["at"]).with_running(until=following("at"), **earlier).rows
+    current = (F.coalesce(name, f"earlier_{name}").alias(name) for name in names)
+    return tracked.select("record_id", "at", "until", *current)
+
+
+def _with_offers(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Add whether each order's event ``is_open`` just then, its last count of ``seats``, and when that was set."""
+    offer = F.struct(
+        (~F.col("status.text").isin(*CLOSED_STATUSES).eqNullSafe(True)).alias("is_open"),
+        _count(F.col("seats_left.text")).alias("seats"),
+        F.struct("seats_left.at").alias("counted"),
     )
+    rows = union_all(orders, events.select(F.col("record_id").alias("event_id"), "at", offer.alias("offer")))
+    offered = Timeline.staged(rows, ["event_id"], ["at"]).with_running(current=last_before("offer")).rows
+    return offered.where(F.col("offer").isNull()).select(*orders.columns, "current.*")
+
 
+def _orders_for_held_seats(orders: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The orders whose seat a stored ticket holds at that moment."""
+    valid = tickets.where(~F.col("status.text").eqNullSafe(_CANCELLED))
+    seat = (F.col(name)["text"].alias(name) for name in _SEAT)
+    moves = valid.select(*seat, F.stack(F.lit(2), "at", F.lit(1), "until", F.lit(-1)).alias("at", "step"))
+    moves = moves.where((F.col("step") == 1) | F.col("at").isNotNull())
+    steps = union_all(moves, orders.select(*_SEAT, "at", F.lit(0).alias("step"))).dropna(subset=list(_SEAT))
+    counted = Timeline.staged(steps, _SEAT, ["at"]).with_running(holders=running_sum(F.col("step"))).rows
+    return counted.where((F.col("step") == 0) & (F.col("holders") > 0)).select("at", F.lit(True).alias("is_held"))
 
-def _stored(records: DataFrame, module: str, *names: str) -> DataFrame:
-    parsed = with_objects(in_modules(records, [module]), stored="record_json")
-    return parsed.select("record_no", "record_id", *(non_empty(text_of("stored", name)).alias(name) for name in names))
+
+def _sell(orders: DataFrame) -> DataFrame:
+    """Add whether each order's seat ``is_free``, whether its event ``is_sold_out``, and the seats ``sold`` so far.
+
+    The two depend on each other: an order that found the event sold out leaves its seat free for one that
+    comes after the count was raised. So the orders that were sold out are guessed, and an event is judged
+    again until a pass leaves every seat with the same buyer. Each pass is right for at least one more count.
+    """
+    settled, is_free = [], F.col("is_free")
+    buyers = stage(_first_claims(orders))
+    while True:
+        is_first = F.coalesce(F.col("at") <= F.col("claimed"), F.lit(True))
+        seated = skew_join(orders, buyers, _SEAT).withColumn("is_free", ~F.col("is_held") & is_first)
+        counted = Timeline.staged(seated, ["event_id", "counted"], ["at"]).with_running(sold=running_count(is_free))
+        is_sold_out = (F.col("sold") - is_free.cast("int") >= F.col("seats")).eqNullSafe(True)
+        judged = stage(counted.rows.withColumn("is_sold_out", is_sold_out))
+
+        # A seat whose claim has lapsed matters only if a later order could have had it.
+        claims = stage(_first_claims(judged.where(~F.col("is_sold_out"))))
+        changed = stage(claims.exceptAll(buyers).select("event_id").distinct())
+        if changed.isEmpty():
+            return union_all(judged, *settled)
+        settled.append(skew_join(judged, changed, ["event_id"], "left_anti"))
+        orders, buyers = stage(skew_join(orders, changed, ["event_id"], "left_semi")), claims
+
+
+def _first_claims(orders: DataFrame) -> DataFrame:
+    claims = orders.where(~F.col("is_held") & ~F.col("is_cancelled")).dropna(subset=list(_SEAT))
+    return claims.groupBy(*_SEAT).agg(F.min("at").alias("claimed"))
 
 
 def _sent(name: str) -> Column:

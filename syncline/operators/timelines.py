@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from syncline.functions.arrays import count_up_to
 from syncline.functions.json_values import ColumnOrName, as_column
+from syncline.functions.times import EXACT_TIMES
 from syncline.operators.joins import union_all
 from syncline.workspace import stage
 
@@ -26,7 +27,6 @@ _MAX_SLICE_ROWS = 2_000_000
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 25
 _RANKS_PER_BLOCK = 4_096
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -206,10 +206,10 @@ def _sample_cuts(rows: DataFrame, place: Column, has_keys: bool) -> _Cuts | None
     rank = F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place"))
     chosen = sample.withColumn("rank", rank).where(F.col("rank") % stride == 0)
     places = chosen.agg(F.sort_array(F.collect_list("place")).alias("places"))
-    text, hot_hashes = places.select(F.to_json("places", _EXACT_TIMES), F.array_distinct("places.key_hash")).first()
+    text, hot_hashes = places.select(F.to_json("places", EXACT_TIMES), F.array_distinct("places.key_hash")).first()
     if not hot_hashes:
         return None
-    return _Cuts(F.from_json(F.lit(text), places.schema["places"].dataType, _EXACT_TIMES), hot_hashes)
+    return _Cuts(F.from_json(F.lit(text), places.schema["places"].dataType, EXACT_TIMES), hot_hashes)
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -6,31 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.catalog import Catalog
-from syncline.defaults import (
-    CAPTURE_START,
-    CHANGE_TOPIC,
-    FALLBACK_START,
-    SCAN_STOPS,
-    SUBSCRIBED_MODULES,
-    TOPIC_PARTITIONS,
-)
+from syncline.defaults import CAPTURE_START, CHANGE_TOPIC, FALLBACK_START, SCAN_STOPS, SUBSCRIBED_MODULES
 from syncline.functions.json_values import field_count
 from syncline.functions.messages import operation_name
 from syncline.functions.times import SECOND, to_epoch
 from syncline.operators import capture, sync
-from syncline.operators.responses import OK, with_outcome
-from syncline.sources.cursors import Cursor
+from syncline.operators.responses import with_outcome
+from syncline.sources.cursors import EPOCH_MICROSECONDS, Cursor
 from syncline.sources.json_files import export_json
 from syncline.sources.tables import read_table, write_table
-from syncline.sources.topics import TopicFolder
 from syncline.workspace import cache, fresh_folder, scratch
 
-SYNC_ORDER = ("sync_no", "send_no")
-SYNC_MESSAGE_SCHEMA = (
-    "sync_no bigint, send_no int, sent_at timestamp_ntz, topic string, partition_no int, msg_key string,"
-    " msg_value string"
-)
-
 
 def change_scan(
     spark: SparkSession,
@@ -47,8 +33,8 @@ def change_scan(
     cursor is saved after a run's changes, so a failed run is simply done again.
     """
     out_dir = out_dir or fresh_folder(spark)
-    journal = read_table(spark, data_dir, "source_changes", spread=False)
-    cursor = Cursor(spark, f"{out_dir}/cursor")
+    journal = read_table(spark, data_dir, "source_changes")
+    cursor = Cursor(spark, f"{out_dir}/cursor", EPOCH_MICROSECONDS)
     since, runs = cursor.load()
     if since is None:
         since = (FALLBACK_START if start is None else start) * SECOND
@@ -65,19 +51,19 @@ def change_scan(
 
 def module_catalog(spark: SparkSession, data_dir: str, *, modules: Sequence[str] = SUBSCRIBED_MODULES) -> DataFrame:
     """List the modules by id prefix: which are subscribed, and how many changes each prefix carries."""
-    journal = read_table(spark, data_dir, "source_changes", spread=False)
+    journal = read_table(spark, data_dir, "source_changes")
     return capture.prefix_traffic(journal, Catalog.load(spark, data_dir), modules)
 
 
 def record_id_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every record id of the journal into prefix and number, and resolve its module."""
-    ids = read_table(spark, data_dir, "source_changes", spread=False).select("record_id").distinct()
+    ids = read_table(spark, data_dir, "source_changes").select("record_id").distinct()
     return capture.split_ids(ids, Catalog.load(spark, data_dir))
 
 
 def module_resolve(spark: SparkSession, data_dir: str, *, modules: Sequence[str] = SUBSCRIBED_MODULES) -> DataFrame:
     """Show which journal rows a subscription takes, and under which module."""
-    changes = _subscribed_changes(spark, data_dir, modules, spread=False)
+    changes = _subscribed_changes(spark, data_dir, modules)
     return changes.select("seq", "record_id", "module_name", "op_name")
 
 
@@ -85,7 +71,7 @@ def message_encode(
     spark: SparkSession, data_dir: str, *, modules: Sequence[str] = SUBSCRIBED_MODULES, topic: str = CHANGE_TOPIC
 ) -> DataFrame:
     """Encode the subscribed modules' whole readable history as change messages, to fill a new topic."""
-    changes = capture.flag_unreadable(_subscribed_changes(spark, data_dir, modules, spread=True))
+    changes = capture.flag_unreadable(_subscribed_changes(spark, data_dir, modules))
     messages = capture.encode_changes(changes.where(F.col("reason").isNull()), topic)
     return messages.select("seq", "topic", "msg_key", "msg_value")
 
@@ -109,34 +95,6 @@ def retrieve_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("record_id", "mentions", F.col("seq").isNotNull().alias("is_found"), "seq", "record_json")
 
 
-@scratch()
-def sync_publish(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    modules: Sequence[str] = SUBSCRIBED_MODULES,
-    topic: str = CHANGE_TOPIC,
-    partitions: int = TOPIC_PARTITIONS,
-) -> DataFrame:
-    """Publish the sync responses' changes of the subscribed modules, then save the cursor.
-
-    The cursor is the epoch second of the newest good poll. Failed responses go to ``failed`` and do
-    not move it. A rerun publishes only what the topic does not have yet.
-    """
-    out_dir = out_dir or fresh_folder(spark)
-    polls, is_good = cache(_polls(spark, data_dir).drop("body")), F.col("outcome") == OK
-    messages = sync.sync_messages(polls, Catalog.load(spark, data_dir).only(modules), topic, partitions)
-    topics = TopicFolder(spark, f"{out_dir}/topics")
-    topics.publish(messages, SYNC_ORDER)
-    write_table(polls.where(~is_good).drop("result").withColumnRenamed("outcome", "reason"), f"{out_dir}/failed")
-
-    newest = polls.where(is_good).agg(to_epoch(F.max("polled_at"))).first()[0]
-    if newest is not None:
-        Cursor(spark, f"{out_dir}/cursor").save(newest)
-    return topics.read(messages.schema).select(*SYNC_ORDER, "topic", "msg_key", "record_id", "field_count", "msg_value")
-
-
 @scratch()
 def sync_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export sync results, their two lists and the records behind both as one JSON folder per kind."""
@@ -158,11 +116,16 @@ def sync_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.outages(_polls(spark, data_dir))
 
 
+def sync_cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each poll's cursor with its poller's earlier polls, to find time that was skipped or read twice."""
+    return sync.audit_cursors(with_outcome(read_table(spark, data_dir, "sync_polls")))
+
+
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_outcome(read_table(spark, data_dir, "sync_responses"))
 
 
-def _subscribed_changes(spark: SparkSession, data_dir: str, modules: Sequence[str], spread: bool) -> DataFrame:
-    journal = read_table(spark, data_dir, "source_changes", spread=spread)
+def _subscribed_changes(spark: SparkSession, data_dir: str, modules: Sequence[str]) -> DataFrame:
+    journal = read_table(spark, data_dir, "source_changes")
     changes = journal.withColumn("op_name", operation_name("is_deleted"))
     return capture.resolve_modules(changes, Catalog.load(spark, data_dir).only(modules))

@@ -16,7 +16,7 @@ from syncline.workspace import fresh_folder
 
 def record_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every version of every source record to ``history``, with the span in which it was current."""
-    versions = history.record_versions(read_table(spark, data_dir, "source_changes", spread=False))
+    versions = history.record_versions(read_table(spark, data_dir, "source_changes"))
     return write_table(versions, f"{out_dir or fresh_folder(spark)}/history").drop("record_json")
 
 

@@ -14,13 +14,13 @@ from syncline.defaults import (
     TRACED_TOPICS,
 )
 from syncline.functions.messages import POSITION, split_topics, trace_line
-from syncline.operators import activity, outbox, responses
+from syncline.operators import activity, outbox, redrive, responses
 from syncline.operators.joins import union_all
 from syncline.routing import DEFAULT_ROUTING, Routing
 from syncline.sources.json_files import read_files
 from syncline.sources.tables import MESSAGE_LOGS, read_table, write_table
 from syncline.sources.topics import TopicFolder, distinct_messages, subscribe
-from syncline.workspace import fresh_folder
+from syncline.workspace import fresh_folder, scratch
 
 
 def topic_scan(
@@ -28,7 +28,7 @@ def topic_scan(
 ) -> DataFrame:
     """Read the messages of a comma-separated list of topics from the broker's logs, each once."""
     scans = (
-        distinct_messages(subscribe(read_table(spark, data_dir, name, spread=False), split_topics(topics))).select(
+        distinct_messages(subscribe(read_table(spark, data_dir, name), split_topics(topics))).select(
             F.lit(name).alias("log_name"), "*"
         )
         for name in logs
@@ -53,7 +53,7 @@ def message_defaults(
     value: str = DEFAULT_VALUE,
 ) -> DataFrame:
     """Show the outbox as it would be sent, defaults filled in, with the reason for each unsendable row."""
-    return outbox.fill_defaults(read_table(spark, data_dir, "outbox_messages", spread=False), topic, key, value)
+    return outbox.fill_defaults(read_table(spark, data_dir, "outbox_messages"), topic, key, value)
 
 
 def topic_publish(
@@ -117,6 +117,29 @@ def ticket_fanout(
     )
 
 
+@scratch()
+def failed_write_redrive(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    routing: Routing = DEFAULT_ROUTING,
+    partitions: int = TOPIC_PARTITIONS,
+) -> DataFrame:
+    """Put failed writes back on their topics, without creating a record twice or overwriting newer values.
+
+    Every failed call is written to ``failed`` with its command, in a folder per verdict; the
+    ``unreadable`` and ``in_doubt`` ones need a person. A rerun publishes nothing twice.
+    """
+    out_dir = out_dir or fresh_folder(spark)
+    verdicts = redrive.judge_failed_writes(read_table(spark, data_dir, "service_calls"), routing)
+    judged = write_table(verdicts, f"{out_dir}/failed", "verdict")
+    published = _publish(redrive.resent_requests(judged, partitions), ["call_no"], out_dir)
+    messages = published.select("call_no", F.lit(redrive.RESEND), "topic", "msg_key", "field_count", "msg_value")
+    renamed = messages.toDF("call_no", "verdict", "out_topic", "out_key", "field_count", "out_value")
+    return judged.select("call_no", "verdict").join(renamed, ["call_no", "verdict"], "left")
+
+
 def scan_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load a folder of activity files into the fixed nested schema, one row per file.
 

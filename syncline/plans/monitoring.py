@@ -25,7 +25,7 @@ def capture_loss_audit(
 ) -> DataFrame:
     """Find the source changes, up to the epoch second ``until``, that never reached the change topic."""
     catalog = Catalog.load(spark, data_dir).only(modules)
-    journal = read_table(spark, data_dir, "source_changes", spread=False)
+    journal = read_table(spark, data_dir, "source_changes")
     due = resolve_modules(journal.where(F.col("modified_at") <= from_epoch(until)), catalog)
     return audits.lost_changes(due, read_changes(spark, data_dir, catalog, topic))
 
@@ -44,7 +44,7 @@ def capture_lag_quantiles(
 
 def partition_audit(spark: SparkSession, data_dir: str, *, logs: Sequence[str] = MESSAGE_LOGS) -> DataFrame:
     """Check each topic partition for redeliveries, offset gaps, clocks running backwards and skew."""
-    named = (read_table(spark, data_dir, name, spread=False).withColumn("log_name", F.lit(name)) for name in logs)
+    named = (read_table(spark, data_dir, name).withColumn("log_name", F.lit(name)) for name in logs)
     return audits.partition_health(union_all(*named))
 
 
@@ -60,13 +60,13 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_records_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different records change per module, daily and so far, to size merges and state."""
-    journal = read_table(spark, data_dir, "source_changes", spread=False)
+    journal = read_table(spark, data_dir, "source_changes")
     return profiles.changed_records(journal, Catalog.load(spark, data_dir))
 
 
 def hot_records(spark: SparkSession, data_dir: str, *, share: float = 0.002) -> DataFrame:
     """Find the records that flood their module's change feed, such as those caught in an update loop."""
-    journal = read_table(spark, data_dir, "source_changes", spread=False)
+    journal = read_table(spark, data_dir, "source_changes")
     return profiles.flooding_records(journal, Catalog.load(spark, data_dir), share)
 
 

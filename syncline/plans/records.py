@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.catalog import Catalog
-from syncline.functions.json_values import with_objects
 from syncline.operators import commands
+from syncline.operators.clients import Connect, Courier
 from syncline.operators.commands import BY_ID, CREATE, OPERATIONS, REVISE, UPDATE, UPSERT, passed
 from syncline.operators.conditions import Condition, all_of, any_of, equals, like, select_records
-from syncline.operators.delivery import WAVE_SIZE, Connect, Courier, deliver, dry_run
+from syncline.operators.delivery import WAVE_SIZE, deliver
 from syncline.operators.invoke import Operations
 from syncline.operators.joins import union_all
-from syncline.operators.records import IdIssuer, as_records, explode_fields, filled_fields, in_modules
+from syncline.operators.records import IdIssuer, as_records, explode_fields, filled_fields
 from syncline.operators.replay import replay_upserts
-from syncline.operators.responses import classify_responses
-from syncline.sources.json_files import export_json
+from syncline.operators.replica import as_write_commands
+from syncline.sources.json_files import export_records
 from syncline.sources.tables import read_table, write_table
 from syncline.workspace import cache, fresh_folder, scratch
 
@@ -64,11 +64,8 @@ def record_query(
 
 
 def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the target's records as one folder of JSON lines per described module, types and nulls kept."""
-    records = in_modules(read_table(spark, data_dir, "target_records"), Catalog.load(spark, data_dir).names)
-    parsed = with_objects(records, record="record_json").select("module_name", "record_id", "record")
-    exported = export_json(parsed, f"{out_dir or fresh_folder(spark)}/export", "module_name")
-    return exported.withColumn("record", F.coalesce(F.to_json("record"), F.lit("null")))
+    """Export every record of the target, with all its columns, as one folder of JSON lines per module."""
+    return export_records(read_table(spark, data_dir, "target_records"), f"{out_dir or fresh_folder(spark)}/export")
 
 
 @scratch()
@@ -137,23 +134,25 @@ def remote_command_delivery(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    connect: Connect = dry_run,
+    connect: Connect | None = None,
+    replica_commands_dir: str | None = None,
     connections: int | None = None,
     wave_size: int = WAVE_SIZE,
     attempts: int = Courier.attempts,
     pause_seconds: float = Courier.pause_seconds,
 ) -> DataFrame:
-    """Send the commands through the caller's client, and return every recorded response, classified.
+    """Send the commands through the caller's client, and return each one with its classified response.
 
-    Without ``connect`` this is a dry run. The job stops early if the service cannot be reached; run
-    again with the same ``out_dir``, it sends only the commands that have no response yet.
+    Without ``connect`` this is a preview that sends and stores nothing. Run again with the same
+    ``out_dir``, the job sends only the commands that have no response yet. With ``replica_commands_dir``
+    it sends the output of that job instead of the table of write commands.
     """
-    courier = Courier(connect, connections or spark.sparkContext.defaultParallelism, attempts, pause_seconds)
-    path = f"{out_dir or fresh_folder(spark)}/responses"
-    responses = deliver(read_table(spark, data_dir, "write_commands"), courier, path, wave_size)
-    return classify_responses(responses).select(
-        "command_no", "op_name", "attempts", "outcome", "failure", "error_code", "response_body"
-    )
+    if replica_commands_dir is None:
+        waiting = read_table(spark, data_dir, "write_commands")
+    else:
+        waiting = as_write_commands(spark.read.parquet(f"{replica_commands_dir}/commands"))
+    courier = connect and Courier(connect, connections, attempts, pause_seconds)
+    return deliver(waiting, courier, f"{out_dir or fresh_folder(spark)}/responses", wave_size)
 
 
 def _decide_all_but_upserts(run: _Run) -> DataFrame:

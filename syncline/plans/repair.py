@@ -10,11 +10,12 @@ from syncline.defaults import JOB_USER
 from syncline.operators import repair
 from syncline.operators.changes import RECORD_KEY
 from syncline.operators.records import IdIssuer, filled_fields, in_modules
-from syncline.sources.cursors import Cursor
-from syncline.sources.tables import read_table, write_table
+from syncline.sources.cursors import JOURNAL_POSITION, Cursor
+from syncline.sources.tables import SCHEMAS, read_table, write_table
 from syncline.workspace import cache, fresh_folder, scratch
 
 _VERDICT_COLUMNS = (*RECORD_KEY, "verdict", "copies", "target_id", "stale_fields")
+_BEFORE_ANY_SEQ = -(2**63)
 
 
 def replica_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,28 +24,38 @@ def replica_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.reconcile(journal, records, Catalog.load(spark, data_dir)).select(*_VERDICT_COLUMNS)
 
 
-@scratch()
 def replica_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, user: str = JOB_USER
 ) -> DataFrame:
     """Bring the target to the source's current state without the topic; return it field by field.
 
     Duplicate and unreadable records are left alone and listed in ``unrepaired``. The ``cursor`` is
-    the last journal position taken into account, after which capture can go on.
+    the last journal position taken into account; ``capture_stream`` can go on from there.
     """
-    out_dir = out_dir or fresh_folder(spark)
-    catalog = Catalog.load(spark, data_dir)
+    out_dir, catalog = out_dir or fresh_folder(spark), Catalog.load(spark, data_dir)
     journal, records = read_table(spark, data_dir, "source_changes"), read_table(spark, data_dir, "target_records")
+    run_backfill(journal, records, catalog, out_dir, user)
+    return filled_fields(in_modules(read_backfilled(spark, out_dir), catalog.replicated().names))
+
+
+@scratch()
+def run_backfill(journal: DataFrame, records: DataFrame, catalog: Catalog, out_dir: str, user: str) -> None:
+    """Write the repaired target, and only then save the journal position."""
     verdicts = cache(repair.reconcile(journal, records, catalog))
     unrepaired = verdicts.where(F.col("verdict").isin(repair.DUPLICATE, repair.UNREADABLE))
     write_table(unrepaired.select(*_VERDICT_COLUMNS), f"{out_dir}/unrepaired")
+    write_table(repair.backfill(records, verdicts, user, IdIssuer.above(records, catalog)), f"{out_dir}/target_records")
+    position = journal.agg(F.coalesce(F.max("seq"), F.lit(_BEFORE_ANY_SEQ))).first()[0]
+    Cursor(journal.sparkSession, f"{out_dir}/cursor", JOURNAL_POSITION).save(position)
+
+
+def read_backfilled(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["target_records"]).parquet(f"{out_dir}/target_records")
+
 
-    repaired = repair.backfill(records, verdicts, user, IdIssuer.above(records, catalog))
-    target = write_table(repaired, f"{out_dir}/target_records")
-    position = journal.agg(F.max("seq")).first()[0]
-    if position is not None:
-        Cursor(spark, f"{out_dir}/cursor").save(position)
-    return filled_fields(in_modules(target, catalog.replicated().names))
+def load_position(spark: SparkSession, out_dir: str) -> int | None:
+    """The last journal position that a backfill took into account; None until one has finished."""
+    return Cursor(spark, f"{out_dir}/cursor", JOURNAL_POSITION).load().position
 
 
 @scratch()

@@ -37,7 +37,7 @@ _AS_SENT = (*LOG_ORDER, "msg_key", "msg_value")
 
 def topic_dispatch(spark: SparkSession, data_dir: str, *, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
     """Show which action each message of the request topics asks for, readable or not."""
-    messages = read_table(spark, data_dir, "request_messages", spread=False)
+    messages = read_table(spark, data_dir, "request_messages")
     return distinct_messages(dispatch_requests(messages, routing)).select(*POSITION, "request_kind")
 
 
@@ -117,8 +117,8 @@ def request_writes(
 def revise_replies(spark: SparkSession, data_dir: str, *, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
     """Give each revise the whole record as it stood right afterwards, marking the fields that it changed."""
     catalog = Catalog.load(spark, data_dir)
-    requests = _validated(spark, data_dir, catalog, routing, [routing.update_topic])
-    revised = serving.revise_in_order(requests, read_table(spark, data_dir, "target_records"), catalog)
+    revises = serving.valid_revises(_validated(spark, data_dir, catalog, routing, [routing.update_topic]), catalog)
+    revised = serving.revise_in_order(revises, read_table(spark, data_dir, "target_records"), catalog)
 
     def compared(_: Column, before: Column, after: Column) -> Column:
         text = text_of(after)
@@ -172,7 +172,7 @@ def custom_creates(
     out_dir = out_dir or fresh_folder(spark)
     catalog, records = Catalog.load(spark, data_dir), read_table(spark, data_dir, "target_records")
     requests = cache(_validated(spark, data_dir, catalog, routing, routing.create_topics))
-    created = ticketing.run_creates(requests, records, IdIssuer.above(records, catalog), rules)
+    created = serving.run_creates(requests, records, IdIssuer.above(records, catalog), rules)
     write_table(created.records, f"{out_dir}/target_records")
     return write_table(created.outcomes, f"{out_dir}/outcomes")
 

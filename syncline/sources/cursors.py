@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from syncline.sources import folders
 
+EPOCH_SECONDS, EPOCH_MICROSECONDS, JOURNAL_POSITION = "epoch seconds", "epoch microseconds", "journal position"
+
 
 class Saved(NamedTuple):
     position: int | None
@@ -16,16 +18,25 @@ class Saved(NamedTuple):
 
 @dataclass(frozen=True)
 class Cursor:
-    """A number that only moves forward. Each save adds a file, so a crash cannot lose the last one."""
+    """A number that only moves forward. Each save adds a file, so a crash cannot lose the last one.
+
+    It is saved with its ``unit``, and a folder that holds another unit is refused.
+    """
 
     spark: SparkSession
     path: str
+    unit: str
 
     def load(self) -> Saved:
         if not folders.exists(self.spark, self.path):
             return Saved(None, 0)
-        saves = self.spark.read.schema("position bigint").json(self.path)
-        return Saved(*saves.agg(F.max("position"), F.count("position")).first())
+        saves = self.spark.read.schema("position bigint, unit string").json(self.path)
+        position, count, units = saves.agg(F.max("position"), F.count("position"), F.collect_set("unit")).first()
+        if others := sorted(set(units) - {self.unit}):
+            raise ValueError(f"the cursor {self.path} counts in {others[0]}, not in {self.unit}")
+        return Saved(position, count)
 
     def save(self, position: int) -> None:
-        self.spark.range(0, 1, 1, 1).select(F.lit(position).alias("position")).write.mode("append").json(self.path)
+        self.load()
+        row = self.spark.range(0, 1, 1, 1).select(F.lit(position).alias("position"), F.lit(self.unit).alias("unit"))
+        row.write.mode("append").json(self.path)

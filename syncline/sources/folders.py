@@ -1,8 +1,8 @@
 """Folder operations on any file system that Spark can reach. Only this module calls into the JVM directly."""
 
-from typing import NamedTuple
+from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
 
@@ -39,23 +39,23 @@ def committed_children(spark: SparkSession, path: str) -> list[str]:
     return [marker.rpartition("/")[0] for marker in matching(spark, f"{path}/*/{_COMMIT_MARKER}")]
 
 
-class Usage(NamedTuple):
-    files: int
-    bytes: int
-
-
-def usage(spark: SparkSession, path: str) -> Usage:
+def read_text(spark: SparkSession, path: str) -> str:
     files, location = _locate(spark, path)
-    summary = files.getContentSummary(location)
-    return Usage(summary.getFileCount(), summary.getLength())
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
-def listing(scan: DataFrame) -> DataFrame:
-    """``scan.inputFiles()`` as a column ``path``, without fetching the paths into Python one by one."""
-    spark = scan.sparkSession
-    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(strings.toDF(), spark).toDF("path")
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file. A new one appears whole or not at all, and one that has this text is left alone."""
+    files, location = _locate(spark, path)
+    is_new = not files.exists(location)
+    if not is_new and read_text(spark, path) == text:
+        return
+    draft = location.suffix(".draft") if is_new else location
+    with closing(files.create(draft, True)) as stream:
+        stream.write(text.encode())
+    if is_new and not files.rename(draft, location):
+        raise OSError(f"could not create {path}")
 
 
 class ScratchFolder:

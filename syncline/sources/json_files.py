@@ -4,32 +4,63 @@ Documents are read as whole texts and parsed afterwards. Spark's own JSON reader
 arrays, repeated members and trailing text, and could not hand a broken file over unchanged.
 """
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncline.functions.json_values import ANY_LENGTH, with_objects
 from syncline.functions.messages import KEEP_NULLS
+from syncline.functions.times import EXACT_TIMES
 from syncline.sources import folders
-from syncline.sources.tables import overwriting, stream_reader
+from syncline.sources.tables import folder_name, overwriting, stream_reader
+
+# The names that Spark's file listing leaves out.
+_HIDDEN = r"(?s)\..*|_[^=]*|.*\._COPYING_"
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, file_text)`` for every file of a folder, empty ones included."""
-    return _named_texts(spark.read.text(folder, wholetext=True)).unionByName(empty_files(spark, folder))
+    """``(file_name, file_text)`` for every file of a folder, whatever its name or size."""
+    scanned = _named_texts(spark.read.text(folder, wholetext=True))
+    return scanned.unionByName(fetch_files(skipped_files(spark, folder), folder))
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, file_text)`` for the files of no bytes, which Spark lists but never scans.
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each file that Spark's readers pass over: those that are empty or named like hidden ones.
 
-    No file is opened for this.
+    A task lists the folder and returns only these. The checksums of Hadoop's local file system are no files.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    names = folders.listing(files).select(_decoded(F.substring_index("path", "/", -1)).alias("file_name"))
-    scanned = _in_fewer_tasks(files.select(_file_name()))
-    return names.join(scanned, "file_name", "left_anti").withColumn("file_text", F.lit(""))
+    uri = folders.qualified(spark, folder)
+
+    def list_skipped(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = FileSystem.from_uri(uri)
+        listed = ((each.base_name, each.size) for each in files.get_file_info(FileSelector(path)) if each.is_file)
+        names = [name for name, size in listed if re.fullmatch(_HIDDEN, name) or not size]
+        yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+
+    skipped = spark.range(0, 1, 1, 1).mapInArrow(list_skipped, "file_name string")
+    return skipped.where(~F.col("file_name").like(".%.crc"))
+
+
+def fetch_files(names: DataFrame, folder: str) -> DataFrame:
+    """Add the ``file_text`` of each ``file_name``."""
+    uri = folders.qualified(names.sparkSession, folder)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            with files.open_input_file(f"{path}/{name}") as file:
+                yield pa.record_batch({"file_name": [name], "content": [file.read()]})
+
+    fetched = names.repartition("file_name").mapInArrow(fetch, "file_name string, content binary")
+    return fetched.select("file_name", F.col("content").cast("string").alias("file_text"))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``(file_name, file_text)`` for each non-empty file that appears in a folder, once."""
+    """``(file_name, file_text)`` for each file that appears in a folder, once, except the ``skipped_files``."""
     return _named_texts(stream_reader(spark, files_per_batch).text(folder, wholetext=True))
 
 
@@ -39,6 +70,25 @@ def export_json(rows: DataFrame, path: str, folder_column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path).select(*rows.columns)
 
 
+def export_records(records: DataFrame, path: str) -> DataFrame:
+    """Replace ``path`` by one folder of JSON lines per module, and read them back.
+
+    A line has all columns of its record. A JSON object is embedded as ``record`` just as it is spelled,
+    so no number is rounded; any other text is kept as the string ``unreadable``.
+    """
+    columns = [name for name in records.columns if name != "record_json"]
+    is_readable, text = F.col("parsed").isNotNull(), F.col("record_json")
+    members = F.to_json(F.struct(*columns, F.when(~is_readable, text).alias("unreadable")), KEEP_NULLS | EXACT_TIMES)
+    record = F.when(is_readable, F.translate(text, "\r\n", "  ")).otherwise("null")
+    line = F.concat(F.lit('{"record":'), record, F.lit(","), F.substr(members, F.lit(2)))
+    lines = with_objects(records, parsed=text).select(line, folder_name(F.col("module_name")).alias("module"))
+    overwriting(lines).partitionBy("module").text(path)
+
+    schema = records.select(*columns).schema.add("record", "string").add("unreadable", "string")
+    reader = records.sparkSession.read.schema(schema).options(**EXACT_TIMES, **ANY_LENGTH)
+    return reader.json(path).drop("module")
+
+
 def _named_texts(files: DataFrame) -> DataFrame:
     return _in_fewer_tasks(files.select(_file_name(), F.col("value").alias("file_text")))
 

@@ -3,11 +3,14 @@
 Parquet has no ``MERGE``, and rewriting a large table for every micro-batch is out of the question.
 Each batch therefore writes only the rows it changed, to a folder named after its batch id, and a
 reader takes the newest row of each key. A batch reads earlier folders only and overwrites its own,
-so running it again gives the same table.
+so running it again gives the same table. Folders are partitioned into hash buckets, and a lookup opens
+only the buckets that its values fall into.
 """
 
+import json
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
@@ -24,60 +27,79 @@ from syncline.sources.tables import overwriting, read_folders
 _DELTA, _MERGE, _SNAPSHOT = "delta", "merge", "snapshot"
 _SEED_BATCH = -1
 
+# Written last, so a folder without it is unfinished.
+_SUMMARY = "_summary.json"
+_MAX_BUCKETS = 1 << 16
+
 
 class _Part(NamedTuple):
     batch_id: int
     kind: str
+    rows: int = 0
+    buckets: int = 1
+    mark: int | None = None
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per value of the non-null ``keys``.
 
+    Rows are looked up by the ``locators``, which never change for a key and default to the keys. The
+    greatest value that ``mark`` has had in any row is noted with each commit.
+
     Every ``merge_every`` batches the changes are merged into one folder. The snapshot is rewritten
-    only once they reach a quarter of its size. Nothing is deleted: see ``superseded_folders``.
+    only once they reach a quarter of its size. A folder that this object wrote is removed one such
+    compaction after it was superseded; for those of earlier runs see ``superseded_folders``.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    locators: Sequence[str] = ()
+    mark: Column | None = None
     merge_every: int = 16
-    locate_above_files: int = 256
+    _own_folders: dict[str, folders.ScratchFolder] = field(default_factory=dict, init=False, repr=False)
 
     def seed(self, rows: DataFrame) -> None:
         """Write the rows that the table starts from, unless an earlier start has."""
-        folder = self._folder(_Part(_SEED_BATCH, _SNAPSHOT))
-        if not folders.is_committed(self.spark, folder):
-            overwriting(rows.select(*self._columns)).parquet(folder)
+        if not self._finished():
+            self._write(_Part(_SEED_BATCH, _SNAPSHOT), rows.select(*self._columns))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` found.
 
-        ``matching`` keeps the rows that agree with one of its own, and does so ahead of any shuffle.
-        It must consist of columns that never change for a key.
+        ``matching`` has the locator columns. Only rows that agree with one of its own are read.
         """
+        if matching is not None:
+            matching = matching.select(*(F.col(name).cast(self._fields[name].dataType) for name in self._locators))
         snapshot, changes = self._parts(before)
-        stored = self._scan_snapshot(snapshot, matching).select(*self._columns)
+        wanted = self._wanted_buckets(matching, snapshot + changes)
+
+        def scan(parts: list[_Part]) -> DataFrame:
+            rows = self._scan(parts, wanted)
+            return rows if matching is None else skew_join(rows, matching, self._locators, "left_semi")
+
+        stored = scan(snapshot).select(*self._columns)
         if not changes:
             return stored
-        changed = self._newest(changes, matching).where(~F.col("_removed")).select(*self._columns)
-        return changed.unionByName(stored.join(self._scan(changes, matching), list(self.keys), "left_anti"))
+        changed = scan(changes)
+        current = self._newest(changed, changes).where(~F.col("_removed")).select(*self._columns)
+        return current.unionByName(stored.join(changed, list(self.keys), "left_anti"))
 
     def is_empty(self, before: int) -> bool:
-        """Whether nothing at all was written ahead of that batch."""
-        return not any(self._parts(before))
+        """Whether no row at all was written ahead of that batch."""
+        return not any(part.rows for parts in self._parts(before) for part in parts)
 
-    def read_all_versions(self, before: int) -> DataFrame:
-        """The rows that batch ``before`` found, mixed with superseded ones, which spares the shuffle."""
-        snapshot, changes = self._parts(before)
-        return self._scan(snapshot + changes).select(*self._columns)
+    def highest_mark(self, before: int) -> int | None:
+        """The greatest ``mark`` of any row written ahead of that batch, removed ones included. No row is read."""
+        marks = (part.mark for parts in self._parts(before) for part in parts)
+        return max((mark for mark in marks if mark is not None), default=None)
 
     def commit(self, batch_id: int, rows: DataFrame, removed: Column | bool = False) -> None:
         """Replace the rows with these keys, or delete those for which ``removed`` holds."""
-        marks = F.lit(removed).alias("_removed"), F.lit(batch_id).cast("bigint").alias("_batch")
-        delta = rows.select(*self._columns, *marks)
-        overwriting(delta).parquet(self._folder(_Part(batch_id, _DELTA)))
+        flags = F.lit(removed).alias("_removed"), F.lit(batch_id).cast("bigint").alias("_batch")
+        self._write(_Part(batch_id, _DELTA), rows.select(*self._columns, *flags))
         self._compact(batch_id)
 
     def accumulate(self, batch_id: int, rows: DataFrame, **totals: Column) -> None:
@@ -88,65 +110,116 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that no later batch or reader needs, for a retention job to remove."""
-        snapshot, changes = self._parts(None)
-        return [self._folder(part) for part in self._all_parts() if part not in snapshot + changes]
+        needed = {part[:2] for parts in self._parts(None) for part in parts}
+        return [self._folder(part) for part in self._finished() if part[:2] not in needed]
 
     def _compact(self, batch_id: int) -> None:
         """Merge the batches ahead of this one, which can no longer be run again."""
         snapshot, changes = self._parts(batch_id)
         if len(changes) < max(self.merge_every, 2):
             return
-        if 4 * self._usage(changes).bytes >= self._usage(snapshot).bytes:
-            kind, rows = _SNAPSHOT, self.read(batch_id)
+        for path in self._own_folders.keys() & self.superseded_folders():
+            self._own_folders.pop(path).remove()
+
+        n_stored, n_changed = (sum(part.rows for part in parts) for parts in (snapshot, changes))
+        if 4 * n_changed >= n_stored:
+            kind, rows, at_most = _SNAPSHOT, self.read(batch_id), n_stored + n_changed
         else:
-            kind, rows = _MERGE, self._newest(changes)
-        overwriting(rows).parquet(self._folder(_Part(changes[-1].batch_id, kind)))
+            kind, rows, at_most = _MERGE, self._newest(self._scan(changes), changes), n_changed
+        self._write(_Part(changes[-1].batch_id, kind, 0, _buckets_for(at_most), self.highest_mark(batch_id)), rows)
+
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        """Write a part and measure it. One that turns out too large for its buckets is dealt into more."""
+        folder = self._folder(part)
+        if not folders.exists(self.spark, folder):
+            self._own_folders[folder] = folders.ScratchFolder(self.spark, folder)
+        is_new = not folders.exists(self.spark, self._layout(part))
+        draft = folders.ScratchFolder(self.spark, self._layout(part)) if is_new else None
+        self._write_buckets(part, rows)
+
+        written = self._scan([part]).select(*rows.columns)
+        mark = F.greatest(F.max(F.lit(self.mark)), F.lit(part.mark)).cast("bigint")
+        n_rows, mark = written.agg(F.count("*"), mark).first()
+        measured = _Part(part.batch_id, part.kind, n_rows, max(part.buckets, _buckets_for(n_rows)), mark)
+        if measured.buckets > part.buckets:
+            self._write_buckets(measured, written)
+            if draft:
+                draft.remove()
+        folders.write_text(self.spark, f"{folder}/{_SUMMARY}", json.dumps(measured._asdict()))
+
+    def _write_buckets(self, part: _Part, rows: DataFrame) -> None:
+        """Sorted files let Parquet skip pages under a filter on the leading locator."""
+        bucket = ["_bucket"] if part.buckets > 1 else []
+        if bucket:
+            lacks_locator = F.greatest(F.lit(False), *map(F.isnull, self._locators))
+            place = F.when(lacks_locator, F.xxhash64(*self.keys)).otherwise(F.xxhash64(*self._locators))
+            rows = rows.withColumn("_bucket", F.pmod(place, F.lit(part.buckets))).hint("rebalance", "_bucket")
+        in_order = rows.sortWithinPartitions(*bucket, self._locators[0])
+        overwriting(in_order).partitionBy(*bucket).parquet(self._layout(part))
+
+    def _wanted_buckets(self, matching: DataFrame | None, parts: list[_Part]) -> list[int] | None:
+        """The buckets of the finest part that ``matching`` falls into; there are ``_MAX_BUCKETS`` at most."""
+        finest = max((part.buckets for part in parts), default=1)
+        if matching is None or finest == 1:
+            return None
+        buckets = matching.select(F.pmod(F.xxhash64(*self._locators), F.lit(finest))).distinct()
+        return [bucket for (bucket,) in buckets.collect()]
+
+    def _scan(self, parts: list[_Part], wanted: list[int] | None = None) -> DataFrame:
+        paths = []
+        for part in parts:
+            if part.buckets == 1:
+                paths.append(self._layout(part))
+            elif wanted is None:
+                paths += folders.matching(self.spark, f"{self._layout(part)}/_bucket=*")
+            else:
+                chosen = {f"{self._layout(part)}/_bucket={bucket % part.buckets}" for bucket in wanted}
+                paths += [path for path in sorted(chosen) if folders.exists(self.spark, path)]
+        return read_folders(self.spark, paths, f"{self.schema}, _removed boolean, _batch bigint")
 
-    def _all_parts(self) -> list[_Part]:
-        names = (path.rpartition("/")[2].split("=") for path in folders.committed_children(self.spark, self.path))
+    def _finished(self) -> list[_Part]:
+        names = (path.split("/")[-2].split("=") for path in folders.matching(self.spark, f"{self.path}/*/{_SUMMARY}"))
         return sorted(_Part(int(batch_id), kind) for kind, batch_id in names)
 
     def _parts(self, before: int | None) -> tuple[list[_Part], list[_Part]]:
         """The newest snapshot, if any, and the folders of changes to apply to it."""
         snapshot, changes = [], []
-        for part in self._all_parts():
+        for part in self._finished():
             if before is not None and part.batch_id >= before:
                 break
             if part.kind == _SNAPSHOT:
                 snapshot, changes = [part], []
             else:
                 changes = [part] if part.kind == _MERGE else [*changes, part]
-        return snapshot, changes
-
-    def _scan(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
-        schema = f"{self.schema}, _removed boolean, _batch bigint"
-        return _keep_matching(read_folders(self.spark, [self._folder(part) for part in parts], schema), matching)
-
-    def _scan_snapshot(self, snapshot: list[_Part], matching: DataFrame | None) -> DataFrame:
-        """In a large snapshot, find the files with matches from the matched columns, and read only those whole."""
-        rows = self._scan(snapshot)
-        if matching is not None and self._usage(snapshot).files > self.locate_above_files:
-            located = _keep_matching(rows.select(*matching.columns, "_metadata.file_name"), matching)
-            names = [row.file_name for row in located.select("file_name").distinct().collect()]
-            rows = rows.where(F.col("_metadata.file_name").isin(names))
-        return _keep_matching(rows, matching)
-
-    def _newest(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(parts, matching)
+        return [*map(self._summary, snapshot)], [*map(self._summary, changes)]
+
+    def _summary(self, part: _Part) -> _Part:
+        return _Part(**json.loads(folders.read_text(self.spark, f"{self._folder(part)}/{_SUMMARY}")))
+
+    def _newest(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
         values = [name for name in self._columns if name not in self.keys]
         return rows if len(parts) == 1 else last_per_key(rows, self.keys, ["_batch"], [*values, "_removed"])
 
-    def _usage(self, parts: list[_Part]) -> folders.Usage:
-        usages = [folders.usage(self.spark, self._folder(part)) for part in parts]
-        return folders.Usage(sum(usage.files for usage in usages), sum(usage.bytes for usage in usages))
-
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/{part.kind}={part.batch_id}"
 
-    @cached_property
+    def _layout(self, part: _Part) -> str:
+        return f"{self._folder(part)}/in-{part.buckets}"
+
+    @property
+    def _locators(self) -> Sequence[str]:
+        return self.locators or self.keys
+
+    @property
     def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return self._fields.names
+
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
 
-def _keep_matching(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-    return rows if matching is None else skew_join(rows, matching, matching.columns, "left_semi")
+def _buckets_for(rows: int) -> int:
+    """A power of two that grows with the root of the size, as the buckets do, and leaves none of them tiny."""
+    wanted = min(math.isqrt(rows // 64), rows // 16_384, _MAX_BUCKETS)
+    return 1 << max(wanted, 1).bit_length() - 1

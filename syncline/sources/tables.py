@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -24,6 +24,7 @@ SCHEMAS = {
         "seq bigint, record_id string, modified_at timestamp_ntz, is_deleted boolean, record_json string"
     ),
     "sync_responses": "sync_no bigint, polled_at timestamp_ntz, since_text string, response_body string",
+    "sync_polls": "sync_no bigint, poller string, polled_at timestamp_ntz, since_text string, response_body string",
     "change_messages": MESSAGE_SCHEMA,
     "request_messages": MESSAGE_SCHEMA,
     "target_records": (
@@ -44,27 +45,17 @@ SCHEMAS = {
     "outbox_messages": "message_no bigint, topic string, msg_key string, msg_value string",
 }
 
-_SPREAD_SIZES = range(128 << 10, 256 << 20)
-_MAX_SPREAD = 64
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = True) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder.
-
-    Compressed JSON is far more work than its size suggests, and a small table has too few splits to
-    occupy the cores. With ``spread``, a table of few files and under 256 MiB is dealt out to them
-    first; a larger one is never shuffled for this.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(rows, path) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream: each file that appears in it is delivered once."""
     reader = stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     # The file source refuses the path of a single file but accepts a pattern that matches it.
-    return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), f"{data_dir}/{name}.parquet")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -89,6 +80,11 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return written.select(*rows.columns) if partition_by else written
 
 
+def folder_name(name: Column) -> Column:
+    """The name itself if every file system can spell it, else a digest of it."""
+    return F.when(name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"), name).otherwise(F.sha2(name, 256))
+
+
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """The rows of several Parquet folders; without any, a table that the planner knows to be empty."""
     if not paths:
@@ -99,11 +95,3 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
 def read_committed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of those subfolders of ``path`` whose write ran to its end."""
     return read_folders(spark, folders.committed_children(spark, path), schema)
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    cores, usage = rows.sparkSession.sparkContext.defaultParallelism, folders.usage(rows.sparkSession, path)
-    if usage.files >= cores or usage.bytes not in _SPREAD_SIZES:
-        return rows
-    # Copies of a message then share a task, so dropping them needs no further shuffle.
-    return rows.repartition(min(cores, _MAX_SPREAD), "offset_no" if "offset_no" in rows.columns else rows.columns[0])

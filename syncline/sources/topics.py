@@ -10,15 +10,19 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from syncline.functions.messages import POSITION
-from syncline.functions.times import from_epoch
+from syncline.functions.times import from_epoch, to_epoch
 from syncline.sources import folders
-from syncline.sources.tables import stream_reader
+from syncline.sources.tables import folder_name, stream_reader
 
 _KAFKA_FORMAT = "kafka"
 _WIRE_COLUMNS = ("topic", "partition_no", "msg_key", "msg_value")
+_RECORD_SCHEMA = (
+    "topic string, partition int, offset bigint, timestamp timestamp, key string, value string,"
+    " headers array<struct<key:string,value:binary>>"
+)
 
 
 def subscribe(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
@@ -47,7 +51,7 @@ class TopicFolder:
         if earlier := folders.matching(self.spark, f"{self.path}/folder=*/batch={batch_id}"):
             sent = self.spark.read.schema(messages.select(*identity).schema).parquet(*earlier)
             messages = messages.join(sent, list(identity), "left_anti")
-        placed = messages.withColumns({"folder": _folder_name(F.col("topic")), "batch": F.lit(batch_id)})
+        placed = messages.withColumns({"folder": folder_name(F.col("topic")), "batch": F.lit(batch_id)})
         placed.write.mode("append").partitionBy("folder", "batch").parquet(self.path)
 
     def read(self, schema: StructType | str, topics: Sequence[str] | None = None) -> DataFrame:
@@ -63,7 +67,7 @@ class TopicFolder:
         columns = schema if isinstance(schema, str) else schema.toDDL()
         messages = reader.schema(f"{columns}, folder string, batch bigint").parquet(self.path)
         if topics is not None:
-            messages = messages.where(F.col("folder").isin(*(_folder_name(F.lit(topic)) for topic in topics)))
+            messages = messages.where(F.col("folder").isin(*(folder_name(F.lit(topic)) for topic in topics)))
         return messages.drop("folder", "batch")
 
 
@@ -80,21 +84,48 @@ class KafkaTopics:
         in_order = messages.repartition("topic", "partition_no").sortWithinPartitions(*identity)
         to_kafka(in_order).write.format(_KAFKA_FORMAT).options(**self._options()).save()
 
-    def read(self, topics: Sequence[str]) -> DataFrame:
-        return self._load(self.spark.read, topics)
+    def read(self, schema: str, topics: Sequence[str]) -> DataFrame:
+        """The messages with the columns of ``schema``; those that a record lacks come from its headers."""
+        return self._load(self.spark.read, schema, topics)
 
-    def stream(self, topics: Sequence[str]) -> DataFrame:
-        return self._load(self.spark.readStream, topics)
+    def stream(self, schema: str, topics: Sequence[str]) -> DataFrame:
+        return self._load(self.spark.readStream, schema, topics)
 
-    def _load(self, reader, topics: Sequence[str]) -> DataFrame:
-        options = {"subscribe": ",".join(topics), "startingOffsets": "earliest", **self._options()}
-        return from_kafka(reader.format(_KAFKA_FORMAT).options(**options).load())
+    def _load(self, reader, schema: str, topics: Sequence[str]) -> DataFrame:
+        options = {"subscribe": ",".join(topics), "startingOffsets": "earliest", "includeHeaders": "true"}
+        return from_kafka(reader.format(_KAFKA_FORMAT).options(**options | self._options()).load(), schema)
 
     def _options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class RecordFolder:
+    """Topics in a folder, as the records that a Kafka broker would hold, headers included.
+
+    Messages need a ``sent_at``, and a single growing number as their identity, which serves as the offset.
+    """
+
+    folder: TopicFolder
+
+    def publish(self, messages: DataFrame, identity: Sequence[str], batch_id: int = 0) -> None:
+        (number,), time = identity, F.timestamp_micros(to_epoch("sent_at", unit=1))
+        records = to_kafka(messages, F.col(number).alias("offset"), time.alias("timestamp"))
+        self.folder.publish(records, ["offset"], batch_id)
+
+    def read(self, schema: str, topics: Sequence[str]) -> DataFrame:
+        return from_kafka(self.folder.read(_RECORD_SCHEMA, topics), schema)
+
+    def stream(self, schema: str, topics: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
+        return from_kafka(self.folder.stream(_RECORD_SCHEMA, topics, files_per_batch), schema)
+
+
+def open_topics(spark: SparkSession, path: str, brokers: str | None) -> TopicFolder | KafkaTopics:
+    """The topics on the Kafka cluster with these ``brokers``, or else those in the folder ``path``."""
+    return KafkaTopics(spark, brokers) if brokers else TopicFolder(spark, path)
+
+
+def to_kafka(messages: DataFrame, *further: Column) -> DataFrame:
     """Message rows in the columns of Spark's Kafka sink."""
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
@@ -107,21 +138,23 @@ def to_kafka(messages: DataFrame) -> DataFrame:
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
         F.array(*headers).cast("array<struct<key:string,value:binary>>").alias("headers"),
+        *further,
     )
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as message rows."""
-    return records.select(
-        "topic",
-        F.col("partition").alias("partition_no"),
-        F.col("offset").alias("offset_no"),
-        from_epoch(F.unix_micros("timestamp"), unit=1).alias("sent_at"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("msg_value"),
-    )
+def from_kafka(records: DataFrame, schema: str) -> DataFrame:
+    """Rows of Spark's Kafka source as message rows. A header that is absent or unreadable gives null."""
+    own = {
+        "topic": F.col("topic"),
+        "partition_no": F.col("partition"),
+        "offset_no": F.col("offset"),
+        "sent_at": from_epoch(F.unix_micros("timestamp"), unit=1),
+        "msg_key": F.col("key").cast("string"),
+        "msg_value": F.col("value").cast("string"),
+    }
 
+    def header(column: StructField) -> Column:
+        last = F.try_element_at(F.filter("headers", lambda each: each["key"] == column.name), F.lit(-1))
+        return last["value"].cast("string").try_cast(column.dataType)
 
-def _folder_name(topic: Column) -> Column:
-    """The topic itself if every file system can spell it, else a digest of it."""
-    return F.when(topic.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"), topic).otherwise(F.sha2(topic, 256))
+    return records.select(*(own.get(each.name, header(each)).alias(each.name) for each in StructType.fromDDL(schema)))

@@ -1,41 +1,54 @@
 """The activity feed: files in, messages and daily totals out."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from syncline.defaults import DEFAULT_TOPIC, FEED_KEY, PERIOD
+from syncline.defaults import DEFAULT_TOPIC, FEED_KEY, PERIOD, TOPIC_PARTITIONS
 from syncline.operators.activity import activity_messages, daily_totals, parse_activity, unreadable_files
-from syncline.sources.json_files import empty_files, stream_files
+from syncline.sources import folders
+from syncline.sources.json_files import fetch_files, skipped_files, stream_files
 from syncline.sources.keyed_tables import KeyedTable
-from syncline.sources.tables import stream_table, write_table
+from syncline.sources.tables import read_committed, stream_table
 from syncline.sources.topics import Publisher, TopicFolder
 from syncline.streaming.batches import start_batches, write_batch
-from syncline.workspace import cache, fresh_folder
-
-
-def start_file_feed(
-    spark: SparkSession,
-    folder: str,
-    publisher: Publisher,
-    out_dir: str,
-    *,
-    topic: str = DEFAULT_TOPIC,
-    key: str = FEED_KEY,
-    period: str | None = PERIOD,
-    files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Publish each readable file that appears in ``folder``, once. The others go to ``quarantine``.
-
-    The stream never delivers an empty file, so those are listed apart, in ``empty_files``.
-    """
-
-    def publish(files: DataFrame, batch_id: int) -> None:
+from syncline.workspace import cache, fresh_folder, scratch, stage
+
+
+@dataclass(frozen=True)
+class FileFeed:
+    """Publishes each readable file that appears in ``folder``, once. The others go to ``quarantine``."""
+
+    spark: SparkSession
+    folder: str
+    publisher: Publisher
+    out_dir: str
+    topic: str = DEFAULT_TOPIC
+    key: str = FEED_KEY
+    partitions: int = TOPIC_PARTITIONS
+
+    def start(self, period: str | None = PERIOD, files_per_batch: int | None = None) -> StreamingQuery:
+        """Start the stream. It passes over empty files and hidden names, which ``sweep`` takes."""
+        files = stream_files(self.spark, self.folder, files_per_batch)
+        return start_batches(files, self._publish, f"{self.out_dir}/checkpoint", period)
+
+    @scratch()
+    def sweep(self) -> None:
+        """Handle the new files that the stream passes over, under a negative batch id."""
+        swept = f"{self.out_dir}/swept"
+        known = read_committed(self.spark, swept, "file_name string")
+        names = stage(skipped_files(self.spark, self.folder).join(known, "file_name", "left_anti"))
+        if not names.isEmpty():
+            batch_id = -1 - len(folders.committed_children(self.spark, swept))
+            self._publish(fetch_files(names, self.folder), batch_id)
+            write_batch(names, swept, batch_id)
+
+    def _publish(self, files: DataFrame, batch_id: int) -> None:
         parsed = cache(parse_activity(files))
-        publisher.publish(activity_messages(parsed, topic, key), ["file_name"], batch_id)
-        write_batch(unreadable_files(parsed), f"{out_dir}/quarantine", batch_id)
-        write_table(empty_files(spark, folder), f"{out_dir}/empty_files")
-
-    return start_batches(stream_files(spark, folder, files_per_batch), publish, f"{out_dir}/checkpoint", period)
+        messages = activity_messages(parsed, self.topic, self.key, self.partitions)
+        self.publisher.publish(messages, ["file_name"], batch_id)
+        write_batch(unreadable_files(parsed), f"{self.out_dir}/quarantine", batch_id)
 
 
 def feed_folder(
@@ -45,15 +58,22 @@ def feed_folder(
     *,
     topic: str = DEFAULT_TOPIC,
     key: str = FEED_KEY,
+    partitions: int = TOPIC_PARTITIONS,
     period: str | None = None,
     files_per_batch: int | None = None,
+    sweep_seconds: int = 600,
 ) -> DataFrame:
-    """Publish each new activity file of a folder in its fixed schema, and return all published so far."""
+    """Publish each new activity file of a folder in its fixed schema, and return all published so far.
+
+    Empty files and those named like hidden ones are taken every ``sweep_seconds``, and when the job ends.
+    """
     out_dir = out_dir or fresh_folder(spark)
     topics = TopicFolder(spark, f"{out_dir}/topics")
-    start_file_feed(
-        spark, folder, topics, out_dir, topic=topic, key=key, period=period, files_per_batch=files_per_batch
-    ).awaitTermination()
+    feed = FileFeed(spark, folder, topics, out_dir, topic, key, partitions)
+    query, has_ended = feed.start(period, files_per_batch), False
+    while not has_ended:
+        has_ended = query.awaitTermination(sweep_seconds)
+        feed.sweep()
     return topics.read("file_name string, topic string, msg_key string, msg_value string")
 
 

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from syncline.sources import folders
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import overwriting
-from syncline.workspace import scratch
+from syncline.workspace import scratch, stage
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -42,10 +43,10 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 def pin_settings(spark: SparkSession, out_dir: str, **settings: object) -> None:
     """Note the settings that a stream's stored state depends on, and refuse to resume under others."""
-    path, text = f"{out_dir}/settings", json.dumps(settings, sort_keys=True)
-    if not folders.is_committed(spark, path):
-        overwriting(spark.range(0, 1, 1, 1).select(F.lit(text))).text(path)
-    elif (pinned := spark.read.text(path).first().value) != text:
+    path, text = f"{out_dir}/settings.json", json.dumps(settings, sort_keys=True)
+    if not folders.exists(spark, path):
+        folders.write_text(spark, path, text)
+    elif (pinned := folders.read_text(spark, path)) != text:
         raise ValueError(f"{out_dir} was started with {pinned} and cannot resume with {text}; use a new folder")
 
 
@@ -60,21 +61,21 @@ class DeliveredOffsets:
     path: str
     log_keys: Sequence[str] = ("topic",)
 
-    def first_deliveries(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """Note the batch's messages, and return once each that no earlier batch had."""
-        keys = [*self.log_keys, "partition_no", "word"]
+    @cached_property
+    def _table(self) -> KeyedTable:
         columns = [*(f"{name} string" for name in self.log_keys), "partition_no int, word bigint, bits bigint"]
-        table = KeyedTable(self.spark, self.path, ", ".join(columns), keys)
+        return KeyedTable(self.spark, self.path, ", ".join(columns), [*self.log_keys, "partition_no", "word"])
 
+    def first_deliveries(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Note the batch's messages, and return once each that no earlier batch had."""
+        table, keys = self._table, self._table.keys
         located = messages.withColumns(
             {"word": F.shiftright("offset_no", 6), "bit": F.expr("shiftleft(1L, cast(offset_no & 63 as int))")}
         )
-        words = located.groupBy(*keys).agg(F.bit_or("bit").alias("bits"))
-        table.accumulate(batch_id, words, bits=F.bit_or("bits"))
-
-        fresh = located.dropDuplicates([*keys, "offset_no"])
+        words, fresh = located.select(*keys, F.col("bit").alias("bits")), located
         if not table.is_empty(batch_id):
-            earlier = table.read(batch_id, matching=words.select(*keys))
+            earlier = stage(table.read(batch_id, matching=located.select(*keys).distinct()))
             is_known = F.coalesce("bits", F.lit(0)).bitwiseAND(F.col("bit")) != 0
-            fresh = fresh.join(earlier, keys, "left").where(~is_known)
-        return fresh.select(*messages.columns)
+            words, fresh = words.unionByName(earlier), fresh.join(earlier, keys, "left").where(~is_known)
+        table.commit(batch_id, words.groupBy(*keys).agg(F.bit_or("bits").alias("bits")))
+        return fresh.dropDuplicates([*keys, "offset_no"]).select(*messages.columns)

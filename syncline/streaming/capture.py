@@ -8,13 +8,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from syncline.catalog import Catalog
 from syncline.defaults import CAPTURE_START, CHANGE_TOPIC, PERIOD, SUBSCRIBED_MODULES, TOPIC_PARTITIONS
-from syncline.functions.times import SECOND
+from syncline.functions.times import SECOND, to_epoch
 from syncline.operators.capture import encode_changes, flag_unreadable, resolve_modules, scan_changes
+from syncline.operators.responses import OK, with_outcome
+from syncline.operators.sync import sync_messages
+from syncline.plans.repair import load_position
+from syncline.sources.cursors import EPOCH_SECONDS, Cursor
 from syncline.sources.tables import stream_table
-from syncline.sources.topics import Publisher, TopicFolder
+from syncline.sources.topics import Publisher, open_topics
 from syncline.streaming.batches import start_batches, write_batch
 from syncline.workspace import cache, fresh_folder
 
+SYNC_ORDER = ("sync_no", "send_no")
+SYNC_MESSAGE_SCHEMA = (
+    "sync_no bigint, send_no int, sent_at timestamp_ntz, topic string, partition_no int, msg_key string,"
+    " msg_value string"
+)
+_PUBLISHED_SCHEMA = (
+    "sync_no bigint, send_no int, topic string, msg_key string, record_id string, field_count int, msg_value string"
+)
+
 
 def start_capture(
     journal: DataFrame,
@@ -24,21 +37,25 @@ def start_capture(
     *,
     modules: Sequence[str] = SUBSCRIBED_MODULES,
     topic: str = CHANGE_TOPIC,
-    start: int = CAPTURE_START,
+    start: int | None = CAPTURE_START,
+    after_seq: int | None = None,
     partitions: int = TOPIC_PARTITIONS,
     period: str | None = PERIOD,
 ) -> StreamingQuery:
-    """Publish every change of ``modules`` made after the epoch second ``start``.
+    """Publish every change of ``modules`` after the epoch second ``start`` and the position ``after_seq``.
 
     The stream's position is the files it has read, not a time, so a change that reaches the journal
     late is still published. Each message carries its ``seq``, which gives a record's order. Updates
     that are no JSON object go to ``quarantine``. Nothing is shuffled.
     """
-    changes = resolve_modules(scan_changes(journal, start * SECOND), catalog.only(modules))
+    if after_seq is not None:
+        journal = journal.where(F.col("seq") > after_seq)
+    changes = resolve_modules(scan_changes(journal, None if start is None else start * SECOND), catalog.only(modules))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch, is_sound = cache(batch), F.col("reason").isNull()
-        publisher.publish(encode_changes(batch.where(is_sound).drop("reason"), topic, partitions), ["seq"], batch_id)
+        sound = batch.where(is_sound).drop("reason").withColumnRenamed("modified_at", "sent_at")
+        publisher.publish(encode_changes(sound, topic, partitions), ["seq"], batch_id)
         write_batch(batch.where(~is_sound), f"{out_dir}/quarantine", batch_id)
 
     return start_batches(flag_unreadable(changes), publish, f"{out_dir}/checkpoint", period)
@@ -52,14 +69,60 @@ def capture_stream(
     modules: Sequence[str] = SUBSCRIBED_MODULES,
     topic: str = CHANGE_TOPIC,
     start: int = CAPTURE_START,
+    backfill_dir: str | None = None,
+    brokers: str | None = None,
+    partitions: int = TOPIC_PARTITIONS,
     period: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Publish the subscribed modules' changes as keyed JSON messages, and return all published so far."""
+    """Publish the subscribed modules' changes as keyed JSON messages, and return all published so far.
+
+    With ``backfill_dir``, the output of a ``replica_backfill``, it takes exactly the journal rows after
+    that load, whatever their times. With ``brokers`` it publishes to Kafka instead of a folder.
+    """
     out_dir = out_dir or fresh_folder(spark)
-    topics = TopicFolder(spark, f"{out_dir}/topics")
+    settings = {"modules": modules, "topic": topic, "start": start, "partitions": partitions, "period": period}
+    if backfill_dir is not None:
+        settings |= {"start": None, "after_seq": load_position(spark, backfill_dir)}
+        if settings["after_seq"] is None:
+            raise ValueError(f"{backfill_dir} holds no finished backfill")
+    topics = open_topics(spark, f"{out_dir}/topics", brokers)
     journal = stream_table(spark, data_dir, "source_changes", files_per_batch)
-    catalog = Catalog.load(spark, data_dir)
-    query = start_capture(journal, catalog, topics, out_dir, modules=modules, topic=topic, start=start, period=period)
-    query.awaitTermination()
-    return topics.read("seq bigint, record_id string, topic string, msg_key string, msg_value string")
+    start_capture(journal, Catalog.load(spark, data_dir), topics, out_dir, **settings).awaitTermination()
+    return topics.read("seq bigint, record_id string, topic string, msg_key string, msg_value string", [topic])
+
+
+def sync_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    modules: Sequence[str] = SUBSCRIBED_MODULES,
+    topic: str = CHANGE_TOPIC,
+    brokers: str | None = None,
+    partitions: int = TOPIC_PARTITIONS,
+    period: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Publish the sync responses' changes of the subscribed modules, then save the cursor.
+
+    The cursor is the epoch second of the newest good poll, from which the next poll should ask. Failed
+    responses go to ``failed`` and do not move it. A rerun reads only the files that are new, so it
+    publishes a late response and nothing twice.
+    """
+    out_dir = out_dir or fresh_folder(spark)
+    catalog, topics = Catalog.load(spark, data_dir).only(modules), open_topics(spark, f"{out_dir}/topics", brokers)
+    cursor = Cursor(spark, f"{out_dir}/cursor", EPOCH_SECONDS)
+
+    def publish(polls: DataFrame, batch_id: int) -> None:
+        polls, is_good, saved = cache(polls), F.col("outcome") == OK, cursor.load().position
+        topics.publish(sync_messages(polls, catalog, topic, partitions), SYNC_ORDER, batch_id)
+        failed = polls.where(~is_good).drop("result").withColumnRenamed("outcome", "reason")
+        write_batch(failed, f"{out_dir}/failed", batch_id)
+        newest = polls.where(is_good).agg(F.greatest(to_epoch(F.max("polled_at")), F.lit(saved))).first()[0]
+        if newest != saved:
+            cursor.save(newest)
+
+    responses = with_outcome(stream_table(spark, data_dir, "sync_responses", files_per_batch)).drop("body")
+    start_batches(responses, publish, f"{out_dir}/checkpoint", period).awaitTermination()
+    return topics.read(_PUBLISHED_SCHEMA, [topic])

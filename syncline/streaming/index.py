@@ -19,7 +19,7 @@ from syncline.operators.responses import created_tickets
 from syncline.routing import DEFAULT_ROUTING, Routing
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import read_table, stream_table
-from syncline.streaming.batches import start_batches, write_batch
+from syncline.streaming.batches import pin_settings, start_batches, write_batch
 from syncline.workspace import cache, fresh_folder, stage
 
 # The columns of the access table, and the ticket fields that they hold.
@@ -39,6 +39,7 @@ def start_index(
     The result is that of applying them by ``op_no``, whatever order they arrive in. Unreadable and
     unknown operations go to ``quarantine``. ``read_index`` gives the documents.
     """
+    pin_settings(documents.sparkSession, out_dir, default_index=default_index)
     table = _index_table(documents.sparkSession, out_dir)
     table.seed(track_documents(documents))
 
@@ -86,6 +87,7 @@ def start_ticket_access(
 
     Tickets without one go to ``unkeyed``. ``access_table`` gives the table.
     """
+    pin_settings(calls.sparkSession, out_dir, key_field=key_field)
     table = access_table(calls.sparkSession, out_dir)
     key = non_empty(text_of("ticket", key_field))
 

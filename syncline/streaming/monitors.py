@@ -16,7 +16,7 @@ from syncline.sources import folders
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import MESSAGE_LOGS, overwriting, stream_table
 from syncline.sources.topics import subscribe
-from syncline.streaming.batches import DeliveredOffsets, start_batches
+from syncline.streaming.batches import DeliveredOffsets, pin_settings, start_batches
 from syncline.workspace import cache, fresh_folder
 
 # A line of the trace log holds these, separated by tabs.
@@ -83,6 +83,7 @@ def start_change_rates(
 ) -> StreamingQuery:
     """Keep ``rates_table`` current. A redelivered message counts once, and a late one in its own hour."""
     spark = messages.sparkSession
+    pin_settings(spark, out_dir, topic=topic)
     table, delivered = rates_table(spark, out_dir), DeliveredOffsets(spark, f"{out_dir}/delivered")
 
     def add(labels: DataFrame, batch_id: int) -> None:

@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from syncline.catalog import Catalog
-from syncline.defaults import CHANGE_TOPIC, JOB_USER, PERIOD, SUBSCRIBED_MODULES
+from syncline.defaults import CAPTURE_START, CHANGE_TOPIC, JOB_USER, PERIOD, SUBSCRIBED_MODULES
 from syncline.functions.messages import TOPIC_ORDER
-from syncline.operators.changes import RECORD_KEY, condense, decode_changes
-from syncline.operators.records import RECORD_COLUMNS, IdIssuer, filled_fields, in_modules
-from syncline.operators.replica import match_replica, merge_replica, seed_replica
-from syncline.plans.capture import SYNC_MESSAGE_SCHEMA, SYNC_ORDER, sync_publish
+from syncline.operators import replica
+from syncline.operators.capture import journal_as_of
+from syncline.operators.changes import RECORD_KEY, condense, decode_changes, valid_changes
+from syncline.operators.joins import skew_join
+from syncline.operators.records import RECORD_COLUMNS, IdIssuer, explode_fields, filled_fields, in_modules, number_mark
+from syncline.operators.replica import REPLICA_POSITIONS
+from syncline.plans.repair import load_position, read_backfilled, run_backfill
 from syncline.sources.keyed_tables import KeyedTable
-from syncline.sources.tables import SCHEMAS, read_table, stream_table
-from syncline.sources.topics import TopicFolder, subscribe
+from syncline.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table, stream_table
+from syncline.sources.topics import KafkaTopics, RecordFolder, TopicFolder, subscribe
 from syncline.streaming.batches import pin_settings, start_batches, write_batch
-from syncline.workspace import cache, fresh_folder
+from syncline.streaming.capture import SYNC_MESSAGE_SCHEMA, SYNC_ORDER, start_capture, sync_publish
+from syncline.workspace import cache, fresh_folder, stage
+
+_CAPTURED_SCHEMA = f"{MESSAGE_SCHEMA}, seq bigint"
 
 
 def start_replica(
@@ -38,24 +44,31 @@ def start_replica(
     ``conflicts``. ``read_replica`` gives the records; to change a key field or add a module, start in
     a new folder with those as the target.
     """
+    spark = target.sparkSession
     catalog.warn_about_key_clashes()
     key_fields = {module.name: module.key_field for module in catalog.replicated()}
-    pin_settings(target.sparkSession, out_dir, key_fields=key_fields, order=order)
+    pin_settings(spark, out_dir, key_fields=key_fields, order=order)
 
     position_type = messages.select(*order).schema.simpleString()
-    bookkeeping = "source_id string", f"applied {position_type}", "is_seeded boolean"
-    table = _replica_table(target.sparkSession, out_dir, *bookkeeping)
-    table.seed(seed_replica(target, catalog, position_type))
+    table = _replica_table(spark, out_dir, *(f"{name} {position_type}" for name in REPLICA_POSITIONS))
+    table.seed(replica.seed_replica(target, catalog, position_type))
+    # Only a late delete reads this, to find the update that followed it.
+    schema = f"module_name string, source_id string, at {position_type}, updated_at timestamp_ntz"
+    history = KeyedTable(spark, f"{out_dir}/update_times", schema, [*RECORD_KEY, "at"], locators=RECORD_KEY)
 
     def merge(decoded: DataFrame, batch_id: int) -> None:
-        net, quarantined = condense(decoded, order)
+        net, quarantined = condense(cache(decoded), order)
         write_batch(quarantined, f"{out_dir}/quarantine", batch_id)
 
-        matched = cache(match_replica(net, table.read(batch_id, matching=net.select(*RECORD_KEY))))
+        matched = stage(replica.match_replica(net, table.read(batch_id, matching=net.select(*RECORD_KEY))))
         write_batch(matched.where(F.col("copies") > 1).select(*RECORD_KEY, "copies"), f"{out_dir}/conflicts", batch_id)
 
-        issuer = IdIssuer.above(table.read_all_versions(batch_id), catalog)
-        table.commit(batch_id, merge_replica(matched, order, user, issuer), removed=F.col("is_removed"))
+        updates = replica.update_times(decoded, order)
+        history.commit(batch_id, updates)
+        if not replica.late_deletes(matched).isEmpty():
+            updates = updates.unionByName(history.read(batch_id, matching=replica.late_deletes(matched)))
+        issuer = IdIssuer.after_mark(table.highest_mark(batch_id), catalog)
+        table.commit(batch_id, replica.merge_replica(matched, updates, order, user, issuer), F.col("is_removed"))
 
     return start_batches(decode_changes(subscribe(messages, [topic]), catalog), merge, f"{out_dir}/checkpoint", period)
 
@@ -73,20 +86,26 @@ def replica_stream(
     topic: str = CHANGE_TOPIC,
     user: str = JOB_USER,
     replication: Mapping | None = None,
+    brokers: str | None = None,
     period: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Replicate the change topic into the target, and return the replicated modules field by field.
 
     ``replication``, in the form of ``Catalog.with_replication``, takes the place of the stored settings.
+    With ``brokers`` the topic is read from Kafka, and a ``seq`` header orders the changes ahead of their times.
     """
     out_dir = out_dir or fresh_folder(spark)
     catalog = Catalog.load(spark, data_dir)
     if replication is not None:
         catalog = catalog.with_replication(replication)
-    messages = stream_table(spark, data_dir, "change_messages", files_per_batch)
+    if brokers:
+        messages, order = KafkaTopics(spark, brokers).stream(_CAPTURED_SCHEMA, [topic]), ("seq", *TOPIC_ORDER)
+    else:
+        messages, order = stream_table(spark, data_dir, "change_messages", files_per_batch), TOPIC_ORDER
     target = read_table(spark, data_dir, "target_records")
-    start_replica(messages, target, catalog, out_dir, topic=topic, user=user, period=period).awaitTermination()
+    query = start_replica(messages, target, catalog, out_dir, topic=topic, user=user, order=order, period=period)
+    query.awaitTermination()
     return filled_fields(in_modules(read_replica(spark, out_dir), catalog.replicated().names))
 
 
@@ -115,6 +134,51 @@ def sync_to_replica(
     return filled_fields(in_modules(read_replica(spark, consumer), modules))
 
 
+def replica_bootstrap(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    load_at: int | None = CAPTURE_START,
+    topic: str = CHANGE_TOPIC,
+    user: str = JOB_USER,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Start a replica with a full load, then capture and replicate everything after it, in journal order.
+
+    The ``load`` takes the journal up to its first change after the epoch second ``load_at``, or all of it,
+    and is done once. The ``producer`` goes on from the position that the load saved, whatever the times
+    of later rows, and the ``consumer`` takes their order from the ``seq`` header. Run again, the job
+    catches up. It returns the replicated modules field by field, with each record's number of
+    ``captured`` changes and their ``last_seq``.
+    """
+    out_dir, catalog = out_dir or fresh_folder(spark), Catalog.load(spark, data_dir)
+    load, producer, consumer = (f"{out_dir}/{name}" for name in ("load", "producer", "consumer"))
+    pin_settings(spark, out_dir, load_at=load_at)
+    if load_position(spark, load) is None:
+        journal = read_table(spark, data_dir, "source_changes")
+        loaded = journal if load_at is None else journal_as_of(journal, load_at)
+        run_backfill(loaded, read_table(spark, data_dir, "target_records"), catalog, load, user)
+
+    modules, topics = catalog.replicated().names, RecordFolder(TopicFolder(spark, f"{out_dir}/topics"))
+    journal = stream_table(spark, data_dir, "source_changes", files_per_batch)
+    since = {"start": None, "after_seq": load_position(spark, load)}
+    query = start_capture(journal, catalog, topics, producer, modules=modules, topic=topic, period=None, **since)
+    query.awaitTermination()
+
+    messages, target = topics.stream(_CAPTURED_SCHEMA, [topic], files_per_batch), read_backfilled(spark, load)
+    query = start_replica(messages, target, catalog, consumer, topic=topic, user=user, order=["seq"], period=None)
+    query.awaitTermination()
+
+    changes = valid_changes(decode_changes(topics.read(_CAPTURED_SCHEMA, [topic]), catalog))
+    totals = changes.groupBy(*RECORD_KEY).agg(F.count("*").alias("captured"), F.max("seq").alias("last_seq"))
+    records = in_modules(_replica_table(spark, consumer).read().where("is_live"), modules)
+    record_ref = F.coalesce("origin", F.col("record_no").cast("string")).alias("record_ref")
+    counted = skew_join(records, totals, RECORD_KEY).fillna({"captured": 0})
+    fields = explode_fields(counted, "module_name", record_ref, "captured", "last_seq").dropna(subset="field_value")
+    return fields.select("module_name", "record_ref", "field_name", "field_value", "captured", "last_seq")
+
+
 def _replica_table(spark: SparkSession, out_dir: str, *bookkeeping: str) -> KeyedTable:
-    schema = ", ".join([SCHEMAS["target_records"], "is_live boolean", *bookkeeping])
-    return KeyedTable(spark, f"{out_dir}/target_records", schema, ["record_no"])
+    schema = ", ".join([SCHEMAS["target_records"], "source_id string, is_live boolean", *bookkeeping])
+    return KeyedTable(spark, f"{out_dir}/target_records", schema, ["record_no"], RECORD_KEY, number_mark())

@@ -14,7 +14,7 @@ from syncline.routing import DEFAULT_ROUTING, Routing
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import read_committed, stream_table
 from syncline.sources.topics import subscribe
-from syncline.streaming.batches import DeliveredOffsets, start_batches, write_batch
+from syncline.streaming.batches import DeliveredOffsets, pin_settings, start_batches, write_batch
 from syncline.workspace import cache, fresh_folder
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -54,7 +54,7 @@ def start_sessions(
 def sessions_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     counts = ", ".join(f"{name} bigint" for name in _KIND_COUNTS)
     schema = f"user_id string, started_at timestamp_ntz, ended_at timestamp_ntz, {counts}"
-    return KeyedTable(spark, f"{out_dir}/sessions", schema, ["user_id", "started_at"])
+    return KeyedTable(spark, f"{out_dir}/sessions", schema, ["user_id", "started_at"], locators=["user_id"])
 
 
 def request_session_stream(
@@ -131,8 +131,9 @@ def start_signed_matches(
     of each message is kept waiting.
     """
     spark = messages.sparkSession
+    pin_settings(spark, out_dir, window_seconds=window_seconds, topics=routing.create_topics)
     delivered = DeliveredOffsets(spark, f"{out_dir}/delivered")
-    waiting = KeyedTable(spark, f"{out_dir}/waiting", _WAITING_SCHEMA, POSITION)
+    waiting = KeyedTable(spark, f"{out_dir}/waiting", _WAITING_SCHEMA, POSITION, locators=["content"])
 
     def pair(saves: DataFrame, signed: DataFrame) -> DataFrame:
         saves, signed = subscribe(saves, [routing.save_topic]), subscribe(signed, [routing.signed_topic])
@@ -172,7 +173,7 @@ def save_signed_match_stream(
 
 
 def _kept_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out_dir}/kept_requests", _KEPT_SCHEMA, ["content", "started_at"])
+    return KeyedTable(spark, f"{out_dir}/kept_requests", _KEPT_SCHEMA, ["content", "started_at"], locators=["content"])
 
 
 def _start_bursts(
@@ -180,6 +181,7 @@ def _start_bursts(
 ) -> StreamingQuery:
     """Merge events into the bursts of ``table``, which is keyed by one column and ``started_at``."""
     key, gap = table.keys[0], gap_seconds * SECOND
+    pin_settings(table.spark, out_dir, key=key, gap_seconds=gap_seconds)
     delivered = DeliveredOffsets(table.spark, f"{out_dir}/delivered")
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -1,18 +1,25 @@
 """Serving the request topics."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from syncline.catalog import Catalog
 from syncline.defaults import PERIOD
-from syncline.operators.records import IdIssuer, as_records
+from syncline.functions.json_values import text_of, with_objects
+from syncline.functions.messages import POSITION
+from syncline.operators.joins import skew_join
+from syncline.operators.records import IdIssuer, as_records, number_mark
 from syncline.operators.requests import route_requests, validate_requests
-from syncline.operators.serving import REPLY_IDENTITY, serve_requests
+from syncline.operators.serving import RECORD_NAME, REPLY_IDENTITY, serve_requests
+from syncline.operators.ticketing import DEFAULT_RULES, Rule
 from syncline.routing import DEFAULT_ROUTING, Routing
 from syncline.sources.keyed_tables import KeyedTable
-from syncline.sources.tables import SCHEMAS, read_table, stream_table
-from syncline.sources.topics import Publisher, TopicFolder, subscribe
-from syncline.streaming.batches import DeliveredOffsets, start_batches
+from syncline.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table, stream_table
+from syncline.sources.topics import Publisher, open_topics, subscribe
+from syncline.streaming.batches import DeliveredOffsets, pin_settings, start_batches
 from syncline.workspace import cache, fresh_folder, stage
 
 _REPLY_SCHEMA = (
@@ -29,31 +36,42 @@ def start_request_service(
     out_dir: str,
     *,
     routing: Routing = DEFAULT_ROUTING,
+    rules: Mapping[str, Rule] | None = None,
+    hide_twins: bool = False,
     period: str | None = PERIOD,
 ) -> StreamingQuery:
     """Serve creates, revises and gets against a table that starts as ``target``, and publish the replies.
 
     Each batch is served as if one request at a time in log order, so where the batches are cut makes
     no difference. A redelivered request is served once. ``served_records`` gives the table.
+
+    ``rules`` judge the named creates against the records as they stand at each one's turn. Of a module's
+    records that share an id, writes address the one with the lowest number; with ``hide_twins``, gets
+    see only that one too.
     """
-    spark = target.sparkSession
-    table = served_records(spark, out_dir)
-    table.seed(as_records(target))
-    delivered = DeliveredOffsets(spark, f"{out_dir}/delivered")
+    spark, rules = target.sparkSession, rules or {}
+    pin_settings(spark, out_dir, topics=routing.request_topics, rules=sorted(rules), hide_twins=hide_twins)
+    table, delivered = served_records(spark, out_dir), DeliveredOffsets(spark, f"{out_dir}/delivered")
+    table.seed(_with_twins_hidden(as_records(target)) if hide_twins else _shown(as_records(target)))
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        fresh = delivered.first_deliveries(cache(batch), batch_id)
+        def read_records(names: DataFrame | None) -> DataFrame:
+            return as_records(table.read(batch_id, names).where(~F.col("is_hidden")))
+
+        fresh = delivered.first_deliveries(batch, batch_id)
         requests = stage(validate_requests(route_requests(fresh, routing), catalog))
-        issuer = IdIssuer.above(table.read_all_versions(batch_id), catalog)
-        served = serve_requests(requests, table.read(batch_id), issuer, routing)
-        table.commit(batch_id, served.changed_records)
+        issuer = IdIssuer.after_mark(table.highest_mark(batch_id), catalog)
+        served = serve_requests(requests, read_records, issuer, routing, rules)
+        if served.changed_records is not None:
+            table.commit(batch_id, _shown(served.changed_records))
         publisher.publish(served.replies, REPLY_IDENTITY, batch_id)
 
     return start_batches(subscribe(messages, routing.request_topics), serve, f"{out_dir}/checkpoint", period)
 
 
 def served_records(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out_dir}/target_records", SCHEMAS["target_records"], ["record_no"])
+    schema = f"{SCHEMAS['target_records']}, is_hidden boolean"
+    return KeyedTable(spark, f"{out_dir}/target_records", schema, ["record_no"], RECORD_NAME, number_mark())
 
 
 def request_stream(
@@ -62,16 +80,56 @@ def request_stream(
     out_dir: str | None = None,
     *,
     routing: Routing = DEFAULT_ROUTING,
+    rules: Mapping[str, Rule] | None = None,
+    hide_twins: bool = False,
+    brokers: str | None = None,
     period: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Serve the four request topics, and return the notify, error and ticket messages by request."""
+    """Serve the four request topics, and return the notify, error and ticket messages by request.
+
+    With ``brokers``, requests come from Kafka and replies go there.
+    """
     out_dir = out_dir or fresh_folder(spark)
-    replies = TopicFolder(spark, f"{out_dir}/topics")
-    messages = stream_table(spark, data_dir, "request_messages", files_per_batch)
+    topics = open_topics(spark, f"{out_dir}/topics", brokers)
+    if brokers:
+        messages = topics.stream(MESSAGE_SCHEMA, routing.request_topics)
+    else:
+        messages = stream_table(spark, data_dir, "request_messages", files_per_batch)
     target, catalog = read_table(spark, data_dir, "target_records"), Catalog.load(spark, data_dir)
-    query = start_request_service(messages, target, catalog, replies, out_dir, routing=routing, period=period)
-    query.awaitTermination()
-    return replies.read(_REPLY_SCHEMA).toDF(
-        "topic", "partition_no", "offset_no", "out_topic", "record_ref", "out_key", "reason", "out_value"
-    )
+    settings = {"routing": routing, "rules": rules, "hide_twins": hide_twins, "period": period}
+    start_request_service(messages, target, catalog, topics, out_dir, **settings).awaitTermination()
+    replies = topics.read(_REPLY_SCHEMA, [routing.notify_topic, routing.error_topic, routing.ticket_topic])
+    return replies.toDF(*POSITION, "out_topic", "record_ref", "out_key", "reason", "out_value")
+
+
+def ticket_sales_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    routing: Routing = DEFAULT_ROUTING,
+    rules: Mapping[str, Rule] = DEFAULT_RULES,
+    brokers: str | None = None,
+    period: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Run the ticket office: serve the requests under the business rules, and publish tickets by issued barcode.
+
+    A refused create gives only an error message. ``seats_left`` shows that field of each reply's record.
+    """
+    settings = {"routing": routing, "brokers": brokers, "period": period, "files_per_batch": files_per_batch}
+    replies = request_stream(spark, data_dir, out_dir, rules=rules, hide_twins=True, **settings)
+    parsed = with_objects(replies, record=F.when(F.col("reason").isNull(), F.col("out_value")))
+    seats_left = text_of("record", "seats_left").alias("seats_left")
+    return parsed.select(*POSITION, "out_topic", "record_ref", "reason", seats_left, "out_key", "out_value")
+
+
+def _shown(records: DataFrame) -> DataFrame:
+    return records.withColumn("is_hidden", F.lit(False))
+
+
+def _with_twins_hidden(records: DataFrame) -> DataFrame:
+    numbers = records.groupBy(*RECORD_NAME).agg(F.min("record_no").alias("first"), F.max("record_no").alias("last"))
+    marked = skew_join(records, numbers.where(F.col("first") < F.col("last")), RECORD_NAME)
+    return marked.withColumn("is_hidden", (F.col("record_no") > F.col("first")).eqNullSafe(True))

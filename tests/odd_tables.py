@@ -74,6 +74,7 @@ class OddTables:
             "index_operations": self._rows("op_no", self._index_operation),
             "activity_files": [self._activity_file(number) for number in range(self._size // 2)],
             "outbox_messages": self._rows("message_no", self._outbox_message),
+            "sync_polls": self._rows("sync_no", self._named_poll),
         }
 
     def _any(self, *options):
@@ -140,6 +141,10 @@ class OddTables:
         body = self._response(self._mostly(lists, None, [], "text"))
         return {"polled_at": self._time(), "since_text": "0", "response_body": body}
 
+    def _named_poll(self):
+        since = self._mostly(f"{(self._time() - _MOMENTS[-1]).total_seconds():.0f}", "", "007", " 1", "1e3", "9" * 19)
+        return self._poll() | {"poller": self._any("default", "default", "Default", ""), "since_text": since}
+
     def _log(self, make):
         offsets, rows = {}, []
         for _ in range(3 * self._size):

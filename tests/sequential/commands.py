@@ -126,5 +126,7 @@ def record_query(tables):
 
 
 def json_export(tables):
-    rows = (row for row in tables["target_records"] if row["module_name"] in modules(tables))
-    return [(row["module_name"], row["record_id"], compact(as_object(row["record_json"]))) for row in rows]
+    for row in tables["target_records"]:
+        is_readable = as_object(row["record_json"]) is not None
+        texts = (row["record_json"], None) if is_readable else (None, row["record_json"])
+        yield *(row.get(name) for name in ("record_no", "record_id", "module_name", "created_at", "origin")), *texts

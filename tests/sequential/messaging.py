@@ -66,6 +66,35 @@ def reply_routing(tables):
             yield call["call_no"], reply_no, "notify_topic", call["request_key"], *reply
 
 
+def failed_write_redrive(tables):
+    def element(call):
+        return as_object(only(str, fields(call["command_json"]).get("element")))
+
+    set_later = set()
+    for call in reversed(by(tables["service_calls"], "call_no")):
+        sent, is_revise = element(call), call["topic"] == "update_topic"
+        if not is_revise and call["topic"] not in ("save_topic", "signed_topic"):
+            continue
+        if _result(call, dict) is not None:
+            set_later |= {(field(sent, "id"), name) for name in sent or () if is_revise}
+            continue
+        payload = {
+            name: value
+            for name, value in (sent or {}).items()
+            if name not in ("id", "assigned_user_id", "element_type")
+            if not (is_revise and (field(sent, "id"), name) in set_later)
+        }
+        if as_object(call["request_key"]) is None or sent is None or (is_revise and not field(sent, "id")):
+            yield call["call_no"], "unreadable", None, None, None, None
+        elif not is_revise and fields(call["response_body"]).get("success") is not False:
+            yield call["call_no"], "in_doubt", None, None, None, None
+        elif is_revise and not payload:
+            yield call["call_no"], "superseded", None, None, None, None
+        else:
+            payload |= {"id": sent["id"]} if is_revise else {}
+            yield call["call_no"], "resend", call["topic"], call["request_key"], len(payload), compact(payload)
+
+
 def _tickets(tables):
     for call in by(tables["service_calls"], "call_no"):
         is_order = _module(call) in ("orderTickets", "orderAbbonamenti")

@@ -1,13 +1,14 @@
 """The change topic and the replicas in the target."""
 
 import re
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from tests.sequential import source
 from tests.sequential.values import (
     START,
     SUBSCRIBED,
     as_object,
+    by,
     compact,
     field,
     fields,
@@ -201,6 +202,21 @@ def replica_commands(tables):
             yield *message, "delete", *key, None, ids[key][0], None, None
 
 
+def remote_replication(tables):
+    ids = replica_ids(tables)
+    for key, changes in per_record(tables).items():
+        held, sent = ids.get(key, []), []
+        for change in changes:
+            if change["op"] == "update":
+                held = held or [f"new:{key[1]}"]
+                element = compact(projection(tables, *key, change["value"]))
+                sent.append((change, "upsert", key_fields(tables)[key[0]], None, "19x1", element))
+            elif held:
+                sent.append((change, "delete", None, held.pop(0), "19x1", None))
+        for send_no, (change, *command) in enumerate(sent, 1):
+            yield *pick(change, *MESSAGE), *key, send_no, *command
+
+
 def command_build(tables):
     for *message, operation, module, _, search_on, target_id, _, element in replica_commands(tables):
         rest = {"id": target_id} if operation == "delete" else {"element": element, "searchOn": search_on}
@@ -254,7 +270,7 @@ def replica_reconcile(tables):
         yield *key, verdict, len(copies), copies[0] if copies else None, stale
 
 
-def replica_backfill(tables):
+def _backfilled(tables):
     store, ids, current = stored_records(tables), replica_ids(tables), source.current_records(tables)
     for module, source_id, verdict, _, target_id, _ in replica_reconcile(tables):
         if verdict in ("missing", "stale"):
@@ -263,7 +279,33 @@ def replica_backfill(tables):
         elif verdict == "undeleted":
             for each in ids[module, source_id]:
                 del store[module, each]
-    return filled_fields(store, key_fields(tables))
+    return store
+
+
+def replica_backfill(tables):
+    return filled_fields(_backfilled(tables), key_fields(tables))
+
+
+def replica_bootstrap(tables):
+    journal, keys = by(tables["source_changes"], "seq"), key_fields(tables)
+    loaded = list(takewhile(lambda row: row["modified_at"] <= START, journal))
+    numbers = {pick(row, "module_name", "record_id"): str(row["record_no"]) for row in tables["target_records"]}
+    records = [
+        {"record_no": 0, "module_name": name[0], "record_id": numbers.get(name, name[1]), "record_json": compact(each)}
+        for name, each in _backfilled(tables | {"source_changes": loaded}).items()
+    ]
+    changes = []
+    for row in journal[len(loaded) :]:
+        module, record = module_of(tables, row["record_id"]), fields(row["record_json"])
+        source_id = row["record_id"] if row["is_deleted"] else only(str, record.get("id"))
+        if module in keys and source_id:
+            changes.append((module, source_id, source.op_name(row), record, row["seq"]))
+
+    store = replicate(tables | {"target_records": records}, (change[:4] for change in changes))
+    captured = grouped(changes, lambda change: change[:2])
+    for module, ref, *filled in filled_fields(store, keys):
+        seqs = [change[4] for change in captured[module, field(store[module, ref], keys[module])]]
+        yield module, ref, *filled, len(seqs), max(seqs, default=None)
 
 
 def replica_dedupe(tables):

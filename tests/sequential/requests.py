@@ -1,5 +1,6 @@
 """The request topics."""
 
+import re
 from datetime import timedelta
 
 from tests.sequential.values import (
@@ -85,6 +86,9 @@ class Service:
         self.tables, self.store = tables, stored_records(tables)
         self.rows = {pick(row, "module_name", "record_id"): row for row in tables["target_records"]}
 
+    def refusal(self, request):
+        return None
+
     def write(self, request):
         """The name of the record written, or None for an unknown id."""
         name = request["table"], field(request["value"], "id")
@@ -107,6 +111,56 @@ class Service:
         ]
 
 
+class TicketOffice(Service):
+    """The same, under the business rules of the named creates."""
+
+    def refusal(self, request):
+        sent = storable(self.tables, request["table"], request["value"] or {})
+        event = self.store.get(("cbManifestazioni", field(sent, "event_id") or None))
+        faults = {
+            "createManifestation": {
+                "no_title": not field(sent, "title"),
+                "bad_start_time": not read_time(field(sent, "starts_at")),
+                "bad_seat_count": _count(sent, "seats_left") is None,
+            },
+            "createAbbonamento": {
+                "no_title": not field(sent, "title"),
+                "bad_entry_count": not _count(sent, "entries"),
+                "bad_price": _count(sent, "price_cents") is None,
+            },
+            "createTitoli": {
+                "unknown_event": event is None,
+                "event_closed": field(event, "status") in ("cancelled", "closed", "sold out"),
+                "sold_out": _count(event, "seats_left") == 0,
+                "seat_taken": request["is_ticket"] and all(_seat(sent)) and _seat(sent) in self._taken_seats(),
+            },
+        }
+        return next((reason for reason, applies in faults.get(request["op"], {}).items() if applies), None)
+
+    def write(self, request):
+        name = super().write(request)
+        if request["op"] not in ("create", "revise"):
+            self.store[name].setdefault("status", "issued" if request["is_ticket"] else "on sale")
+        if request["is_ticket"]:
+            self.store[name]["barcode"] = "T1" + "0" * 16
+            event = self.store["cbManifestazioni", field(self.store[name], "event_id")]
+            if left := _count(event, "seats_left"):
+                event["seats_left"] = left - 1
+        return name
+
+    def _taken_seats(self):
+        tickets = (record for (module, _), record in self.store.items() if module == "cbElencoTitoli")
+        return (_seat(ticket) for ticket in tickets if field(ticket, "status") != "cancelled")
+
+
+def _count(record, name):
+    return int(field(record, name)) if re.fullmatch("[0-9]{1,18}", field(record, name) or "") else None
+
+
+def _seat(ticket):
+    return tuple(field(ticket, name) for name in ("event_id", "sector", "seat_no"))
+
+
 def topic_dispatch(tables):
     return [pick(request, *POSITION, "kind") for request in read_requests(tables)]
 
@@ -182,9 +236,17 @@ def lookup_id_or_name_at(tables):
 
 
 def request_stream(tables):
-    service = Service(tables)
+    return _serve(tables, Service(tables))
+
+
+def ticket_sales_stream(tables):
+    for *message, out_key, reason, out_value in _serve(tables, TicketOffice(tables)):
+        yield *message, reason, None if reason else field(as_object(out_value), "seats_left"), out_key, out_value
+
+
+def _serve(tables, service):
     for request in read_requests(tables):
-        position, reason, names = pick(request, *POSITION), request["reason"], []
+        position, reason, names = pick(request, *POSITION), request["reason"] or service.refusal(request), []
         if not reason:
             names = service.get(request) if request["kind"] == "get" else [service.write(request)]
         if names == [None]:

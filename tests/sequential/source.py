@@ -207,3 +207,30 @@ def sync_outages(tables):
         if not _is_good(run[0]):
             recovery = (after[0]["polled_at"], len(list(_entries(after[0])))) if after else (None, None)
             yield run[0]["sync_no"], run[-1]["sync_no"], len(run), run[0]["polled_at"], *recovery
+
+
+def sync_cursor_audit(tables):
+    def fault(poll):
+        if not _is_good(poll) or fields(poll["response_body"]).get("result") is None:
+            return "failed"
+        return None if re.fullmatch("[0-9]{1,18}", poll["since_text"]) and span(poll) else "bad_cursor"
+
+    def span(poll):
+        since, until = int(poll["since_text"]), (poll["polled_at"] - EPOCH) // timedelta(seconds=1)
+        return (since, until) if since <= until else None
+
+    def unread(first, last, spans):
+        cuts = sorted({first, last, *(end for each in spans for end in each if first < end < last)})
+        return sum(b - a for a, b in pairwise(cuts) if not any(since <= a and b <= until for since, until in spans))
+
+    for poller, polls in grouped(by(tables["sync_polls"], "sync_no"), lambda poll: poll["poller"]).items():
+        yield from ((poll["sync_no"], poller, fault(poll), None, None, None) for poll in polls if fault(poll))
+        spans, mark = {poll["sync_no"]: span(poll) for poll in polls if not fault(poll)}, None
+        for sync_no, (since, until) in spans.items():
+            if mark is None or since == mark:
+                yield sync_no, poller, "first" if mark is None else "continuous", None, None, None
+            elif since > mark:
+                yield sync_no, poller, "skipped", mark, since, unread(mark, since, spans.values())
+            else:
+                yield sync_no, poller, "reread", since, min(mark, until), None
+            mark = max(until, mark or 0)

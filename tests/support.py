@@ -27,7 +27,9 @@ _ARROW_TYPES = {
 # Per job, the column whose JSON may be spelled in any way, and the column whose value is the job's choice.
 _JSON_COLUMNS = {
     "command_build": "command_json",
+    "failed_write_redrive": "out_value",
     "json_export": "record",
+    "remote_replication": "element_json",
     "replica_commands": "element_json",
     "reply_routing": "reply_json",
     "request_commands": "command_json",
@@ -35,6 +37,7 @@ _JSON_COLUMNS = {
     "sync_export": "payload",
     "sync_publish": "msg_value",
     "ticket_fanout": "out_value",
+    "ticket_sales_stream": "out_value",
 }
 _CHOSEN_COLUMNS = {"record_create": "record_id", "topic_publish": "partition_no"}
 
@@ -62,11 +65,13 @@ def run_job(spark, job_name, dataset, out_dir, **settings):
 
 
 def crash_after_last_batch(out_dir):
-    """Leave a stream as if it had died after its last batch wrote everything but before Spark noted that."""
-    (commits,) = Path(out_dir).rglob("commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for name in str(last), f".{last}.crc":
-        (commits / name).unlink(missing_ok=True)
+    """Leave each stream as if it had died after its last batch wrote everything but before Spark noted that."""
+    logs = list(Path(out_dir).rglob("commits"))
+    assert logs
+    for commits in logs:
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for name in str(last), f".{last}.crc":
+            (commits / name).unlink(missing_ok=True)
 
 
 def write_rows(folder, table, rows):
@@ -121,6 +126,8 @@ def assert_sequential(job_name, result, dataset):
 
 
 def _rounded(value):
+    if isinstance(value, str):
+        return _without_issued_barcodes(value)
     return float(f"{value:.10g}") if isinstance(value, float) else value
 
 
@@ -130,4 +137,8 @@ def _canonical(raw):
         return raw
     if isinstance(value, dict) and "elementType" in value:
         value["element"] = _canonical(value.get("element"))
-    return re.sub(r'"id":"[0-9]+x1[0-9]{15}"', '"id":"fresh"', compact(value))
+    return re.sub(r'"id":"[0-9]+x1[0-9]{15}"', '"id":"fresh"', _without_issued_barcodes(compact(value)))
+
+
+def _without_issued_barcodes(text):
+    return re.sub(r"\bT1[0-9]{16}\b", "issued", text)

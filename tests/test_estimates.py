@@ -160,3 +160,14 @@ def test_nothing_is_proposed_without_training_labels(spark, dataset, out):
     journal = [(1, "12x1", NOON, False, json.dumps(contact))]
     data = dataset(source_changes=journal, target_records=[record("12x7", **contact)])
     assert list(map(tuple, run_job(spark, "contact_link_model", data, out).rows)) == [("12x7", False, None, None)]
+
+
+def test_twin_source_contacts_still_give_a_proposal(spark, dataset, out):
+    def person(name):
+        numbers = dict.fromkeys(("phone", "mobile"), str(ord(name)) * 4)
+        return dict.fromkeys(("firstname", "lastname", "email", "birthday"), name * 6) | numbers
+
+    journal = [(seq, f"12x{seq}", NOON, False, json.dumps(person(name))) for seq, name in enumerate("aabc")]
+    records = [record("12x11", cf_1163="12x2", **person("b")), record("12x12", **person("a"))]
+    (row,) = run_job(spark, "contact_link_model", dataset(source_changes=journal, target_records=records), out).rows
+    assert row.source_id in ("12x0", "12x1")

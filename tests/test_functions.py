@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from syncline.functions import fields, ids, json_values, messages, times
 from syncline.functions.arrays import count_up_to
 from syncline.functions.json_values import fields_of, member, text_of, with_json, with_objects
+from syncline.streaming.capture import sync_publish
 from tests.sequential import values
 
 JSON_VALUES = st.recursive(
@@ -43,6 +45,21 @@ def test_only_whole_strict_objects_are_objects(spark):
     assert all(evaluate(spark, ["{}", ' \r\n{"a":{"a":1},"A":2}\t'], is_object, with_objects))
 
 
+def test_a_response_with_a_huge_string_is_published(spark, dataset, out):
+    result = {"updated": [{"id": "12x1", "description": "d" * 21_000_000}, {"id": "12x2"}], "deleted": ["12x3"]}
+    data = dataset(sync_responses=[(1, datetime(2020, 1, 28), "0", json.dumps({"success": True, "result": result}))])
+    published = sync_publish(spark, data.path, out).select("record_id", F.length("msg_value") > 21_000_000)
+    assert dict(published.collect()) == {"12x1": True, "12x2": False, "12x3": False}
+
+
+def test_well_formed_text_that_no_variant_can_hold_is_an_error(spark, monkeypatch):
+    # A repeated member, made up for the test, fails in the variant builder just as an oversized text does.
+    monkeypatch.setattr(json_values, "_SURE_TO_FIT", 10)
+    assert evaluate(spark, ['{"a":"long but cut off'], F.col("value").isNull()) == [True]
+    with pytest.raises(Exception, match="too large for a Spark variant"):
+        evaluate(spark, ['{"a":1,"a":22222}'], F.col("value").isNull())
+
+
 def test_texts_and_types_of_members(spark):
     cases = {
         '{"a":" x "}': (" x ", "string", " x ", None),

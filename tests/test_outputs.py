@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from syncline.sources.cursors import Cursor
+from syncline.sources.cursors import EPOCH_MICROSECONDS, EPOCH_SECONDS, JOURNAL_POSITION, Cursor
+from tests.rows import at
 from tests.sequential import commands, index, replication, requests
 from tests.sequential.values import EPOCH, as_object, fields, grouped, modules, pick
-from tests.support import read_output
+from tests.support import read_output, run_job
 
 AS_SENT = ("partition_no", "offset_no", "sent_at", "msg_key", "msg_value")
 RECORD = ("record_no", "record_id", "module_name", "created_at", "record_json")
@@ -152,11 +153,22 @@ def test_outbox_topics_have_their_own_folders_and_keys_their_own_partitions(run_
 
 
 def test_cursors(spark, run_on_sample, sample):
-    def position(job_name):
-        return Cursor(spark, f"{run_on_sample(job_name).out_dir}/cursor").load().position
+    def position(job_name, unit):
+        return Cursor(spark, f"{run_on_sample(job_name).out_dir}/cursor", unit).load().position
 
     journal, polls = sample.tables["source_changes"], sample.tables["sync_responses"]
     newest_poll = max(row["polled_at"] for row in polls if fields(row["response_body"]).get("success") is True)
-    assert position("sync_publish") == (newest_poll - EPOCH) // timedelta(seconds=1)
-    assert EPOCH + timedelta(microseconds=position("change_scan")) == max(row["modified_at"] for row in journal)
-    assert position("replica_backfill") == max(row["seq"] for row in journal)
+    assert position("sync_publish", EPOCH_SECONDS) == (newest_poll - EPOCH) // timedelta(seconds=1)
+    scanned_until = EPOCH + timedelta(microseconds=position("change_scan", EPOCH_MICROSECONDS))
+    assert scanned_until == max(row["modified_at"] for row in journal)
+    assert position("replica_backfill", JOURNAL_POSITION) == max(row["seq"] for row in journal)
+    with pytest.raises(ValueError, match="counts in journal position"):
+        position("replica_backfill", EPOCH_SECONDS)
+
+
+def test_the_export_has_every_record_as_it_is_spelled(spark, dataset, out):
+    exact = '{"huge": 1e400,\n"long": 123456789012345678901234567890123456789012}'
+    records = [(1, "9x1", "Unknown", at(1e-6), exact), (2, "9x2", "a/b", at(0), "{cut"), (3, "", "", at(0), "{}")]
+    rows = run_job(spark, "json_export", dataset(target_records=records), out).rows
+    texts = [(exact.replace("\n", " "), None), (None, "{cut"), ("{}", None)]
+    assert sorted(map(tuple, rows)) == [(*row[:4], None, *text) for row, text in zip(records, texts)]

@@ -4,10 +4,10 @@ import json
 
 import pytest
 
-from syncline.sources.cursors import Cursor
-from tests.rows import at
+from syncline.sources.cursors import EPOCH_SECONDS, Cursor
+from tests.rows import at, command
 from tests.sequential import replication
-from tests.support import assert_sequential, read_output, run_job, write_rows
+from tests.support import assert_sequential, read_output, run_job, write_dataset, write_rows
 
 
 @pytest.mark.parametrize(
@@ -24,7 +24,7 @@ def test_a_rerun_on_more_input_repeats_nothing(job_name, table, spark, odd, data
 def test_failed_polls_leave_the_cursor_alone(spark, dataset, out):
     data = dataset(sync_responses=[(1, at(0), "0", '{"success":false}'), (2, at(1), "0", None)])
     assert not run_job(spark, "sync_publish", data, out).rows
-    assert Cursor(spark, f"{out}/cursor").load().position is None
+    assert Cursor(spark, f"{out}/cursor", EPOCH_SECONDS).load().position is None
     assert {row["sync_no"]: row["reason"] for row in read_output(out, "failed")} == {1: "refused", 2: "no_response"}
 
 
@@ -46,6 +46,31 @@ def test_creating_into_the_written_target_creates_nothing_twice(spark, run_on_sa
     assert len(read_output(out, "target_records")) == len(written)
 
 
+def test_another_create_with_the_same_number_is_not_taken_for_a_rerun(spark, dataset, tmp_path, out):
+    data = dataset(write_commands=[command(1, "create", phone="1")])
+    first = run_job(spark, "record_create", data, tmp_path / "first")
+    tables = {"target_records": read_output(first.out_dir, "target_records")}
+    data = write_dataset(tmp_path / "next", write_commands=[command(1, "create", phone="2")], **tables)
+    run_job(spark, "record_create", data, out)
+    assert sorted(json.loads(row["record_json"])["phone"] for row in read_output(out, "target_records")) == ["1", "2"]
+
+
+def test_capture_goes_on_exactly_after_a_backfill(spark, dataset, tmp_path, out):
+    data = dataset(source_changes=[(seq, "12x1", at(seq), True, None) for seq in (1, 5)])
+    load = run_job(spark, "replica_backfill", data, tmp_path / "load").out_dir
+    write_rows(data.path, "source_changes", [(6, "12x1", at(-(10**8)), True, None), (9, "12x2", at(9), True, None)])
+    assert sorted(row.seq for row in run_job(spark, "capture_stream", data, out, backfill_dir=load).rows) == [6, 9]
+    with pytest.raises(ValueError, match="no finished backfill"):
+        run_job(spark, "capture_stream", data, out, backfill_dir=str(tmp_path))
+
+
+def test_a_second_redrive_publishes_nothing(spark, odd, out):
+    for _ in range(2):
+        result = run_job(spark, "failed_write_redrive", odd, out)
+    assert_sequential("failed_write_redrive", result, odd)
+    assert len(read_output(out, "topics")) == sum(row.verdict == "resend" for row in result.rows) > 0
+
+
 def test_a_backfilled_target_needs_no_second_backfill(spark, run_on_sample, sample, dataset, out):
     def contents(records):
         return {row["record_id"]: json.loads(row["record_json"]) for row in records}

@@ -5,32 +5,53 @@ import subprocess
 import sys
 from contextlib import contextmanager
 
+import pytest
 from pyspark import cloudpickle
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from syncline.operators.delivery import Courier, dry_run
+from syncline.functions.messages import LOG_ORDER
+from syncline.operators.clients import Courier, send_changes, send_commands
 from syncline.operators.invoke import Operations, call_parameters, per_command
 from syncline.sources.tables import read_table
-from tests.rows import command, record
-from tests.support import run_job
+from tests.rows import change, command, record
+from tests.sequential.values import by, grouped
+from tests.support import assert_sequential, crash_after_last_batch, run_job, write_rows
 
 
-def recording_client(log_path, unreachable=()):
-    """A made-up service that notes every command it is sent, refuses deletes and drops some calls."""
+class Service:
+    """A made-up service that notes every call it answers, and drops or refuses some."""
 
-    @contextmanager
-    def connect():
-        with open(log_path, "a", buffering=1) as log:
+    def __init__(self, log_path):
+        self._log_path = log_path
 
-            def send(operation, _parameters, command_no):
-                if command_no in unreachable:
-                    raise ConnectionError
-                log.write(f"{command_no}\n")
-                return json.dumps({"success": operation != "delete", "error": {"code": "NO_RIGHTS"}})
+    def client(self, unreachable=(), refused=()):
+        log_path = str(self._log_path)
 
-            yield send
+        @contextmanager
+        def connect():
+            with open(log_path, "ab", buffering=0) as log:
 
-    return connect
+                def send(call):
+                    if call.command_id in unreachable:
+                        raise ConnectionError
+                    log.write(f"{json.dumps(call._asdict())}\n".encode())
+                    if call.command_id in refused:
+                        return json.dumps({"success": False, "error": {"code": "NO_RIGHTS"}})
+                    key = json.loads(call.parameters.get("element", "{}")).get(call.parameters.get("searchOn"))
+                    return json.dumps({"success": True, "result": {"id": f"new:{key}"}})
+
+                yield send
+
+        return {"connect": connect, "pause_seconds": 0}
+
+    def calls(self):
+        return [json.loads(line) for line in self._log_path.read_text().splitlines()]
+
+
+@pytest.fixture
+def service(tmp_path):
+    return Service(tmp_path / "received")
 
 
 def test_registered_operations_run_beside_the_built_in_ones(spark, dataset, out):
@@ -72,39 +93,99 @@ def test_parameters_cannot_set_the_operation_or_the_session(spark, dataset):
     assert parameters == {"elementType": "Contacts", "element": "{}", "id": "12x1", "note": "n"}
 
 
-def test_delivery_keeps_each_records_order_and_resumes_after_an_outage(spark, dataset, out, tmp_path):
+def test_a_registration_says_which_checks_apply(spark, dataset, out):
+    names = ["retrieve", "retrieve", "strict", "ping"]
+    modules = ["Contacts", "Nowhere", "Contacts", None]
+    data = dataset(write_commands=[(n, "19x2", names[n], modules[n], None, None, "12x1") for n in range(4)])
+    echo = per_command(lambda _, parameters: parameters["id"])
+    operations = Operations().register("retrieve", echo).register("strict", echo, ["bad_element"])
+    rows = run_job(spark, "invoke_operation", data, out, operations=operations.register("ping", echo, [])).rows
+    assert [row.outcome for row in sorted(rows)] == ["12x1", "unknown_module", "bad_element", "12x1"]
+
+
+@pytest.mark.parametrize("wave_size", [10, 1_000])
+def test_delivery_keeps_each_records_order_and_resumes_after_an_outage(wave_size, spark, dataset, out, service):
     def deliver(*unreachable):
-        settings = {"connect": recording_client(str(log), unreachable), "wave_size": 10, "pause_seconds": 0}
+        settings = service.client(unreachable, refused=["29"]) | {"wave_size": wave_size}
         return {row.command_no: row for row in run_job(spark, "remote_command_delivery", data, out, **settings).rows}
 
-    log = tmp_path / "received"
     revises = [command(number, "revise", id=f"12x{number % 3}") for number in range(29)]
     data = dataset(write_commands=[*revises, command(29, "delete", record_id="12x2")])
 
-    stopped = deliver(12)
-    assert sorted(stopped) == list(range(20))
+    stopped = deliver("12")
+    assert sorted(stopped) == list(range(30))
     failures = {number: (row.failure, row.attempts) for number, row in stopped.items() if row.failure}
-    assert failures == {12: ("ConnectionError", 3), 15: ("held_back", 0), 18: ("held_back", 0)}
+    assert failures == {12: ("ConnectionError", 3)} | dict.fromkeys(range(15, 30, 3), ("held_back", 0))
 
     finished = deliver()
     assert [finished[number].outcome for number in range(30)] == ["ok"] * 29 + ["refused"]
     assert (finished[12].attempts, finished[29].error_code) == (4, "NO_RIGHTS")
-    received = [int(line) for line in log.read_text().split()]
+    received = [int(call["command_id"]) for call in service.calls()]
     assert all([number for number in received if number % 3 == lane] == list(range(lane, 30, 3)) for lane in range(3))
 
 
-def test_a_dry_run_returns_every_command_as_it_would_be_sent(spark, odd, out):
+def test_a_preview_shows_every_command_and_leaves_no_state(spark, odd, tmp_path):
     names = {"elementType": "element_type", "element": "element_json", "searchOn": "search_on", "id": "record_id"}
     expected = {
-        row["command_no"]: {"dry_run": True, "operation": row["op_name"]}
-        | {name: row[column] for name, column in names.items() if row[column] is not None}
+        row["command_no"]: {name: row[column] for name, column in names.items() if row[column] is not None}
         for row in odd.tables["write_commands"]
     }
-    rows = run_job(spark, "remote_command_delivery", odd, out).rows
-    assert {row.command_no: json.loads(row.response_body)["result"] for row in rows} == expected
+    rows = run_job(spark, "remote_command_delivery", odd, tmp_path).rows
+    assert {row.command_no: json.loads(row.parameters) for row in rows} == expected
+    assert {(row.outcome, row.attempts, row.failure) for row in rows} == {("not_sent", 0, None)}
+    assert not any(tmp_path.iterdir())
+
+
+def test_after_a_preview_all_is_sent_and_no_delete_overtakes_an_upsert(spark, dataset, out, service):
+    upserts = [command(2 * n, "upsert", search_on="phone", phone=n) for n in range(6)]
+    data = dataset(write_commands=upserts + [command(2 * n + 1, "delete", record_id=f"12x{n}") for n in range(6)])
+    run_job(spark, "remote_command_delivery", data, out)
+    run_job(spark, "remote_command_delivery", data, out, **service.client())
+    assert [(call["command_id"], call["user_id"]) for call in service.calls()] == [(str(n), "19x2") for n in range(12)]
+
+
+def test_replica_commands_are_delivered_in_a_lane_per_record(spark, dataset, tmp_path, out, service):
+    changes = [change(n, "update" if n < 2 else "delete", f"12x{n % 2}") for n in range(4)]
+    data = dataset(change_messages=changes, target_records=[record(f"12x10{n}", cf_1163=f"12x{n}") for n in range(2)])
+    written = run_job(spark, "replica_commands", data, tmp_path / "commands").out_dir
+    run_job(spark, "remote_command_delivery", data, out, replica_commands_dir=written, **service.client(["1"]))
+    received = [(call["operation"], call["parameters"].get("id"), call["user_id"]) for call in service.calls()]
+    assert received == [("upsert", None, "19x1"), ("delete", "12x101", "19x1")]
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_remote_replication_sends_each_command_once_and_in_order(tables, request, spark, dataset, out, service):
+    whole = request.getfixturevalue(tables)
+    log = by(whole.tables["change_messages"], *LOG_ORDER)
+    data = dataset(**whole.tables | {"change_messages": log[: len(log) // 2]})
+    run_job(spark, "remote_replication", data, out, **service.client())
+    crash_after_last_batch(out)
+    write_rows(data.path, "change_messages", log[len(log) // 3 :])
+    result = run_job(spark, "remote_replication", data, out, **service.client())
+
+    assert_sequential("remote_replication", result, whole)
+    reported = {f"{row.partition_no}/{row.offset_no}": row for row in result.rows}
+    received = [reported.pop(call["command_id"]) for call in service.calls()]
+    assert not reported
+    assert [call["parameters"].get("id") for call in service.calls()] == [row.target_id for row in received]
+    for rows in grouped(received, lambda row: (row.module_name, row.source_id)).values():
+        assert [row.send_no for row in rows] == list(range(1, len(rows) + 1))
+
+
+def test_remote_replication_stops_at_an_unanswered_command_and_goes_on_there(spark, dataset, out, service):
+    operations = ["update", "delete", "delete", "delete", "update"]
+    changes = [change(offset, operation, "12x1") for offset, operation in enumerate(operations)]
+    data = dataset(change_messages=[*changes, change(9, "update", "12x2")])
+    with pytest.raises(StreamingQueryException, match="1 commands got no usable response"):
+        run_job(spark, "remote_replication", data, out, **service.client(unreachable=["0/1"]))
+    assert sorted(call["command_id"] for call in service.calls()) == ["0/0", "0/9"]
+
+    run_job(spark, "remote_replication", data, out, **service.client(refused=["0/1"]))
+    later = [(call["command_id"], call["parameters"].get("id")) for call in service.calls()[2:]]
+    assert later == [("0/1", "new:12x1"), ("0/2", "new:12x1"), ("0/4", None)]
 
 
 def test_executors_do_not_need_the_package(tmp_path):
-    task = cloudpickle.dumps(Courier(dry_run, connections=1).send_lanes)
+    task = cloudpickle.dumps((Courier(print), send_commands, send_changes))
     load = "import pickle, sys; sys.modules['syncline'] = None; pickle.loads(sys.stdin.buffer.read())"
     subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)

@@ -1,6 +1,8 @@
 """Catalogs, routing rules, conditions and the command line."""
 
 import json
+from contextlib import nullcontext
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +11,6 @@ from syncline.catalog import MAX_MODULES, Catalog, Module
 from syncline.jobs import JOBS
 from syncline.operators.changes import decode_changes, valid_changes
 from syncline.operators.conditions import any_of, equals, like
-from syncline.operators.delivery import dry_run
 from syncline.operators.replica import live_records, typed_replica
 from syncline.routing import Route, Routing
 from syncline.sources.tables import MESSAGE_SCHEMA
@@ -112,8 +113,8 @@ def test_command_line_settings_take_the_types_of_the_job():
     route = {"module": "m", "table_name": "t", "write_name": "w", "create_op": "c"}
     routing = parse_settings(JOBS["request_stream"], [f"routing={json.dumps({'get_topic': 'g', 'routes': [route]})}"])
     assert routing == {"routing": Routing(get_topic="g", routes=(Route(**route),))}
-    connect = parse_settings(JOBS["remote_command_delivery"], ["connect=syncline.operators.delivery:dry_run"])
-    assert connect == {"connect": dry_run}
+    connect = parse_settings(JOBS["remote_command_delivery"], ["connect=contextlib:nullcontext"])
+    assert connect == {"connect": nullcontext}
     with pytest.raises(ValueError, match="no setting 'colour'"):
         parse_settings(JOBS["capture_stream"], ["colour=red"])
 
@@ -124,3 +125,10 @@ def test_the_command_line_runs_a_job_and_writes_its_result(dataset, out, capsys)
     main(["record_query", data.path, "--out", out, "--set", 'condition=["=", "phone", "2"]'])
     assert [row["record_id"] for row in read_output(out, "result")] == ["12x2"]
     assert "12x2" in capsys.readouterr().out
+
+
+def test_the_command_line_leaves_no_intermediate_table(spark, odd, out):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    main(["external_key_lookup", odd.path, "--out", out])
+    assert read_output(out, "result") and set(shared.iterdir()) == before

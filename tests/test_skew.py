@@ -161,8 +161,8 @@ def test_a_long_chain_of_upserts_that_spoil_each_other_takes_few_passes(spark, d
     assert passes.call_count <= 8
 
 
-def test_small_and_large_tangles_together_give_the_sequential_result(spark, odd, out):
-    with mock.patch.multiple(replay, _PASSES_BEFORE_TANGLES=0, _MAX_TANGLE_WRITES=20):
+def test_rehearsals_of_several_stretches_give_the_sequential_result(spark, odd, out):
+    with mock.patch.multiple(replay, _PASSES_BEFORE_REHEARSALS=0, _COMMANDS_PER_STRETCH=20, _MAX_REHEARSED_HOLDERS=2):
         assert_sequential("command_log_replay", run_job(spark, "command_log_replay", odd, out), odd)
 
 
@@ -193,7 +193,7 @@ def test_revises_of_a_module_with_many_fields(spark, dataset, out):
 
 def test_capture_pushes_its_time_bounds_down_and_never_shuffles(spark, sample, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
-    changes = capture.scan_changes(read_table(spark, sample.path, "source_changes", spread=False), 1, 2 * 10**15)
+    changes = capture.scan_changes(read_table(spark, sample.path, "source_changes"), 1, 2 * 10**15)
     resolved = capture.resolve_modules(changes, Catalog.load(spark, sample.path))
     plan = plan_of(capture.encode_changes(capture.flag_unreadable(resolved), "topic"))
     assert "GreaterThan(modified_at" in plan and "LessThanOrEqual(modified_at" in plan
@@ -202,7 +202,7 @@ def test_capture_pushes_its_time_bounds_down_and_never_shuffles(spark, sample, c
 
 def test_each_key_and_value_is_parsed_once_in_the_jvm(spark, sample):
     plan = plan_of(read_changes(spark, sample.path, Catalog.load(spark, sample.path), "first_topic"))
-    assert plan.count("parseJson") == 2
+    assert plan.count("from_json(ArrayType(VariantType") == 2
     assert "EqualTo(topic,first_topic)" in plan and "Python" not in plan
 
 

@@ -34,13 +34,16 @@ STREAMED_TABLES = {
     "capture_stream": ["source_changes"],
     "change_rate_stream": ["change_messages"],
     "index_stream": ["index_operations"],
+    "replica_bootstrap": ["source_changes"],
     "replica_stream": ["change_messages"],
     "request_session_stream": ["request_messages"],
     "request_stream": ["request_messages"],
     "resend_dedup_stream": ["request_messages"],
     "save_signed_match_stream": ["request_messages"],
+    "sync_publish": ["sync_responses"],
     "sync_to_replica": ["sync_responses"],
     "ticket_access_stream": ["service_calls"],
+    "ticket_sales_stream": ["request_messages"],
     "topic_trace_stream": ["change_messages", "request_messages"],
 }
 
@@ -50,13 +53,16 @@ def run_with_mishaps(spark, odd, side_by_side, tmp_path_factory):
     """Stream half of the odd tables, stop, stream the rest, crash and restart.
 
     The tables are in random order, so much of the second half is late and some of it is redelivered.
-    Only the request service needs its batches in log order.
+    Only the request service needs its batches in log order, and a bootstrap the start of its journal.
     """
     folder = tmp_path_factory.mktemp("streams")
 
     def run(job_name):
         streamed, out = {name: odd.tables[name] for name in STREAMED_TABLES[job_name]}, folder / job_name / "out"
-        if job_name == "request_stream":
+        if job_name == "replica_bootstrap":
+            in_order = by(streamed["source_changes"], "seq")
+            streamed = {"source_changes": in_order[:20] + in_order[:19:-1]}
+        if job_name in ("request_stream", "ticket_sales_stream"):
             streamed = {name: by(rows, *LOG_ORDER) for name, rows in streamed.items()}
         first_halves = {name: rows[: len(rows) // 2] for name, rows in streamed.items()}
         arriving = write_dataset(folder / job_name / "data", **odd.tables | first_halves)
@@ -75,7 +81,8 @@ def test_late_rows_a_stop_and_a_crash_change_nothing(job_name, run_with_mishaps,
     before_crash, after_restart = run_with_mishaps(job_name)
     assert_sequential(job_name, after_restart, odd)
     assert Counter(after_restart.rows) == Counter(before_crash.rows)
-    assert [path.name for path in sorted(Path(after_restart.out_dir).rglob("commits/[0-9]*"))] == ["0", "1"]
+    logs = [sorted(path.name for path in log.glob("[0-9]*")) for log in Path(after_restart.out_dir).rglob("commits")]
+    assert logs and all(batches == ["0", "1"] for batches in logs)
 
 
 def test_a_periodic_capture_keeps_running_and_quarantines(spark, dataset, out):
