@@ -7,6 +7,7 @@ and very long texts, null ids, repeated rows and empty tables are handled as eac
 
 from pyspark.sql import DataFrame, SparkSession
 
+from syncline.__main__ import main
 from syncline.llm.decontamination import drop_contaminated
 from syncline.llm.mixing import mix_sources
 from syncline.llm.queries import SOURCE_WEIGHTS, stored_tokens, toxicity_model
@@ -61,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> Data
     for _, prepare in preparations:
         docs = staged_result(prepare)(spark, docs, sf_dir)
     return write(spark, docs, sf_dir, out_dir)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
