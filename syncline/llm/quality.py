@@ -85,7 +85,7 @@ class RuleEstimate(NamedTuple):
 DEFAULT_RULES = (
     Rule("too_short", lambda text: text.n_words < 10),
     Rule("repeated_words", lambda text: 100 * text.n_repeat_words > 20 * text.n_words),
-    Rule("repeated_lines", lambda text: 100 * text.n_dup_lines > 30 * len(text.lines)),
+    Rule("repeated_lines", lambda text: text.n_dup_lines > 2 and 100 * text.n_dup_lines > 30 * len(text.lines)),
     Rule("symbols", lambda text: 100 * text.n_symbols > 10 * text.n_words),
     Rule("word_length", lambda text: not 2 * text.n_words <= text.word_chars <= 15 * text.n_words),
     Rule("capitals", lambda text: 2 * text.count(string.ascii_uppercase.encode()) > text.word_chars),

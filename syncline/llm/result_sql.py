@@ -46,7 +46,7 @@ measured AS (
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
-    NOT base_failed AND 100 * n_dup_lines <= 30 * n_lines AND 100 * n_symbols <= 10 * n_words
+    NOT base_failed AND (n_dup_lines <= 2 OR 100 * n_dup_lines <= 30 * n_lines) AND 100 * n_symbols <= 10 * n_words
         AND word_chars BETWEEN 2 * n_words AND 15 * n_words AND 2 * n_capitals <= word_chars AS kept
 FROM measured
 """

@@ -17,6 +17,7 @@ def test_odd_texts_equal_the_sql(spark):
         *(f"a b c d e {prose(1, n_words)} a b c d e" for n_words in (40, 39)),
         *(f"{prose(2, 19)} {'#' * n_symbols}" for n_symbols in (2, 3)),
         *(prose(3, n_words) for n_words in (10, 9)),
+        *(prose(4, 20) + "\nagain" * n_lines for n_lines in (3, 4)),
         "aa " * 6,
         "x\nx\r\nx\n \n \n\nx",
         *(text for _, text, _ in odd_rows()),
@@ -24,7 +25,7 @@ def test_odd_texts_equal_the_sql(spark):
     with duckdb.connect() as database:
         database.register("documents", pa.table({"doc_id": range(len(texts)), "text": texts}))
         expected = database.sql(f"SELECT * EXCLUDE base_failed FROM ({QUALITY_RULES_SQL}) ORDER BY 1").fetchall()
-    assert [row[-1] for row in expected[:6]] == [True, False] * 3
+    assert [row[-1] for row in expected[:8]] == [True, False] * 4
     result = judge_quality(documents(spark, numbered(texts)), report=MEASURES)
     assert bag(result.select("doc_id", *MEASURES, "kept")) == bag(expected)
 
