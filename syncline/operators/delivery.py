@@ -10,15 +10,18 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from syncline.catalog import Catalog
 from syncline.functions.json_values import text_of, with_objects
 from syncline.operators.clients import HELD_BACK, Courier, send_commands
-from syncline.operators.commands import BY_ID, CREATE, DELETE, UPSERT
+from syncline.operators.commands import BY_ID, CREATE, DELETE, SEARCH, UPSERT, check_commands, passed
+from syncline.operators.graphs import connected_components
 from syncline.operators.invoke import call_parameters
 from syncline.operators.joins import skew_join
+from syncline.operators.records import field_entries, searched_fields
 from syncline.operators.responses import classify_responses
 from syncline.sources import folders
 from syncline.sources.tables import read_committed, read_folders, write_table
-from syncline.workspace import scratch, stage
+from syncline.workspace import scratch, stage, staged_result
 
 NOT_SENT = "not_sent"
 WAVE_SIZE = 1_000_000
@@ -61,6 +64,28 @@ def deliver(commands: DataFrame, courier: Courier | None, path: str, wave_size:
     )
 
 
+@staged_result
+def with_record_keys(commands: DataFrame, mirror: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add a ``record_key`` that commands share if they may affect each other, given the service's current records.
+
+    An upsert is tied to every record that has the value it searches for, or is given it by any command.
+    Whatever is tied together, directly or not, gets one key. A hash collision merely joins two keys.
+    """
+    by_id = F.col("op_name").isin(*BY_ID).eqNullSafe(True)
+    node = F.xxhash64("module_name", F.when(by_id, F.col("named_id")), F.when(~by_id, F.col("command_no")))
+    columns = "command_no", "op_name", "reason", "fields", *SEARCH
+    checked = stage(check_commands(commands, catalog).select(*columns, node.alias("node")))
+    upserts = passed(checked, UPSERT)
+
+    stored = field_entries(mirror, searched_fields(upserts), F.xxhash64("module_name", "record_id").alias("node"))
+    sent = checked.select("node", "module_name", F.explode("fields").alias("field_name", "text"))
+    values = stored.unionByName(sent.withColumn("text", text_of("text")))
+    ties = skew_join(values, upserts.select(*SEARCH).distinct(), SEARCH, "left_semi")
+    groups = connected_components(ties.select(F.col("node").alias("a"), F.xxhash64(*SEARCH).alias("b")))
+    keyed = skew_join(checked, groups, ["node"]).withColumn("record_key", F.coalesce("component", "node"))
+    return commands.join(keyed.select("command_no", "record_key"), "command_no")
+
+
 def _calls(commands: DataFrame) -> DataFrame:
     op_name = F.col("op_name")
     record_key = F.col("record_key").cast("string") if "record_key" in commands.columns else F.lit(None)

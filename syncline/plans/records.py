@@ -13,7 +13,7 @@ from syncline.operators import commands
 from syncline.operators.clients import Connect, Courier
 from syncline.operators.commands import BY_ID, CREATE, OPERATIONS, REVISE, UPDATE, UPSERT, passed
 from syncline.operators.conditions import Condition, all_of, any_of, equals, like, select_records
-from syncline.operators.delivery import WAVE_SIZE, deliver
+from syncline.operators.delivery import WAVE_SIZE, deliver, with_record_keys
 from syncline.operators.invoke import Operations
 from syncline.operators.joins import union_all
 from syncline.operators.records import IdIssuer, as_records, explode_fields, filled_fields
@@ -135,6 +135,7 @@ def remote_command_delivery(
     out_dir: str | None = None,
     *,
     connect: Connect | None = None,
+    is_mirrored: bool = False,
     replica_commands_dir: str | None = None,
     connections: int | None = None,
     wave_size: int = WAVE_SIZE,
@@ -146,9 +147,15 @@ def remote_command_delivery(
     Without ``connect`` this is a preview that sends and stores nothing. Run again with the same
     ``out_dir``, the job sends only the commands that have no response yet. With ``replica_commands_dir``
     it sends the output of that job instead of the table of write commands.
+
+    Set ``is_mirrored`` if ``target_records`` holds what the service has now. Only commands that can affect
+    each other then wait for each other, instead of all those of a module with upserts.
     """
     if replica_commands_dir is None:
         waiting = read_table(spark, data_dir, "write_commands")
+        if is_mirrored:
+            mirror = read_table(spark, data_dir, "target_records")
+            waiting = with_record_keys(waiting, mirror, Catalog.load(spark, data_dir))
     else:
         waiting = as_write_commands(spark.read.parquet(f"{replica_commands_dir}/commands"))
     courier = connect and Courier(connect, connections, attempts, pause_seconds)

@@ -144,6 +144,22 @@ def test_after_a_preview_all_is_sent_and_no_delete_overtakes_an_upsert(spark, da
     assert [(call["command_id"], call["user_id"]) for call in service.calls()] == [(str(n), "19x2") for n in range(12)]
 
 
+def test_with_a_mirror_a_failure_holds_back_only_what_it_could_affect(spark, dataset, out, service):
+    commands = [
+        command(0, "upsert", search_on="phone", phone="1", email="moved"),
+        command(1, "delete", record_id="12x1"),
+        command(2, "upsert", search_on="email", email="moved"),
+        command(3, "upsert", search_on="phone", phone="2"),
+        command(4, "delete", record_id="12x2"),
+        command(5, "create", phone="1"),
+        command(6, "create", phone="3"),
+    ]
+    data = dataset(write_commands=commands, target_records=[record("12x1", phone="1"), record("12x2", phone="2")])
+    rows = run_job(spark, "remote_command_delivery", data, out, is_mirrored=True, **service.client(["0"])).rows
+    assert sorted(row.command_no for row in rows if row.failure == "held_back") == [1, 2, 5]
+    assert [call["command_id"] for call in service.calls() if call["operation"] != "create"] == ["3", "4"]
+
+
 def test_replica_commands_are_delivered_in_a_lane_per_record(spark, dataset, tmp_path, out, service):
     changes = [change(n, "update" if n < 2 else "delete", f"12x{n % 2}") for n in range(4)]
     data = dataset(change_messages=changes, target_records=[record(f"12x10{n}", cf_1163=f"12x{n}") for n in range(2)])
