@@ -87,27 +87,25 @@ def revise_in_order(revises: DataFrame, records: DataFrame, catalog: Catalog) ->
     """Each revise that finds its record, with the record's fields just ``before`` and ``after`` it.
 
     ``at`` is the revise's position and ``closes`` that of the record's next one. The n-th storable
-    field of every module shares one running column, so all fields are tracked in a single pass.
+    field of every module shares one running column, so all fields are tracked in a single pass. The stored
+    record leads its revises there and is carried along like a field, so a hot record needs no join.
     """
     names = catalog.storable_fields()
     slots = range(max((len(module.storable_fields) for module in catalog), default=0))
-    sent = F.transform(names, lambda name: F.col("fields")[name])
-    columns, revises = revises.columns, stage(revises.withColumn("sent", sent))
+    named = as_records(records).join(revises.select(*RECORD_NAME).distinct(), list(RECORD_NAME), "left_semi")
+    firsts = first_per_key(named, RECORD_NAME, ["record_no"], ["created_at", "origin", "record_json"])
+    start = F.struct("record_no", "created_at", "origin", "stored").alias("start")
+    starts = with_objects(firsts, stored="record_json").select(*RECORD_NAME, start)
+    sent = revises.withColumn("sent", F.transform(names, lambda name: F.col("fields")[name]))
+
     sent_before = {f"slot_{slot}": last_before(F.get("sent", slot)) for slot in slots}
-    running = Timeline.of(revises, RECORD_NAME, ["at"]).with_running(closes=following("at"), **sent_before)
+    timeline = Timeline.staged(union_all(sent, starts), RECORD_NAME, ["at"])
+    running = timeline.with_running(closes=following("at"), base=last_before("start"), **sent_before).rows
     values = F.slice(F.array(*sent_before).cast("array<variant>"), 1, F.size(names))
     earlier = F.map_filter(F.map_from_arrays(names, values), lambda _, value: value.isNotNull())
-    tracked = running.rows.select(*columns, "closes", earlier.alias("earlier"))
-
-    named = as_records(records).join(revises.select(*RECORD_NAME).distinct(), list(RECORD_NAME), "left_semi")
-    stored = first_per_key(named, RECORD_NAME, ["record_no"], ["created_at", "origin", "record_json"])
-    stored = with_objects(stored, stored="record_json").drop("record_json")
-    return (
-        skew_join(tracked, stored, RECORD_NAME, "inner")
-        .withColumn("before", overlay(fields_of("stored"), "earlier"))
-        .withColumn("after", overlay("before", "fields"))
-        .drop("stored", "earlier", "fields")
-    )
+    before = overlay(fields_of("base.stored"), earlier).alias("before")
+    tracked = running.where(F.col("base").isNotNull()).select(*revises.columns, "closes", "base.*", before)
+    return tracked.withColumn("after", overlay("before", "fields")).drop("stored", "fields")
 
 
 def serve_requests(

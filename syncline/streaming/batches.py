@@ -2,9 +2,12 @@
 
 import json
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +39,14 @@ def start_batches(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def write_together(*writes: Callable[[], object]) -> None:
+    """Run writes that do not depend on each other at the same time, since one small write leaves most cores idle."""
+    in_job_group = [inheritable_thread_target(SparkSession.active())(write) for write in writes]
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for running in [pool.submit(copy_context().run, write) for write in in_job_group]:
+            running.result()
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write a batch's share of a side output, replacing that of a failed attempt."""
     overwriting(rows).parquet(f"{path}/batch={batch_id}")

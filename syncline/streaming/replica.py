@@ -19,7 +19,7 @@ from syncline.plans.repair import load_position, read_backfilled, run_backfill
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table, stream_table
 from syncline.sources.topics import KafkaTopics, RecordFolder, TopicFolder, subscribe
-from syncline.streaming.batches import pin_settings, start_batches, write_batch
+from syncline.streaming.batches import pin_settings, start_batches, write_batch, write_together
 from syncline.streaming.capture import SYNC_MESSAGE_SCHEMA, SYNC_ORDER, start_capture, sync_publish
 from syncline.workspace import cache, fresh_folder, stage
 
@@ -58,17 +58,20 @@ def start_replica(
 
     def merge(decoded: DataFrame, batch_id: int) -> None:
         net, quarantined = condense(cache(decoded), order)
-        write_batch(quarantined, f"{out_dir}/quarantine", batch_id)
-
         matched = stage(replica.match_replica(net, table.read(batch_id, matching=net.select(*RECORD_KEY))))
-        write_batch(matched.where(F.col("copies") > 1).select(*RECORD_KEY, "copies"), f"{out_dir}/conflicts", batch_id)
+        conflicts = matched.where(F.col("copies") > 1).select(*RECORD_KEY, "copies")
 
-        updates = replica.update_times(decoded, order)
-        history.commit(batch_id, updates)
-        if not replica.late_deletes(matched).isEmpty():
+        updates = new_updates = replica.update_times(decoded, order)
+        if not (history.is_empty(batch_id) or replica.late_deletes(matched).isEmpty()):
             updates = updates.unionByName(history.read(batch_id, matching=replica.late_deletes(matched)))
         issuer = IdIssuer.after_mark(table.highest_mark(batch_id), catalog)
-        table.commit(batch_id, replica.merge_replica(matched, updates, order, user, issuer), F.col("is_removed"))
+        merged = replica.merge_replica(matched, updates, order, user, issuer)
+        write_together(
+            lambda: table.commit(batch_id, merged, F.col("is_removed")),
+            lambda: history.commit(batch_id, new_updates),
+            lambda: write_batch(quarantined, f"{out_dir}/quarantine", batch_id),
+            lambda: write_batch(conflicts, f"{out_dir}/conflicts", batch_id),
+        )
 
     return start_batches(decode_changes(subscribe(messages, [topic]), catalog), merge, f"{out_dir}/checkpoint", period)
 

@@ -19,8 +19,8 @@ from syncline.routing import DEFAULT_ROUTING, Routing
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table, stream_table
 from syncline.sources.topics import Publisher, open_topics, subscribe
-from syncline.streaming.batches import DeliveredOffsets, pin_settings, start_batches
-from syncline.workspace import cache, fresh_folder, stage
+from syncline.streaming.batches import DeliveredOffsets, pin_settings, start_batches, write_together
+from syncline.workspace import fresh_folder, stage
 
 _REPLY_SCHEMA = (
     "request_topic string, request_partition int, request_offset bigint, topic string, record_ref string,"
@@ -62,9 +62,10 @@ def start_request_service(
         requests = stage(validate_requests(route_requests(fresh, routing), catalog))
         issuer = IdIssuer.after_mark(table.highest_mark(batch_id), catalog)
         served = serve_requests(requests, read_records, issuer, routing, rules)
+        writes = [lambda: publisher.publish(served.replies, REPLY_IDENTITY, batch_id)]
         if served.changed_records is not None:
-            table.commit(batch_id, _shown(served.changed_records))
-        publisher.publish(served.replies, REPLY_IDENTITY, batch_id)
+            writes.append(lambda: table.commit(batch_id, _shown(served.changed_records)))
+        write_together(*writes)
 
     return start_batches(subscribe(messages, routing.request_topics), serve, f"{out_dir}/checkpoint", period)
 

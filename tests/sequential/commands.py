@@ -6,7 +6,6 @@ from typing import NamedTuple
 from tests.sequential.values import (
     as_object,
     by,
-    compact,
     field,
     fields,
     filled_fields,
