@@ -20,6 +20,8 @@ _WHITE_SPACE = " \t\r\n"
 ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
 _SYNTAX_ONLY = "array<string>", _STRICT
+# The quick parser's lowest limit is that on the digits of a number.
+_WITHIN_ALL_LIMITS = 1_000
 # A variant holds 128 MiB and takes at most four times the bytes of its text.
 _SURE_TO_FIT = 32 << 20
 
@@ -46,20 +48,32 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def with_json(rows: DataFrame, **texts: ColumnOrName) -> DataFrame:
     """Add each text, parsed, as a variant column; unreadable text gives null.
 
-    Spark's parser stops after the first value and ignores what follows. So a text is parsed as
-    ``[text, hash(text)]``, where the hash comes out as the second element only if the text was exactly
-    one value. Well-formed text that is too large for a variant stops the job instead of passing as unreadable.
+    Spark's parser stops after the first value and ignores what follows. Nothing can follow an object
+    whose only closing brace is its last character. Any other text is parsed as ``[text, hash(text)]``,
+    where the hash comes out as the second element only if the text was exactly one value.
+
+    That parser also refuses very long strings and numbers, so a long text that it refuses gets a second,
+    slower reading without those limits. One that is well formed but too large for a variant stops the job.
     """
     sources, steps, values = {}, {}, {}
     for name, source in texts.items():
-        text, parsed = f"_{name}_text", f"_{name}_parsed"
-        seal = F.xxhash64(text).cast("string")
-        sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-        sources[text], steps[parsed] = as_column(source), F.from_json(sealed, "array<variant>", _STRICT)
+        text, is_flat, parsed = f"_{name}_text", f"_{name}_is_flat", f"_{name}_parsed"
+        sources[text] = as_column(source)
+
+        first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1
+        seal = F.xxhash64(text)
+        sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+        steps[is_flat] = F.col(text).startswith("{") & (first_brace == F.octet_length(text))
+        steps[parsed] = F.try_parse_json(F.when(steps[is_flat], F.col(text)).otherwise(sealed))
 
+        reread = F.from_json(sealed, "array<variant>", _STRICT)
         is_oversized = (F.octet_length(text) > _SURE_TO_FIT) & (F.array_size(F.from_json(sealed, *_SYNTAX_ONLY)) == 2)
-        values[name] = F.when(text_of(F.get(parsed, 1)) == seal, F.get(parsed, 0)).when(
-            is_oversized, F.raise_error("a JSON text is too large for a Spark variant")
+        values[name] = (
+            F.when(F.col(is_flat) & F.col(parsed).isNotNull(), F.col(parsed))
+            .when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, F.try_variant_get(parsed, "$[0]", "variant"))
+            .when(F.octet_length(text) <= _WITHIN_ALL_LIMITS, None)
+            .when(F.get(reread, 1).try_cast("bigint") == seal, F.get(reread, 0))
+            .when(is_oversized, F.raise_error("a JSON text is too large for a Spark variant"))
         )
     return with_computed(rows.withColumns(sources).withColumns(steps), **values).drop(*sources, *steps)
 

@@ -45,17 +45,21 @@ SCHEMAS = {
     "outbox_messages": "message_no bigint, topic string, msg_key string, msg_value string",
 }
 
+# Set this for tables that come as a few files which Spark cannot split: their rows are then dealt out to that
+# many tasks before any JSON is parsed. It costs a shuffle, and is off by default.
+INPUT_TASKS_SETTING = "spark.syncline.inputTasks"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _dealt_out(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream: each file that appears in it is delivered once."""
     reader = stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     # The file source refuses the path of a single file but accepts a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _dealt_out(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), name)
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -95,3 +99,11 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
 def read_committed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of those subfolders of ``path`` whose write ran to its end."""
     return read_folders(spark, folders.committed_children(spark, path), schema)
+
+
+def _dealt_out(rows: DataFrame, name: str) -> DataFrame:
+    tasks = int(rows.sparkSession.conf.get(INPUT_TASKS_SETTING, "0"))
+    if not tasks or name == "module_settings":
+        return rows
+    # Copies of a message then share a task, so dropping them needs no further shuffle.
+    return rows.repartition(tasks, "offset_no" if "offset_no" in rows.columns else rows.columns[0])

@@ -54,10 +54,11 @@ def test_a_response_with_a_huge_string_is_published(spark, dataset, out):
 
 def test_well_formed_text_that_no_variant_can_hold_is_an_error(spark, monkeypatch):
     # A repeated member, made up for the test, fails in the variant builder just as an oversized text does.
-    monkeypatch.setattr(json_values, "_SURE_TO_FIT", 10)
-    assert evaluate(spark, ['{"a":"long but cut off'], F.col("value").isNull()) == [True]
+    monkeypatch.setattr(json_values, "_SURE_TO_FIT", 2_000)
+    cut_off = '{"a":"' + "long" * 1_000
+    assert evaluate(spark, [cut_off, cut_off + '"} x'], F.col("value").isNull()) == [True, True]
     with pytest.raises(Exception, match="too large for a Spark variant"):
-        evaluate(spark, ['{"a":1,"a":22222}'], F.col("value").isNull())
+        evaluate(spark, [cut_off + '","a":2}'], F.col("value").isNull())
 
 
 def test_texts_and_types_of_members(spark):

@@ -24,7 +24,7 @@ from syncline.operators.timelines import (
 )
 from syncline.plans.monitoring import changed_records_estimate
 from syncline.plans.replication import read_changes
-from syncline.sources.tables import read_table
+from syncline.sources.tables import INPUT_TASKS_SETTING, read_table
 from tests.rows import command, index_operation, record, request
 from tests.support import assert_sequential, read_output, rows_of, run_job
 
@@ -200,9 +200,15 @@ def test_capture_pushes_its_time_bounds_down_and_never_shuffles(spark, sample, c
     assert "Exchange" not in plan
 
 
+def test_input_is_dealt_out_only_on_request(spark, sample, configure):
+    assert "Exchange" not in plan_of(read_table(spark, sample.path, "change_messages"))
+    configure(INPUT_TASKS_SETTING, 3)
+    assert read_table(spark, sample.path, "change_messages").select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_each_key_and_value_is_parsed_once_in_the_jvm(spark, sample):
     plan = plan_of(read_changes(spark, sample.path, Catalog.load(spark, sample.path), "first_topic"))
-    assert plan.count("from_json(ArrayType(VariantType") == 2
+    assert plan.count("parseJson") == 2
     assert "EqualTo(topic,first_topic)" in plan and "Python" not in plan
 
 
