@@ -18,6 +18,7 @@ import hashlib
 import json
 import math
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -109,21 +110,19 @@ def write_tokens(
     last, and equal ids in the order of their texts' hashes. Every row is written, repeated or not. An
     empty table gives an empty store. Other columns are ignored.
     """
-    spark, encoder = docs.sparkSession, IdEncoder(vocabulary)
+    spark = docs.sparkSession
     if folders.exists(spark, f"{path}/manifest.json"):
         raise FileExistsError(f"{path} already holds a token store")
-    if not 0 <= end_id <= np.iinfo(encoder.dtype).max:
-        raise ValueError(f"the end id {end_id} does not fit the vocabulary's ids")
 
     texts = docs.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
     is_short = F.octet_length("text") <= max_sample_doc_bytes
     total_bytes, n_short = texts.agg(F.sum(F.octet_length("text")), F.count_if(is_short)).first()
-    sample = hash_sample(texts.where(is_short), sample_docs, n_short).orderBy(F.xxhash64("text")).take(sample_docs)
-    examples = _serialize(encoder, pa.array([row.text for row in sample], pa.string()), end_id)
-    dictionary = _train_dictionary(examples, dictionary_bytes)
+    sample = hash_sample(texts.where(is_short), sample_docs, n_short).orderBy(F.xxhash64("text")).limit(sample_docs)
+    train = partial(_train_dictionary, vocabulary, end_id, dictionary_bytes)
+    ((id_type, dictionary),) = sample.repartition(1).mapInArrow(train, "id_type string, dictionary binary").collect()
 
     digests = (hashlib.sha256(content).hexdigest() for content in (vocabulary.content, dictionary))
-    manifest = Manifest(f"data-{uuid.uuid4().hex}", encoder.dtype.str, end_id, vocabulary.name, *digests)
+    manifest = Manifest(f"data-{uuid.uuid4().hex}", id_type, end_id, vocabulary.name, *digests)
     root, data = folders.qualified(spark, path), f"{path}/{manifest.data}"
     _write(f"{root}/{manifest.data}/dictionary", dictionary)
 
@@ -145,12 +144,19 @@ def _serialize(encoder: IdEncoder, texts: pa.Array, end_id: int) -> list[bytes]:
     return cut_binary(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))).to_pylist()
 
 
-def _train_dictionary(examples: list[bytes], size: int) -> bytes:
+def _train_dictionary(
+    vocabulary: Vocabulary, end_id: int, size: int, sample: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    encoder = IdEncoder(vocabulary)
+    if not 0 <= end_id <= np.iinfo(encoder.dtype).max:
+        raise ValueError(f"the end id {end_id} does not fit the vocabulary's ids")
+    examples = sorted((ids for rows in sample for ids in _serialize(encoder, rows["text"], end_id)), key=zlib.crc32)
     try:
-        return zstandard.train_dictionary(size, examples, k=200, d=6).as_bytes()
+        dictionary = zstandard.train_dictionary(size, examples, k=200, d=6).as_bytes()
     except zstandard.ZstdError:
         # Too little to train on; zstandard also takes plain content as a dictionary.
-        return (_MAGIC + b"".join(examples))[:size]
+        dictionary = (_MAGIC + b"".join(examples))[:size]
+    yield pa.record_batch({"id_type": [encoder.dtype.str], "dictionary": [dictionary]})
 
 
 def _write_shard(
