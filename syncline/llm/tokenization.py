@@ -2,9 +2,12 @@
 
 import base64
 import os
-from collections.abc import Callable
+import re
+import string
+import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -13,15 +16,18 @@ import regex
 import tiktoken
 import tokenizers
 
-from syncline.llm.batches import Words, flat_bytes, offsets_of
+from syncline.llm.batches import Words, cut_binary, flat_bytes, offsets_of
 
 # How the public byte-level vocabularies split a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPACING_PROBE = " Of the  New\tYork's\n\n1 000 , e ́ \r\n'll\x0b-\x0cΣ Α end. "
+# A plain word is ASCII letters and at most one closing mark.
+_PLAIN_WORD, _MARKS = re.compile("([A-Za-z]+)([.,]?)"), ["", ".", ","]
+_PLAIN_PROBES = ["a", "The,", "unbelievable.", "McDONALD", string.ascii_letters]
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-_MAX_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 4_096
+_MAX_REMEMBERED_WORDS = 800_000
+_WORDS_PER_CALL = 256
 
 # Gives the first character of each token of a text, and the character after its last.
 SpanEncoder = Callable[[str], tuple[np.ndarray, np.ndarray]]
@@ -94,6 +100,8 @@ class IdEncoder:
         self._remembered: dict[str, bytes] = {}
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self.is_wordwise = self._encode([_SPACING_PROBE]) == [b"".join(self._encode(_SPACING_PROBE.split()))]
+        self._merge, self._marks = self._tokenizer.model.tokenize, dict(zip(_MARKS, self._encode(_MARKS)))
+        self._takes_plain_words = [*map(self._encode_plain, _PLAIN_PROBES)] == self._encode(_PLAIN_PROBES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets between the texts."""
@@ -106,16 +114,38 @@ class IdEncoder:
         distinct = encoded.dictionary.view(pa.string()).to_numpy(zero_copy_only=False)
         packed = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
         is_new = np.equal(packed, None)
-        packed[is_new] = np.fromiter(self._encode(distinct[is_new].tolist()), object)
-        room = _MAX_REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update(islice(zip(distinct[is_new], packed[is_new]), room))
+        new = distinct[is_new].tolist()
+        packed[is_new] = np.fromiter(self._encode_new(new), object)
+        self._remembered.update(islice(zip(new, packed[is_new]), _MAX_REMEMBERED_WORDS - len(self._remembered)))
         data, offsets = flat_bytes(pa.array(packed, pa.binary()).take(encoded.indices))
         return data.view(self.dtype), offsets[words.word_offsets] // self.dtype.itemsize
 
+    def _encode_new(self, words: list[str]) -> Iterator[bytes]:
+        plain = [self._takes_plain_words and self._encode_plain(word) for word in words]
+        rest = [word for word, ids in zip(words, plain) if not ids]
+        calls = (rest[first : first + _WORDS_PER_CALL] for first in range(0, len(rest), _WORDS_PER_CALL))
+        others = chain.from_iterable(map(self._encode_words, calls))
+        return (ids or next(others) for ids in plain)
+
+    def _encode_plain(self, word: str) -> bytes | None:
+        """Hand a plain word straight to the model, for a tokenizer that only lower-cases it and splits its mark off."""
+        found = _PLAIN_WORD.fullmatch(word)
+        if found is None:
+            return None
+        ids = [token.id for token in self._merge(found[1].lower())]
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids) + self._marks[found[2]]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode the words as one text, which is cheaper, and part the ids if the tokens' spans frame each word."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts, ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2).T
+        places = offsets_of([len(word) + 1 for word in words])
+        cuts = np.searchsorted(starts, places)
+        frames = [places[:-1], places[1:] - 1]
+        if np.diff(cuts).all() and np.array_equal([starts[cuts[:-1]], ends[cuts[1:] - 1]], frames):
+            return cut_binary(np.array(encoding.ids, self.dtype), cuts).to_numpy(zero_copy_only=False).tolist()
+        return self._encode(words)
+
     def _encode(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[first : first + _WORDS_PER_CALL] for first in range(0, len(texts), _WORDS_PER_CALL))
-        return [
-            np.array(encoding.ids, self.dtype).tobytes()
-            for call in calls
-            for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
-        ]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]

@@ -43,7 +43,7 @@ def test_round_trip(spark, tmp_path, name):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*" \n\x0b'́ Σ.1", "'s", "<|endoftext|>"]) | st.text()).map("".join)))
+@given(st.lists(st.lists(st.sampled_from([*" \n\x0b'́ Σ.,1", "'s", "Ab", "<|endoftext|>"]) | st.text()).map("".join)))
 def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
