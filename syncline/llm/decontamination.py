@@ -52,8 +52,8 @@ def find_contamination(
     Returns the best window, the earliest on a tie, per document and item: ``doc_id``, ``text_hash``,
     ``item_id``, ``first_word`` (from zero), ``n_words``, ``distance`` and ``similarity``.
 
-    An item shorter than a shingle must occur word for word. Null and wordless texts match nothing, nor
-    does a text shorter than the item. Texts of any length are read whole. Null ids are reported as
+    An item shorter than a shingle must occur word for word. A text shorter than an item is one window.
+    Null and wordless texts match nothing. Texts of any length are read whole. Null ids are reported as
     null. Repeated rows on either side count once. An empty table on either side gives an empty result.
     Other columns are ignored.
     """
@@ -70,11 +70,12 @@ def find_contamination(
         candidates.join(stretches.drop("fingerprints").withColumn("stretch", F.struct(*_STRETCH)), "stretch")
         .join(lookup_side(passages.select("passage", "weights"), F.size("weights")), "passage")
         .select(*_STRETCH, "passage", "shingles", "weights", F.inline("near"))
+        .withColumn("n_words", F.least("size", F.size("shingles")) + F.col("width") - 1)
         .withColumn("similarity", _similarity(F.col("weights"), _counts(window)))
     )
     best = F.struct((-F.col("similarity")).alias("loss"), (F.col("first_word") + F.col("step")).alias("at"), "distance")
     return (
-        verified.groupBy(*IDENTITY, *_SHAPE, "passage")
+        verified.groupBy(*IDENTITY, "passage", "n_words")
         .agg(F.min(best).alias("best"))
         .where(-F.col("best.loss") >= min_similarity)
         .join(lookup_side(items.select("passage", "item_id")), "passage")
@@ -82,7 +83,7 @@ def find_contamination(
             *IDENTITY,
             "item_id",
             F.col("best.at").alias("first_word"),
-            (F.col("size") + F.col("width") - 1).alias("n_words"),
+            "n_words",
             "best.distance",
             (-F.col("best.loss")).alias("similarity"),
         )
@@ -171,7 +172,7 @@ def _bloom_filter(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _fingerprint_stretches(texts: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The shingles of each stretch, and the fingerprint of each window in it."""
+    """The shingles of each stretch, and the fingerprint of each window in it. Only a whole text may fall short."""
 
     def cut(words: Column, starts: Column) -> Column:
         n_words = starts["last_start"] - starts["first_word"] + starts["size"] + starts["width"] - 1
@@ -182,9 +183,9 @@ def _fingerprint_stretches(texts: DataFrame, ranges: DataFrame) -> DataFrame:
     return (
         fetched.select("doc_id", text_hash(), "text", "ranges")
         .select(*IDENTITY, F.inline(cuts))
-        .where(F.size("words") >= F.col("size") + F.col("width") - 1)
+        .where((F.size("words") >= F.col("size") + F.col("width") - 1) | (F.col("first_word") == 0))
         .select(*_STRETCH, _shingles(F.col("words"), F.col("width")).alias("shingles"))
-        .withColumn("fingerprints", _sliding_simhash(F.col("shingles"), F.col("size")))
+        .withColumn("fingerprints", _sliding_simhash(F.col("shingles"), F.least("size", F.size("shingles"))))
     )
 
 

@@ -112,7 +112,8 @@ def contamination(docs, items, shingle_words=5, min_similarity=0.8, max_distance
         vocabulary = set(sequence)
         for item_id, passage in {(item_id, plain(text)) for item_id, text in items if vocabulary & set(plain(text))}:
             wanted, found = Counter(shingles(passage)), []
-            for start, window in enumerate(windows(sequence, len(passage))):
+            n_words = min(len(passage), len(sequence))
+            for start, window in enumerate(windows(sequence, n_words)):
                 own = Counter(shingles(window))
                 similarity = round(weight(own & wanted) / (weight(wanted) + (own - wanted).total()), 9)
                 if similarity >= min_similarity:
@@ -120,7 +121,7 @@ def contamination(docs, items, shingle_words=5, min_similarity=0.8, max_distance
                     found += [(-similarity, start, distance)] if distance <= max_distance else []
             if found:
                 loss, start, distance = min(found)
-                matches.append((doc_id, item_id, start, len(passage), distance, -loss))
+                matches.append((doc_id, item_id, start, n_words, distance, -loss))
     return matches
 
 

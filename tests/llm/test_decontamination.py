@@ -29,6 +29,7 @@ def corpus():
     chance, texts = random.Random(3), [f"{INSTRUCTION} {prose('answer', 9)}", "tock tick " * 30]
     for _, item in ITEMS[:-2]:
         texts += [item, f"{prose(item, chance.randrange(70))} ({item.upper().replace(' ', ' | ')}) {item}"]
+        texts += [" ".join(item.split()[first:end]) for first, end in ((1, None), (0, -2), (4, -7), (0, 20))]
         for _ in range(4):
             words, place = item.split(), chance.choice([0, 1, chance.randrange(len(item.split()))])
             words[place : place + chance.randrange(3)] = ["edit"] * chance.randrange(3)
@@ -57,6 +58,13 @@ def test_only_contaminated_rows_go(spark, either_join):
     assert bag(drop_contaminated(documents(spark, clean + leaks * 2), benchmark(spark))) == bag(clean)
 
 
+def test_a_text_that_is_most_of_an_item_matches_it(spark):
+    words = question(59, 59).split()
+    docs = documents(spark, [(n_words, " ".join(words[:n_words])) for n_words in (58, 48, 47, 4)])
+    found = find_contamination(docs, benchmark(spark)).select("doc_id", "item_id", "n_words", "similarity")
+    assert bag(found) == bag([(58, 59, 58, round(54 / 55, 9)), (48, 59, 48, 0.8)])
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert find_contamination(documents(spark, odd_rows()), benchmark(spark, [])).isEmpty()
 
