@@ -27,12 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from syncline.llm.batches import Words, cut_binary, flat_bytes, hash_strings, offsets_of, run_bounds, scramble
-from syncline.llm.columns import bundle, unbundle
+from syncline.llm.columns import bundle, unbundle, word_count
+from syncline.llm.joins import IDENTITY, join_findings, lookup_side, text_hash
+from syncline.operators.joins import union_all
+from syncline.workspace import stage
 
 _MESSAGES = "receiver int, sender int, is_settled boolean, payload binary"
 _SUSPECT = np.dtype([("high", "<u8"), ("low", "<u8"), ("start", "<u4")])
 _ROLLING_BASE = 0x9E3779B97F4A7C15
 _ROW_BYTES = 64
+_LEADING_SPACE = r"\A[\x20\x09-\x0D]*"
 _HALF = np.uint64(32)
 
 
@@ -58,16 +62,41 @@ def remove_repeated_passages(
     handled in one piece. Every row is a document whatever its id, so repeated rows repeat each other.
     An empty table gives an empty one. Other columns are passed on, unless named like a result.
     """
-    rows = bundle(docs)
-    total_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
-    steps = _Steps(window_words, math.ceil(total_bytes / part_bytes), sketch_depth, counters_per_window)
+    rows, size = bundle(docs), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES
+    census = stage(rows.groupBy("doc_id", text_hash()).agg(F.max(size).alias("size"), F.count("*").alias("copies")))
+    is_repeated = F.col("copies") > 1
+    total_bytes, n_repeated = census.agg(F.sum("size"), F.count_if(is_repeated)).first()
+    steps = _Steps(window_words, math.ceil((total_bytes or 1) / part_bytes), sketch_depth, counters_per_window)
+    cut = _cut_with_stand_ins(rows, census.where(is_repeated), steps) if n_repeated else _cut_in_parts(rows, steps)
+    return unbundle(cut, docs, "n_words", "n_removed")
+
+
+def _cut_with_stand_ins(rows: DataFrame, repeated: DataFrame, steps: "_Steps") -> DataFrame:
+    """Rows equal in id and text would all fall into one part, so one of them goes there in the name of all.
+
+    It is needed only for what it repeats in other documents: every window of a repeated row is repeated.
+    """
+    repeated = lookup_side(repeated.select(*IDENTITY))
+    copies, singles = (join_findings(rows, repeated, how) for how in ("left_semi", "left_anti"))
+    stand_ins = copies.dropDuplicates(["doc_id", "text"]).withColumn("is_stand_in", F.lit(True))
+    cut = _cut_in_parts(union_all(singles, stand_ins), steps).where(F.col("is_stand_in").isNull()).drop("is_stand_in")
+
+    has_window = F.col("n_words") >= steps.window_words
+    emptied = {
+        "text": F.when(has_window, F.regexp_extract("text", _LEADING_SPACE, 0)).otherwise(F.col("text")),
+        "n_removed": F.when(has_window, F.col("n_words")).otherwise(0),
+    }
+    return cut.unionByName(copies.withColumn("n_words", word_count(F.col("text"))).withColumns(emptied))
+
+
+def _cut_in_parts(rows: DataFrame, steps: "_Steps") -> DataFrame:
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps.n_parts)).cast("int")
     parts = rows.withColumn("part", part).groupBy("part")
     schema = StructType([*rows.schema, *StructType.fromDDL("n_words bigint, n_removed bigint")])
 
     estimates = _in_shards(_per_group(parts, steps.sketch), steps.merge_sketches)
     repeats = _in_shards(_in_parts(parts, estimates, steps.digest_suspects, _MESSAGES), steps.group_suspects)
-    return unbundle(_in_parts(parts, repeats, steps.cut, schema), docs, "n_words", "n_removed")
+    return _in_parts(parts, repeats, steps.cut, schema)
 
 
 def _per_group(groups: GroupedData, step: Callable[[pa.Table], pa.Table]) -> DataFrame:

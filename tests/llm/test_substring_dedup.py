@@ -42,6 +42,19 @@ def test_what_stays_keeps_its_layout(spark):
     assert dict(result.collect()) == {0: " Title\n\nThe  end\n", 1: "", 2: None, 3: "b c"}
 
 
+def test_a_row_with_very_many_copies_fills_no_part(spark, either_join, monkeypatch):
+    def in_order(part):
+        assert len(part) < 100
+        return part.sort_by("text")
+
+    monkeypatch.setattr(substring_dedup, "_in_order", in_order)
+    hot = [(7, "\n a b c d", "a"), (7, "\n a b c d", "b"), (None, "e f", "a"), (None, None, None)]
+    docs = documents(spark, hot * 500 + [(7, "x b c d y", "a"), (None, "e f g", "a")])
+    cut = [(7, "\n ", "a", 4, 4), (7, "\n ", "b", 4, 4), (None, "e f", "a", 2, 0), (None, None, None, 0, 0)]
+    expected = cut * 500 + [(7, "x y", "a", 5, 3), (None, "e f g", "a", 3, 0)]
+    assert bag(remove_repeated_passages(docs, window_words=3, part_bytes=2_000)) == bag(expected)
+
+
 def test_the_sketch_clears_most_windows_and_sends_a_hot_one_twice():
     texts = [prose(seed, 1_034) for seed in range(20)] + [prose("hot", 35)] * 5_000
     part = pa.table({"text": texts, "part": np.zeros(len(texts), np.int32)})
