@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.llm.columns import unused_name
+from syncline.workspace import stage
 
 # A table of more values than this is shuffled instead of broadcast.
 MAX_BROADCAST_SETTING = "spark.syncline.llm.maxBroadcastValues"
@@ -47,6 +48,11 @@ def salt(rows: DataFrame, *spread_by: Column | str) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(min(4 * partitions, _MAX_SALTS))).cast("smallint")
 
 
+def stage_salted(rows: DataFrame) -> DataFrame:
+    """Stage ``rows`` with a ``salt`` that parts even equal rows. Once written, it is the same for every reader."""
+    return stage(rows.withColumn("salt", salt(rows, F.monotonically_increasing_id())))
+
+
 def id_order(*ties: str) -> Column:
     """A struct that sorts documents by id, null last, and then by text hash and ``ties``."""
     return F.struct(F.col("doc_id").isNull().alias("lacks_id"), *IDENTITY, *ties)

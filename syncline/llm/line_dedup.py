@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.llm.columns import WORD, bundle, let, unbundle, up_to
-from syncline.llm.joins import IDENTITY, id_order, join_findings, lookup_side, salt, text_hash
+from syncline.llm.joins import IDENTITY, id_order, join_findings, lookup_side, stage_salted, text_hash
 from syncline.workspace import stage, staged_result
 
 _SPANS = "array<struct<first_line:int,end_line:int>>"
@@ -92,17 +92,16 @@ def _repeated_chunks(texts: DataFrame, rolling_lines: int, min_lines: int, keep_
     def spelled_chunks(lines: Column) -> Column:
         return F.transform("spans", lambda span: _chunk(span, _chunk_bytes(_lines_of(lines, span))))
 
-    hashed = stage(texts.select("doc_id", text_hash(), "text").select(*IDENTITY, _explode_lines(hashed_chunks)))
+    hashed = stage_salted(texts.select("doc_id", text_hash(), "text").select(*IDENTITY, _explode_lines(hashed_chunks)))
     suspects = lookup_side(stage(_spans_by_document(_recurring(hashed))), F.size("spans"))
     fetched = join_findings(texts, suspects, "inner").select("doc_id", text_hash(), "text", "spans")
-    repeated = _recurring(stage(fetched.select(*IDENTITY, _explode_lines(spelled_chunks))))
+    repeated = _recurring(stage_salted(fetched.select(*IDENTITY, _explode_lines(spelled_chunks))))
     return _spans_by_document(repeated.where(~F.col("is_first")) if keep_first else repeated)
 
 
-def _recurring(chunks: DataFrame) -> DataFrame:
+def _recurring(salted: DataFrame) -> DataFrame:
     """The chunks whose ``content`` stands in more than one place, marked ``is_first`` in the earliest."""
     place = id_order("span")
-    salted = chunks.withColumn("salt", salt(chunks, *IDENTITY, "span"))
     groups = (
         salted.groupBy("content")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.collect_set("salt").alias("salts"))

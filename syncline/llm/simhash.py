@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.llm.columns import bundle, unbundle
-from syncline.llm.joins import IDENTITY, id_order, join_findings, lookup_side, salt, text_hash
+from syncline.llm.joins import IDENTITY, id_order, join_findings, lookup_side, salt, stage_salted, text_hash
 from syncline.operators.graphs import connected_components
 from syncline.workspace import stage, staged_result
 
@@ -49,7 +49,7 @@ def near_duplicate_groups(
     each get the same result. An empty table gives an empty one. Other columns are ignored.
     """
     prints = docs.select("doc_id", text_hash(), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
-    prints = stage(prints).withColumn("salt", salt(docs, *IDENTITY))
+    prints = stage_salted(prints)
     distinct = stage(
         prints.groupBy("fingerprint").agg(
             F.min(id_order()).alias("first"), F.count("*").alias("group_size"), F.collect_set("salt").alias("salts")

@@ -128,7 +128,9 @@ def write_tokens(
 
     n_shards = max(math.ceil((total_bytes or 0) / shard_bytes), spark.sparkContext.defaultParallelism)
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    ordered = texts.repartitionByRange(min(n_shards, _MAX_SHARDS), *order).sortWithinPartitions(*order)
+    # Equal rows may go to different shards if they come from different partitions, which a retry does not change.
+    placed = texts.withColumn("origin", F.spark_partition_id())
+    ordered = placed.repartitionByRange(min(n_shards, _MAX_SHARDS), *order, "origin").sortWithinPartitions(*order)
     write_shard = partial(_write_shard, f"{root}/{manifest.data}", manifest, dictionary, vocabulary, level)
     ordered.mapInArrow(write_shard, _INDEX).write.parquet(f"{data}/index")
 

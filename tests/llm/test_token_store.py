@@ -42,6 +42,13 @@ def test_round_trip(spark, tmp_path, name):
     assert bag(TokenStore(spark, path).read()) == bag(expected_ids(rows, vocabulary, 7))
 
 
+def test_a_row_with_very_many_copies_is_spread_over_shards(spark, vocabulary, tmp_path):
+    rows = [(5, prose("hot", 8), "a")] * 900 + [(4, "before", "a"), (6, "after", "a")]
+    store = write_tokens(documents(spark, rows), str(tmp_path), vocabulary, 1, shard_bytes=10_000)
+    assert store.index().groupBy("file").count().agg(F.max("count")).first()[0] < 600
+    assert bag(store.read()) == bag(expected_ids(rows, vocabulary, 1))
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from([*" \n\x0b'́ Σ.,1", "'s", "Ab", "<|endoftext|>"]) | st.text()).map("".join)))
 def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
