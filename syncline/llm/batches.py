@@ -1,15 +1,29 @@
 """Arrow and numpy helpers for the code that runs inside tasks."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # Working arrays are several times the size of their text, so a task takes little of it at a time.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs inside the block send Python one slice at a time. Both sides hold several copies of a batch."""
+    previous = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, previous)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

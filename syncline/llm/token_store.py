@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from syncline.llm.batches import SLICE_BYTES, cut_binary, offsets_of, run_bounds, slices
+from syncline.llm.batches import SLICE_BYTES, cut_binary, offsets_of, run_bounds, slices, small_batches
 from syncline.llm.columns import hash_sample, readable_text
 from syncline.llm.joins import lookup_side
 from syncline.llm.tokenization import IdEncoder, Vocabulary
@@ -132,7 +132,8 @@ def write_tokens(
     placed = texts.withColumn("origin", F.spark_partition_id())
     ordered = placed.repartitionByRange(min(n_shards, _MAX_SHARDS), *order, "origin").sortWithinPartitions(*order)
     write_shard = partial(_write_shard, f"{root}/{manifest.data}", manifest, dictionary, vocabulary, level)
-    ordered.mapInArrow(write_shard, _INDEX).write.parquet(f"{data}/index")
+    with small_batches(spark):
+        ordered.mapInArrow(write_shard, _INDEX).write.parquet(f"{data}/index")
 
     totals = spark.read.schema(_INDEX).parquet(f"{data}/index").groupBy("shard").agg(F.sum("n_tokens").alias("own"))
     first_token = F.sum("own").over(Window.orderBy("shard")) - F.col("own")

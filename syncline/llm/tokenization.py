@@ -22,9 +22,10 @@ from syncline.llm.batches import Words, cut_binary, flat_bytes, offsets_of
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPACING_PROBE = " Of the  New\tYork's\n\n1 000 , e ́ \r\n'll\x0b-\x0cΣ Α end. "
-# A plain word is ASCII letters and at most one closing mark.
-_PLAIN_WORD, _MARKS = re.compile("([A-Za-z]+)([.,]?)"), ["", ".", ","]
-_PLAIN_PROBES = ["a", "The,", "unbelievable.", "McDONALD", string.ascii_letters]
+# A plain word is letters of ASCII or Latin-1, none of which a neighbour can change, and at most one closing mark.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD, _MARKS = re.compile(f"([{_PLAIN_LETTERS}]+)([.,]?)"), ["", ".", ","]
+_PLAIN_PROBES = ["a", "à", "The,", "unbelievable.", "Été,", "McDONALD", _PLAIN_LETTERS]
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _MAX_REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 256
@@ -101,6 +102,7 @@ class IdEncoder:
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self.is_wordwise = self._encode([_SPACING_PROBE]) == [b"".join(self._encode(_SPACING_PROBE.split()))]
         self._merge, self._marks = self._tokenizer.model.tokenize, dict(zip(_MARKS, self._encode(_MARKS)))
+        self._spelling = {ord(letter): self._spell(letter) for letter in _PLAIN_LETTERS}
         self._takes_plain_words = [*map(self._encode_plain, _PLAIN_PROBES)] == self._encode(_PLAIN_PROBES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -127,12 +129,18 @@ class IdEncoder:
         others = chain.from_iterable(map(self._encode_words, calls))
         return (ids or next(others) for ids in plain)
 
+    def _spell(self, letter: str) -> str:
+        """A letter as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
     def _encode_plain(self, word: str) -> bytes | None:
-        """Hand a plain word straight to the model, for a tokenizer that only lower-cases it and splits its mark off."""
+        """Hand a plain word straight to the model, for a tokenizer that only respells it and splits its mark off."""
         found = _PLAIN_WORD.fullmatch(word)
         if found is None:
             return None
-        ids = [token.id for token in self._merge(found[1].lower())]
+        ids = [token.id for token in self._merge(found[1].translate(self._spelling))]
         return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids) + self._marks[found[2]]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:

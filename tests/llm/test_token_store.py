@@ -59,6 +59,15 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
         assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@settings(deadline=None)
+@given(st.text(tokenization._PLAIN_LETTERS, min_size=1), st.sampled_from(tokenization._MARKS))
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(encoders, letters, mark):
+    encoder, tokenizer = encoders
+    expected = tokenizer.encode(letters + mark, add_special_tokens=False).ids
+    assert encoder._takes_plain_words
+    assert np.frombuffer(encoder._encode_plain(letters + mark), encoder.dtype).tolist() == expected
+
+
 def test_the_memory_of_words_is_bounded(vocabulary, monkeypatch):
     monkeypatch.setattr(tokenization, "_MAX_REMEMBERED_WORDS", 10)
     encoder, text = IdEncoder(vocabulary), prose(1, 200)
