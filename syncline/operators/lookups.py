@@ -4,23 +4,22 @@ A join on that ``OR`` would compare every get with every record. Instead each ge
 each record lists the texts it can be found by, and the two sides meet in one equi-join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncline.functions.json_values import ColumnOrName, constant, texts_of, with_computed, with_objects
+from syncline.functions.json_values import ColumnOrName, as_column
 from syncline.operators.joins import skew_join
 from syncline.operators.records import field_entries, in_modules, searched_fields
 from syncline.operators.timelines import match_spans
 
 # No valid get names the empty field, so it can stand for the record id.
-_BY_ID = ""
+BY_ID = ""
 _PROBE = ("module_name", "field_name", "text")
 
-_SLOTS_PER_GET = 16
-_MAX_SLOTS = 1 << 22
+# Gives a table with every stored record that matches one of the probes, or with all records for None.
+RecordReader = Callable[[DataFrame | None], DataFrame]
 
 
 def find_records(gets: DataFrame, records: DataFrame, identity: Sequence[str], *, dated: bool = False) -> DataFrame:
@@ -29,38 +28,16 @@ def find_records(gets: DataFrame, records: DataFrame, identity: Sequence[str], *
     With ``dated``, the record must also have been created at exactly the time that the get asks for.
     """
     when = ["created_at"] if dated else []
-    probes = _probes(gets.withColumnRenamed("asked_at", "created_at"), *identity, *when)
+    probes = get_probes(gets.withColumnRenamed("asked_at", "created_at"), *identity, *when)
     searched = _searched(gets)
     hits = skew_join(probes, _entries(records, searched, "record_no", *when), [*_PROBE, *when], "inner")
-    found = hits.select(*identity, "record_no", (F.col("field_name") == _BY_ID).alias("by_id"))
+    found = hits.select(*identity, "record_no", (F.col("field_name") == BY_ID).alias("by_id"))
     return skew_join(found, in_modules(records, list(searched)), ["record_no"], "inner")
 
 
-def may_be_found(records: DataFrame, gets: DataFrame, searched: Mapping[str, Sequence[str]], n_gets: int) -> DataFrame:
-    """The records that some get may find, and a few others, in one scan without a shuffle.
-
-    The gets' texts are hashed into a table of bounded size. Very many gets fill it, and all records pass.
-    """
-    n_slots = min(_SLOTS_PER_GET * (n_gets + 256), _MAX_SLOTS)
-
-    def slot(field_name: ColumnOrName, text: ColumnOrName) -> Column:
-        return F.pmod(F.xxhash64("module_name", field_name, text), F.lit(n_slots)).cast("int")
-
-    is_asked = np.zeros(n_slots, np.uint8)
-    is_asked[_probes(gets).select(slot("field_name", "text")).distinct().toArrow()[0].to_numpy()] = 1
-
-    def is_hit(field_name: Column) -> Column:
-        text = F.when(field_name == _BY_ID, F.col("record_id")).otherwise(F.col("texts")[field_name])
-        return F.substring(F.lit(is_asked.tobytes()), slot(field_name, text) + 1, 1) == F.lit(b"\x01")
-
-    names = F.array_append(constant(searched, "map<string,array<string>>")[F.col("module_name")], _BY_ID)
-    parsed = with_objects(in_modules(records, list(searched)), stored="record_json")
-    return with_computed(parsed, texts=texts_of("stored")).where(F.exists(names, is_hit)).select(*records.columns)
-
-
 def find_stored(gets: DataFrame, records: DataFrame, searched: Mapping[str, Sequence[str]]) -> DataFrame:
     """Like ``find_versions``, for records that do not change while the gets are served."""
-    probes = _probes(gets, "at", F.struct("asked_at").alias("when"))
+    probes = get_probes(gets, "at", F.struct("asked_at").alias("when"))
     times = F.array_distinct(F.array(F.lit(None), "created_at"))
     entries = _entries(records, searched, "record_no", "created_at").withColumn("asked_at", F.explode(times))
     hits = skew_join(probes, entries.withColumn("when", F.struct("asked_at")), [*_PROBE, "when"], "inner")
@@ -75,7 +52,7 @@ def find_versions(gets: DataFrame, versions: DataFrame, searched: Mapping[str, S
     """
     versions = in_modules(versions, list(searched)).withColumn("span", F.struct("record_no", "opens"))
     # The time asked for is part of the key. Wrapped in a struct, "no time" is a value like any other.
-    probes = _probes(gets, "at", F.struct("asked_at").alias("when"))
+    probes = get_probes(gets, "at", F.struct("asked_at").alias("when"))
     is_dated = F.col("when.asked_at").isNotNull()
     asked = probes.groupBy(*_PROBE).agg(F.bool_and(is_dated).alias("all_dated"), F.bool_or(is_dated).alias("any_dated"))
 
@@ -89,23 +66,29 @@ def find_versions(gets: DataFrame, versions: DataFrame, searched: Mapping[str, S
     return skew_join(hits, versions, ["span"], "inner").drop("span")
 
 
-def _searched(gets: DataFrame) -> dict[str, list[str]]:
-    return searched_fields(gets.select(F.col("table_name").alias("module_name"), "field_name"))
-
-
-def _probes(gets: DataFrame, *columns: ColumnOrName) -> DataFrame:
+def get_probes(gets: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """``columns``, ``module_name``, ``field_name`` and ``text`` for both ways in which each get can match."""
     return gets.select(
         *columns,
         F.col("table_name").alias("module_name"),
-        F.explode(F.array(F.lit(_BY_ID), "field_name")).alias("field_name"),
+        F.explode(F.array(F.lit(BY_ID), "field_name")).alias("field_name"),
         F.col("name_or_id").alias("text"),
     )
 
 
+def probes_for(rows: DataFrame, module: ColumnOrName, field_name: str, text: ColumnOrName) -> DataFrame:
+    """One probe per row, for the records of a module in which that field, or ``BY_ID`` the id, has that text."""
+    return rows.select(as_column(module), F.lit(field_name), as_column(text)).toDF(*_PROBE)
+
+
+def _searched(gets: DataFrame) -> dict[str, list[str]]:
+    return searched_fields(gets.select(F.col("table_name").alias("module_name"), "field_name"))
+
+
 def _entries(records: DataFrame, searched: Mapping[str, Sequence[str]], *columns: str) -> DataFrame:
     """The texts that find each record. A field that repeats the id is left out, so nothing matches twice."""
     by_id = in_modules(records, list(searched)).select(
-        *columns, "module_name", F.lit(_BY_ID).alias("field_name"), F.col("record_id").alias("text")
+        *columns, "module_name", F.lit(BY_ID).alias("field_name"), F.col("record_id").alias("text")
     )
     by_field = field_entries(records, searched, *columns, "record_id").where(F.col("text") != F.col("record_id"))
     return by_id.unionByName(by_field.drop("record_id"))

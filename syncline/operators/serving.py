@@ -3,6 +3,7 @@
 The functions take distinct requests as ``requests.validate_requests`` returns them.
 """
 
+import json
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -15,26 +16,21 @@ from syncline.functions.fields import json_with_id, keep, overlay
 from syncline.functions.json_values import fields_of, text_of, with_objects
 from syncline.functions.messages import LOG_ORDER, POSITION
 from syncline.operators.joins import first_per_key, skew_join, union_all
-from syncline.operators.lookups import find_stored, find_versions, may_be_found
+from syncline.operators.lookups import BY_ID, RecordReader, find_stored, find_versions, get_probes, probes_for
 from syncline.operators.merge import change_records, net_writes
 from syncline.operators.outbox import with_partition
-from syncline.operators.records import RECORD_COLUMNS, IdIssuer, as_records, record_ref
+from syncline.operators.records import RECORD_COLUMNS, RECORD_NAME, IdIssuer, as_records, record_ref
 from syncline.operators.requests import CREATE, GET, REVISE, is_kind, request_command, stamped_fields, valid_requests
 from syncline.operators.ticketing import Rule, judge_creates, with_barcodes
 from syncline.operators.timelines import Timeline, following, last_before
 from syncline.routing import Routing
-from syncline.workspace import stage
+from syncline.workspace import stage, stage_counted
 
 UNKNOWN_ID = "Unknown id"
 
 # The columns that tell one reply from another.
 REPLY_IDENTITY = ("request_topic", "request_partition", "request_offset", "topic", "record_ref")
 
-RECORD_NAME = ("module_name", "record_id")
-
-# Gives the stored records with the modules and ids of a table, or all of them for None.
-RecordReader = Callable[[DataFrame | None], DataFrame]
-
 
 class Written(NamedTuple):
     records: DataFrame
@@ -47,8 +43,12 @@ class Created(NamedTuple):
 
 
 class Served(NamedTuple):
+    """The final state of the changed records, if any, how many they are at most, and their stored state."""
+
     changed_records: DataFrame | None
-    replies: DataFrame
+    n_writes: int
+    former_records: DataFrame
+    replies: Callable[[], DataFrame]
 
 
 def apply_requests(requests: DataFrame, records: DataFrame, issuer: IdIssuer) -> Written:
@@ -67,7 +67,8 @@ def apply_requests(requests: DataFrame, records: DataFrame, issuer: IdIssuer) ->
 def run_creates(requests: DataFrame, records: DataFrame, issuer: IdIssuer, rules: Mapping[str, Rule]) -> Created:
     """The whole record table after the creates that have a rule, and the outcome of each."""
     creates = _creates(requests, issuer.catalog).where(F.col("op_name").isin(*rules))
-    judged = stage(judge_creates(creates, records, valid_revises(requests.limit(0), issuer.catalog), rules))
+    no_revises = valid_revises(requests.limit(0), issuer.catalog)
+    judged = stage(judge_creates(creates, lambda _: records, no_revises, rules))
     made = stage(_created(judged.where(F.col("reason").isNull()), issuer, rules))
     revised = _revised(records, _numbered(_effects(judged), records))
     outcome = F.coalesce("reason", F.lit("created")).alias("outcome")
@@ -83,12 +84,13 @@ def valid_revises(requests: DataFrame, catalog: Catalog) -> DataFrame:
     return _writes(requests, REVISE, catalog, text_of("element", "id").alias("record_id"))
 
 
-def revise_in_order(revises: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
+def revise_in_order(revises: DataFrame, records: DataFrame, catalog: Catalog, at_most: int | None = None) -> DataFrame:
     """Each revise that finds its record, with the record's fields just ``before`` and ``after`` it.
 
     ``at`` is the revise's position and ``closes`` that of the record's next one. The n-th storable
     field of every module shares one running column, so all fields are tracked in a single pass. The stored
     record leads its revises there and is carried along like a field, so a hot record needs no join.
+    Knowing that there are ``at_most`` a few revises saves looking for one.
     """
     names = catalog.storable_fields()
     slots = range(max((len(module.storable_fields) for module in catalog), default=0))
@@ -99,7 +101,7 @@ def revise_in_order(revises: DataFrame, records: DataFrame, catalog: Catalog) ->
     sent = revises.withColumn("sent", F.transform(names, lambda name: F.col("fields")[name]))
 
     sent_before = {f"slot_{slot}": last_before(F.get("sent", slot)) for slot in slots}
-    timeline = Timeline.staged(union_all(sent, starts), RECORD_NAME, ["at"])
+    timeline = Timeline.staged(union_all(sent, starts), RECORD_NAME, ["at"], at_most=at_most and 2 * at_most)
     running = timeline.with_running(closes=following("at"), base=last_before("start"), **sent_before).rows
     values = F.slice(F.array(*sent_before).cast("array<variant>"), 1, F.size(names))
     earlier = F.map_filter(F.map_from_arrays(names, values), lambda _, value: value.isNotNull())
@@ -111,45 +113,51 @@ def revise_in_order(revises: DataFrame, records: DataFrame, catalog: Catalog) ->
 def serve_requests(
     requests: DataFrame, read_records: RecordReader, issuer: IdIssuer, routing: Routing, rules: Mapping[str, Rule]
 ) -> Served:
-    """The final state of the records that a written table of requests changes, if any, and all reply messages.
+    """What the requests change, and a function that gives all reply messages.
 
     Every write makes a version of its record that lasts until the next one, and every get is matched
-    against the versions that were current at its position. The stored records are narrowed once to those
-    that the requests may touch, and no step is planned for a kind of request that is absent.
+    against the versions that were current at its position. Only the stored records that the requests may
+    touch are read, and no step is planned for a kind of request that is absent.
     """
-    demand, catalog = _Demand.of(requests), issuer.catalog
+    (requests, demand), catalog = _stage_with_demand(requests), issuer.catalog
     placed, creates, revises = _placed(requests), _creates(requests, catalog), valid_revises(requests, catalog)
     failures, revises = [placed.where(F.col("reason").isNotNull())], revises.withColumn("is_effect", F.lit(False))
     if rules := {name: rule for name, rule in rules.items() if name in demand.create_ops}:
-        judged = stage(judge_creates(creates, read_records(None), revises, rules))
+        judged = stage(judge_creates(creates, read_records, revises, rules))
         refused = judged.where(F.col("reason").isNotNull()).select("at", "reason")
         failures.append(placed.drop("reason").join(refused, "at"))
         creates = judged.where(F.col("reason").isNull())
         revises = revises.unionByName(_effects(judged).withColumn("is_effect", F.lit(True)))
 
     has_revises, gets = demand.has_revises or bool(rules), valid_requests(placed, GET)
-    records = _touched_records(read_records, gets, revises if has_revises else None, demand)
+    probes = [get_probes(gets)] if demand.searched else []
+    if has_revises:
+        probes.append(probes_for(revises, "module_name", BY_ID, "record_id"))
+    records = read_records(union_all(*probes)) if probes else read_records(None).limit(0)
+
     writes = [_created(creates, issuer, rules).withColumn("is_effect", F.lit(False))] if demand.create_ops else []
     if has_revises:
-        writes.append(revise_in_order(revises, records, catalog).withColumn("record_json", F.to_json("after")))
+        revised = revise_in_order(revises, records, catalog, demand.n_requests)
+        writes.append(revised.withColumn("record_json", F.to_json("after")))
     if not writes:
         found = find_stored(gets, records, demand.searched)
-        return Served(changed_records=None, replies=_replies(placed, found, union_all(*failures), routing))
+        return Served(None, 0, records, lambda: _replies(placed, found, union_all(*failures), routing))
 
     closes = F.col("closes") if has_revises else F.when(F.lit(False), F.col("at")).alias("closes")
-    written = stage(union_all(*writes).select(*RECORD_COLUMNS, "at", closes, "is_effect"))
-    results = [written.where(~F.col("is_effect"))]
-    if demand.searched:
-        first_writes = written.groupBy("record_no").agg(F.min("at").alias("closes"))
-        versions = union_all(written.withColumnRenamed("at", "opens"), records.join(first_writes, "record_no", "left"))
-        results.append(find_versions(gets, versions, demand.searched))
+    written, n_writes = stage_counted(union_all(*writes).select(*RECORD_COLUMNS, "at", closes, "is_effect"))
     if demand.has_revises:
         unknown = valid_requests(placed, REVISE).join(written, "at", "left_anti")
         failures.append(unknown.withColumn("reason", F.lit(UNKNOWN_ID)))
-    return Served(
-        changed_records=written.where(F.col("closes").isNull()).select(*RECORD_COLUMNS),
-        replies=_replies(placed, union_all(*results), union_all(*failures), routing),
-    )
+
+    def replies() -> DataFrame:
+        results = [written.where(~F.col("is_effect"))]
+        if demand.searched:
+            stored = records.join(written.groupBy("record_no").agg(F.min("at").alias("closes")), "record_no", "left")
+            versions = union_all(written.withColumnRenamed("at", "opens"), stored)
+            results.append(find_versions(gets, versions, demand.searched))
+        return _replies(placed, union_all(*results), union_all(*failures), routing)
+
+    return Served(written.where(F.col("closes").isNull()).select(*RECORD_COLUMNS), n_writes, records, replies)
 
 
 class _Demand(NamedTuple):
@@ -160,29 +168,16 @@ class _Demand(NamedTuple):
     create_ops: set[str]
     has_revises: bool
 
-    @classmethod
-    def of(cls, requests: DataFrame) -> "_Demand":
-        subject = F.when(is_kind(GET), F.col("field_name")).otherwise(F.col("op_name"))
-        valid = valid_requests(requests, GET, CREATE, REVISE)
-        rows, searched = valid.groupBy("request_kind", "table_name", subject).count().collect(), {}
-        for _, module, field_name, _ in sorted(row for row in rows if row[0] == GET):
-            searched.setdefault(module, []).append(field_name)
-        create_ops = {op_name for kind, _, op_name, _ in rows if kind == CREATE}
-        return cls(sum(row["count"] for row in rows), searched, create_ops, any(row[0] == REVISE for row in rows))
-
-
-def _touched_records(
-    read_records: RecordReader, gets: DataFrame, revises: DataFrame | None, demand: _Demand
-) -> DataFrame:
-    """Scan the modules that gets search, since any field can match, and look the other revised records up by id."""
-    parts, probes = [], gets.select("table_name", "field_name", "name_or_id")
-    if revises is not None:
-        is_elsewhere = ~F.col("module_name").isin(*demand.searched)
-        parts.append(read_records(revises.where(is_elsewhere).select(*RECORD_NAME).distinct()).where(is_elsewhere))
-        probes = probes.union(revises.select("module_name", F.lit(None), "record_id"))
-    if demand.searched:
-        parts.append(may_be_found(read_records(None), probes, demand.searched, demand.n_requests))
-    return stage(union_all(*parts)) if parts else read_records(None).limit(0)
+
+def _stage_with_demand(requests: DataFrame) -> tuple[DataFrame, _Demand]:
+    subject = F.when(is_kind(GET), F.col("field_name")).otherwise(F.col("op_name"))
+    wish = F.when(F.col("reason").isNull(), F.to_json(F.array("request_kind", "table_name", subject)))
+    staged, n_requests, listed = stage_counted(requests, F.concat_ws(",", F.collect_set(wish)))
+    wishes, searched = json.loads(f"[{listed}]"), {}
+    for _, module, field_name in sorted(each for each in wishes if each[0] == GET):
+        searched.setdefault(module, []).append(field_name)
+    create_ops = {op_name for kind, _, op_name in wishes if kind == CREATE}
+    return staged, _Demand(n_requests, searched, create_ops, any(each[0] == REVISE for each in wishes))
 
 
 def _numbered(revises: DataFrame, records: DataFrame) -> DataFrame:

@@ -5,10 +5,14 @@ among those creates. Creates and revises have a position ``at``, a ``module_name
 and a revise also a ``record_id``. The rule returns the same creates with a ``reason`` for each one that
 it refuses. It may add an ``effect``: a struct of module, id and fields, with which that create revises
 a stored record.
+
+A rule that needs only some records says so in an attribute ``consults``: a function from its creates
+and the revises to the probes that find them. The request service then reads no others for it.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from syncline.functions.fields import overlay, with_texts
 from syncline.functions.json_values import as_json_string, fields_of, non_empty, text_of, with_objects
 from syncline.functions.times import parse_time
 from syncline.operators.joins import first_per_key, skew_join, union_all
+from syncline.operators.lookups import BY_ID, RecordReader, probes_for
 from syncline.operators.records import in_modules
 from syncline.operators.timelines import Timeline, following, last_before, running_count, running_sum
 from syncline.workspace import stage
@@ -79,6 +84,18 @@ def check_tickets(creates: DataFrame, records: DataFrame, revises: DataFrame) ->
     return orders.join(judged, "at", "left").withColumns(verdict)
 
 
+def _events_and_their_tickets(orders: DataFrame, revises: DataFrame) -> DataFrame:
+    """The ordered events, the tickets that may hold an ordered seat, and those that a revise may move to one."""
+    seated = orders.where(_sent("sector").isNotNull() & _sent("seat_no").isNotNull())
+    return union_all(
+        probes_for(orders, F.lit(EVENT_MODULE), BY_ID, _sent("event_id")),
+        probes_for(seated, F.lit(TICKET_MODULE), "event_id", _sent("event_id")),
+        probes_for(in_modules(revises, [TICKET_MODULE]), "module_name", BY_ID, "record_id"),
+    )
+
+
+check_tickets.consults = _events_and_their_tickets
+
 DEFAULT_RULES: Mapping[str, Rule] = {
     "createManifestation": check_events,
     "createAbbonamento": check_passes,
@@ -96,9 +113,12 @@ def barcode(number: Column) -> Column:
     return F.concat(F.lit("T"), number.cast("string"), check.cast("string"))
 
 
-def judge_creates(creates: DataFrame, records: DataFrame, revises: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+def judge_creates(creates: DataFrame, read: RecordReader, revises: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Give each create to the rule of its ``op_name``. One without a rule is accepted as it is."""
-    verdicts = [rule(creates.where(F.col("op_name") == name), records, revises) for name, rule in rules.items()]
+    verdicts = []
+    for name, rule in rules.items():
+        own, consults = creates.where(F.col("op_name") == name), getattr(rule, "consults", None)
+        verdicts.append(rule(own, read(consults and consults(own, revises)), revises))
     accepted = {"reason": F.lit(None).cast("string"), "effect": F.lit(None).cast(_EFFECT_TYPE)}
     others = creates.where(~F.col("op_name").isin(*rules)).withColumns(accepted)
     return union_all(others, *(each.select(*set(others.columns) & set(each.columns)) for each in verdicts))
@@ -160,25 +180,49 @@ def _sell(orders: DataFrame) -> DataFrame:
     """Add whether each order's seat ``is_free``, whether its event ``is_sold_out``, and the seats ``sold`` so far.
 
     The two depend on each other: an order that found the event sold out leaves its seat free for one that
-    comes after the count was raised. So the orders that were sold out are guessed, and an event is judged
-    again until a pass leaves every seat with the same buyer. Each pass is right for at least one more count.
+    comes after the count was raised. So each seat is first given to its earliest order. Only the events where
+    that proves wrong are walked in order to find the buyers, and are judged a second time.
     """
-    settled, is_free = [], F.col("is_free")
-    buyers = stage(_first_claims(orders))
-    while True:
-        is_first = F.coalesce(F.col("at") <= F.col("claimed"), F.lit(True))
-        seated = skew_join(orders, buyers, _SEAT).withColumn("is_free", ~F.col("is_held") & is_first)
-        counted = Timeline.staged(seated, ["event_id", "counted"], ["at"]).with_running(sold=running_count(is_free))
-        is_sold_out = (F.col("sold") - is_free.cast("int") >= F.col("seats")).eqNullSafe(True)
-        judged = stage(counted.rows.withColumn("is_sold_out", is_sold_out))
-
-        # A seat whose claim has lapsed matters only if a later order could have had it.
-        claims = stage(_first_claims(judged.where(~F.col("is_sold_out"))))
-        changed = stage(claims.exceptAll(buyers).select("event_id").distinct())
-        if changed.isEmpty():
-            return union_all(judged, *settled)
-        settled.append(skew_join(judged, changed, ["event_id"], "left_anti"))
-        orders, buyers = stage(skew_join(orders, changed, ["event_id"], "left_semi")), claims
+    guessed = stage(_first_claims(orders))
+    judged = stage(_with_buyers(orders, guessed))
+    # A seat whose claim has lapsed matters only if a later order could have had it.
+    claims = _first_claims(judged.where(~F.col("is_sold_out")))
+    wrong = stage(claims.exceptAll(guessed).select("event_id").distinct())
+    if wrong.isEmpty():
+        return judged
+    unsettled = stage(skew_join(orders, wrong, ["event_id"], "left_semi"))
+    buyers = _first_claims(_sold_in_order(unsettled.where(~F.col("is_held"))))
+    return union_all(skew_join(judged, wrong, ["event_id"], "left_anti"), _with_buyers(unsettled, buyers))
+
+
+def _with_buyers(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    is_first, is_free = F.coalesce(F.col("at") <= F.col("claimed"), F.lit(True)), F.col("is_free")
+    seated = skew_join(orders, buyers, _SEAT).withColumn("is_free", ~F.col("is_held") & is_first)
+    counted = Timeline.staged(seated, ["event_id", "counted"], ["at"]).with_running(sold=running_count(is_free))
+    is_sold_out = (F.col("sold") - is_free.cast("int") >= F.col("seats")).eqNullSafe(True)
+    return counted.rows.withColumn("is_sold_out", is_sold_out)
+
+
+def _sold_in_order(orders: DataFrame) -> DataFrame:
+    """The orders that get a ticket. A task streams each event's and remembers only the seats that it has sold."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        event, counted, sold, taken = None, None, 0, set()
+        for batch in batches:
+            is_sold = []
+            for order in batch.drop_columns("at").to_pylist():
+                if order["event_id"] != event:
+                    event, counted, taken = order["event_id"], None, set()
+                if order["counted"] != counted:
+                    counted, sold = order["counted"], 0
+                seat = order["sector"], order["seat_no"]
+                is_sold.append(seat not in taken and (order["seats"] is None or sold < order["seats"]))
+                sold += is_sold[-1]
+                if is_sold[-1] and not order["is_cancelled"] and None not in seat:
+                    taken.add(seat)
+            yield batch.filter(pa.array(is_sold, pa.bool_()))
+
+    return orders.repartition("event_id").sortWithinPartitions("event_id", "at").mapInArrow(walk, orders.schema)
 
 
 def _first_claims(orders: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from syncline.functions.arrays import count_up_to
 from syncline.functions.json_values import ColumnOrName, as_column
 from syncline.functions.times import EXACT_TIMES
 from syncline.operators.joins import union_all
-from syncline.workspace import stage
+from syncline.workspace import stage, stage_counted
 
 # A key is cut only into slices of at least this many rows.
 MIN_SLICE_ROWS_SETTING = "spark.syncline.minSliceRows"
@@ -102,14 +102,8 @@ class Timeline:
         ``rows`` are read several times, so they should be a table. If they are costly but stem from a
         table with the same keys and order, pass that as ``sample_from``.
         """
-        key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        place = F.struct(key_hash.alias("key_hash"), *order)
-        cuts = _sample_cuts(rows if sample_from is None else sample_from, place, has_keys=bool(keys))
-        if cuts is None:
-            return cls(rows, keys, order)
-        is_hot = key_hash.isin(cuts.hot_hashes)
-        slice_no = F.coalesce(F.when(is_hot, count_up_to(cuts.places, place)), F.lit(0))
-        return cls(rows.withColumn("_slice", slice_no), keys, order, is_hot)
+        source = rows if sample_from is None else sample_from
+        return cls(rows, keys, order)._sliced(source, source.count())
 
     @classmethod
     def staged(
@@ -121,7 +115,8 @@ class Timeline:
         """
         if at_most is not None and at_most <= _min_slice_rows(rows):
             return cls(rows, keys, order)
-        return cls.of(stage(rows), keys, order)
+        table, total = stage_counted(rows)
+        return cls(table, keys, order)._sliced(table, total)
 
     @property
     def rows(self) -> DataFrame:
@@ -138,6 +133,16 @@ class Timeline:
             rows = rows.join(self._carried(values), group, "left").withColumns(combined).drop("_carried")
         return replace(self, _rows=rows)
 
+    def _sliced(self, source: DataFrame, total: int) -> "Timeline":
+        key_hash = F.xxhash64(*self.keys) if self.keys else F.lit(0)
+        place = F.struct(key_hash.alias("key_hash"), *self.order)
+        cuts = _sample_cuts(source, total, place, has_keys=bool(self.keys))
+        if cuts is None:
+            return self
+        is_hot = key_hash.isin(cuts.hot_hashes)
+        slice_no = F.coalesce(F.when(is_hot, count_up_to(cuts.places, place)), F.lit(0))
+        return replace(self, _rows=self._rows.withColumn("_slice", slice_no), _is_hot=is_hot)
+
     def _carried(self, values: dict[str, Running]) -> DataFrame:
         """What each slice of a hot key takes over from the key's other slices."""
         place = F.struct(*self.order)
@@ -193,9 +198,9 @@ def _min_slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
 
 
-def _sample_cuts(rows: DataFrame, place: Column, has_keys: bool) -> _Cuts | None:
+def _sample_cuts(rows: DataFrame, total: int, place: Column, has_keys: bool) -> _Cuts | None:
     """Cut so that a slice is about half of an even shuffle partition; None if no key is that large."""
-    total, partitions = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     even_share = min(math.ceil(total / (2 * partitions)), _MAX_SLICE_ROWS)
     slice_rows = max(_min_slice_rows(rows) if has_keys else 1, even_share, math.ceil(total / _MAX_SLICES))
     if total <= slice_rows:

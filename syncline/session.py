@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # JSON swells when it is read, so judge whether a table is small enough to broadcast by that size.
     "spark.sql.sources.fileCompressionFactor": "8",
+    # Lets a lookup of up to 32,768 keys skip pages in a stream's table, instead of 1,280.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "256",
     # A file stream would otherwise start one listing task per new file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # Every micro-batch builds the same plans again; let them share their compiled code.

@@ -3,8 +3,11 @@
 Parquet has no ``MERGE``, and rewriting a large table for every micro-batch is out of the question.
 Each batch therefore writes only the rows it changed, to a folder named after its batch id, and a
 reader takes the newest row of each key. A batch reads earlier folders only and overwrites its own,
-so running it again gives the same table. Folders are partitioned into hash buckets, and a lookup opens
-only the buckets that its values fall into.
+so running it again gives the same table.
+
+Rows are sorted by their *place*, a hash of the columns that they are looked up by, and written in
+short pages. A lookup opens the buckets of its places and hands the places to the Parquet reader as a
+filter, which then decodes one page for each. Its cost follows the number of keys, not the table's size.
 """
 
 import json
@@ -14,13 +17,14 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from syncline.operators.joins import last_per_key, skew_join
 from syncline.sources import folders
 from syncline.sources.tables import overwriting, read_folders
+from syncline.workspace import cache, scratch
 
 # A snapshot holds all rows, a merge all changes since the snapshot, a delta those of one batch.
 # Under the same batch id each supersedes the ones that sort before it.
@@ -31,6 +35,18 @@ _SEED_BATCH = -1
 _SUMMARY = "_summary.json"
 _MAX_BUCKETS = 1 << 16
 
+_PAGE_ROWS = 128
+_FILE_LAYOUT = {
+    "parquet.page.row.count.limit": _PAGE_ROWS,
+    "parquet.page.size.row.check.min": _PAGE_ROWS,
+    "parquet.block.size": 16 << 20,
+}
+
+# Spark hands Parquet a longer list than this in a form that skips no pages between its ends.
+LIST_LENGTH_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+_MAX_LIST_LENGTH = 256
+_MAX_LISTS = 128
+
 
 class _Part(NamedTuple):
     batch_id: int
@@ -38,6 +54,14 @@ class _Part(NamedTuple):
     rows: int = 0
     buckets: int = 1
     mark: int | None = None
+    empty_buckets: Sequence[int] = ()
+
+
+class _Reach(NamedTuple):
+    """The places of a lookup if they are ``exact``; else one place for each bucket that it needs."""
+
+    places: list[int]
+    exact: bool
 
 
 @dataclass(frozen=True)
@@ -50,6 +74,9 @@ class KeyedTable:
     Every ``merge_every`` batches the changes are merged into one folder. The snapshot is rewritten
     only once they reach a quarter of its size. A folder that this object wrote is removed one such
     compaction after it was superseded; for those of earlier runs see ``superseded_folders``.
+
+    A write is sized before it starts. Its rows are counted for that, unless the caller says ``about``
+    how many they are; a wrong guess costs speed and nothing else.
     """
 
     spark: SparkSession
@@ -61,23 +88,28 @@ class KeyedTable:
     merge_every: int = 16
     _own_folders: dict[str, folders.ScratchFolder] = field(default_factory=dict, init=False, repr=False)
 
-    def seed(self, rows: DataFrame) -> None:
+    def is_seeded(self) -> bool:
+        return bool(self._finished())
+
+    def seed(self, rows: DataFrame, about: int | None = None) -> None:
         """Write the rows that the table starts from, unless an earlier start has."""
-        if not self._finished():
-            self._write(_Part(_SEED_BATCH, _SNAPSHOT), rows.select(*self._columns))
+        if not self.is_seeded():
+            buckets = _buckets_for(rows.count() if about is None else about)
+            self._write(_Part(_SEED_BATCH, _SNAPSHOT, buckets=buckets), rows.select(*self._columns))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` found.
 
-        ``matching`` has the locator columns. Only rows that agree with one of its own are read.
+        ``matching`` has the locator columns. Only rows that agree with one of its own are returned.
         """
+        snapshot, changes = self._parts(before)
+        reach = None
         if matching is not None:
             matching = matching.select(*(F.col(name).cast(self._fields[name].dataType) for name in self._locators))
-        snapshot, changes = self._parts(before)
-        wanted = self._wanted_buckets(matching, snapshot + changes)
+            reach = self._reach(matching, snapshot + changes)
 
         def scan(parts: list[_Part]) -> DataFrame:
-            rows = self._scan(parts, wanted)
+            rows = self._scan(parts, reach)
             return rows if matching is None else skew_join(rows, matching, self._locators, "left_semi")
 
         stored = scan(snapshot).select(*self._columns)
@@ -96,10 +128,13 @@ class KeyedTable:
         marks = (part.mark for parts in self._parts(before) for part in parts)
         return max((mark for mark in marks if mark is not None), default=None)
 
-    def commit(self, batch_id: int, rows: DataFrame, removed: Column | bool = False) -> None:
+    @scratch()
+    def commit(self, batch_id: int, rows: DataFrame, removed: Column | bool = False, about: int | None = None) -> None:
         """Replace the rows with these keys, or delete those for which ``removed`` holds."""
         flags = F.lit(removed).alias("_removed"), F.lit(batch_id).cast("bigint").alias("_batch")
-        self._write(_Part(batch_id, _DELTA), rows.select(*self._columns, *flags))
+        flagged = rows.select(*self._columns, *flags)
+        buckets = _buckets_for(cache(flagged).count() if about is None else about)
+        self._write(_Part(batch_id, _DELTA, buckets=buckets), flagged)
         self._compact(batch_id)
 
     def accumulate(self, batch_id: int, rows: DataFrame, **totals: Column) -> None:
@@ -129,53 +164,56 @@ class KeyedTable:
         self._write(_Part(changes[-1].batch_id, kind, 0, _buckets_for(at_most), self.highest_mark(batch_id)), rows)
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
-        """Write a part and measure it. One that turns out too large for its buckets is dealt into more."""
+        """Write a part in one pass, which also measures it."""
         folder = self._folder(part)
         if not folders.exists(self.spark, folder):
             self._own_folders[folder] = folders.ScratchFolder(self.spark, folder)
-        is_new = not folders.exists(self.spark, self._layout(part))
-        draft = folders.ScratchFolder(self.spark, self._layout(part)) if is_new else None
-        self._write_buckets(part, rows)
 
-        written = self._scan([part]).select(*rows.columns)
+        # No lookup finds a row that lacks a locator, so such rows may lie anywhere.
+        lacks_locator = F.greatest(F.lit(False), *map(F.isnull, self._locators))
+        placed = rows.withColumn("_place", F.when(lacks_locator, _place(self.keys)).otherwise(_place(self._locators)))
+        bucket_no = F.shiftright("_place", _bucket_shift(part.buckets))
+        by_bucket = ["_bucket"] if part.buckets > 1 else []
+        if by_bucket:
+            placed = placed.withColumn("_bucket", bucket_no).hint("rebalance", "_bucket")
+
+        seen = Observation()
         mark = F.greatest(F.max(F.lit(self.mark)), F.lit(part.mark)).cast("bigint")
-        n_rows, mark = written.agg(F.count("*"), mark).first()
-        measured = _Part(part.batch_id, part.kind, n_rows, max(part.buckets, _buckets_for(n_rows)), mark)
-        if measured.buckets > part.buckets:
-            self._write_buckets(measured, written)
-            if draft:
-                draft.remove()
-        folders.write_text(self.spark, f"{folder}/{_SUMMARY}", json.dumps(measured._asdict()))
-
-    def _write_buckets(self, part: _Part, rows: DataFrame) -> None:
-        """Sorted files let Parquet skip pages under a filter on the leading locator."""
-        bucket = ["_bucket"] if part.buckets > 1 else []
-        if bucket:
-            lacks_locator = F.greatest(F.lit(False), *map(F.isnull, self._locators))
-            place = F.when(lacks_locator, F.xxhash64(*self.keys)).otherwise(F.xxhash64(*self._locators))
-            rows = rows.withColumn("_bucket", F.pmod(place, F.lit(part.buckets))).hint("rebalance", "_bucket")
-        in_order = rows.sortWithinPartitions(*bucket, self._locators[0])
-        overwriting(in_order).partitionBy(*bucket).parquet(self._layout(part))
-
-    def _wanted_buckets(self, matching: DataFrame | None, parts: list[_Part]) -> list[int] | None:
-        """The buckets of the finest part that ``matching`` falls into; there are ``_MAX_BUCKETS`` at most."""
+        totals = F.count("*").alias("rows"), mark.alias("mark"), F.to_json(F.collect_set(bucket_no)).alias("filled")
+        in_order = placed.observe(seen, *totals).sortWithinPartitions(*by_bucket, "_place")
+        overwriting(in_order).options(**_FILE_LAYOUT).partitionBy(*by_bucket).parquet(self._layout(part))
+
+        found = seen.get
+        empty_buckets = sorted(set(range(part.buckets)).difference(json.loads(found["filled"])))
+        summary = part._replace(rows=found["rows"], mark=found["mark"], empty_buckets=empty_buckets)
+        folders.write_text(self.spark, f"{folder}/{_SUMMARY}", json.dumps(summary._asdict()))
+
+    def _reach(self, matching: DataFrame, parts: list[_Part]) -> _Reach | None:
+        """Where ``matching`` rows may lie, in a list of bounded length; None for a table too small to narrow."""
         finest = max((part.buckets for part in parts), default=1)
-        if matching is None or finest == 1:
+        if finest == 1:
             return None
-        buckets = matching.select(F.pmod(F.xxhash64(*self._locators), F.lit(finest))).distinct()
-        return [bucket for (bucket,) in buckets.collect()]
-
-    def _scan(self, parts: list[_Part], wanted: list[int] | None = None) -> DataFrame:
-        paths = []
-        for part in parts:
-            if part.buckets == 1:
-                paths.append(self._layout(part))
-            elif wanted is None:
-                paths += folders.matching(self.spark, f"{self._layout(part)}/_bucket=*")
-            else:
-                chosen = {f"{self._layout(part)}/_bucket={bucket % part.buckets}" for bucket in wanted}
-                paths += [path for path in sorted(chosen) if folders.exists(self.spark, path)]
-        return read_folders(self.spark, paths, f"{self.schema}, _removed boolean, _batch bigint")
+        place, limit = _place(self._locators), _MAX_LISTS * self._list_length()
+        places = matching.select(place).distinct().take(limit + 1)
+        if not (exact := len(places) <= limit):
+            places = matching.groupBy(F.shiftright(place, _bucket_shift(finest))).agg(F.min(place)).collect()
+        return _Reach(sorted(row[-1] for row in places), exact)
+
+    def _scan(self, parts: list[_Part], reach: _Reach | None = None) -> DataFrame:
+        paths = [path for part in parts if part.rows for path in self._bucket_paths(part, reach)]
+        rows = read_folders(self.spark, paths, f"{self.schema}, _removed boolean, _batch bigint, _place bigint")
+        if paths and reach and reach.exact and len(reach.places) * _PAGE_ROWS < sum(part.rows for part in parts):
+            rows = rows.where(_is_among(reach.places, self._list_length()))
+        return rows.drop("_place")
+
+    def _bucket_paths(self, part: _Part, reach: _Reach | None) -> list[str]:
+        shift, layout = _bucket_shift(part.buckets), self._layout(part)
+        wanted = set(range(part.buckets)) if reach is None else {place >> shift for place in reach.places}
+        filled = sorted(wanted.difference(part.empty_buckets))
+        return [layout if part.buckets == 1 else f"{layout}/_bucket={bucket}" for bucket in filled]
+
+    def _list_length(self) -> int:
+        return min(max(int(self.spark.conf.get(LIST_LENGTH_SETTING)), 1), _MAX_LIST_LENGTH)
 
     def _finished(self) -> list[_Part]:
         names = (path.split("/")[-2].split("=") for path in folders.matching(self.spark, f"{self.path}/*/{_SUMMARY}"))
@@ -194,7 +232,10 @@ class KeyedTable:
         return [*map(self._summary, snapshot)], [*map(self._summary, changes)]
 
     def _summary(self, part: _Part) -> _Part:
-        return _Part(**json.loads(folders.read_text(self.spark, f"{self._folder(part)}/{_SUMMARY}")))
+        noted = json.loads(folders.read_text(self.spark, f"{self._folder(part)}/{_SUMMARY}"))
+        if noted.keys() != set(_Part._fields):
+            raise ValueError(f"{self.path} has the layout of an earlier version; start in a new folder")
+        return _Part(**noted)
 
     def _newest(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
         values = [name for name in self._columns if name not in self.keys]
@@ -219,7 +260,24 @@ class KeyedTable:
         return StructType.fromDDL(self.schema)
 
 
+def _place(columns: Sequence[str]) -> Column:
+    """A hash of 63 bits, whose leading ones are the bucket."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 1)
+
+
+def _bucket_shift(buckets: int) -> int:
+    return 64 - buckets.bit_length()
+
+
 def _buckets_for(rows: int) -> int:
     """A power of two that grows with the root of the size, as the buckets do, and leaves none of them tiny."""
     wanted = min(math.isqrt(rows // 64), rows // 16_384, _MAX_BUCKETS)
     return 1 << max(wanted, 1).bit_length() - 1
+
+
+def _is_among(places: list[int], list_length: int) -> str:
+    """A test for these places, as a balanced tree of short lists."""
+    if len(places) <= list_length:
+        return f"_place IN ({', '.join(f'{place}L' for place in places)})"
+    middle = len(places) // 2
+    return f"({_is_among(places[:middle], list_length)} OR {_is_among(places[middle:], list_length)})"

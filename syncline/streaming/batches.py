@@ -2,12 +2,9 @@
 
 import json
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,14 +36,6 @@ def start_batches(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def write_together(*writes: Callable[[], object]) -> None:
-    """Run writes that do not depend on each other at the same time, since one small write leaves most cores idle."""
-    in_job_group = [inheritable_thread_target(SparkSession.active())(write) for write in writes]
-    with ThreadPoolExecutor(len(writes)) as pool:
-        for running in [pool.submit(copy_context().run, write) for write in in_job_group]:
-            running.result()
-
-
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write a batch's share of a side output, replacing that of a failed attempt."""
     overwriting(rows).parquet(f"{path}/batch={batch_id}")
@@ -79,6 +68,12 @@ class DeliveredOffsets:
 
     def first_deliveries(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Note the batch's messages, and return once each that no earlier batch had."""
+        fresh, note = self.sort_out(messages, batch_id)
+        note()
+        return fresh
+
+    def sort_out(self, messages: DataFrame, batch_id: int) -> tuple[DataFrame, Callable[[], None]]:
+        """The ``first_deliveries``, and the write that notes them, which the caller must run within the batch."""
         table, keys = self._table, self._table.keys
         located = messages.withColumns(
             {"word": F.shiftright("offset_no", 6), "bit": F.expr("shiftleft(1L, cast(offset_no & 63 as int))")}
@@ -88,5 +83,5 @@ class DeliveredOffsets:
             earlier = stage(table.read(batch_id, matching=located.select(*keys).distinct()))
             is_known = F.coalesce("bits", F.lit(0)).bitwiseAND(F.col("bit")) != 0
             words, fresh = words.unionByName(earlier), fresh.join(earlier, keys, "left").where(~is_known)
-        table.commit(batch_id, words.groupBy(*keys).agg(F.bit_or("bits").alias("bits")))
-        return fresh.dropDuplicates([*keys, "offset_no"]).select(*messages.columns)
+        note = partial(table.commit, batch_id, words.groupBy(*keys).agg(F.bit_or("bits").alias("bits")))
+        return fresh.dropDuplicates([*keys, "offset_no"]).select(*messages.columns), note

@@ -20,7 +20,7 @@ from syncline.routing import DEFAULT_ROUTING, Routing
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import read_table, stream_table
 from syncline.streaming.batches import pin_settings, start_batches, write_batch
-from syncline.workspace import cache, fresh_folder, stage
+from syncline.workspace import cache, fresh_folder, stage_counted
 
 # The columns of the access table, and the ticket fields that they hold.
 _ACCESS_FIELDS = {"record_id": "id", "event_id": "event_id", "holder": "holder", "status": "status"}
@@ -44,10 +44,10 @@ def start_index(
     table.seed(track_documents(documents))
 
     def merge(checked: DataFrame, batch_id: int) -> None:
-        checked = stage(checked)
+        checked, n_operations = stage_counted(checked)
         write_batch(set_aside(checked), f"{out_dir}/quarantine", batch_id)
         touched = cache(table.read(batch_id, matching=checked.select(*DOCUMENT_KEY).distinct()))
-        table.commit(batch_id, merge_operations(touched, checked))
+        table.commit(batch_id, merge_operations(touched, checked), about=n_operations)
 
     return start_batches(check_operations(operations, default_index), merge, f"{out_dir}/checkpoint", period)
 

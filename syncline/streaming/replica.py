@@ -19,9 +19,9 @@ from syncline.plans.repair import load_position, read_backfilled, run_backfill
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table, stream_table
 from syncline.sources.topics import KafkaTopics, RecordFolder, TopicFolder, subscribe
-from syncline.streaming.batches import pin_settings, start_batches, write_batch, write_together
+from syncline.streaming.batches import pin_settings, start_batches, write_batch
 from syncline.streaming.capture import SYNC_MESSAGE_SCHEMA, SYNC_ORDER, start_capture, sync_publish
-from syncline.workspace import cache, fresh_folder, stage
+from syncline.workspace import cache, fresh_folder, stage_counted, write_together
 
 _CAPTURED_SCHEMA = f"{MESSAGE_SCHEMA}, seq bigint"
 
@@ -51,14 +51,16 @@ def start_replica(
 
     position_type = messages.select(*order).schema.simpleString()
     table = _replica_table(spark, out_dir, *(f"{name} {position_type}" for name in REPLICA_POSITIONS))
-    table.seed(replica.seed_replica(target, catalog, position_type))
+    if not table.is_seeded():
+        table.seed(replica.seed_replica(target, catalog, position_type), about=target.count())
     # Only a late delete reads this, to find the update that followed it.
     schema = f"module_name string, source_id string, at {position_type}, updated_at timestamp_ntz"
     history = KeyedTable(spark, f"{out_dir}/update_times", schema, [*RECORD_KEY, "at"], locators=RECORD_KEY)
 
     def merge(decoded: DataFrame, batch_id: int) -> None:
         net, quarantined = condense(cache(decoded), order)
-        matched = stage(replica.match_replica(net, table.read(batch_id, matching=net.select(*RECORD_KEY))))
+        stored = table.read(batch_id, matching=net.select(*RECORD_KEY))
+        matched, n_changed = stage_counted(replica.match_replica(net, stored))
         conflicts = matched.where(F.col("copies") > 1).select(*RECORD_KEY, "copies")
 
         updates = new_updates = replica.update_times(decoded, order)
@@ -67,7 +69,7 @@ def start_replica(
         issuer = IdIssuer.after_mark(table.highest_mark(batch_id), catalog)
         merged = replica.merge_replica(matched, updates, order, user, issuer)
         write_together(
-            lambda: table.commit(batch_id, merged, F.col("is_removed")),
+            lambda: table.commit(batch_id, merged, F.col("is_removed"), about=n_changed),
             lambda: history.commit(batch_id, new_updates),
             lambda: write_batch(quarantined, f"{out_dir}/quarantine", batch_id),
             lambda: write_batch(conflicts, f"{out_dir}/conflicts", batch_id),

@@ -11,16 +11,17 @@ from syncline.defaults import PERIOD
 from syncline.functions.json_values import text_of, with_objects
 from syncline.functions.messages import POSITION
 from syncline.operators.joins import skew_join
-from syncline.operators.records import IdIssuer, as_records, number_mark
+from syncline.operators.records import RECORD_NAME, IdIssuer, as_records
 from syncline.operators.requests import route_requests, validate_requests
-from syncline.operators.serving import RECORD_NAME, REPLY_IDENTITY, serve_requests
+from syncline.operators.serving import REPLY_IDENTITY, serve_requests
 from syncline.operators.ticketing import DEFAULT_RULES, Rule
 from syncline.routing import DEFAULT_ROUTING, Routing
+from syncline.sources.indexed_records import IndexedRecords
 from syncline.sources.keyed_tables import KeyedTable
-from syncline.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table, stream_table
+from syncline.sources.tables import MESSAGE_SCHEMA, read_table, stream_table
 from syncline.sources.topics import Publisher, open_topics, subscribe
-from syncline.streaming.batches import DeliveredOffsets, pin_settings, start_batches, write_together
-from syncline.workspace import fresh_folder, stage
+from syncline.streaming.batches import DeliveredOffsets, pin_settings, start_batches
+from syncline.workspace import fresh_folder, stage, write_together
 
 _REPLY_SCHEMA = (
     "request_topic string, request_partition int, request_offset bigint, topic string, record_ref string,"
@@ -43,7 +44,8 @@ def start_request_service(
     """Serve creates, revises and gets against a table that starts as ``target``, and publish the replies.
 
     Each batch is served as if one request at a time in log order, so where the batches are cut makes
-    no difference. A redelivered request is served once. ``served_records`` gives the table.
+    no difference. A redelivered request is served once. ``served_records`` gives the table. Gets find their
+    records through an index of all fields, so a batch reads little more than what it asks for.
 
     ``rules`` judge the named creates against the records as they stand at each one's turn. Of a module's
     records that share an id, writes address the one with the lowest number; with ``hide_twins``, gets
@@ -51,28 +53,27 @@ def start_request_service(
     """
     spark, rules = target.sparkSession, rules or {}
     pin_settings(spark, out_dir, topics=routing.request_topics, rules=sorted(rules), hide_twins=hide_twins)
-    table, delivered = served_records(spark, out_dir), DeliveredOffsets(spark, f"{out_dir}/delivered")
-    table.seed(_with_twins_hidden(as_records(target)) if hide_twins else _shown(as_records(target)))
+    records, delivered = IndexedRecords(spark, out_dir), DeliveredOffsets(spark, f"{out_dir}/delivered")
+    records.seed(_with_twins_hidden(as_records(target)) if hide_twins else _shown(as_records(target)))
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        def read_records(names: DataFrame | None) -> DataFrame:
-            return as_records(table.read(batch_id, names).where(~F.col("is_hidden")))
+        def read_records(probes: DataFrame | None) -> DataFrame:
+            return records.read(batch_id) if probes is None else stage(records.find(batch_id, probes))
 
-        fresh = delivered.first_deliveries(batch, batch_id)
-        requests = stage(validate_requests(route_requests(fresh, routing), catalog))
-        issuer = IdIssuer.after_mark(table.highest_mark(batch_id), catalog)
+        fresh, note_deliveries = delivered.sort_out(batch, batch_id)
+        requests = validate_requests(route_requests(fresh, routing), catalog)
+        issuer = IdIssuer.after_mark(records.table.highest_mark(batch_id), catalog)
         served = serve_requests(requests, read_records, issuer, routing, rules)
-        writes = [lambda: publisher.publish(served.replies, REPLY_IDENTITY, batch_id)]
-        if served.changed_records is not None:
-            writes.append(lambda: table.commit(batch_id, _shown(served.changed_records)))
+        writes = [lambda: publisher.publish(served.replies(), REPLY_IDENTITY, batch_id), note_deliveries]
+        if served.n_writes:
+            writes += records.writes(batch_id, served.changed_records, served.former_records, served.n_writes)
         write_together(*writes)
 
     return start_batches(subscribe(messages, routing.request_topics), serve, f"{out_dir}/checkpoint", period)
 
 
 def served_records(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = f"{SCHEMAS['target_records']}, is_hidden boolean"
-    return KeyedTable(spark, f"{out_dir}/target_records", schema, ["record_no"], RECORD_NAME, number_mark())
+    return IndexedRecords(spark, out_dir).table
 
 
 def request_stream(

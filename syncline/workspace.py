@@ -9,10 +9,13 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from syncline.sources.folders import ScratchFolder
 
@@ -66,6 +69,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def stage_counted(rows: DataFrame, *totals: Column) -> tuple:
+    """The staged ``rows``, their number and further ``totals``, all from the one pass that writes them."""
+    seen, totals = Observation(), {f"total_{n}": total for n, total in enumerate([F.count("*"), *totals])}
+    staged = stage(rows.observe(seen, *(total.alias(name) for name, total in totals.items())))
+    return staged, *map(seen.get.get, totals)
+
+
 def staged_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a function so that its result is staged and the tables it staged on the way are released."""
 
@@ -87,3 +97,10 @@ def cache(rows: DataFrame) -> DataFrame:
     rows.persist()
     _on_exit(rows.unpersist)
     return rows
+
+
+def write_together(*writes: Callable[[], object]) -> list:
+    """Run writes that do not depend on each other at the same time, since one small write leaves most cores idle."""
+    in_job_group = [inheritable_thread_target(SparkSession.active())(write) for write in writes]
+    with ThreadPoolExecutor(len(writes)) as pool:
+        return [running.result() for running in [pool.submit(copy_context().run, write) for write in in_job_group]]

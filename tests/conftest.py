@@ -8,6 +8,7 @@ import pytest
 from syncline.operators.timelines import MIN_SLICE_ROWS_SETTING
 from syncline.session import build_session
 from tests.odd_tables import OddTables
+from tests.services import Service
 from tests.support import read_dataset, run_job, write_dataset
 
 
@@ -17,8 +18,10 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
         "spark.log.level": "OFF",
+        # Some tests add up the work of recent stages. Beyond this many, Spark forgets the skipped ones at once.
+        "spark.ui.retainedStages": "1000000",
         # Any plan that joins without a condition fails.
         "spark.sql.crossJoin.enabled": "false",
         # No result may depend on the session's time zone, so the tests use one with daylight saving.
@@ -102,3 +105,8 @@ def dataset(tmp_path):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def service(tmp_path):
+    return Service(tmp_path / "received")
