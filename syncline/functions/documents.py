@@ -19,7 +19,7 @@ from syncline.functions.json_values import (
     quoted,
     text_of,
     with_computed,
-    with_objects,
+    with_documents,
 )
 
 EDITS_TYPE = "array<struct<path:array<string>,op_no:bigint,cut_no:bigint,json:string>>"
@@ -52,7 +52,7 @@ def nodes_of(document: ColumnOrName, text: ColumnOrName) -> Column:
 
 def explode_leaves(documents: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``columns``, the JSON Pointer ``leaf_path`` and the text ``leaf_value`` of every childless node."""
-    parsed = with_objects(documents, document="doc_json")
+    parsed = with_documents(documents, document="doc_json")
     nodes = parsed.select("*", F.inline(nodes_of("document", "doc_json")))
     steps = F.transform(
         "path", lambda name: F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
@@ -79,7 +79,7 @@ def apply_edits(documents: DataFrame, written_at: Column | None = None) -> DataF
     Text that is no JSON object counts as an empty object.
     """
     is_edited = F.col("edits").isNotNull() & F.col("doc_json").isNotNull()
-    parsed = with_objects(documents, _stored=F.when(is_edited, F.col("doc_json")))
+    parsed = with_documents(documents, _stored=F.when(is_edited, F.col("doc_json")))
     # Sorted by path, a node comes right before those beneath it, and a stored node before its edit.
     both = F.sort_array(F.concat(edits_of("_stored", "doc_json", F.lit(written_at).cast("bigint")), "edits"))
     rows = with_computed(parsed, _both=F.when(is_edited, both))

@@ -19,12 +19,14 @@ _WHITE_SPACE = " \t\r\n"
 # Options of Spark's JSON reader: strings and numbers of any length, and standard JSON only.
 ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
-_SYNTAX_ONLY = "array<string>", _STRICT
 # The quick parser's lowest limit is that on the digits of a number.
 _WITHIN_ALL_LIMITS = 1_000
 # A variant holds 128 MiB and takes at most four times the bytes of its text.
 _SURE_TO_FIT = 32 << 20
 
+_TOKEN = r"""r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^\s"\[\]{},:]++'"""
+_UP_TO_NEXT_STRING = r"""r'\G([^"]*+)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'"""
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -53,29 +55,11 @@ def with_json(rows: DataFrame, **texts: ColumnOrName) -> DataFrame:
     where the hash comes out as the second element only if the text was exactly one value.
 
     That parser also refuses very long strings and numbers, so a long text that it refuses gets a second,
-    slower reading without those limits. One that is well formed but too large for a variant stops the job.
+    slower reading without those limits. An object that this refuses too, for its depth or a very long name,
+    is cut into its fields. A field that no variant can hold is then kept as a string, so it still has the
+    right text. A text that is well formed but too large for a variant stops the job.
     """
-    sources, steps, values = {}, {}, {}
-    for name, source in texts.items():
-        text, is_flat, parsed = f"_{name}_text", f"_{name}_is_flat", f"_{name}_parsed"
-        sources[text] = as_column(source)
-
-        first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1
-        seal = F.xxhash64(text)
-        sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-        steps[is_flat] = F.col(text).startswith("{") & (first_brace == F.octet_length(text))
-        steps[parsed] = F.try_parse_json(F.when(steps[is_flat], F.col(text)).otherwise(sealed))
-
-        reread = F.from_json(sealed, "array<variant>", _STRICT)
-        is_oversized = (F.octet_length(text) > _SURE_TO_FIT) & (F.array_size(F.from_json(sealed, *_SYNTAX_ONLY)) == 2)
-        values[name] = (
-            F.when(F.col(is_flat) & F.col(parsed).isNotNull(), F.col(parsed))
-            .when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, F.try_variant_get(parsed, "$[0]", "variant"))
-            .when(F.octet_length(text) <= _WITHIN_ALL_LIMITS, None)
-            .when(F.get(reread, 1).try_cast("bigint") == seal, F.get(reread, 0))
-            .when(is_oversized, F.raise_error("a JSON text is too large for a Spark variant"))
-        )
-    return with_computed(rows.withColumns(sources).withColumns(steps), **values).drop(*sources, *steps)
+    return _with_parsed(rows, texts, "cast(field AS variant)")
 
 
 def with_objects(rows: DataFrame, **texts: ColumnOrName) -> DataFrame:
@@ -83,6 +67,12 @@ def with_objects(rows: DataFrame, **texts: ColumnOrName) -> DataFrame:
     return with_json(rows, **{name: if_opens_with(text, "{") for name, text in texts.items()})
 
 
+def with_documents(rows: DataFrame, **texts: ColumnOrName) -> DataFrame:
+    """Like ``with_objects``, for callers that look inside the fields: one that no variant can hold stops the job."""
+    complaint = "raise_error('a JSON field is nested too deeply, or has too long a name inside, for a Spark variant')"
+    return _with_parsed(rows, {name: if_opens_with(text, "{") for name, text in texts.items()}, complaint)
+
+
 def opens_with(text: ColumnOrName, token: str) -> Column:
     """Whether JSON text begins with ``token``, which tells its type without parsing it."""
     return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(token)
@@ -175,3 +165,66 @@ def non_empty(text: ColumnOrName) -> Column:
     """The text, or null if it is empty."""
     text = as_column(text)
     return F.when(text != "", text)
+
+
+def _with_parsed(rows: DataFrame, texts: dict[str, ColumnOrName], if_unfit: str) -> DataFrame:
+    """The readings are written as SQL, which unlike so many column calls costs next to nothing to build."""
+    sources, steps, values = {}, {}, {}
+    for name, source in texts.items():
+        text, is_flat, parsed = f"_{name}_text", f"_{name}_is_flat", f"_{name}_parsed"
+        seal = f"xxhash64({text})"
+        sealed = f"concat('[', {text}, ',', string({seal}), ']')"
+        first_brace = f"octet_length(substring_index({text}, '}}', 1)) + 1"
+        ends_at_first_brace = f"startswith({text}, '{{') AND {first_brace} = octet_length({text})"
+        reread = _from_json(sealed, "array<variant>")
+        without_strings = f"""regexp_replace({text}, {_UP_TO_NEXT_STRING}, '$1""')"""
+
+        sources[text] = as_column(source)
+        steps[is_flat] = F.expr(ends_at_first_brace)
+        steps[parsed] = F.expr(f"try_parse_json(if({ends_at_first_brace}, {text}, {sealed}))")
+        values[name] = F.expr(f"""
+            CASE
+                WHEN {is_flat} AND {parsed} IS NOT NULL THEN {parsed}
+                WHEN try_variant_get({parsed}, '$[1]', 'bigint') = {seal} THEN try_variant_get({parsed}, '$[0]')
+                WHEN {text} IS NULL OR octet_length({text}) <= {_WITHIN_ALL_LIMITS} THEN NULL
+                WHEN try_cast(get({reread}, 1) AS bigint) = {seal} THEN get({reread}, 0)
+                WHEN {_is_one_object(text, seal)} THEN if(
+                    octet_length({text}) > {_SURE_TO_FIT}, raise_error('{_TOO_LARGE}'), NULL
+                )
+                WHEN {_is_one_object(without_strings, seal, maxNestingDepth=2**31 - 1)}
+                    THEN {_by_fields(text, if_unfit)}
+            END""")
+    return with_computed(rows.withColumns(sources).withColumns(steps), **values).drop(*sources, *steps)
+
+
+def _from_json(text: str, data_type: str, **further: object) -> str:
+    options = ", ".join(f"'{name}', '{value}'" for name, value in (_STRICT | further).items())
+    return f"from_json({text}, '{data_type}', map({options}))"
+
+
+def _is_one_object(text: str, seal: str, **options: object) -> str:
+    """A check of the syntax alone, which builds no value and so does not notice a member that is named twice."""
+    sealed = f"""concat('[', {text}, ',{{"_seal":', string({seal}), '}}]')"""
+    return f"get({_from_json(sealed, 'array<struct<_seal:string>>', **options)}, 1)._seal = string({seal})"
+
+
+def _by_fields(text: str, if_unfit: str) -> str:
+    """A well-formed object, cut at its top-level commas in one pass over its tokens and read field by field."""
+    cuts = """aggregate(
+        tokens,
+        named_struct('depth', 0, 'place', 1, 'cuts', cast(array() AS array<int>)),
+        (seen, token) -> named_struct(
+            'depth', seen.depth + int(token IN ('{', '[')) - int(token IN ('}', ']')),
+            'place', seen.place + 1,
+            'cuts', if(seen.depth = 1 AND token IN (',', '}'), concat(seen.cuts, array(seen.place)), seen.cuts)
+        ),
+        seen -> arrays_zip(slice(concat(array(1), seen.cuts), 1, size(seen.cuts)), seen.cuts)
+    )"""
+    name = _from_json("concat('[', tokens[cut.after], ']')", "array<string>")
+    field = "array_join(slice(tokens, cut.after + 3, cut.before - cut.after - 3), '')"
+    value = _from_json("concat('[', field, ']')", "array<variant>")
+    entry = f"struct({name}[0] AS name, transform(array({field}), field -> coalesce({value}[0], {if_unfit}))[0])"
+    entries = f"transform(cast({cuts} AS array<struct<after:int,before:int>>), cut -> {entry})"
+    whole = "if(size(array_distinct(entries.name)) = size(entries), to_variant_object(map_from_entries(entries)), NULL)"
+    tokens = f"array(regexp_extract_all({text}, {_TOKEN}, 0))"
+    return f"transform(transform({tokens}, tokens -> {entries}), entries -> {whole})[0]"

@@ -11,6 +11,7 @@ from syncline.functions.json_values import (
     member,
     string_of,
     text_of,
+    with_documents,
     with_objects,
 )
 from syncline.operators.outbox import with_partition
@@ -34,7 +35,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .when(~success, REFUSED)
         .otherwise("no_flag")
     )
-    parsed = with_objects(responses, body="response_body")
+    parsed = with_documents(responses, body="response_body")
     return parsed.withColumns({"outcome": outcome, "result": member("body", "result")})
 
 

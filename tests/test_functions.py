@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from syncline.functions import fields, ids, json_values, messages, times
 from syncline.functions.arrays import count_up_to
 from syncline.functions.json_values import fields_of, member, text_of, with_json, with_objects
+from syncline.plans.requests import message_decode
 from syncline.streaming.capture import sync_publish
 from tests.sequential import values
 
@@ -61,6 +62,38 @@ def test_well_formed_text_that_no_variant_can_hold_is_an_error(spark, monkeypatc
         evaluate(spark, [cut_off + '","a":2}'], F.col("value").isNull())
 
 
+def nested(depth):
+    return '{"a":[' * (depth // 2) + '"},]"' + "]}" * (depth // 2)
+
+
+def test_objects_of_any_depth_and_with_any_names_give_their_fields(spark):
+    long_name = "n" * 60_000
+    objects = [
+        {"deep": nested(1_200), "n": "1.5"},
+        {"a": "[1,2]", "deep": nested(100_000), "b": "{}"},
+        {long_name: "true", 'q"{': "7"},
+        {"inner": f'{{"{long_name}":1}}'},
+    ]
+    texts = [f" {{ {', '.join(f'{json.dumps(name)} : {raw}' for name, raw in each.items())} }}" for each in objects]
+    assert evaluate(spark, texts, json_values.texts_of("value"), with_objects) == objects
+    assert evaluate(spark, texts[:1], json_values.json_type(member("value", "n"))) == ["number"]
+
+    # Deliberately corrupted JSON, made up for the test.
+    broken = [bad for text in texts for bad in (text[:-1], f"{text} x", f"{text},{{}}", text.replace(" : ", " "))]
+    broken += [f'{{"{long_name}":1,"{long_name}":2}}', f'{{"{long_name}\t":1}}', f'{{"a":{nested(1_200)},"a":1}}']
+    assert all(evaluate(spark, broken, F.col("value").isNull(), with_objects))
+
+
+def test_deep_requests_are_decoded_and_a_deep_response_is_an_error(spark, dataset, out):
+    key, value = json.dumps({"module": "Contacts", "n" * 60_000: 1}), f'{{"phone":"1","extra":{nested(1_200)}}}'
+    response = 1, datetime(2020, 1, 28), "0", f'{{"success":true,"result":{{"updated":[{value}]}}}}'
+    data = dataset(request_messages=[("save_topic", 0, 1, response[1], key, value)], sync_responses=[response])
+    (decoded,) = message_decode(spark, data.path).collect()
+    assert "Contacts" in tuple(decoded) and decoded.field_count == 2
+    with pytest.raises(Exception, match="nested too deeply"):
+        sync_publish(spark, data.path, out)
+
+
 def test_texts_and_types_of_members(spark):
     cases = {
         '{"a":" x "}': (" x ", "string", " x ", None),
