@@ -1,50 +1,65 @@
-"""Calling a remote record service from inside tasks, through a client that the caller supplies."""
+"""Calling a remote record service from inside tasks, through a client that the caller supplies.
+
+Only a JSON object whose ``success`` is true or false *settles* a call. Anything else, such as a proxy's
+error page or a cut-off body, says nothing about what the service did. Such a call is made again if its
+operation is safe to repeat. Otherwise it is *in doubt*, and is not sent again until someone decides.
+"""
 
 import json
 import sys
 import time
-from collections import deque
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Callable, Collection, Iterator
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
-from itertools import count, groupby, islice
-from operator import itemgetter
+from itertools import count, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-HELD_BACK = "held_back"
-NO_ID = "no_id"
+CIRCUIT_OPEN = "circuit_open"
+INTERRUPTED = "interrupted"
+BUSY = "busy"
 
-# The place of a replica that the service made, after all that it held at the start.
-MADE_PLACE = 2**63 - 1
+# The operations that leave the same records behind if they are carried out twice in a row.
+REPEATABLE = frozenset({"upsert", "update", "revise", "delete", "query", "lookup", "retrieve"})
 
 _ROWS_PER_BATCH = 1_000
+_COOL_DOWN_PAUSES = 30
+_PROBES = 3
+_NOTES_PER_FILE = 100
+_CHARS_PER_FILE = 1 << 18
 
 # This code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Call(NamedTuple):
-    """One command. A lost executor makes Spark send commands again; the service can know them by ``command_id``."""
+    """One command. It keeps its ``command_id`` however often it is sent. Without a session it uses the client's."""
 
     command_id: str
     operation: str | None
     parameters: dict[str, str]
     user_id: str | None
+    session_id: str | None = None
 
 
 class Answer(NamedTuple):
+    """The last body that came back and, unless that settles the call, the ``failure``."""
+
     attempts: int
     response_body: str | None
     failure: str | None
+    is_in_doubt: bool = False
 
 
-# Returns the response body, and raises or returns None if it got none.
+# Returns the response body, and raises or returns None if it got none. It raises ConnectionRefusedError
+# only if the command cannot have reached the service.
 Send = Callable[[Call], str | None]
 
 # Opens one client per task. Logging in and the session are its business.
@@ -56,106 +71,170 @@ Conversation = Callable[[Callable[[Call], Answer], Iterator[dict]], Iterator[dic
 
 @dataclass(frozen=True)
 class Courier:
-    """Makes calls over parallel ``connections``, trying each up to ``attempts`` times."""
+    """Makes calls over parallel ``connections``, trying each up to ``attempts`` times with growing pauses.
+
+    A call is tried again if it did not reach the service, if it was refused with one of the ``busy_codes``,
+    or if nothing settled it and its operation is ``repeatable``.
+
+    After ``trip_after`` failed calls in a row, a connection's circuit opens. It then sends nothing but a
+    few repeatable calls as probes, each after thirty pauses, until one is settled. So an outage puts at
+    most that many commands per connection in doubt, and the rest stay unsent.
+
+    Tasks keep their journal through Arrow. For a file system that Arrow cannot reach, turn
+    ``is_journaled`` off; a crash may then repeat any unrecorded call.
+    """
 
     connect: Connect
     connections: int | None = None
     attempts: int = 3
     pause_seconds: float = 1.0
+    trip_after: int | None = 10
+    busy_codes: Collection[str] = ()
+    repeatable: Collection[str] = REPEATABLE
+    is_journaled: bool = True
 
     def run(
-        self, rows: DataFrame, lane: list[str], order: list[str], conversation: Conversation, schema: str
+        self, rows: DataFrame, lane: list[str], order: list[str], conversation: Conversation, schema: str, journal: str
     ) -> DataFrame:
-        """Give the rows of each ``lane`` to one connection, in ``order``.
+        """Give the rows of each ``lane`` to one connection, in ``order``, when the result is computed.
 
-        The calls are made when the result is computed, so it must be written exactly once.
+        Each task notes its calls under the URI ``journal``. If Spark runs it again, it takes the answers
+        from there instead of calling again.
         """
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def converse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with self.connect() as send:
-                given = (row for batch in batches for row in batch.to_pylist())
-                results = conversation(lambda call: self._try(send, call), given)
+            with ExitStack() as exits:
+                line = _Line(self, exits)
+                if self.is_journaled:
+                    line = _Journal(f"{journal}/task-{TaskContext.get().partitionId()}", line)
+                    exits.callback(line.flush)
+                results = conversation(line.call, (row for batch in batches for row in batch.to_pylist()))
                 while some := list(islice(results, _ROWS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
         connections = self.connections or rows.sparkSession.sparkContext.defaultParallelism
         return rows.repartition(connections, *lane).sortWithinPartitions(*order).mapInArrow(converse, schema)
 
-    def _try(self, send: Send, call: Call) -> Answer:
+
+def read_response(body: str | None) -> tuple[str, dict]:
+    """A body's outcome, under the names of ``responses.with_outcome``, and its members. Numbers stay bytes."""
+
+    def without_repeats(members: list[tuple[str, object]]) -> dict:
+        if len(named := dict(members)) < len(members):
+            raise ValueError("a member is named twice")
+        return named
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    if body is None:
+        return "no_response", {}
+    try:
+        numbers = {"parse_int": str.encode, "parse_float": str.encode, "parse_constant": refuse}
+        members = json.loads(body, object_pairs_hook=without_repeats, **numbers)
+    except (ValueError, RecursionError):
+        return "unreadable", {}
+    match members:
+        case {"success": bool(success)}:
+            return "ok" if success else "refused", members
+        case dict():
+            return "no_flag", members
+    return "unreadable", {}
+
+
+class _Line:
+    """One connection, opened when it is first needed, with its retries and its circuit breaker."""
+
+    def __init__(self, courier: Courier, exits: ExitStack):
+        self._courier, self._exits, self._send = courier, exits, None
+        self._failed_in_a_row = 0
+
+    def can_repeat(self, call: Call) -> bool:
+        return call.operation in self._courier.repeatable
+
+    def admits(self, call: Call) -> bool:
+        return not self._is_open() or (self.can_repeat(call) and not self._is_open(after_probes=_PROBES))
+
+    def call(self, call: Call) -> Answer:
+        if not self.admits(call):
+            return Answer(0, None, CIRCUIT_OPEN)
+        if self._is_open():
+            time.sleep(_COOL_DOWN_PAUSES * self._courier.pause_seconds)
+
         for attempt in count(1):
-            try:
-                if (body := send(call)) is not None:
-                    return Answer(attempt, body, None)
-                failure = "no_response"
-            except Exception as error:
-                failure = type(error).__name__
-            if attempt >= self.attempts:
-                return Answer(attempt, None, failure)
-            time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-
-
-def send_commands(call: Callable[[Call], Answer], commands: Iterator[dict]) -> Iterator[dict]:
-    """Send each command, unless an earlier one of its ``lane`` got no response."""
-    blocked = set()
-    for command in commands:
-        request = Call(str(command["command_no"]), command["op_name"], dict(command["parameters"]), command["user_id"])
-        answer = Answer(0, None, HELD_BACK) if command["lane"] in blocked else call(request)
-        if answer.failure:
-            blocked.add(command["lane"])
-        yield command | answer._asdict()
-
-
-def send_changes(call: Callable[[Call], Answer], rows: Iterator[dict]) -> Iterator[dict]:
-    """Send each source record's changes until one gets no response, keeping track of its replicas.
-
-    A record's rows are the ``place`` and ``target_id`` of its first replicas, and then its changes. A
-    change with a ``response_body`` was answered in an earlier attempt and is not sent again. A result has
-    a ``place`` if the service removed or made the replica there.
+            body, failure, may_have_acted = self._try(call)
+            is_in_doubt = may_have_acted and not self.can_repeat(call)
+            if failure is None or is_in_doubt or attempt >= self._courier.attempts:
+                self._failed_in_a_row = 0 if failure is None else self._failed_in_a_row + 1
+                return Answer(attempt, body, failure, is_in_doubt)
+            time.sleep(self._courier.pause_seconds * 2 ** (attempt - 1))
+
+    def _is_open(self, after_probes: int = 0) -> bool:
+        trip_after = self._courier.trip_after
+        return trip_after is not None and self._failed_in_a_row >= trip_after + after_probes
+
+    def _try(self, call: Call) -> tuple[str | None, str | None, bool]:
+        """The body, the failure if any, and whether the service may have acted in spite of that failure."""
+        try:
+            self._send = self._send or self._exits.enter_context(self._courier.connect())
+            body = self._send(call)
+        except Exception as error:
+            return None, type(error).__name__, self._send is not None and not isinstance(error, ConnectionRefusedError)
+        match read_response(body):
+            case "refused", {"error": {"code": str(code)}} if code in self._courier.busy_codes:
+                return body, BUSY, False
+            case "ok" | "refused", _:
+                return body, None, False
+            case outcome, _:
+                return body, outcome, True
+
+
+class _Journal:
+    """What one task has sent, as small files of JSON lines that outlive it.
+
+    A call that must not be repeated is noted as in doubt before it is made. Answers are written with the
+    next such note, or every hundred calls. A killed task thus leaves at most one call in doubt that was not
+    so already, and at most a hundred repeatable ones to be made again, in their order.
     """
-    for _, lane in groupby(rows, itemgetter("module_name", "source_id")):
-        replicas = deque()
-        for row in lane:
-            if row["op_name"] is None:
-                replicas.append((row["place"], row["target_id"]))
-            elif replicas or row["element_json"] is not None:
-                result = _send_change(call, row, replicas)
-                if row["response_body"] is None:
-                    yield result
-                if result["failure"]:
-                    break
-
-
-def _send_change(call: Callable[[Call], Answer], change: dict, replicas: deque) -> dict:
-    is_upsert = change["element_json"] is not None
-    target_id = None if is_upsert else replicas[0][1]
-    subject = {"element": change["element_json"], "searchOn": change["search_on"]} if is_upsert else {"id": target_id}
-    command_id, parameters = "{partition_no}/{offset_no}".format_map(change), {"elementType": change["module_name"]}
-    answer = Answer(0, change["response_body"], None)
-    if answer.response_body is None:
-        answer = call(Call(command_id, change["op_name"], parameters | subject, change["sent_user"]))
-
-    result, (is_accepted, made_id) = change | answer._asdict() | {"target_id": target_id}, _receipt(answer)
-    if is_accepted and not is_upsert:
-        return result | {"place": replicas.popleft()[0]}
-    if is_accepted and not replicas:
-        # Without the new record's id, a later delete would be lost.
-        if made_id is None:
-            return result | {"failure": NO_ID}
-        replicas.append((MADE_PLACE, made_id))
-        return result | {"place": MADE_PLACE, "made_id": made_id}
-    return result
-
-
-def _receipt(answer: Answer) -> tuple[bool, str | None]:
-    """Whether the service accepted the command, and the record id that it names."""
-    try:
-        body = json.loads(answer.response_body or "")
-    except ValueError:
-        return False, None
-    match body:
-        case {"success": True, "result": {"id": str(record_id)}}:
-            return True, record_id
-        case {"success": True}:
-            return True, None
-    return False, None
+
+    def __init__(self, uri: str, line: _Line):
+        self._files, self._folder = FileSystem.from_uri(uri)
+        self._line, self._known = line, {}
+        self._files.create_dir(self._folder)
+        for file in self._files.get_file_info(FileSelector(self._folder)):
+            if file.extension == "json":
+                with self._files.open_input_stream(file.path) as stream:
+                    notes = map(json.loads, stream.read().splitlines())
+                self._known |= {note.pop("command_id"): Answer(**note) for note in notes}
+        self._start_file()
+
+    def call(self, call: Call) -> Answer:
+        if call.command_id in self._known:
+            return self._known[call.command_id]
+        if not self._line.admits(call):
+            return self._line.call(call)
+        if not self._line.can_repeat(call):
+            self._note(call, Answer(1, None, INTERRUPTED, is_in_doubt=True))
+            self.flush()
+        answer = self._line.call(call)
+        self._note(call, answer)
+        if len(self._lines) >= _NOTES_PER_FILE or self._chars >= _CHARS_PER_FILE:
+            self.flush()
+            self._start_file()
+        return answer
+
+    def flush(self) -> None:
+        """Replace the current file as a whole."""
+        if self._lines:
+            draft = f"{self._folder}/.{self._name}.draft"
+            with self._files.open_output_stream(draft) as stream:
+                stream.write("\n".join(self._lines.values()).encode())
+            self._files.move(draft, f"{self._folder}/{self._name}.json")
+
+    def _note(self, call: Call, answer: Answer) -> None:
+        self._lines[call.command_id] = json.dumps({"command_id": call.command_id, **answer._asdict()})
+        self._chars += len(self._lines[call.command_id])
+
+    def _start_file(self) -> None:
+        self._name, self._lines, self._chars = uuid.uuid4().hex, {}, 0

@@ -1,7 +1,7 @@
 """Sending a table of commands to a remote record service, in order wherever order can matter.
 
 Commands that may address the same record form a *lane*, which goes over one connection by
-``command_no``. A command that gets no response holds back the rest of its lane, and only that.
+``command_no``. A command that is not settled holds back the rest of its lane, and only that.
 """
 
 import math
@@ -12,53 +12,61 @@ from pyspark.sql import functions as F
 
 from syncline.catalog import Catalog
 from syncline.functions.json_values import text_of, with_objects
-from syncline.operators.clients import HELD_BACK, Courier, send_commands
+from syncline.operators.clients import Courier
 from syncline.operators.commands import BY_ID, CREATE, DELETE, SEARCH, UPSERT, check_commands, passed
+from syncline.operators.conversations import HELD_BACK, send_commands
 from syncline.operators.graphs import connected_components
 from syncline.operators.invoke import call_parameters
-from syncline.operators.joins import skew_join
+from syncline.operators.joins import skew_join, union_all
 from syncline.operators.records import field_entries, searched_fields
-from syncline.operators.responses import classify_responses
-from syncline.sources import folders
-from syncline.sources.tables import read_committed, read_folders, write_table
-from syncline.workspace import scratch, stage, staged_result
+from syncline.operators.responses import OK, REFUSED, classify_responses
+from syncline.sources.call_logs import CallLog
+from syncline.workspace import scratch, stage, stage_counted, staged_result
 
 NOT_SENT = "not_sent"
+CONFIRMED = "confirmed"
 WAVE_SIZE = 1_000_000
 
-_RESPONSE_SCHEMA = "command_no bigint, lane bigint, attempts int, response_body string, failure string"
-
 
 @scratch()
-def deliver(commands: DataFrame, courier: Courier | None, path: str, wave_size: int = WAVE_SIZE) -> DataFrame:
-    """Send the commands that have no response under ``path`` yet, and return every command with its fate.
-
-    Without a ``courier`` this is a preview, which sends and writes nothing. A command that was never
-    tried has the outcome ``not_sent``.
+def deliver(
+    commands: DataFrame, courier: Courier, log: CallLog, wave_size: int = WAVE_SIZE, *, whole_modules: bool = False
+) -> None:
+    """Send the commands that ``log`` shows neither as settled nor as in doubt.
 
     An optional column ``record_key`` names each command's record within its module. Without it a command's
-    id does, but an upsert may match any record, so a module with such upserts is a single lane.
+    id does, but an upsert may match any record, so a module with such upserts would be a single lane. That
+    is refused unless ``whole_modules`` allows it. A lane with a command in doubt waits for ``log.decide``.
+
+    Commands go out in waves, which bounds what one task sees of a hot lane and changes no result.
+    """
+    log.recover()
+    fates = stage(log.fates().drop("response_body"))
+    undone = _identified(commands).join(fates.where(F.isnull("failure")), "command_id", "left_anti")
+    calls, n_calls = stage_counted(_calls(undone, whole_modules).orderBy("command_no"))
+    stuck = [calls.join(fates.where("is_in_doubt"), "command_id", "left_semi").select("lane")]
+    for wave in _in_waves(calls, math.ceil(n_calls / wave_size)):
+        free = skew_join(wave, union_all(*stuck), ["lane"], "left_anti")
+        sent = log.send(free, courier, send_commands, ["lane"], ["command_no"])
+        stuck.append(sent.where(F.col("failure") != HELD_BACK).select("lane"))
+
 
-    Commands go out in waves, and a wave's responses are recorded before the next one starts. That bounds
-    what a crash can make the job send again and what one task sees of a hot lane, and changes no result.
+def command_fates(commands: DataFrame, log: CallLog, *, is_preview: bool = False) -> DataFrame:
+    """Every command with its parameters, its attempts so far and its classified last response.
+
+    One that was never tried has the outcome ``not_sent``, and one whose doubt a person has ended ``confirmed``.
     """
-    spark, is_answered = commands.sparkSession, F.col("failure").isNull()
-    if courier is not None:
-        answered = read_committed(spark, path, _RESPONSE_SCHEMA).where(is_answered)
-        _send_in_waves(_calls(commands.join(answered, "command_no", "left_anti")), courier, path, wave_size)
-
-    best_try = F.max_by(F.struct("response_body", "failure"), F.struct(is_answered, "attempts"))
-    tries = read_committed(spark, path, _RESPONSE_SCHEMA).groupBy("command_no")
-    tried = tries.agg(F.sum("attempts").alias("attempts"), best_try.alias("best")).select("*", "best.*")
     parameters = F.to_json(call_parameters(commands)).alias("parameters")
     listed = commands.select("command_no", "op_name", "user_id", parameters)
-    fates = classify_responses(listed.join(tried, "command_no", "left").fillna({"attempts": 0}))
-    was_tried = F.col("attempts") > 0
+    fates = classify_responses(_identified(listed).join(log.fates(), "command_id", "left"))
+    attempts, outcome = F.coalesce("attempts", F.lit(0)), F.col("outcome")
+    is_confirmed = F.isnull("failure") & ~outcome.isin(OK, REFUSED)
     return fates.select(
         *listed.columns,
-        "attempts",
-        F.when(was_tried, F.col("outcome")).otherwise(NOT_SENT).alias("outcome"),
-        F.when(was_tried, F.col("failure")).otherwise(None if courier is None else HELD_BACK).alias("failure"),
+        attempts.alias("attempts"),
+        F.when(attempts == 0, NOT_SENT).when(is_confirmed, CONFIRMED).otherwise(outcome).alias("outcome"),
+        F.when(F.isnull("attempts"), None if is_preview else HELD_BACK).otherwise(F.col("failure")).alias("failure"),
+        F.col("is_in_doubt").eqNullSafe(True).alias("is_in_doubt"),
         "error_code",
         "response_body",
     )
@@ -86,37 +94,36 @@ def with_record_keys(commands: DataFrame, mirror: DataFrame, catalog: Catalog) -
     return commands.join(keyed.select("command_no", "record_key"), "command_no")
 
 
-def _calls(commands: DataFrame) -> DataFrame:
+def _identified(commands: DataFrame) -> DataFrame:
+    return commands.withColumn("command_id", F.col("command_no").cast("string"))
+
+
+def _calls(commands: DataFrame, whole_modules: bool) -> DataFrame:
     op_name = F.col("op_name")
     record_key = F.col("record_key").cast("string") if "record_key" in commands.columns else F.lit(None)
     named_id = F.when(op_name == DELETE, F.col("record_id")).when(op_name.isin(*BY_ID), text_of("element", "id"))
     # Keys and ids cannot be compared with each other either.
     is_vague = F.bool_or(record_key.isNull() & (op_name == UPSERT))
     is_mixed = F.bool_or(record_key.isNotNull()) & F.bool_or(record_key.isNull() & op_name.isin(CREATE, *BY_ID))
-    modules = commands.groupBy("element_type").agg((is_vague | is_mixed).alias("is_one_lane"))
+    modules = stage(commands.groupBy("element_type").agg((is_vague | is_mixed).alias("is_one_lane")))
+    if not whole_modules and (module := modules.where("is_one_lane").first()):
+        raise ValueError(
+            f"all commands for {module.element_type!r} would have to share one connection; give each a record_key,"
+            " set is_mirrored, or allow that with whole_modules"
+        )
 
     subject = F.coalesce(record_key, named_id, F.col("command_no").cast("string"))
     lane = F.xxhash64("element_type", F.when(~F.col("is_one_lane").eqNullSafe(True), subject))
     parsed = with_objects(skew_join(commands, modules, ["element_type"]), element="element_json")
     parameters = call_parameters(commands).alias("parameters")
-    return parsed.select("command_no", "op_name", "user_id", parameters, lane.alias("lane"))
-
-
-def _send_in_waves(calls: DataFrame, courier: Courier, path: str, wave_size: int) -> None:
-    spark, written = calls.sparkSession, []
-    for wave_no, wave in enumerate(_in_waves(calls, wave_size), start=len(folders.committed_children(spark, path)) + 1):
-        blocked = read_folders(spark, written, _RESPONSE_SCHEMA).where(F.col("failure") != HELD_BACK)
-        free = wave.join(blocked, "lane", "left_anti")
-        written.append(f"{path}/wave={wave_no}")
-        write_table(courier.run(free, ["lane"], ["command_no"], send_commands, _RESPONSE_SCHEMA), written[-1])
+    return parsed.select("command_id", "command_no", "op_name", "user_id", parameters, lane.alias("lane"))
 
 
-def _in_waves(calls: DataFrame, wave_size: int) -> list[DataFrame]:
-    """Cut calls into waves of about ``wave_size``. They are sorted once, so each reads only its own files."""
-    in_order, number = stage(calls.orderBy("command_no")), F.col("command_no")
-    waves = math.ceil(in_order.count() / wave_size)
-    if not waves:
-        return []
+def _in_waves(in_order: DataFrame, waves: int) -> list[DataFrame]:
+    """Cut a sorted table of calls into waves of about one size. Each reads only its own files."""
+    if waves <= 1:
+        return [in_order] * waves
+    number = F.col("command_no")
     shares = [wave / waves for wave in range(1, waves + 1)]
     ends = in_order.select(F.percentile_approx(number, shares, accuracy=100 * waves)).first()[0][:-1]
     bounds = pairwise([F.lit(False), *(number <= end for end in ends), F.lit(True)])

@@ -99,5 +99,13 @@ def request_command() -> Column:
     return F.when(is_complete, command_json(elementType="write_name", element=F.to_json(stamped_fields())))
 
 
+def get_query() -> Column:
+    """The service query of a valid get. Only its text is the client's own choice, and its quotes are doubled."""
+    text = F.replace("name_or_id", F.lit("'"), F.lit("''"))
+    match = F.format_string("select * from %s where (id = '%s' or %s = '%s')", "table_name", text, "field_name", text)
+    created = F.when(~_is_missing("date_text"), F.format_string(" and createdtime = '%s'", "date_text"))
+    return F.concat_ws("", match, created, F.lit(";"))
+
+
 def _is_missing(name: str) -> Column:
     return non_empty(name).isNull()

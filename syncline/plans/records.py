@@ -3,8 +3,13 @@
 The jobs that change the target leave the input alone. They write the new table to
 ``target_records``, where ``set_by`` names the command that last set each field, and every command's
 fate to ``outcomes``, with the rejected ones in a folder of their own.
+
+With ``target_dir`` they instead change the standing table there, which the first such job starts from
+the input. Only the parts that hold a changed record are then rewritten. Each run needs its own ``out_dir``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +18,16 @@ from syncline.operators import commands
 from syncline.operators.clients import Connect, Courier
 from syncline.operators.commands import BY_ID, CREATE, OPERATIONS, REVISE, UPDATE, UPSERT, passed
 from syncline.operators.conditions import Condition, all_of, any_of, equals, like, select_records
-from syncline.operators.delivery import WAVE_SIZE, deliver, with_record_keys
+from syncline.operators.delivery import WAVE_SIZE, command_fates, deliver, with_record_keys
 from syncline.operators.invoke import Operations
 from syncline.operators.joins import union_all
 from syncline.operators.records import IdIssuer, as_records, explode_fields, filled_fields
 from syncline.operators.replay import replay_upserts
 from syncline.operators.replica import as_write_commands
+from syncline.sources.call_logs import CallLog
 from syncline.sources.json_files import export_records
-from syncline.sources.tables import read_table, write_table
+from syncline.sources.standing_tables import Change, Revision, StandingTable
+from syncline.sources.tables import SCHEMAS, read_table, write_table
 from syncline.workspace import cache, fresh_folder, scratch
 
 # The query that runs when none is given; it uses every form of condition.
@@ -30,15 +37,25 @@ DEFAULT_CONDITION = all_of(
 )
 
 
-class _Run:
-    """The inputs and outputs of one job that applies some of the operations."""
+class BulkRun:
+    """The inputs and outputs of one job that applies commands to a copy of ``target``, or to a standing ``table``."""
+
+    def __init__(
+        self, waiting: DataFrame, target: DataFrame, catalog: Catalog, out_dir: str, table: StandingTable | None
+    ):
+        self._commands, self._catalog, self._out_dir = waiting, catalog, out_dir
+        self.revision = Revision(target, f"{out_dir}/target_records", table, waiting)
+        self.checked = cache(commands.check_commands(waiting, catalog))
+        self.records = self.revision.stored
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, *operations: str):
-        self._out_dir = out_dir or fresh_folder(spark)
-        self._catalog = Catalog.load(spark, data_dir)
-        self._commands = commands.with_operations(read_table(spark, data_dir, "write_commands"), *operations)
-        self.checked = cache(commands.check_commands(self._commands, self._catalog))
-        self.records = read_table(spark, data_dir, "target_records")
+    @classmethod
+    def of(
+        cls, spark: SparkSession, data_dir: str, out_dir: str | None, target_dir: str | None, *names: str
+    ) -> "BulkRun":
+        """A run of the input's commands with these operations."""
+        waiting = commands.with_operations(read_table(spark, data_dir, "write_commands"), *names)
+        target, catalog = read_table(spark, data_dir, "target_records"), Catalog.load(spark, data_dir)
+        return cls(waiting, target, catalog, out_dir or fresh_folder(spark), standing_target(spark, target_dir))
 
     def issuer(self) -> IdIssuer:
         return IdIssuer.above(self.records, self._catalog)
@@ -48,11 +65,24 @@ class _Run:
         outcomes = commands.with_failed_checks(union_all(*decided), self.checked)
         verdict = F.when(commands.is_success(), "accepted").otherwise("rejected").alias("verdict")
         columns = [*self._commands.columns, "outcome", "module_name", "record_no", "origin", "fields", verdict]
-        written = write_table(outcomes.select(*columns), f"{self._out_dir}/outcomes", "verdict")
+        written = self.revision.report(outcomes.select(*columns), f"{self._out_dir}/outcomes", "verdict")
         return written.where(F.col("verdict") == "accepted")
 
-    def store(self, records: DataFrame) -> DataFrame:
-        return write_table(records, f"{self._out_dir}/target_records")
+    def store(self, accepted: DataFrame, change: Change) -> DataFrame:
+        """Make the change that the ``accepted`` commands call for, and return the records that were written."""
+        return self.revision.apply(accepted.select("record_no"), change)
+
+
+def standing_target(spark: SparkSession, path: str | None) -> StandingTable | None:
+    return path and StandingTable(spark, path, SCHEMAS["target_records"], ["module_name", "record_no"])
+
+
+def merge_commands(run: BulkRun) -> DataFrame:
+    """Apply the run's creates, updates, revises and deletes, and return the whole target."""
+    accepted, issuer = run.report(_decide_all_but_upserts(run)), run.issuer()
+    made = commands.created_records(accepted, issuer)
+    written = run.store(accepted, lambda stored: commands.apply_by_id(stored, accepted).unionByName(made))
+    return run.revision.whole(written)
 
 
 def record_query(
@@ -69,51 +99,60 @@ def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 @scratch()
-def record_create(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def record_create(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, target_dir: str | None = None
+) -> DataFrame:
     """Insert records under new ids, filling in the owner where none was sent; return their fields."""
-    run = _Run(spark, data_dir, out_dir, CREATE)
+    run = BulkRun.of(spark, data_dir, out_dir, target_dir, CREATE)
     accepted = run.report(commands.decide_creates(passed(run.checked, CREATE), run.records))
-    target = run.store(union_all(as_records(run.records), commands.created_records(accepted, run.issuer())))
-    return _written_fields(target).select("command_no", "field_name", "module_name", "field_value", "record_id")
+    made = commands.created_records(accepted, run.issuer())
+    written = run.store(accepted, lambda stored: union_all(as_records(stored), made))
+    return _written_fields(written).select("command_no", "field_name", "module_name", "field_value", "record_id")
 
 
 @scratch()
-def record_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def record_update(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, target_dir: str | None = None
+) -> DataFrame:
     """Replace whole records by id, dropping fields outside the schema; return their filled fields."""
-    return _change_by_id(_Run(spark, data_dir, out_dir, UPDATE)).where(F.col("field_value").isNotNull())
+    return _change_by_id(BulkRun.of(spark, data_dir, out_dir, target_dir, UPDATE)).dropna(subset="field_value")
 
 
 @scratch()
-def record_revise(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def record_revise(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, target_dir: str | None = None
+) -> DataFrame:
     """Change only the sent fields of records by id, showing which command last set each field."""
-    return _change_by_id(_Run(spark, data_dir, out_dir, REVISE))
+    return _change_by_id(BulkRun.of(spark, data_dir, out_dir, target_dir, REVISE))
 
 
 @scratch()
-def record_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def record_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, target_dir: str | None = None
+) -> DataFrame:
     """Upsert records, each matched as stored on a field that its command chooses; return those written."""
-    run = _Run(spark, data_dir, out_dir, UPSERT)
+    run = BulkRun.of(spark, data_dir, out_dir, target_dir, UPSERT)
     accepted = run.report(commands.decide_upserts(passed(run.checked, UPSERT), run.records))
-    target = run.store(commands.apply_commands(run.records, accepted, run.issuer()))
-    return filled_fields(target.where(F.col("set_by").isNotNull()))
+    return filled_fields(_apply_all(run, accepted).where(F.col("set_by").isNotNull()))
 
 
 @scratch()
-def command_log_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def command_log_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, target_dir: str | None = None
+) -> DataFrame:
     """Merge a mixed log of creates, updates, revises and deletes as if applied one by one."""
-    run = _Run(spark, data_dir, out_dir, CREATE, *BY_ID)
-    accepted = run.report(_decide_all_but_upserts(run))
-    made = commands.created_records(accepted, run.issuer())
-    return filled_fields(run.store(commands.apply_by_id(run.records, accepted).unionByName(made)))
+    return filled_fields(merge_commands(BulkRun.of(spark, data_dir, out_dir, target_dir, CREATE, *BY_ID)))
 
 
 @scratch()
-def command_log_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def command_log_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, target_dir: str | None = None
+) -> DataFrame:
     """Replay the full log, where upserts match on what earlier commands wrote, as if one by one."""
-    run = _Run(spark, data_dir, out_dir, *OPERATIONS)
+    run = BulkRun.of(spark, data_dir, out_dir, target_dir, *OPERATIONS)
     others = cache(_decide_all_but_upserts(run))
     accepted = run.report(others, replay_upserts(passed(run.checked, UPSERT), others, run.records))
-    return filled_fields(run.store(commands.apply_commands(run.records, accepted, run.issuer())))
+    return filled_fields(run.revision.whole(_apply_all(run, accepted)))
 
 
 @scratch()
@@ -136,20 +175,29 @@ def remote_command_delivery(
     *,
     connect: Connect | None = None,
     is_mirrored: bool = False,
+    whole_modules: bool = False,
     replica_commands_dir: str | None = None,
+    were_applied: Sequence[int] = (),
+    were_lost: Sequence[int] = (),
     connections: int | None = None,
     wave_size: int = WAVE_SIZE,
     attempts: int = Courier.attempts,
     pause_seconds: float = Courier.pause_seconds,
+    trip_after: int | None = Courier.trip_after,
+    busy_codes: Sequence[str] = (),
 ) -> DataFrame:
     """Send the commands through the caller's client, and return each one with its classified response.
 
     Without ``connect`` this is a preview that sends and stores nothing. Run again with the same
-    ``out_dir``, the job sends only the commands that have no response yet. With ``replica_commands_dir``
-    it sends the output of that job instead of the table of write commands.
+    ``out_dir``, the job sends only the commands that the service has neither acknowledged nor refused. With
+    ``replica_commands_dir`` it sends the output of that job instead of the table of write commands.
 
-    Set ``is_mirrored`` if ``target_records`` holds what the service has now. Only commands that can affect
-    each other then wait for each other, instead of all those of a module with upserts.
+    A create whose fate is unknown is listed under ``in_doubt`` and not sent again. Look it up in the
+    service, and name its number in the next run's ``were_applied`` or ``were_lost``.
+
+    Upserts need one of two settings. With ``is_mirrored``, ``target_records`` holds what the service has
+    now, and only commands that can affect each other wait for each other. With ``whole_modules``, all
+    commands of a module with upserts go over one connection.
     """
     if replica_commands_dir is None:
         waiting = read_table(spark, data_dir, "write_commands")
@@ -158,20 +206,35 @@ def remote_command_delivery(
             waiting = with_record_keys(waiting, mirror, Catalog.load(spark, data_dir))
     else:
         waiting = as_write_commands(spark.read.parquet(f"{replica_commands_dir}/commands"))
-    courier = connect and Courier(connect, connections, attempts, pause_seconds)
-    return deliver(waiting, courier, f"{out_dir or fresh_folder(spark)}/responses", wave_size)
-
-
-def _decide_all_but_upserts(run: _Run) -> DataFrame:
+    out_dir = out_dir or fresh_folder(spark)
+    log = CallLog(spark, f"{out_dir}/responses")
+    if connect is None:
+        return command_fates(waiting, log, is_preview=True)
+
+    for numbers, was_applied in (were_applied, True), (were_lost, False):
+        if numbers:
+            log.decide(spark.createDataFrame([[str(each)] for each in numbers], "command_id string"), was_applied)
+    courier = Courier(connect, connections, attempts, pause_seconds, trip_after, busy_codes)
+    deliver(waiting, courier, log, wave_size, whole_modules=whole_modules)
+    fates = command_fates(waiting, log)
+    write_table(fates.where("is_in_doubt"), f"{out_dir}/in_doubt")
+    return fates
+
+
+def _decide_all_but_upserts(run: BulkRun) -> DataFrame:
     return union_all(
         commands.decide_creates(passed(run.checked, CREATE), run.records),
         commands.decide_by_id(passed(run.checked, *BY_ID), run.records, deletes_count=True),
     )
 
 
-def _change_by_id(run: _Run) -> DataFrame:
+def _apply_all(run: BulkRun, accepted: DataFrame) -> DataFrame:
+    return run.store(accepted, lambda stored: commands.apply_commands(stored, accepted, run.issuer()))
+
+
+def _change_by_id(run: BulkRun) -> DataFrame:
     accepted = run.report(commands.decide_by_id(passed(run.checked, *BY_ID), run.records))
-    fields = _written_fields(run.store(commands.apply_by_id(run.records, accepted)))
+    fields = _written_fields(run.store(accepted, lambda stored: commands.apply_by_id(stored, accepted)))
     return fields.select("record_id", "field_name", "module_name", "field_value", "command_no")
 
 

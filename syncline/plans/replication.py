@@ -1,6 +1,6 @@
 """Batch jobs on the change topic: decoding, compacting and replaying it, and mapping it onto the target."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,12 @@ from syncline.defaults import CHANGE_TOPIC, JOB_USER, SUBSCRIBED_MODULES
 from syncline.functions.fields import OWNER_FIELD
 from syncline.functions.json_values import text_of
 from syncline.functions.messages import command_json
-from syncline.operators import changes, replica
+from syncline.operators import changes, remote_lookups, replica
 from syncline.operators.changes import RECORD_KEY, decode_changes, quarantined, valid_changes
+from syncline.operators.clients import Connect, Courier
 from syncline.operators.joins import union_all
+from syncline.plans.records import standing_target
+from syncline.sources.standing_tables import Revision
 from syncline.sources.tables import MESSAGE_SCHEMA, read_table, write_table
 from syncline.sources.topics import distinct_messages, subscribe
 from syncline.workspace import cache, fresh_folder, scratch, stage
@@ -120,17 +123,54 @@ def command_build(spark: SparkSession, data_dir: str, *, topic: str = CHANGE_TOP
 
 @scratch()
 def record_delete(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, topic: str = CHANGE_TOPIC
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    topic: str = CHANGE_TOPIC,
+    target_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the topic's deletes to a target that may hold a source id several times, one record per delete."""
-    out_dir = out_dir or fresh_folder(spark)
-    catalog, records = Catalog.load(spark, data_dir), read_table(spark, data_dir, "target_records")
-    paired = replica.pair_deletes(read_changes(spark, data_dir, catalog, topic), records, catalog)
-    deletes = write_table(paired, f"{out_dir}/deletes")
-    write_table(records.join(deletes, "record_no", "left_anti"), f"{out_dir}/target_records")
+    """Apply the topic's deletes to a target that may hold a source id several times, one record per delete.
+
+    With ``target_dir``, the standing table there is changed in place.
+    """
+    out_dir, catalog = out_dir or fresh_folder(spark), Catalog.load(spark, data_dir)
+    records, table = read_table(spark, data_dir, "target_records"), standing_target(spark, target_dir)
+    revision = Revision(records, f"{out_dir}/target_records", table, _messages(spark, data_dir, topic))
+    paired = replica.pair_deletes(read_changes(spark, data_dir, catalog, topic), revision.stored, catalog)
+    deletes = revision.report(paired, f"{out_dir}/deletes")
+    revision.apply(deletes.select("record_no"), lambda stored: stored.join(deletes, "record_no", "left_anti"))
     return deletes.select(*_MESSAGE, *RECORD_KEY, F.col("target_id").alias("deleted_id"))
 
 
+def remote_lookup_delete(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    connect: Connect,
+    topic: str = CHANGE_TOPIC,
+    user: str = JOB_USER,
+    replication: Mapping | None = None,
+    connections: int | None = None,
+    attempts: int = Courier.attempts,
+    pause_seconds: float = Courier.pause_seconds,
+    trip_after: int | None = Courier.trip_after,
+) -> DataFrame:
+    """Carry out the topic's deletes in a remote target, asking the service for each replica first.
+
+    No copy of the target is read, and a failed lookup is never taken for no match: its deletes wait for the
+    next run with the same ``out_dir``. Returns every delete so far; ``run_no`` is null while it is unfinished.
+    """
+    out_dir, catalog = out_dir or fresh_folder(spark), Catalog.load(spark, data_dir)
+    if replication is not None:
+        catalog = catalog.with_replication(replication)
+    deletes = changes.only_deletes(read_changes(spark, data_dir, catalog, topic))
+    courier = Courier(connect, connections, attempts, pause_seconds, trip_after)
+    remote_lookups.delete_remotely(deletes, catalog, courier, out_dir, user)
+    return remote_lookups.read_remote_deletes(spark, out_dir)
+
+
 @scratch()
 def replica_rebuild(
     spark: SparkSession,

@@ -23,6 +23,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def from_uri(spark: SparkSession, uri: str) -> str:
+    """The path that ``qualified`` spelled as ``uri``."""
+    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     return exists(spark, f"{path}/{_COMMIT_MARKER}")
@@ -58,6 +63,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Make a finished file appear in ``folder``, under its own name."""
+    files, location = _locate(spark, path)
+    if not files.rename(location, _locate(spark, f"{folder}/{location.getName()}")[1]):
+        raise OSError(f"could not move {path} into {folder}")
+
+
 class ScratchFolder:
     """A folder that this process creates, and so is the only kind it may remove."""
 

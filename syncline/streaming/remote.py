@@ -1,6 +1,6 @@
 """Replicating the change topic into a target that is reached only through the record service."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from syncline.catalog import Catalog
 from syncline.defaults import CHANGE_TOPIC, JOB_USER, PERIOD
 from syncline.functions.messages import TOPIC_ORDER
-from syncline.operators.changes import RECORD_KEY, decode_changes, is_delete, quarantined, valid_changes
-from syncline.operators.clients import Connect, Courier, send_changes
+from syncline.operators.changes import RECORD_KEY, UPSERT, decode_changes, is_delete, quarantined, valid_changes
+from syncline.operators.clients import Connect, Courier
+from syncline.operators.conversations import LOOKUP, send_changes
 from syncline.operators.joins import last_per_key, skew_join, union_all
 from syncline.operators.records import replicas
+from syncline.operators.remote_lookups import LOOKUP_SCHEMA, look_up
 from syncline.operators.replica import with_replica_fields
 from syncline.operators.timelines import Timeline, running_count
-from syncline.sources import folders
+from syncline.sources.call_logs import CallLog
 from syncline.sources.keyed_tables import KeyedTable
-from syncline.sources.tables import read_committed, read_table, stream_table, write_table
+from syncline.sources.tables import read_table, stream_table
 from syncline.sources.topics import subscribe
 from syncline.streaming.batches import DeliveredOffsets, pin_settings, start_batches, write_batch
 from syncline.workspace import cache, fresh_folder, stage
@@ -26,8 +28,8 @@ _REPLICA = (*RECORD_KEY, "place")
 _REPLICA_SCHEMA = "module_name string, source_id string, place bigint, target_id string"
 _CALL_SCHEMA = (
     "partition_no int, offset_no bigint, sent_at timestamp_ntz, batch_id bigint, module_name string, source_id string,"
-    " op_name string, search_on string, target_id string, sent_user string, element_json string, attempts int,"
-    " response_body string, failure string, place bigint, made_id string"
+    " op_name string, search_on string, target_id string, sent_user string, element_json string, place bigint,"
+    " made_id string"
 )
 
 
@@ -37,7 +39,7 @@ class ServiceUnavailable(RuntimeError):
 
 def start_remote_replication(
     messages: DataFrame,
-    target: DataFrame,
+    target: DataFrame | None,
     catalog: Catalog,
     courier: Courier,
     out_dir: str,
@@ -46,39 +48,49 @@ def start_remote_replication(
     user: str = JOB_USER,
     period: str | None = PERIOD,
 ) -> StreamingQuery:
-    """Send the topic's changes to a service whose records start as ``target``, each record's in log order.
+    """Send the topic's changes to a service, each record's in log order.
 
     An update is an upsert on the key field. A delete names the record's oldest replica, and is not sent
-    if there is none; the ids of new replicas are learnt from the responses. Every call is recorded under
-    ``calls``, and bad messages go to ``quarantine``.
+    if there is none. Without a ``target``, each batch asks the service for the replicas that it may have to
+    delete, and so also finds those that others made. With one, the service's records start as ``target``,
+    and it is asked only for an id that an acknowledgement left out. Every call is recorded under ``calls``
+    or ``lookups``, and bad messages go to ``quarantine``.
 
-    A command without a response holds back its record's later ones. The other records of the batch are
-    still served, and then the stream fails. After a restart only unanswered commands are sent.
+    A call that is not settled holds back its record's later ones. The other records of the batch are
+    still served, and then the stream fails. After a restart only unsettled calls are made.
     """
-    spark = target.sparkSession
+    spark = messages.sparkSession
     catalog.warn_about_key_clashes()
-    pin_settings(spark, out_dir, key_fields={module.name: module.key_field for module in catalog.replicated()})
+    key_fields = {module.name: module.key_field for module in catalog.replicated()}
+    pin_settings(spark, out_dir, key_fields=key_fields, asks_service=target is None)
     held = KeyedTable(spark, f"{out_dir}/replicas", _REPLICA_SCHEMA, _REPLICA, locators=RECORD_KEY)
-    held.seed(replicas(target, catalog).withColumnsRenamed({"record_no": "place", "record_id": "target_id"}))
+    if target is not None and not held.is_seeded():
+        known = replicas(target, catalog).withColumnsRenamed({"record_no": "place", "record_id": "target_id"})
+        held.seed(known, about=target.count())
     delivered = DeliveredOffsets(spark, f"{out_dir}/delivered")
 
     def replicate(batch: DataFrame, batch_id: int) -> None:
         decoded = stage(decode_changes(delivered.first_deliveries(cache(batch), batch_id), catalog))
         write_batch(quarantined(decoded), f"{out_dir}/quarantine", batch_id)
 
-        path, is_answered = f"{out_dir}/calls/batch={batch_id}", F.col("failure").isNull()
-        changes = valid_changes(decoded)
-        earlier = read_committed(spark, path, _CALL_SCHEMA).where(is_answered).select(*TOPIC_ORDER, "response_body")
-        commands = _commands(changes, catalog, user).join(earlier, list(TOPIC_ORDER), "left")
-        rows = union_all(commands.withColumn("batch_id", F.lit(batch_id)), _in_reach(held, changes, batch_id))
-        calls = courier.run(rows, [*RECORD_KEY], [*RECORD_KEY, *TOPIC_ORDER, "place"], send_changes, _CALL_SCHEMA)
-        attempt = write_table(calls, f"{path}/attempt={len(folders.committed_children(spark, path))}")
-        if unanswered := attempt.where(~is_answered).count():
-            raise ServiceUnavailable(f"{unanswered} commands got no usable response; see {path}")
-
-        effects = read_committed(spark, path, _CALL_SCHEMA).where(F.col("place").isNotNull())
-        net = last_per_key(effects, _REPLICA, TOPIC_ORDER, ["made_id"]).withColumnRenamed("made_id", "target_id")
-        held.commit(batch_id, net, removed=F.col("target_id").isNull())
+        changes, n_failed = valid_changes(decoded), 0
+        if target is None:
+            lookups = CallLog(spark, f"{out_dir}/lookups/batch={batch_id}", LOOKUP_SCHEMA)
+            stored, failed = _ask_for_replicas(changes, catalog, courier, lookups, user)
+            changes, n_failed = skew_join(changes, failed, RECORD_KEY, "left_anti"), failed.count()
+        else:
+            stored = _in_reach(held, changes, batch_id)
+
+        log = CallLog(spark, f"{out_dir}/calls/batch={batch_id}", _CALL_SCHEMA)
+        log.recover()
+        commands = _commands(changes, catalog, user).join(_settled_calls(log), "command_id", "left")
+        rows = union_all(commands.withColumn("batch_id", F.lit(batch_id)), stored)
+        calls = log.send(rows, courier, send_changes, RECORD_KEY, [*RECORD_KEY, *TOPIC_ORDER, "place"])
+        if unanswered := n_failed + calls.where(F.col("failure").isNotNull()).count():
+            raise ServiceUnavailable(f"{unanswered} commands got no usable response; see batch {batch_id} in {out_dir}")
+        if target is not None:
+            net = last_per_key(calls.where(F.col("place").isNotNull()), _REPLICA, TOPIC_ORDER, ["made_id", "op_name"])
+            held.commit(batch_id, net.withColumnRenamed("made_id", "target_id"), removed=F.col("op_name") != UPSERT)
 
     return start_batches(subscribe(messages, [topic]), replicate, f"{out_dir}/checkpoint", period)
 
@@ -92,42 +104,70 @@ def remote_replication(
     topic: str = CHANGE_TOPIC,
     user: str = JOB_USER,
     replication: Mapping | None = None,
+    asks_service: bool = False,
     connections: int | None = None,
     attempts: int = Courier.attempts,
     pause_seconds: float = Courier.pause_seconds,
+    trip_after: int | None = Courier.trip_after,
+    busy_codes: Sequence[str] = (),
     period: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Replicate the change topic through the caller's client, and return every command answered so far.
 
-    ``send_no`` counts each record's commands in the order in which they were sent.
+    ``send_no`` counts each record's commands in the order in which they were sent. With ``asks_service``,
+    replicas are looked up in the service, and ``target_records`` is not read.
     """
     out_dir, catalog = out_dir or fresh_folder(spark), Catalog.load(spark, data_dir)
     if replication is not None:
         catalog = catalog.with_replication(replication)
     messages = stream_table(spark, data_dir, "change_messages", files_per_batch)
-    target = read_table(spark, data_dir, "target_records")
-    courier = Courier(connect, connections, attempts, pause_seconds)
+    target = None if asks_service else read_table(spark, data_dir, "target_records")
+    courier = Courier(connect, connections, attempts, pause_seconds, trip_after, busy_codes)
     query = start_remote_replication(messages, target, catalog, courier, out_dir, topic=topic, user=user, period=period)
     query.awaitTermination()
 
-    answered = read_committed(spark, f"{out_dir}/calls/*", _CALL_SCHEMA).where(F.col("failure").isNull())
-    numbered = Timeline.of(answered, RECORD_KEY, ["batch_id", *TOPIC_ORDER]).with_running(send_no=running_count())
+    calls = CallLog(spark, f"{out_dir}/calls/*", _CALL_SCHEMA).rows()
+    answered = calls.where(F.isnull("failure") & (F.col("op_name") != LOOKUP))
+    order = ["batch_id", *TOPIC_ORDER]
+    timeline = Timeline.of(answered.dropDuplicates(["command_id"]), RECORD_KEY, order, sample_from=answered)
     command = "op_name", "search_on", "target_id", "sent_user", "element_json"
-    return numbered.rows.select("partition_no", "offset_no", *RECORD_KEY, "send_no", *command)
+    numbered = timeline.with_running(send_no=running_count()).rows
+    return numbered.select("partition_no", "offset_no", *RECORD_KEY, "send_no", *command)
 
 
 def _commands(changes: DataFrame, catalog: Catalog, user: str) -> DataFrame:
     return with_replica_fields(changes, catalog, user).select(
+        F.concat_ws("/", "partition_no", "offset_no").alias("command_id"),
         *RECORD_KEY,
         *TOPIC_ORDER,
         F.col("status").alias("op_name"),
-        F.when(~is_delete(), catalog.key_field()).alias("search_on"),
+        catalog.key_field().alias("search_on"),
         F.when(~is_delete(), F.to_json("fields")).alias("element_json"),
         F.lit(user).alias("sent_user"),
     )
 
 
+def _settled_calls(log: CallLog) -> DataFrame:
+    """Per change, the bodies that have ``settled`` its command and the lookup ahead of it, by their call's id."""
+    bodies = F.map_from_entries(F.collect_list(F.struct("command_id", "response_body"))).alias("settled")
+    change = F.substring_index("command_id", "/", 2).alias("command_id")
+    return log.fates().where(F.isnull("failure")).groupBy(change).agg(bodies)
+
+
+def _ask_for_replicas(
+    changes: DataFrame, catalog: Catalog, courier: Courier, log: CallLog, user: str
+) -> tuple[DataFrame, DataFrame]:
+    """The replicas that the records with deletes had ahead of this batch, and the records whose lookup failed.
+
+    An answer from an earlier attempt stands, since some of that record's changes may have been sent since.
+    """
+    deletes = changes.where(is_delete()).groupBy(*RECORD_KEY).agg((F.count("*") + 1).alias("wanted"))
+    unknown = deletes.join(log.rows().where(F.isnull("lookup_failure")), list(RECORD_KEY), "left_anti")
+    failed = look_up(unknown, catalog, courier, log, user).where(F.col("lookup_failure").isNotNull())
+    return log.rows().where(F.col("target_id").isNotNull()).select(*_REPLICA, "target_id"), failed.select(*RECORD_KEY)
+
+
 def _in_reach(held: KeyedTable, changes: DataFrame, batch_id: int) -> DataFrame:
     """Each changed record's oldest replicas: one for every delete, and one more for its upserts to match."""
     deletes = changes.groupBy(*RECORD_KEY).agg(F.count_if(is_delete()).alias("deletes"))

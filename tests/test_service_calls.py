@@ -3,7 +3,6 @@
 import json
 import subprocess
 import sys
-from contextlib import contextmanager
 
 import pytest
 from pyspark import cloudpickle
@@ -11,49 +10,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from syncline.functions.messages import LOG_ORDER
-from syncline.operators.clients import Courier, send_changes, send_commands
+from syncline.operators.clients import Courier
+from syncline.operators.conversations import send_changes, send_commands, send_lookups
 from syncline.operators.invoke import Operations, call_parameters, per_command
+from syncline.sources.polls import stream_polls
 from syncline.sources.tables import read_table
 from tests.rows import change, command, record
 from tests.sequential.values import by, grouped
 from tests.support import assert_sequential, crash_after_last_batch, run_job, write_rows
 
 
-class Service:
-    """A made-up service that notes every call it answers, and drops or refuses some."""
-
-    def __init__(self, log_path):
-        self._log_path = log_path
-
-    def client(self, unreachable=(), refused=()):
-        log_path = str(self._log_path)
-
-        @contextmanager
-        def connect():
-            with open(log_path, "ab", buffering=0) as log:
-
-                def send(call):
-                    if call.command_id in unreachable:
-                        raise ConnectionError
-                    log.write(f"{json.dumps(call._asdict())}\n".encode())
-                    if call.command_id in refused:
-                        return json.dumps({"success": False, "error": {"code": "NO_RIGHTS"}})
-                    key = json.loads(call.parameters.get("element", "{}")).get(call.parameters.get("searchOn"))
-                    return json.dumps({"success": True, "result": {"id": f"new:{key}"}})
-
-                yield send
-
-        return {"connect": connect, "pause_seconds": 0}
-
-    def calls(self):
-        return [json.loads(line) for line in self._log_path.read_text().splitlines()]
-
-
-@pytest.fixture
-def service(tmp_path):
-    return Service(tmp_path / "received")
-
-
 def test_registered_operations_run_beside_the_built_in_ones(spark, dataset, out):
     def count_records(commands, records):
         totals = records.groupBy("module_name").agg(F.count("*").cast("string").alias("outcome"))
@@ -140,7 +106,7 @@ def test_after_a_preview_all_is_sent_and_no_delete_overtakes_an_upsert(spark, da
     upserts = [command(2 * n, "upsert", search_on="phone", phone=n) for n in range(6)]
     data = dataset(write_commands=upserts + [command(2 * n + 1, "delete", record_id=f"12x{n}") for n in range(6)])
     run_job(spark, "remote_command_delivery", data, out)
-    run_job(spark, "remote_command_delivery", data, out, **service.client())
+    run_job(spark, "remote_command_delivery", data, out, whole_modules=True, **service.client())
     assert [(call["command_id"], call["user_id"]) for call in service.calls()] == [(str(n), "19x2") for n in range(12)]
 
 
@@ -202,6 +168,6 @@ def test_remote_replication_stops_at_an_unanswered_command_and_goes_on_there(spa
 
 
 def test_executors_do_not_need_the_package(tmp_path):
-    task = cloudpickle.dumps((Courier(print), send_commands, send_changes))
+    task = cloudpickle.dumps((Courier(print), send_commands, send_changes, send_lookups, stream_polls))
     load = "import pickle, sys; sys.modules['syncline'] = None; pickle.loads(sys.stdin.buffer.read())"
     subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
