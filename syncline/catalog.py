@@ -145,6 +145,30 @@ class Catalog:
         return constant(values, f"map<string,{data_type}>")[as_column(module)]
 
 
+@dataclass(frozen=True)
+class Prefixes:
+    """As much of a catalog as capture needs: a map from id prefix to module. A module may have several."""
+
+    names: Column
+
+    @classmethod
+    def described(cls, catalogs: DataFrame, poller: str, modules: Sequence[str]) -> "Prefixes":
+        """Those of one source's ``modules``, from the table that ``describe_catalog`` writes."""
+        own = prefixes_by_source(catalogs.where(F.col("poller") == poller), modules).first()
+        if own is None:
+            raise ValueError(f"no catalog describes the source {poller!r}")
+        return cls(constant(own.prefixes, "map<string,string>"))
+
+    def module_of(self, record_id: ColumnOrName) -> Column:
+        return self.names[id_prefix(record_id)]
+
+
+def prefixes_by_source(catalogs: DataFrame, modules: Sequence[str]) -> DataFrame:
+    """Per ``poller``, the map of the ``prefixes`` of these modules. One answer of the source bounds its size."""
+    entry = F.when(F.col("module_name").isin(*modules), F.struct("id_prefix", "module_name"))
+    return catalogs.groupBy("poller").agg(F.map_from_entries(F.collect_list(entry)).alias("prefixes"))
+
+
 def _distinct_names(names: Iterable[str | None] | None) -> tuple[str, ...]:
     return tuple(dict.fromkeys(name for name in names or () if name is not None))
 

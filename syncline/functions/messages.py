@@ -15,6 +15,10 @@ TOPIC_ORDER = ("sent_at", "partition_no", "offset_no")
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# The multiplier of MurmurHash2, and the seed that Kafka's producers use with it.
+_MURMUR_FACTOR = 0x5BD1E995
+_MURMUR_SEED = 0x9747B28C
+
 
 def operation_name(is_deleted: ColumnOrName) -> Column:
     return F.when(as_column(is_deleted), DELETE).otherwise(UPDATE)
@@ -44,6 +48,31 @@ def partition_for(key: ColumnOrName, partitions: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
+def broker_partition(key: ColumnOrName, partitions: int) -> Column:
+    """The partition that a Kafka producer gives a non-null key: by the 32-bit MurmurHash2 of its UTF-8 bytes."""
+    data, length = as_column(key).cast("binary"), F.octet_length(key)
+
+    def times_factor(value: Column) -> Column:
+        return (value * _MURMUR_FACTOR).bitwiseAND(0xFFFFFFFF)
+
+    def folded(value: Column, shift: int) -> Column:
+        return value.bitwiseXOR(F.shiftright(value, shift))
+
+    def word_at(start: Column) -> Column:
+        digits = F.concat(F.lit("0"), *(F.hex(F.substring(data, start + place, 1)) for place in (4, 3, 2, 1)))
+        return F.conv(digits, 16, 10).cast("bigint")
+
+    def absorb(state: Column, start: Column) -> Column:
+        word = word_at(start)
+        whole = times_factor(state).bitwiseXOR(times_factor(folded(times_factor(word), 24)))
+        tail = times_factor(state.bitwiseXOR(word))
+        return F.when(start + 4 <= length, whole).when(start < length, tail).otherwise(state)
+
+    starts, seed = F.sequence(F.lit(0), length, F.lit(4)), F.lit(_MURMUR_SEED).bitwiseXOR(length)
+    digest = F.aggregate(starts, seed, absorb, lambda state: folded(times_factor(folded(state, 13)), 15))
+    return (digest.bitwiseAND(0x7FFFFFFF) % partitions).cast("int")
+
+
 def mask_sessions(key: ColumnOrName) -> Column:
     """A message key with every ``sessionID`` value hidden, also if the key is broken JSON."""
     return F.regexp_replace(key, r'("sessionID" *: *")[^"]*', "$1***")

@@ -17,10 +17,14 @@ from syncline.plans import (
     requests,
 )
 from syncline.streaming.activity import activity_rollup_stream, feed_folder
+from syncline.streaming.appending import topic_append_stream
 from syncline.streaming.capture import capture_stream, sync_publish
+from syncline.streaming.commands import command_merge_stream
 from syncline.streaming.index import index_stream, ticket_access_stream
 from syncline.streaming.monitors import change_rate_stream, topic_trace_stream
+from syncline.streaming.polling import source_poll_stream
 from syncline.streaming.remote import remote_replication
+from syncline.streaming.remote_requests import remote_request_stream
 from syncline.streaming.replica import replica_bootstrap, replica_stream, sync_to_replica
 from syncline.streaming.request_patterns import request_session_stream, resend_dedup_stream, save_signed_match_stream
 from syncline.streaming.requests import request_stream, ticket_sales_stream
@@ -44,6 +48,7 @@ BATCH_JOBS = _by_name(
     capture.sync_export,
     capture.sync_outages,
     capture.sync_cursor_audit,
+    capture.describe_catalog,
     replication.change_decode,
     replication.operation_split,
     replication.latest_change,
@@ -131,12 +136,14 @@ STREAM_JOBS = _by_name(
     request_session_stream,
     resend_dedup_stream,
     save_signed_match_stream,
+    topic_append_stream,
+    command_merge_stream,
 )
 
 # These two read a folder of JSON files instead of a folder of tables.
 FILE_JOBS = _by_name(messaging.scan_folder, feed_folder)
 
-# This one cannot run without the caller's client for the record service.
-CLIENT_JOBS = _by_name(remote_replication)
+# These cannot run without the caller's client for the record service or the sources.
+CLIENT_JOBS = _by_name(source_poll_stream, remote_replication, replication.remote_lookup_delete, remote_request_stream)
 
 JOBS = BATCH_JOBS | STREAM_JOBS | FILE_JOBS | CLIENT_JOBS

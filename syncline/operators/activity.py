@@ -42,7 +42,11 @@ def parse_activity(files: DataFrame, text: str = "file_text") -> DataFrame:
         | ~json_type(user).isin("object", "null")
         | has_nested(user, USER_MEMBERS)
     )
-    reason = F.when(F.col("content").isNull(), "no_json_object").when(is_misshapen, "wrong_shape")
+    reason = (
+        F.when(F.col(text).isNull(), "missing")
+        .when(F.col("content").isNull(), "no_json_object")
+        .when(is_misshapen, "wrong_shape")
+    )
     judged = with_computed(with_objects(files, content=text), reason=reason)
     activity = F.when(F.col("reason").isNull(), F.col("content").try_cast(ACTIVITY_TYPE))
     return with_computed(judged, activity=activity).drop("content")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncline.catalog import Catalog
+from syncline.catalog import Catalog, Prefixes
 from syncline.defaults import TOPIC_PARTITIONS
 from syncline.functions.ids import id_number, id_prefix
 from syncline.functions.json_values import with_objects
@@ -29,7 +29,7 @@ def scan_changes(journal: DataFrame, since: int | None, until: int | None = None
     return changes.select("seq", "record_id", op_name, "modified_at", "record_json")
 
 
-def resolve_modules(changes: DataFrame, catalog: Catalog) -> DataFrame:
+def resolve_modules(changes: DataFrame, catalog: Catalog | Prefixes) -> DataFrame:
     """Add ``module_name`` by id prefix, and drop the changes of modules outside the catalog."""
     return changes.withColumn("module_name", catalog.module_of("record_id")).where(F.col("module_name").isNotNull())
 

@@ -7,7 +7,7 @@ inside its own row, so unnesting them needs no shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncline.catalog import Catalog
+from syncline.catalog import Catalog, Prefixes
 from syncline.defaults import TOPIC_PARTITIONS
 from syncline.functions.json_values import elements_of, field_count, json_null, json_type, member, string_of
 from syncline.functions.messages import DELETE, UPDATE
@@ -27,22 +27,25 @@ def sync_entries(polls: DataFrame) -> DataFrame:
     return _good(polls).select("sync_no", F.inline(_entries()))
 
 
-def sync_changes(polls: DataFrame, catalog: Catalog | None = None) -> DataFrame:
+def sync_changes(polls: DataFrame, catalog: Catalog | Prefixes | None = None, *further: str) -> DataFrame:
     """Each good poll's updates and then its deletes, numbered from 1 by ``send_no``. Repeats stay.
 
-    With a catalog, only the changes of its modules are kept and numbered.
+    With a catalog, only the changes of its modules are kept and numbered. ``further`` columns are passed on.
     """
 
     def is_wanted(entry: Column) -> Column:
         return (entry["record_id"] if catalog is None else catalog.module_of(entry["record_id"])).isNotNull()
 
-    listed = _good(polls).select("sync_no", "polled_at", F.posexplode(F.filter(_entries(), is_wanted)))
-    return listed.select("sync_no", "polled_at", (F.col("pos") + 1).alias("send_no"), "col.*")
+    listed = _good(polls).select("sync_no", "polled_at", *further, F.posexplode(F.filter(_entries(), is_wanted)))
+    return listed.select("sync_no", "polled_at", *further, (F.col("pos") + 1).alias("send_no"), "col.*")
 
 
-def sync_messages(polls: DataFrame, catalog: Catalog, topic: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+def sync_messages(
+    polls: DataFrame, catalog: Catalog | Prefixes, topic: str, partitions: int = TOPIC_PARTITIONS, *further: str
+) -> DataFrame:
     """The change messages for the modules of ``catalog``, ordered by ``sync_no`` and ``send_no``."""
-    changes = sync_changes(polls, catalog).select(
+    changes = sync_changes(polls, catalog, *further).select(
+        *further,
         "sync_no",
         "send_no",
         F.col("polled_at").alias("sent_at"),

@@ -10,7 +10,7 @@ from syncline.defaults import CAPTURE_START, CHANGE_TOPIC, FALLBACK_START, SCAN_
 from syncline.functions.json_values import field_count
 from syncline.functions.messages import operation_name
 from syncline.functions.times import SECOND, to_epoch
-from syncline.operators import capture, sync
+from syncline.operators import capture, describe, sync
 from syncline.operators.responses import with_outcome
 from syncline.sources.cursors import EPOCH_MICROSECONDS, Cursor
 from syncline.sources.json_files import export_json
@@ -121,6 +121,27 @@ def sync_cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.audit_cursors(with_outcome(read_table(spark, data_dir, "sync_polls")))
 
 
+@scratch()
+def describe_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build each source's prefix catalog from its describe answers, and return every version of every prefix.
+
+    The current catalogs go to ``catalogs``, which capture and polling take through their ``catalog_dir``.
+    Under ``answers``, ``verdict=rejected`` keeps the failed ones and those that describe a prefix twice.
+    """
+    out_dir, settings = out_dir or fresh_folder(spark), Catalog.load(spark, data_dir)
+    answers = describe.read_descriptors(read_table(spark, data_dir, "describe_responses"))
+    is_usable = F.isnull("reason")
+    sorted_out = answers.withColumns(
+        {
+            "response_body": F.when(~is_usable, F.col("response_body")),
+            "verdict": F.when(is_usable, "usable").otherwise("rejected"),
+        }
+    )
+    catalogs = write_table(sorted_out, f"{out_dir}/answers", "verdict").where(F.col("verdict") == "usable")
+    write_table(describe.current_catalogs(catalogs, settings), f"{out_dir}/catalogs")
+    return write_table(describe.catalog_versions(catalogs, settings), f"{out_dir}/versions")
+
+
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_outcome(read_table(spark, data_dir, "sync_responses"))
 

@@ -17,9 +17,10 @@ from syncline.functions.messages import POSITION, split_topics, trace_line
 from syncline.operators import activity, outbox, redrive, responses
 from syncline.operators.joins import union_all
 from syncline.routing import DEFAULT_ROUTING, Routing
-from syncline.sources.json_files import read_files
+from syncline.sources.json_files import ARRIVAL_SCHEMA, fetch_files, read_files
 from syncline.sources.tables import MESSAGE_LOGS, read_table, write_table
 from syncline.sources.topics import TopicFolder, distinct_messages, subscribe
+from syncline.streaming.appending import open_log, start_appending
 from syncline.workspace import fresh_folder, scratch
 
 
@@ -125,28 +126,40 @@ def failed_write_redrive(
     *,
     routing: Routing = DEFAULT_ROUTING,
     partitions: int = TOPIC_PARTITIONS,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Put failed writes back on their topics, without creating a record twice or overwriting newer values.
 
     Every failed call is written to ``failed`` with its command, in a folder per verdict; the
-    ``unreadable`` and ``in_doubt`` ones need a person. A rerun publishes nothing twice.
+    ``unreadable`` and ``in_doubt`` ones need a person. A rerun publishes nothing twice. With ``log_dir``,
+    the folder that the request service reads, the resent requests are also appended there, with offsets.
     """
     out_dir = out_dir or fresh_folder(spark)
     verdicts = redrive.judge_failed_writes(read_table(spark, data_dir, "service_calls"), routing)
     judged = write_table(verdicts, f"{out_dir}/failed", "verdict")
     published = _publish(redrive.resent_requests(judged, partitions), ["call_no"], out_dir)
+    if log_dir is not None:
+        resent = TopicFolder(spark, f"{out_dir}/topics").stream(published.schema).drop("field_count")
+        start_appending(resent, open_log(spark, log_dir, out_dir), ["call_no"], out_dir, period=None).awaitTermination()
     messages = published.select("call_no", F.lit(redrive.RESEND), "topic", "msg_key", "field_count", "msg_value")
     renamed = messages.toDF("call_no", "verdict", "out_topic", "out_key", "field_count", "out_value")
     return judged.select("call_no", "verdict").join(renamed, ["call_no", "verdict"], "left")
 
 
-def scan_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def scan_folder(
+    spark: SparkSession, folder: str, out_dir: str | None = None, *, arrivals_dir: str | None = None
+) -> DataFrame:
     """Load a folder of activity files into the fixed nested schema, one row per file.
 
     Under ``files``, ``verdict=readable`` is the table and ``verdict=quarantine`` keeps the text of
-    every other file.
+    every other file. With ``arrivals_dir``, a Parquet table with a ``file_name`` per file, the folder is
+    not listed; a file that is named there but absent counts as unreadable.
     """
-    parsed = activity.parse_activity(read_files(spark, folder))
+    if arrivals_dir is None:
+        files = read_files(spark, folder)
+    else:
+        files = fetch_files(spark.read.schema(ARRIVAL_SCHEMA).parquet(arrivals_dir), folder)
+    parsed = activity.parse_activity(files)
     is_readable = F.col("reason").isNull()
     sorted_out = parsed.withColumns(
         {

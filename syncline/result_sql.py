@@ -4,14 +4,15 @@ A job's statement is the file of its name in the ``sql`` folder of its package.
 default settings, reads the input tables as views and may use the parsed tables of ``parsed_tables.sql``.
 """
 
+from collections.abc import Sequence
 from importlib.resources import files
 
 
-def result_sql() -> dict[str, str]:
+def result_sql(packages: Sequence[str] = ("syncline.plans", "syncline.streaming")) -> dict[str, str]:
     """One self-contained statement for each job that has one."""
     parsed_tables = files("syncline.sources").joinpath("parsed_tables.sql").read_text(encoding="utf-8")
     return {
         path.name.removesuffix(".sql"): f"{parsed_tables}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for package in ("syncline.plans", "syncline.streaming")
+        for package in packages
         for path in files(package).joinpath("sql").iterdir()
     }

@@ -2,6 +2,9 @@
 
 Documents are read as whole texts and parsed afterwards. Spark's own JSON reader would accept
 arrays, repeated members and trailing text, and could not hand a broken file over unchanged.
+
+A flat folder can only be listed in one piece. For one with very many files, whoever delivers them also
+adds their names to an *arrival table*; Spark then spreads those over the tasks, and nothing is listed.
 """
 
 import re
@@ -18,6 +21,9 @@ from syncline.functions.times import EXACT_TIMES
 from syncline.sources import folders
 from syncline.sources.tables import folder_name, overwriting, stream_reader
 
+ARRIVAL_SCHEMA = "file_name string"
+
+_BATCH_BYTES = 8 << 20
 # The names that Spark's file listing leaves out.
 _HIDDEN = r"(?s)\..*|_[^=]*|.*\._COPYING_"
 
@@ -31,31 +37,40 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of each file that Spark's readers pass over: those that are empty or named like hidden ones.
 
-    A task lists the folder and returns only these. The checksums of Hadoop's local file system are no files.
+    A task lists the folder and returns only these. The checksum that Hadoop's local file system keeps
+    beside a file is no file.
     """
     uri = folders.qualified(spark, folder)
 
     def list_skipped(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(uri)
-        listed = ((each.base_name, each.size) for each in files.get_file_info(FileSelector(path)) if each.is_file)
-        names = [name for name, size in listed if re.fullmatch(_HIDDEN, name) or not size]
+        sizes = {each.base_name: each.size for each in files.get_file_info(FileSelector(path)) if each.is_file}
+        skipped = (name for name, size in sizes.items() if re.fullmatch(_HIDDEN, name) or not size)
+        names = [name for name in skipped if name != f".{name[1:-4]}.crc" or name[1:-4] not in sizes]
         yield pa.record_batch({"file_name": pa.array(names, pa.string())})
 
-    skipped = spark.range(0, 1, 1, 1).mapInArrow(list_skipped, "file_name string")
-    return skipped.where(~F.col("file_name").like(".%.crc"))
+    return spark.range(0, 1, 1, 1).mapInArrow(list_skipped, ARRIVAL_SCHEMA)
 
 
 def fetch_files(names: DataFrame, folder: str) -> DataFrame:
-    """Add the ``file_text`` of each ``file_name``."""
+    """Each distinct ``file_name`` with its ``file_text``, which is null if the folder has no such file."""
     uri = folders.qualified(names.sparkSession, folder)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = FileSystem.from_uri(uri)
+        (files, path), rows, size = FileSystem.from_uri(uri), [], 0
+        schema = pa.schema({"file_name": pa.string(), "content": pa.binary()})
         for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-            with files.open_input_file(f"{path}/{name}") as file:
-                yield pa.record_batch({"file_name": [name], "content": [file.read()]})
-
-    fetched = names.repartition("file_name").mapInArrow(fetch, "file_name string, content binary")
+            rows.append({"file_name": name})
+            if ".." not in name.split("/") and "\0" not in name and files.get_file_info(f"{path}/{name}").is_file:
+                with files.open_input_file(f"{path}/{name}") as file:
+                    rows[-1]["content"], size = file.read(), size + file.size()
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    spread = names.select("file_name").dropna().repartition(_tasks(names.sparkSession), "file_name").distinct()
+    fetched = spread.mapInArrow(fetch, "file_name string, content binary")
     return fetched.select("file_name", F.col("content").cast("string").alias("file_text"))
 
 
@@ -90,14 +105,12 @@ def export_records(records: DataFrame, path: str) -> DataFrame:
 
 
 def _named_texts(files: DataFrame) -> DataFrame:
-    return _in_fewer_tasks(files.select(_file_name(), F.col("value").alias("file_text")))
+    """Spark gives a task only a few dozen tiny files; each task would then write a tiny file of its own."""
+    return files.select(_file_name(), F.col("value").alias("file_text")).coalesce(_tasks(files.sparkSession))
 
 
-def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
-    """Spark gives a task only a few dozen tiny files; each task would then write a tiny file of its own."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.coalesce(tasks)
+def _tasks(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def _file_name() -> Column:

@@ -25,6 +25,9 @@ SCHEMAS = {
     ),
     "sync_responses": "sync_no bigint, polled_at timestamp_ntz, since_text string, response_body string",
     "sync_polls": "sync_no bigint, poller string, polled_at timestamp_ntz, since_text string, response_body string",
+    "describe_responses": (
+        "describe_no bigint, poller string, asked_at timestamp_ntz, asked_modules string, response_body string"
+    ),
     "change_messages": MESSAGE_SCHEMA,
     "request_messages": MESSAGE_SCHEMA,
     "target_records": (

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from syncline.defaults import DEFAULT_TOPIC, FEED_KEY, PERIOD, TOPIC_PARTITIONS
 from syncline.operators.activity import activity_messages, daily_totals, parse_activity, unreadable_files
 from syncline.sources import folders
-from syncline.sources.json_files import fetch_files, skipped_files, stream_files
+from syncline.sources.json_files import ARRIVAL_SCHEMA, fetch_files, skipped_files, stream_files
 from syncline.sources.keyed_tables import KeyedTable
-from syncline.sources.tables import read_committed, stream_table
+from syncline.sources.tables import read_committed, stream_reader, stream_table
 from syncline.sources.topics import Publisher, TopicFolder
-from syncline.streaming.batches import start_batches, write_batch
-from syncline.workspace import cache, fresh_folder, scratch, stage
+from syncline.streaming.batches import pin_settings, start_batches, write_batch
+from syncline.workspace import cache, fresh_folder, scratch, stage, stage_counted, write_together
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,25 @@ class FileFeed:
         files = stream_files(self.spark, self.folder, files_per_batch)
         return start_batches(files, self._publish, f"{self.out_dir}/checkpoint", period)
 
+    def follow(self, arrivals: DataFrame, period: str | None = PERIOD) -> StreamingQuery:
+        """Instead of ``start``, take the files that a stream of arrivals names, whatever they are called.
+
+        The folder is never listed, and the names already handled are looked up, so a batch costs what is new.
+        A file that is not there goes to ``quarantine``, and is tried again if it is announced again.
+        """
+        handled = KeyedTable(self.spark, f"{self.out_dir}/handled", ARRIVAL_SCHEMA, ["file_name"])
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            names = batch.select("file_name")
+            new = names.join(handled.read(batch_id, matching=names), "file_name", "left_anti")
+            files, n_files = stage_counted(fetch_files(new, self.folder))
+            write_together(
+                lambda: self._publish(files, batch_id),
+                lambda: handled.commit(batch_id, files.dropna(subset="file_text"), about=n_files),
+            )
+
+        return start_batches(arrivals, take, f"{self.out_dir}/checkpoint", period)
+
     @scratch()
     def sweep(self) -> None:
         """Handle the new files that the stream passes over, under a negative batch id."""
@@ -61,19 +80,27 @@ def feed_folder(
     partitions: int = TOPIC_PARTITIONS,
     period: str | None = None,
     files_per_batch: int | None = None,
+    arrivals_dir: str | None = None,
     sweep_seconds: int = 600,
 ) -> DataFrame:
     """Publish each new activity file of a folder in its fixed schema, and return all published so far.
 
-    Empty files and those named like hidden ones are taken every ``sweep_seconds``, and when the job ends.
+    ``arrivals_dir`` is a growing Parquet table with a ``file_name`` for each delivered file. Without one, every
+    batch lists the folder, and empty files and those named like hidden ones are taken every ``sweep_seconds``
+    and when the job ends.
     """
     out_dir = out_dir or fresh_folder(spark)
     topics = TopicFolder(spark, f"{out_dir}/topics")
     feed = FileFeed(spark, folder, topics, out_dir, topic, key, partitions)
-    query, has_ended = feed.start(period, files_per_batch), False
-    while not has_ended:
-        has_ended = query.awaitTermination(sweep_seconds)
-        feed.sweep()
+    pin_settings(spark, out_dir, follows_arrivals=arrivals_dir is not None)
+    if arrivals_dir is not None:
+        arrivals = stream_reader(spark, files_per_batch).schema(ARRIVAL_SCHEMA).parquet(arrivals_dir)
+        feed.follow(arrivals, period).awaitTermination()
+    else:
+        query, has_ended = feed.start(period, files_per_batch), False
+        while not has_ended:
+            has_ended = query.awaitTermination(sweep_seconds)
+            feed.sweep()
     return topics.read("file_name string, topic string, msg_key string, msg_value string")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from syncline.catalog import Catalog
+from syncline.catalog import Catalog, Prefixes
 from syncline.defaults import CAPTURE_START, CHANGE_TOPIC, PERIOD, SUBSCRIBED_MODULES, TOPIC_PARTITIONS
 from syncline.functions.times import SECOND, to_epoch
 from syncline.operators.capture import encode_changes, flag_unreadable, resolve_modules, scan_changes
@@ -31,7 +31,7 @@ _PUBLISHED_SCHEMA = (
 
 def start_capture(
     journal: DataFrame,
-    catalog: Catalog,
+    catalog: Catalog | Prefixes,
     publisher: Publisher,
     out_dir: str,
     *,
@@ -46,11 +46,13 @@ def start_capture(
 
     The stream's position is the files it has read, not a time, so a change that reaches the journal
     late is still published. Each message carries its ``seq``, which gives a record's order. Updates
-    that are no JSON object go to ``quarantine``. Nothing is shuffled.
+    that are no JSON object go to ``quarantine``. Nothing is shuffled. ``Prefixes`` are already those of
+    the subscribed modules.
     """
     if after_seq is not None:
         journal = journal.where(F.col("seq") > after_seq)
-    changes = resolve_modules(scan_changes(journal, None if start is None else start * SECOND), catalog.only(modules))
+    subscribed = catalog.only(modules) if isinstance(catalog, Catalog) else catalog
+    changes = resolve_modules(scan_changes(journal, None if start is None else start * SECOND), subscribed)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch, is_sound = cache(batch), F.col("reason").isNull()
@@ -70,6 +72,8 @@ def capture_stream(
     topic: str = CHANGE_TOPIC,
     start: int = CAPTURE_START,
     backfill_dir: str | None = None,
+    catalog_dir: str | None = None,
+    poller: str | None = None,
     brokers: str | None = None,
     partitions: int = TOPIC_PARTITIONS,
     period: str | None = None,
@@ -78,7 +82,8 @@ def capture_stream(
     """Publish the subscribed modules' changes as keyed JSON messages, and return all published so far.
 
     With ``backfill_dir``, the output of a ``replica_backfill``, it takes exactly the journal rows after
-    that load, whatever their times. With ``brokers`` it publishes to Kafka instead of a folder.
+    that load, whatever their times. With ``brokers`` it publishes to Kafka instead of a folder. With
+    ``catalog_dir``, the output of ``describe_catalog``, ids are resolved as the source ``poller`` describes them.
     """
     out_dir = out_dir or fresh_folder(spark)
     settings = {"modules": modules, "topic": topic, "start": start, "partitions": partitions, "period": period}
@@ -88,7 +93,11 @@ def capture_stream(
             raise ValueError(f"{backfill_dir} holds no finished backfill")
     topics = open_topics(spark, f"{out_dir}/topics", brokers)
     journal = stream_table(spark, data_dir, "source_changes", files_per_batch)
-    start_capture(journal, Catalog.load(spark, data_dir), topics, out_dir, **settings).awaitTermination()
+    if catalog_dir is None:
+        catalog = Catalog.load(spark, data_dir)
+    else:
+        catalog = Prefixes.described(spark.read.parquet(f"{catalog_dir}/catalogs"), poller, modules)
+    start_capture(journal, catalog, topics, out_dir, **settings).awaitTermination()
     return topics.read("seq bigint, record_id string, topic string, msg_key string, msg_value string", [topic])
 
 

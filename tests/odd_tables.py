@@ -75,6 +75,7 @@ class OddTables:
             "activity_files": [self._activity_file(number) for number in range(self._size // 2)],
             "outbox_messages": self._rows("message_no", self._outbox_message),
             "sync_polls": self._rows("sync_no", self._named_poll),
+            "describe_responses": self._rows("describe_no", self._description),
         }
 
     def _any(self, *options):
@@ -145,6 +146,20 @@ class OddTables:
         since = self._mostly(f"{(self._time() - _MOMENTS[-1]).total_seconds():.0f}", "", "007", " 1", "1e3", "9" * 19)
         return self._poll() | {"poller": self._any("default", "default", "Default", ""), "since_text": since}
 
+    def _description(self):
+        def descriptor(name, prefix):
+            listed = [{"name": "phone"}, {"name": self._mostly("email", "", None, 5, "phone", "é", "a,b")}, 3]
+            return {
+                "name": self._mostly(name, "", None, 1, " Contacts", share=0.9),
+                "idPrefix": self._mostly(prefix, "", None, 12, "12", "012", share=0.9),
+                "fields": self._mostly(listed, [{"name": "email,phone"}], [], None, {"name": "phone"}),
+            }
+
+        described = {"Contacts": descriptor("Contacts", "12"), "other": descriptor("Accounts", "11"), "junk": [1]}
+        body = self._response(self._mostly(described, {}, {"new": descriptor("Contacts", "7")}, None, [described]))
+        poller = self._any("default", "default", "Default", "")
+        return {"poller": poller, "asked_at": self._time(), "asked_modules": "Contacts", "response_body": body}
+
     def _log(self, make):
         offsets, rows = {}, []
         for _ in range(3 * self._size):

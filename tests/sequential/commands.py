@@ -101,6 +101,9 @@ def command_log_merge(tables):
     return filled_fields(apply(tables, "create", "update", "revise", "delete")[0])
 
 
+command_merge_stream = command_log_merge
+
+
 def command_log_replay(tables):
     return filled_fields(apply(tables, *OPERATIONS)[0])
 

@@ -139,6 +139,25 @@ def topic_publish(tables):
     return [row[:-1] for row in message_defaults(tables) if row[-1] is None]
 
 
+def murmur2(data):
+    factor, digest, whole = 0x5BD1E995, 0x9747B28C ^ len(data), len(data) // 4 * 4
+    for start in range(0, whole, 4):
+        word = int.from_bytes(data[start : start + 4], "little") * factor % 2**32
+        digest = (digest * factor ^ (word ^ word >> 24) * factor) % 2**32
+    if data[whole:]:
+        digest = (digest ^ int.from_bytes(data[whole:], "little")) * factor % 2**32
+    digest = (digest ^ digest >> 13) * factor % 2**32
+    return digest ^ digest >> 15
+
+
+def topic_append_stream(tables):
+    last = {pick(row, "topic", "partition_no"): row["offset_no"] for row in by(tables["change_messages"], "offset_no")}
+    for number, topic, key, value in sorted(topic_publish(tables)):
+        partition = murmur2(key.encode()) % 2**31 % 3
+        last[topic, partition] = last.get((topic, partition), -1) + 1
+        yield number, topic, partition, last[topic, partition], key, value
+
+
 def topic_scan(tables):
     for log in LOGS:
         for row in in_log_order(tables[log], "simple_topic", "first_topic", "get_topic", "save_topic"):

@@ -7,6 +7,7 @@ from tests.sequential.values import (
     as_object,
     compact,
     field,
+    fields,
     filled_fields,
     grouped,
     in_log_order,
@@ -292,3 +293,32 @@ def save_signed_match_stream(tables):
                 wait = signed["sent_at"] - save["sent_at"]
                 if timedelta(0) <= wait <= timedelta(hours=1):
                     yield *pick(save, *POSITION[1:]), *pick(signed, *POSITION[1:]), save["module"], millis(wait)
+
+
+def remote_replies(tables, body_for):
+    """The messages for each request, given the body that the service answers it with, and what was sent."""
+    for request in read_requests(tables):
+        position, key = pick(request, *POSITION), request["msg_key"]
+        if request["reason"]:
+            yield *position, "error_topic", 1, key, None, request["reason"], *[None] * 5, request["reason"]
+            continue
+        if is_get := request["kind"] == "get":
+            name = request["nameOrId"].replace("'", "''")
+            table, searched = pick(request, "table", "nameOrIdFieldName")
+            query = f"select * from {table} where (id = '{name}' or {searched} = '{name}')"
+            subject = None, None, f"{query} and createdtime = '{request['date']}';" if request["date"] else f"{query};"
+        else:
+            subject = request["write_name"], request["userID"], None
+        sent, body = (None, request["op"], field(request["key"], "sessionID"), *subject), fields(body_for(request))
+        result = body.get("result")
+        if body.get("success") is not True or not isinstance(result, list if is_get else dict):
+            complaint = f"Error on: {request['module']}" if is_get else _command(request)
+            yield *position, "error_topic", 1, key, None, *sent, complaint
+            continue
+        if result == []:
+            yield *position, "", 0, None, None, *sent, None
+        for reply_no, found in enumerate(result if is_get else [result], 1):
+            yield *position, "notify_topic", reply_no, key, field(found, "id"), *sent, compact(found)
+        if request["is_ticket"]:
+            ticket = field(result, "barcode"), field(result, "id")
+            yield *position, "ticket_access_information", 1, *ticket, *sent, compact(result)

@@ -234,3 +234,49 @@ def sync_cursor_audit(tables):
             else:
                 yield sync_no, poller, "reread", since, min(mark, until), None
             mark = max(until, mark or 0)
+
+
+def source_poll_stream(tables):
+    for poller, polls in grouped(by(tables["sync_polls"], "sync_no"), lambda poll: poll["poller"]).items():
+        cursor = 1580083200
+        for poll in polls:
+            sent, is_good = cursor, _is_good(poll) and fields(poll["response_body"]).get("result") is not None
+            if is_good:
+                cursor = (poll["polled_at"] - EPOCH) // timedelta(seconds=1)
+            messages = [(row[1], *row[3:5], row[6]) for row in sync_publish(tables | {"sync_responses": [poll]})]
+            for send_no, *message in messages or [(0, None, None, None)]:
+                yield poll["sync_no"], send_no, poller, is_good, sent, cursor, *message
+
+
+def _described(answer):
+    """The module and the field names of each prefix; None if the answer gives no catalog."""
+
+    def name(value, member="name"):
+        return only(str, (only(dict, value) or {}).get(member))
+
+    result = only(dict, fields(answer["response_body"]).get("result")) if _is_good(answer) else None
+    descriptors = [each for each in (result or {}).values() if name(each) and name(each, "idPrefix")]
+    catalog = {
+        each["idPrefix"]: (each["name"], set(filter(None, map(name, only(list, each.get("fields")) or ()))))
+        for each in descriptors
+    }
+    return catalog if result is not None and len(catalog) == len(descriptors) else None
+
+
+def describe_catalog(tables):
+    versions, current = [], {}
+    for answer in by(tables["describe_responses"], "describe_no"):
+        if (catalog := _described(answer)) is None:
+            continue
+        poller, number = pick(answer, "poller", "describe_no")
+        before, current[poller] = current.get(poller, {}), {}
+        for prefix, (module, names) in catalog.items():
+            key = prefix, module, ",".join(sorted(names))
+            if key not in before:
+                copied = set(filter(None, modules(tables).get(module, {}).get("copied_fields") or ()))
+                versions.append([poller, prefix, number, None, 0, *key[1:], ",".join(sorted(copied - names))])
+            current[poller][key] = before.pop(key, versions[-1])
+            current[poller][key][4] += 1
+        for ended in before.values():
+            ended[3] = number
+    return versions

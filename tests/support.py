@@ -30,16 +30,18 @@ _JSON_COLUMNS = {
     "failed_write_redrive": "out_value",
     "json_export": "record",
     "remote_replication": "element_json",
+    "remote_request_stream": "out_value",
     "replica_commands": "element_json",
     "reply_routing": "reply_json",
     "request_commands": "command_json",
     "request_stream": "out_value",
+    "source_poll_stream": "msg_value",
     "sync_export": "payload",
     "sync_publish": "msg_value",
     "ticket_fanout": "out_value",
     "ticket_sales_stream": "out_value",
 }
-_CHOSEN_COLUMNS = {"record_create": "record_id", "topic_publish": "partition_no"}
+_CHOSEN_COLUMNS = {"record_create": "record_id", "topic_publish": "partition_no", "topic_append_stream": "sent_at"}
 
 
 class Dataset(NamedTuple):

@@ -33,6 +33,7 @@ STREAMED_TABLES = {
     "activity_rollup_stream": ["activity_files"],
     "capture_stream": ["source_changes"],
     "change_rate_stream": ["change_messages"],
+    "command_merge_stream": ["write_commands"],
     "index_stream": ["index_operations"],
     "replica_bootstrap": ["source_changes"],
     "replica_stream": ["change_messages"],
@@ -44,8 +45,15 @@ STREAMED_TABLES = {
     "sync_to_replica": ["sync_responses"],
     "ticket_access_stream": ["service_calls"],
     "ticket_sales_stream": ["request_messages"],
+    "topic_append_stream": ["outbox_messages"],
     "topic_trace_stream": ["change_messages", "request_messages"],
 }
+NEEDED_ORDER = {
+    "command_merge_stream": ["command_no"],
+    "request_stream": LOG_ORDER,
+    "ticket_sales_stream": LOG_ORDER,
+    "topic_append_stream": ["message_no"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +61,7 @@ def run_with_mishaps(spark, odd, side_by_side, tmp_path_factory):
     """Stream half of the odd tables, stop, stream the rest, crash and restart.
 
     The tables are in random order, so much of the second half is late and some of it is redelivered.
-    Only the request service needs its batches in log order, and a bootstrap the start of its journal.
+    A few streams need their batches in order, and a bootstrap the start of its journal.
     """
     folder = tmp_path_factory.mktemp("streams")
 
@@ -62,8 +70,8 @@ def run_with_mishaps(spark, odd, side_by_side, tmp_path_factory):
         if job_name == "replica_bootstrap":
             in_order = by(streamed["source_changes"], "seq")
             streamed = {"source_changes": in_order[:20] + in_order[:19:-1]}
-        if job_name in ("request_stream", "ticket_sales_stream"):
-            streamed = {name: by(rows, *LOG_ORDER) for name, rows in streamed.items()}
+        if job_name in NEEDED_ORDER:
+            streamed = {name: by(rows, *NEEDED_ORDER[job_name]) for name, rows in streamed.items()}
         first_halves = {name: rows[: len(rows) // 2] for name, rows in streamed.items()}
         arriving = write_dataset(folder / job_name / "data", **odd.tables | first_halves)
         run_job(spark, job_name, arriving, out)
