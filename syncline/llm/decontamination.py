@@ -8,7 +8,8 @@
 
 Sliding every size over every text would cost the corpus times the number of sizes. A window can only
 pass step 3 if most of its shingles occur somewhere in the benchmark, so the windows slide only over the
-stretches where that holds. This loses no match.
+stretches where that holds. This loses no match: a shingle of the item weighs at most 1 and any other
+exactly 1, so the similarity never exceeds the share of the window's own shingles that the item has.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from syncline.llm.columns import let, up_to
 from syncline.llm.joins import IDENTITY, join_findings, lookup_side, text_hash
-from syncline.operators.joins import skew_join, union_all
+from syncline.operators.joins import skew_join
 from syncline.workspace import stage, staged_result
 
 # A window or item has ``size`` shingles of ``width`` words.
@@ -52,7 +53,8 @@ def find_contamination(
     Returns the best window, the earliest on a tie, per document and item: ``doc_id``, ``text_hash``,
     ``item_id``, ``first_word`` (from zero), ``n_words``, ``distance`` and ``similarity``.
 
-    An item shorter than a shingle must occur word for word. A text shorter than an item is one window.
+    An item shorter than a shingle, such as "Yes.", is too common to tell a leak, and matches only a text
+    that has just its words. A text shorter than an item is one window.
     Null and wordless texts match nothing. Texts of any length are read whole. Null ids are reported as
     null. Repeated rows on either side count once. An empty table on either side gives an empty result.
     Other columns are ignored.
@@ -62,7 +64,8 @@ def find_contamination(
     texts = docs.select("doc_id", "text")
     items = stage(_items(benchmark, shingle_words))
     passages = stage(_passages(items))
-    stretches = stage(_fingerprint_stretches(texts, _promising_stretches(texts, passages, min_similarity)))
+    promising = _promising_stretches(_shingle_places(texts, shingle_words), passages, min_similarity)
+    stretches = stage(_fingerprint_stretches(texts, promising))
     candidates = _candidates(stretches, passages, max_distance, blocks)
 
     window = F.slice("shingles", F.col("step") + 1, F.col("size"))
@@ -124,21 +127,19 @@ def _passages(items: DataFrame) -> DataFrame:
     return distinct.select("passage", *_SHAPE, fingerprint.alias("fingerprint")).join(weights, "passage")
 
 
-def _promising_stretches(texts: DataFrame, passages: DataFrame, min_similarity: float) -> DataFrame:
+def _promising_stretches(places: DataFrame, passages: DataFrame, min_similarity: float) -> DataFrame:
     """Ranges of window starts that hold every window with enough shingles from items of its size."""
     shingles = passages.select(*_SHAPE, F.explode(F.map_keys("weights")).alias("shingle"))
     known = stage(shingles.select(*_SHAPE, F.xxhash64("shingle").alias("hash")).distinct())
-    widths = [row.width for row in passages.select("width").distinct().collect()] or [1]
-    places = union_all(*(_shingle_places(texts, width) for width in widths))
     hits = _bloom_filter(places, known).join(lookup_side(known), "hash")
 
     # Starts are taken a size at a time. A window from one such lap ends in that lap or the next.
     size, at, lap = F.col("size"), F.col("at"), F.col("lap")
-    needed = F.ceil(size * (min_similarity - 10.0**-_DIGITS))
+    needed = F.ceil(F.least(size, "n_shingles") * (min_similarity - 10.0**-_DIGITS))
     return (
         hits.withColumn("lap", F.explode(F.array(F.floor(at / size), F.floor(at / size) - 1)))
         .where(lap >= 0)
-        .groupBy(*IDENTITY, *_SHAPE, "lap")
+        .groupBy(*IDENTITY, "n_shingles", *_SHAPE, "lap")
         .agg(
             F.count("*").alias("n_hits"),
             F.greatest(lap * size, F.min(at) - (size - needed)).cast("int").alias("first_word"),
@@ -151,14 +152,17 @@ def _promising_stretches(texts: DataFrame, passages: DataFrame, min_similarity:
 
 
 def _shingle_places(texts: DataFrame, width: int) -> DataFrame:
-    """The hash and position of every shingle. Zipped slices stay in generated code, which lambdas do not."""
+    """The hash and position of every shingle. A text with fewer words is one shingle.
+
+    Zipped slices stay in generated code, which lambdas do not.
+    """
     worded = texts.select("doc_id", text_hash(), _words(F.col("text")).alias("words"))
-    count = F.greatest(F.array_size("words") - (width - 1), F.lit(0))
+    count = F.greatest(F.array_size("words") - (width - 1), F.lit(1))
     names = [f"word_{place}" for place in range(width)]
     zipped = F.arrays_zip(*(F.slice("words", place + 1, count).alias(name) for place, name in enumerate(names)))
     shingle = F.concat_ws(" ", *(F.col("shingle")[name] for name in names))
-    exploded = worded.select(*IDENTITY, F.posexplode(zipped).alias("at", "shingle"))
-    return exploded.select(*IDENTITY, "at", F.xxhash64(shingle).alias("hash"))
+    exploded = worded.select(*IDENTITY, count.alias("n_shingles"), F.posexplode(zipped).alias("at", "shingle"))
+    return exploded.select(*IDENTITY, "n_shingles", "at", F.xxhash64(shingle).alias("hash"))
 
 
 def _bloom_filter(rows: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The operators' results, computed in the plainest way and with no regard for cost."""
 
+import hashlib
 import math
 import re
 from collections import Counter
@@ -111,6 +112,8 @@ def contamination(docs, items, shingle_words=5, min_similarity=0.8, max_distance
         sequence = plain(text)
         vocabulary = set(sequence)
         for item_id, passage in {(item_id, plain(text)) for item_id, text in items if vocabulary & set(plain(text))}:
+            if len(passage) < shingle_words and passage != sequence:
+                continue
             wanted, found = Counter(shingles(passage)), []
             n_words = min(len(passage), len(sequence))
             for start, window in enumerate(windows(sequence, n_words)):
@@ -133,3 +136,76 @@ def targets(sizes, weights, budget, max_rate):
         over = {each: max_rate * sizes[each] for each in rest if level * weights[each] > max_rate * sizes[each]}
         fixed |= over or {source: level * weights[source] for source in rest}
     return fixed
+
+
+def exact_duplicates(docs):
+    """``(doc_id, keep_id, group_size, kept, sha256)`` for each ``(doc_id, text)``."""
+    groups = {}
+    for doc_id, text in sorted(docs, key=lambda doc: (doc[0] is None, doc[0] or 0)):
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(doc_id)
+    return [
+        (doc_id, ids[0], len(ids), place == 0, hashlib.sha256(text.encode()).digest())
+        for text, ids in groups.items()
+        for place, doc_id in enumerate(ids)
+    ]
+
+
+def hard_negatives(rows, is_anchor, positives=5, negatives=3, percent=(50, 95), scale=256):
+    """Score every row against every anchor."""
+    usable = [
+        (vec_id, tuple(math.floor(scale * value) for value in vector), label)
+        for vec_id, vector, label in rows
+        if None not in (vec_id, vector, label) and all(value is not None and math.isfinite(value) for value in vector)
+    ]
+    for anchor_id, anchor, own in {row for row in usable if is_anchor(row[0])}:
+        scored = [(sum(x * y for x, y in zip(anchor, vector)), vec_id, label) for vec_id, vector, label in usable]
+        ranked = sorted(scored, key=lambda row: (-row[0], row[1]))
+        for top, positive_id, _ in [row for row in ranked if row[2] == own and row[1] != anchor_id][:positives]:
+            hard = [row for row in ranked if row[2] != own and percent[0] * top <= 100 * row[0] <= percent[1] * top]
+            for rank, (score, negative_id, _) in enumerate(hard[:negatives], 1):
+                yield anchor_id, positive_id, rank, negative_id, top, score
+
+
+def log_likelihood_ratios(examples, texts, discount=0.75):
+    """Two Kneser-Ney models over dictionaries, whose counts lean on the shared ones as far as the classes agree."""
+
+    def pairs_of(text):
+        pieces = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
+        return windows(["^", *(term for piece in pieces for term in (piece[:5], f"-{piece[5:]}") if term != "-")], 2)
+
+    uses, docs = (Counter(), Counter()), (Counter(), Counter())
+    for text, label in examples:
+        uses[label].update(pairs_of(text))
+        docs[label].update({*pairs_of(text), *(term for _, term in pairs_of(text))})
+    sizes = [1 + sum(count for key, count in each.items() if isinstance(key, str)) for each in docs]
+    shares, both = [size / sum(sizes) for size in sizes], uses[0] + uses[1]
+    kept = {key for key, count in (docs[0] + docs[1]).items() if count > 1}
+    terms = {key for key in kept if isinstance(key, str)}
+
+    def trust(key):
+        counts = [each[key] for each in docs]
+        rates = [count / share for count, share in zip(counts, shares)]
+        g = 2 * sum(count * math.log(rate / sum(counts)) for count, rate in zip(counts, rates) if count)
+        return (max(rates) >= 2 * min(rates)) / (1 + math.exp((15.1 - g) / 2))
+
+    def log_likelihoods(label):
+        def blend(own, shared, weight):
+            return weight * own / shares[label] + (1 - weight) * shared
+
+        own, shared = (Counter(term for _, term in each) for each in (uses[label], both))
+        contexts = {term: blend(own[term], shared[term], trust(term)) for term in terms}
+        contexts |= {"^": 0, "?": 1 + sum(count for term, count in shared.items() if term not in terms)}
+        spare = sum(min(count, discount) for count in contexts.values()) / len(contexts)
+        counts = {pair: blend(uses[label][pair], both[pair], max(trust(pair), trust(pair[1]))) for pair in kept - terms}
+
+        def probability(previous, term):
+            continuation = (max(contexts.get(term, contexts["?"]) - discount, 0) + spare) / sum(contexts.values())
+            following = [pair for pair in both if pair[0] == previous]
+            total = 1 + sum(counts[pair] - both[pair] for pair in following if pair in counts)
+            total += len(examples) if previous == "^" else sum(n for pair, n in both.items() if pair[1] == previous)
+            seen = {pair[1]: max(counts[pair] - discount, 0) / total for pair in following if pair in counts}
+            return seen.get(term, 0) + (1 - sum(seen.values())) * continuation
+
+        return [sum(math.log(probability(*pair)) for pair in pairs_of(text)) for text in texts]
+
+    return [marked - ordinary for ordinary, marked in zip(log_likelihoods(0), log_likelihoods(1))]

@@ -65,6 +65,20 @@ def test_a_text_that_is_most_of_an_item_matches_it(spark):
     assert bag(found) == bag([(58, 59, 58, round(54 / 55, 9)), (48, 59, 48, 0.8)])
 
 
+def test_bare_questions_match_items_that_share_an_instruction(spark):
+    items = [(number, f"{question('shared', 20)} {question(f'own {number}', 50)}") for number in range(100)]
+    docs = [(number, question(f"own {number}", 50)) for number in range(30)]
+    expected = brute_force.contamination(docs, items)
+    found = find_contamination(documents(spark, docs), benchmark(spark, items)).drop("text_hash")
+    assert bag(found) == bag(expected) and len(expected) > 25
+
+
+def test_a_very_short_item_removes_only_a_text_that_is_nothing_else(spark):
+    clean = [(1, "She said yes.", "a"), (2, f"Yes. {prose(1, 30)}", "a")]
+    kept = drop_contaminated(documents(spark, [*clean, (3, "YES")]), benchmark(spark, [(1, "Yes.")]))
+    assert bag(kept) == bag(clean)
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert find_contamination(documents(spark, odd_rows()), benchmark(spark, [])).isEmpty()
 
