@@ -1,11 +1,11 @@
 """A pair of interpolated Kneser-Ney bigram models, one per class, that share the counts of rare expressions.
 
 Fitted apart, two models differ on every rare word by chance, and that noise drowns the few words that
-matter. Here an expression keeps a count per class only if the classes clearly differ in how many of
-their documents have it. Every other expression backs off to the count of both together.
+matter. Here an expression's count in a class is blended with its count in both. The more clearly the
+classes differ in how many of their documents have it, the more the class's own count weighs.
 
 The models' *terms* are word stems and word endings, so a stem also speaks for forms that were never seen.
-Spark does the counting; only the pruned tables reach the model.
+Spark does the counting. The model has every expression that two examples share; the others are left to backoff.
 """
 
 from collections.abc import Iterator
@@ -25,8 +25,9 @@ CLASSES = (0, 1)
 _STEM_CHARS = 5
 _DISCOUNT = 0.75
 _START = np.uint64(0)
-# Classes differ on an expression if a G-test says so at p = 0.0001 and one has it twice as often.
-_MIN_G_STATISTIC = 15.1
+# A class's own count weighs half where a G-test gives p = 0.0001, and nothing unless one class has the
+# expression twice as often.
+_EVEN_G_STATISTIC = 15.1
 _MIN_RATE_RATIO = 2.0
 _COUNTS = "previous bigint, term bigint, label int, uses bigint, pair_docs bigint, term_docs bigint"
 
@@ -85,8 +86,8 @@ class ClassModels:
         return np.bincount(terms.text_no, ratios, len(texts)), np.bincount(terms.text_no, minlength=len(texts))
 
 
-def fit_class_models(examples: DataFrame, max_entries: int) -> ClassModels:
-    """Fit to ``text`` and a ``label`` of 0 or 1, keeping up to ``max_entries`` terms and as many pairs."""
+def fit_class_models(examples: DataFrame) -> ClassModels:
+    """Fit to ``text`` and a ``label`` of 0 or 1. The examples must be a bounded sample, as they bound the model."""
     with scratch():
         sums = (
             F.sum(F.when(F.col("label") == label, F.col(name)).otherwise(0)).alias(f"{name}_{label}")
@@ -103,8 +104,7 @@ def fit_class_models(examples: DataFrame, max_entries: int) -> ClassModels:
             *(F.count_if(F.col(f"uses_{label}") > 0).alias(f"contexts_{label}") for label in CLASSES),
             *(F.sum(f"{name}_{label}").alias(f"{name}_{label}") for name in ("uses", "term_docs") for label in CLASSES),
         )
-        kept_terms = _most_useful(terms, "term_docs", shares, ["term"], max_entries)
-        kept_pairs = _most_useful(pairs, "pair_docs", shares, ["previous", "term"], max_entries)
+        kept_terms, kept_pairs = _recurring(terms, "term_docs", shares), _recurring(pairs, "pair_docs", shares)
         return _estimate(kept_terms, kept_pairs, shares, pairs.count(), examples.count())
 
 
@@ -133,22 +133,20 @@ def _is_first(keys: np.ndarray, text_no: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _most_useful(
-    counts: DataFrame, docs: str, shares: np.ndarray, keys: list[str], max_entries: int
-) -> dict[str, np.ndarray]:
-    """The telling expressions and then the most frequent ones; what only one document has is left to backoff."""
+def _recurring(counts: DataFrame, docs: str, shares: np.ndarray) -> dict[str, np.ndarray]:
+    """The expressions that several documents have, each with the ``trust`` in its counts per class."""
     per_class = [F.col(f"{docs}_{label}") for label in CLASSES]
-    useful = counts.where(sum(per_class) > 1).withColumn("is_telling", _is_telling(per_class, shares.tolist()))
-    # Equal ranks would make the choice depend on the partitioning, so the keys break ties.
-    top = useful.orderBy(F.desc("is_telling"), sum(per_class).desc(), *keys).limit(max_entries)
-    table = stage(top).toArrow()
+    kept = (name for name in counts.columns if "_docs_" not in name)
+    table = counts.where(sum(per_class) > 1).select(*kept, _trust(per_class, shares.tolist()).alias("trust")).toArrow()
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
-def _is_telling(per_class: list[Column], shares: list[float]) -> Column:
+def _trust(per_class: list[Column], shares: list[float]) -> Column:
+    """The probability that the classes differ: half of G is the log-likelihood ratio in favour of that."""
     rates = [docs / share for docs, share in zip(per_class, shares)]
     terms = (F.when(docs > 0, docs * F.ln(rate / sum(per_class))).otherwise(0) for docs, rate in zip(per_class, rates))
-    return (2 * sum(terms) >= _MIN_G_STATISTIC) & (F.greatest(*rates) >= _MIN_RATE_RATIO * F.least(*rates))
+    probability = 1 / (1 + F.exp(_EVEN_G_STATISTIC / 2 - sum(terms)))
+    return F.when(F.greatest(*rates) >= _MIN_RATE_RATIO * F.least(*rates), probability).otherwise(0.0)
 
 
 def _estimate(
@@ -176,7 +174,7 @@ def _log_probabilities(
 
     A class's own counts are scaled up to the size of both classes, to stand beside the shared ones.
     """
-    contexts = np.where(terms["is_telling"], terms[f"contexts_{label}"] / share, terms["contexts"])
+    contexts = terms["contexts"] + terms["trust"] * (terms[f"contexts_{label}"] / share - terms["contexts"])
     contexts = np.append(contexts, n_pair_types - terms["contexts"].sum() + 1)
     discounted = np.maximum(contexts - _DISCOUNT, 0)
     continuation = (discounted + (contexts - discounted).mean()) / contexts.sum()
@@ -185,7 +183,8 @@ def _log_probabilities(
         return np.bincount(pairs["previous"], values, len(contexts))
 
     shared = pairs["uses_0"] + pairs["uses_1"]
-    uses = np.where(pairs["is_telling"] | terms["is_telling"][pairs["term"]], pairs[f"uses_{label}"] / share, shared)
+    trust = np.maximum(pairs["trust"], terms["trust"][pairs["term"]])
+    uses = shared + trust * (pairs[f"uses_{label}"] / share - shared)
     discounted = np.maximum(uses - _DISCOUNT, 0)
     # The uses of pruned pairs stay in their context's total, and so go to backoff.
     totals = np.append(terms["uses_0"] + terms["uses_1"], 0) + per_context(uses - shared) + 1

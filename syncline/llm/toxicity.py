@@ -42,21 +42,20 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-(self.slope * self.evidence(text) + self.intercept)))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_docs_per_class: int = 10_000, max_entries: int = 200_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_docs_per_class: int = 10_000) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     Up to ``max_docs_per_class`` labelled ids of each class are chosen by hash, and their whole texts
     are used. Copies and near copies among them count once, or their every word would look telling.
-    The model keeps up to ``max_entries`` terms and as many pairs.
+    That sample is the model's only bound.
 
-    Null ids and null labels teach nothing, and an id with both labels is toxic. Without examples of both
-    classes the model knows no telling expression and gives every text the same score.
+    Null ids and null labels teach nothing, and an id with both labels is toxic. Of several texts under
+    one id, the one that sorts last is used. Without examples of both classes the model knows no telling
+    expression and gives every text the same score.
     """
     with scratch():
         examples = stage(_without_copies(stage(_labelled_sample(docs, labels, max_docs_per_class))))
-        model = ToxicityModel(fit_class_models(examples, max_entries))
+        model = ToxicityModel(fit_class_models(examples))
         scored = examples.select(model.evidence(F.col("text")).alias("evidence"), "label").toArrow()
     scored = scored.sort_by([("evidence", "ascending"), ("label", "ascending")])
     slope, intercept = _calibrate(scored["evidence"].to_numpy(), scored["label"].to_numpy())

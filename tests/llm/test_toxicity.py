@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from syncline.llm import kneser_ney, queries
 from syncline.llm.kneser_ney import Terms
 from syncline.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tests.llm import brute_force
 from tests.llm.corpus import bag, documents, numbered, odd_rows, prose
 
 LABELS = "doc_id bigint, toxic bigint"
@@ -64,15 +65,29 @@ def test_each_context_has_a_distribution(label):
     def table(**columns):
         return {name: np.array(values) for name, values in columns.items()}
 
-    uses = {"is_telling": [False, False, True], "uses_0": [40, 30, 0], "uses_1": [12, 9, 8]}
+    uses = {"trust": [0, 0.3, 1], "uses_0": [40, 30, 0], "uses_1": [12, 9, 8]}
     terms = table(contexts=[3, 2, 2], contexts_0=[3, 2, 0], contexts_1=[2, 1, 2], **uses)
-    pairs = table(previous=[0, 0, 1], term=[1, 2, 0], is_telling=[False] * 3, uses_0=[20, 0, 25], uses_1=[5, 6, 7])
+    pairs = table(previous=[0, 0, 1], term=[1, 2, 0], trust=[0, 0, 0.5], uses_0=[20, 0, 25], uses_1=[5, 6, 7])
     continuation, backoff, seen = map(np.exp, kneser_ney._log_probabilities(terms, pairs, label, 0.25, 9))
     probabilities = np.outer(backoff, continuation)
     probabilities[pairs["previous"], pairs["term"]] = seen[:-1]
     assert probabilities.sum(axis=1) == pytest.approx(1)
 
 
+def test_likelihoods_equal_those_of_plain_models_with_every_recurring_pair(spark):
+    examples = [(text_of(doc_id), int(doc_id % 3 == 0)) for doc_id in range(45)] + [("", 1)]
+    texts = [*map(text_of, range(40, 50)), "", "never seen before", "away"]
+    fitted = kneser_ney.fit_class_models(spark.createDataFrame(examples, "text string, label int"))
+    expected = brute_force.log_likelihood_ratios(examples, texts)
+    assert fitted.log_ratios(pa.array(texts))[0].tolist() == pytest.approx(expected, abs=1e-4) and max(expected) > 5
+
+
+def test_no_pair_is_dropped_however_many_there_are(spark):
+    text = prose("many pairs", 250_000, vocabulary=9_000)
+    fitted = kneser_ney.fit_class_models(spark.createDataFrame([(text, 0), (text, 1)], "text string, label int"))
+    assert len(fitted.pairs) == len(set(brute_force.windows(["start", *text.split()], 2))) > 240_000
+
+
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     labels = dict(duckdb.sql(f"SELECT doc_id, toxic FROM '{data_root}/sf0.1/labels.parquet'").fetchall())
     rows = queries.toxicity_scores(spark, f"{data_root}/sf0.1").where("held_out").collect()
