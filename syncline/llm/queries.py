@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncline.functions.json_values import constant
 from syncline.llm.columns import single_spaced
 from syncline.llm.decontamination import find_contamination
+from syncline.llm.exact_dedup import find_exact_duplicates
+from syncline.llm.hard_negatives import mine_hard_negatives
 from syncline.llm.line_dedup import remove_repeated_chunks
 from syncline.llm.mixing import cyclic_weights, plan_mix
 from syncline.llm.quality import judge_quality
@@ -16,12 +19,15 @@ from syncline.llm.token_counts import count_tokens, prose_sections
 from syncline.llm.token_store import write_tokens
 from syncline.llm.tokenization import Vocabulary
 from syncline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from syncline.workspace import fresh_folder
+from syncline.llm.vectors import is_finite, quantised
+from syncline.llm.whitening import fit_whitening, whiten
+from syncline.workspace import fresh_folder, stage
 
 SOURCE_WEIGHTS = cyclic_weights([1, 2, 3])
 STORE_VOCABULARY = "word_bpe_49k.json"
 STORE_END_ID = 1
 COUNT_VOCABULARY = "byte_bpe_50k.tiktoken"
+EMBEDDING_SCALE = 256
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +37,10 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets. What the fixed patterns find in the corpus teaches the formats."""
+    """List each document's secrets. What the fixed patterns find in the corpus teaches the formats.
+
+    ``format_scores`` gives, span by span, the likeliest format and its log-odds against an ordinary string.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     scanned = scan_secrets(docs, learn_grammar(pattern_matches(docs), docs))
 
@@ -41,12 +50,16 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
+    def format_score(span: Column) -> Column:
+        return F.concat_ws(":", span["format"], F.round(span["log_odds"], 1))
+
     return scanned.select(
         "doc_id",
         *(count(pattern.kind) for pattern in PATTERNS),
         F.sha2(listed(F.filter("secrets", lambda span: span["kind"] != LEARNED)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         count(LEARNED),
+        F.array_join(F.transform("secrets", format_score), ",").alias("format_scores"),
     )
 
 
@@ -120,5 +133,49 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def exact_dedup(spark: SparkSession, data_dir: str, *, batches: int = 2) -> DataFrame:
+    """Give each document the least id with the same text, white space aside, and the size of that group."""
+    verdicts = find_exact_duplicates(read_corpus_table(spark, data_dir, "documents"), batches=batches)
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("sha256")).alias("text_sha256"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine three hard negatives for each of five positives of every fiftieth embedding, under noisy labels.
+
+    Every seventh row counts under the next of the ten labels.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
+    noisy_label = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    rows = read_corpus_table(spark, data_dir, "embeddings").withColumn("label", noisy_label)
+    return mine_hard_negatives(rows, vec_id % 50 == 0, scale=EMBEDDING_SCALE)
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str, *, components: int = 4) -> DataFrame:
+    """Give each embedding's leading whitened components, with the share of the variance that each explains.
+
+    ``deviation`` is the exact squared distance from the mean times n squared, or null if no long holds it.
+    """
+    usable = read_corpus_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    rows = stage(usable.select("vec_id", quantised(F.col("embedding"), EMBEDDING_SCALE).alias("x")))
+    fit = fit_whitening(rows, F.col("x"), components)
+    n, zero = F.lit(fit.n).cast("bigint"), F.lit(0).cast("bigint")
+
+    def gap(value: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(n, F.coalesce(value, zero)), total)
+
+    gaps = F.zip_with("x", constant(fit.sums, "array<bigint>"), gap)
+    deviation = F.aggregate(gaps, zero, lambda total, each: F.try_add(total, F.try_multiply(each, each)))
+    listed = whiten(rows.withColumn("deviation", deviation), F.col("x"), fit).select("*", F.posexplode("whitened"))
+    return listed.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        constant(fit.explained, "array<double>")[F.col("pos")].alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

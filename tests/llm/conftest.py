@@ -15,7 +15,7 @@ def sample_dir(data_root):
 def sample_sql(sample_dir):
     """Run DuckDB SQL over the sample's corpus tables."""
     with duckdb.connect() as database:
-        for name in ("documents", "labels", "benchmark"):
+        for name in ("documents", "labels", "benchmark", "embeddings"):
             database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         yield lambda statement: database.sql(statement).fetchall()
 

@@ -9,6 +9,7 @@ DOCS = "doc_id bigint, text string, source string"
 CLASHING_NAMES = (
     "others part salt text_hash spans lines words result share attributed found_id found_hash fingerprint size"
     " target copies n_words n_removed n_lines kept n_tokens sections secrets toxicity label ranges a.b"
+    " digest origin bucket row_no"
 ).split()
 
 
@@ -49,3 +50,13 @@ def numbered(texts):
 def bag(rows):
     """Rows, or the rows of a DataFrame, without their order."""
     return Counter(map(tuple, rows.collect() if hasattr(rows, "collect") else rows))
+
+
+def embeddings(spark, rows):
+    return spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int").coalesce(3)
+
+
+def unusable_vectors():
+    """Rows whose vector is null or has a null or non-finite component."""
+    vectors = None, [0.5, None], [float("nan"), 0.5], [0.5, float("inf")], [float("-inf")]
+    return [(9_000 + 10 * number, vector, 1) for number, vector in enumerate(vectors)]

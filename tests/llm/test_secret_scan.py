@@ -68,6 +68,41 @@ def test_learned_formats_find_unseen_credentials_and_spare_ordinary_text(spark):
     assert [(span.format, row.text[span.start : span.end]) for row in rows for span in row.secrets] == unseen
 
 
+def test_formats_of_any_length_are_learned_and_every_candidate_is_scored(spark):
+    def key(length, seed):
+        prefix = "k7_" if length < 600 else "LONG.v1."
+        return made_up(seed, prefix, string.ascii_letters + string.digits, length - len(prefix))
+
+    def plain_spans(text):
+        for word in re.finditer(r"[^ ]+(?<!\.)", text):
+            fits = [(each.automaton.log_likelihood(word[0]), each) for each in grammar.formats]
+            near = (fit for fit, each in fits if len(word[0]) >= each.min_chars and fit >= each.min_fit * len(word[0]))
+            best = max(near, default=-math.inf)
+            if (log_odds := best - grammar.ordinary.log_likelihood(word[0])) >= 7:
+                yield *word.span(), log_odds
+
+    lengths = 15, 32, 603, 30_000
+    labelled = [(str(length), key(length, seed)) for length in lengths for seed in range(200 if length < 1_000 else 20)]
+    credentials = spark.createDataFrame(labelled, "label string, value string")
+    grammar = learn_grammar(credentials, documents(spark, numbered([ORDINARY])))
+    unseen = [key(length, seed) for length in lengths for seed in range(1_000, 1_020)]
+    docs = documents(spark, numbered(f"{ORDINARY} Use {value}. {ORDINARY}" for value in unseen))
+    rows = scan_secrets(docs, grammar).orderBy("doc_id").collect()
+    assert [row.text[span.start : span.end] for row in rows for span in row.secrets] == unseen
+    assert all([(at.start, at.end, at.log_odds) for at in row.secrets] == list(plain_spans(row.text)) for row in rows)
+
+
+def test_likelihoods_approach_those_of_the_process_that_made_the_examples():
+    def digits(seed):
+        """A prefix, then digits until a coin with three chances in four to go on says stop."""
+        chance = random.Random(seed)
+        return "id-" + "".join(chance.choice(string.digits) for _ in iter(lambda: chance.random() < 0.75, False))
+
+    automaton = Automaton.infer(map(digits, range(20_000)))
+    for length in range(8):
+        assert automaton.log_likelihood("id-" + "7" * length) == pytest.approx(math.log(0.25 * 0.075**length), abs=0.25)
+
+
 def test_merging_keeps_a_fixed_prefix_and_folds_the_random_part():
     automaton = Automaton.infer(service_key(seed) for seed in range(300))
     assert len("demo_key_") < len(automaton.steps) < 20
@@ -94,3 +129,4 @@ def test_the_job_learns_from_assigned_keys_to_find_bare_ones(spark, sample_sql,
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.spans == ("learned:4:43" if doc_id >= 20_000 else listed)
+        assert doc_id < 10_000 or float(row.format_scores.removeprefix("assign:")) > 7
