@@ -1,3 +1,3 @@
 """Change capture, replication and request serving for business records, on Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

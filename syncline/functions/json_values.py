@@ -23,6 +23,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **AN
 _WITHIN_ALL_LIMITS = 1_000
 # A variant holds 128 MiB and takes at most four times the bytes of its text.
 _SURE_TO_FIT = 32 << 20
+_TOO_LARGE = "a JSON text is too large for a Spark variant"
 
 _TOKEN = r"""r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^\s"\[\]{},:]++'"""
 _UP_TO_NEXT_STRING = r"""r'\G([^"]*+)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'"""
@@ -188,9 +189,8 @@ def _with_parsed(rows: DataFrame, texts: dict[str, ColumnOrName], if_unfit: str)
                 WHEN try_variant_get({parsed}, '$[1]', 'bigint') = {seal} THEN try_variant_get({parsed}, '$[0]')
                 WHEN {text} IS NULL OR octet_length({text}) <= {_WITHIN_ALL_LIMITS} THEN NULL
                 WHEN try_cast(get({reread}, 1) AS bigint) = {seal} THEN get({reread}, 0)
-                WHEN {_is_one_object(text, seal)} THEN if(
-                    octet_length({text}) > {_SURE_TO_FIT}, raise_error('{_TOO_LARGE}'), NULL
-                )
+                WHEN {_is_one_object(text, seal)}
+                    THEN if(octet_length({text}) > {_SURE_TO_FIT}, raise_error('{_TOO_LARGE}'), NULL)
                 WHEN {_is_one_object(without_strings, seal, maxNestingDepth=2**31 - 1)}
                     THEN {_by_fields(text, if_unfit)}
             END""")

@@ -17,7 +17,7 @@ from syncline.operators.commands import BY_ID, CREATE, DELETE, SEARCH, UPSERT, c
 from syncline.operators.conversations import HELD_BACK, send_commands
 from syncline.operators.graphs import connected_components
 from syncline.operators.invoke import call_parameters
-from syncline.operators.joins import skew_join, union_all
+from syncline.operators.joins import skew_join
 from syncline.operators.records import field_entries, searched_fields
 from syncline.operators.responses import OK, REFUSED, classify_responses
 from syncline.sources.call_logs import CallLog
@@ -44,11 +44,11 @@ def deliver(
     fates = stage(log.fates().drop("response_body"))
     undone = _identified(commands).join(fates.where(F.isnull("failure")), "command_id", "left_anti")
     calls, n_calls = stage_counted(_calls(undone, whole_modules).orderBy("command_no"))
-    stuck = [calls.join(fates.where("is_in_doubt"), "command_id", "left_semi").select("lane")]
+    doubted = calls.join(fates.where("is_in_doubt"), "command_id", "left_semi").select("lane")
+    has_just_failed = (F.col("wave") >= log.next_wave()) & (F.col("failure") != HELD_BACK)
     for wave in _in_waves(calls, math.ceil(n_calls / wave_size)):
-        free = skew_join(wave, union_all(*stuck), ["lane"], "left_anti")
-        sent = log.send(free, courier, send_commands, ["lane"], ["command_no"])
-        stuck.append(sent.where(F.col("failure") != HELD_BACK).select("lane"))
+        stuck = doubted.union(log.rows().where(has_just_failed).select("lane"))
+        log.send(skew_join(wave, stuck, ["lane"], "left_anti"), courier, send_commands, ["lane"], ["command_no"])
 
 
 def command_fates(commands: DataFrame, log: CallLog, *, is_preview: bool = False) -> DataFrame:

@@ -33,7 +33,7 @@ class CallLog:
         self, rows: DataFrame, courier: Courier, conversation: Conversation, lane: Sequence[str], order: Sequence[str]
     ) -> DataFrame:
         """Make the calls for ``rows`` as one wave, and return it as written."""
-        wave = self._next_wave()
+        wave = self.next_wave()
         journal = folders.ScratchFolder(self.spark, f"{self.path}/_journal/{wave}-{uuid.uuid4().hex}")
         uri = folders.qualified(self.spark, journal.path)
         written = self._write(wave, courier.run(rows, [*lane], [*order], conversation, self._schema, uri))
@@ -42,7 +42,7 @@ class CallLog:
 
     def recover(self) -> None:
         """Record the calls of a wave that did not finish. Do this before deciding what to send."""
-        wave = self._next_wave()
+        wave = self.next_wave()
         if tasks := folders.matching(self.spark, f"{self.path}/_journal/{wave}-*/task-*"):
             reader = self.spark.read.schema(_ANSWER_SCHEMA).options(mode="FAILFAST", **ANY_LENGTH)
             self._write(wave, reader.json(tasks))
@@ -53,7 +53,7 @@ class CallLog:
         doubts = self.fates().where("is_in_doubt").join(command_ids, "command_id", "left_semi").select("command_id")
         failure = F.lit(None if was_applied else RELEASED).cast("string")
         verdict = {"attempts": F.lit(0), "failure": failure, "is_in_doubt": F.lit(False)}
-        self._write(self._next_wave(), doubts.withColumns(verdict))
+        self._write(self.next_wave(), doubts.withColumns(verdict))
 
     def rows(self) -> DataFrame:
         """The rows of all finished waves, with the number of their ``wave``."""
@@ -66,12 +66,12 @@ class CallLog:
         totals = F.sum("attempts").alias("attempts"), F.max_by("response_body", last_try).alias("response_body")
         return self.rows().groupBy("command_id").agg(*totals, *present)
 
+    def next_wave(self) -> int:
+        return len(folders.committed_children(self.spark, self.path)) + 1
+
     @property
     def _schema(self) -> str:
         return f"{_ANSWER_SCHEMA}, {self.further}"
 
-    def _next_wave(self) -> int:
-        return len(folders.committed_children(self.spark, self.path)) + 1
-
     def _write(self, wave: int, answers: DataFrame) -> DataFrame:
         return write_table(answers.withColumn("wave", F.lit(wave)), f"{self.path}/wave-{wave}")
