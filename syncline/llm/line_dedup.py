@@ -2,9 +2,12 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever that hash is lower than
 at the lines around it. A boundary thus depends on a few neighbouring lines and not on their position,
-so a block that documents share is cut alike wherever it stands.
+so a block that documents share is cut alike wherever it stands. Where no hash is lowest, as among equal
+lines, a chunk ends at a fixed length.
 
 Chunks are first counted by hash. Only those whose hash recurs are fetched again and compared by their bytes.
+The ends of a shared block fall into chunks with other lines, so short *flanks*, which slide outwards from
+the recurring chunks, are compared along with them.
 """
 
 import operator
@@ -19,6 +22,8 @@ from syncline.llm.joins import IDENTITY, id_order, join_findings, lookup_side, s
 from syncline.workspace import stage, staged_result
 
 _SPANS = "array<struct<first_line:int,end_line:int>>"
+# The longest chunk, and the reach of the flanks, as a multiple of the least number of lines.
+_LONGEST = 4
 
 
 def remove_repeated_chunks(
@@ -27,9 +32,9 @@ def remove_repeated_chunks(
     """Remove from ``text`` every chunk of lines that stands, byte for byte, somewhere else in the corpus.
 
     Lines end at ``\\n``. The rolling hash covers ``rolling_lines``. Chunks average ``2 * min_lines - 1``
-    lines, and count only if ``min_lines`` of them have a word. With ``keep_first``, a chunk stays at its
-    first place in the document with the least id. Adds ``n_lines``, ``n_removed_lines`` and
-    ``removed_chunks``, the input's line ranges from zero with exclusive ends.
+    lines and flanks have ``min_lines + 1``; both count only if ``min_lines`` of them have a word. With
+    ``keep_first``, each stays at its first place in the document with the least id. Adds ``n_lines``,
+    ``n_removed_lines`` and ``removed_chunks``, the input's line ranges from zero with exclusive ends.
 
     A null text stays null and has no lines; an empty or one-line text stays whole. Texts of any length
     are read whole. Null ids sort last, and equal ids by the hash of their text. Rows equal in id and text
@@ -61,8 +66,13 @@ def chunk_spans(lines: Column, rolling_lines: int = 2, min_lines: int = 2) -> Co
     def between(ends: Column) -> Column:
         return F.arrays_zip(F.array_prepend(ends, 0), F.array_append(ends, F.size(lines))).cast(_SPANS)
 
+    def shortened(span: Column) -> Column:
+        longest, end = _LONGEST * min_lines, span["end_line"]
+        starts = F.sequence(span["first_line"], end - 1, F.lit(longest))
+        return F.transform(starts, lambda start: _span(start, F.least(start + longest, end)))
+
     rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _roll(hashes, rolling_lines))
-    return let(let(rolling, cuts), between)
+    return F.flatten(F.transform(let(let(rolling, cuts), between), shortened))
 
 
 def _roll(hashes: Column, rolling_lines: int) -> Column:
@@ -82,21 +92,53 @@ def _roll(hashes: Column, rolling_lines: int) -> Column:
 def _repeated_chunks(texts: DataFrame, rolling_lines: int, min_lines: int, keep_first: bool) -> DataFrame:
     """The ``spans`` to remove from each document that has any."""
 
-    def hashed_chunks(lines: Column) -> Column:
+    def worded(lines: Column, spans: Column) -> Column:
         def is_long_enough(span: Column) -> Column:
             return F.size(F.filter(_lines_of(lines, span), lambda line: line.rlike(WORD))) >= min_lines
 
-        spans = F.filter(chunk_spans(lines, rolling_lines, min_lines), is_long_enough)
+        return F.filter(spans, is_long_enough)
+
+    def hashed_chunks(lines: Column) -> Column:
+        spans = worded(lines, chunk_spans(lines, rolling_lines, min_lines))
         return F.transform(spans, lambda span: _chunk(span, _chunk_hash(_lines_of(lines, span))))
 
     def spelled_chunks(lines: Column) -> Column:
-        return F.transform("spans", lambda span: _chunk(span, _chunk_bytes(_lines_of(lines, span))))
+        spans = F.concat("spans", worded(lines, _flanks(lines, F.col("spans"), min_lines)))
+        return F.transform(spans, lambda span: _chunk(span, _chunk_bytes(_lines_of(lines, span))))
 
     hashed = stage_salted(texts.select("doc_id", text_hash(), "text").select(*IDENTITY, _explode_lines(hashed_chunks)))
     suspects = lookup_side(stage(_spans_by_document(_recurring(hashed))), F.size("spans"))
     fetched = join_findings(texts, suspects, "inner").select("doc_id", text_hash(), "text", "spans")
     repeated = _recurring(stage_salted(fetched.select(*IDENTITY, _explode_lines(spelled_chunks))))
-    return _spans_by_document(repeated.where(~F.col("is_first")) if keep_first else repeated)
+    removals = _spans_by_document(repeated.where(~F.col("is_first")) if keep_first else repeated)
+    return removals.withColumn("spans", let(F.col("spans"), _merged))
+
+
+def _flanks(lines: Column, chunks: Column, min_lines: int) -> Column:
+    """The runs of ``min_lines + 1`` lines that have a line outside these chunks, but within reach of one."""
+    reach, last_start = _LONGEST * min_lines, F.size(lines) - min_lines - 1
+
+    def starts_over(first: Column, end: Column) -> Column:
+        return up_to(F.greatest(first - min_lines, F.lit(0)), F.when(first < end, F.least(end - 1, last_start)))
+
+    def starts_in(gap: Column, gap_no: Column) -> Column:
+        first, end = gap["first_line"], gap["end_line"]
+        after_chunk = starts_over(first, F.when(gap_no > 0, F.least(first + reach, end)))
+        before_chunk = starts_over(F.greatest(end - reach, first), F.when(gap_no < F.size(chunks), end))
+        return F.array_union(after_chunk, before_chunk)
+
+    starts = F.flatten(F.transform(_gaps(lines, chunks), starts_in))
+    return F.transform(starts, lambda start: _span(start, start + min_lines + 1))
+
+
+def _merged(spans: Column) -> Column:
+    """Join the overlapping ones among sorted spans, whose ends never fall."""
+
+    def overlaps_next(place: Column) -> Column:
+        return (F.get(spans, place)["end_line"] > F.get(spans, place + 1)["first_line"]).eqNullSafe(True)
+
+    firsts = F.filter(spans["first_line"], lambda _, place: ~overlaps_next(place - 1))
+    return F.arrays_zip(firsts, F.filter(spans["end_line"], lambda _, place: ~overlaps_next(place))).cast(_SPANS)
 
 
 def _recurring(salted: DataFrame) -> DataFrame:
@@ -120,6 +162,10 @@ def _explode_lines(chunks_of: Callable[[Column], Column]) -> Column:
     return F.inline(let(F.split("text", "\n"), chunks_of))
 
 
+def _span(first: Column, end: Column) -> Column:
+    return F.struct(first.alias("first_line"), end.alias("end_line"))
+
+
 def _chunk(span: Column, content: Column) -> Column:
     return F.struct(span.alias("span"), content.alias("content"))
 
@@ -140,9 +186,14 @@ def _lines_of(lines: Column, span: Column) -> Column:
     return F.slice(lines, span["first_line"] + 1, _length(span))
 
 
+def _gaps(lines: Column, spans: Column) -> Column:
+    """What lies before, between and after sorted spans, empty or not."""
+    gaps = F.arrays_zip(F.array_prepend(spans["end_line"], 0), F.array_append(spans["first_line"], F.size(lines)))
+    return gaps.cast(_SPANS)
+
+
 def _without(all_lines: Column, spans: Column) -> Column:
     def kept(lines: Column) -> Column:
-        gaps = F.arrays_zip(F.array_prepend(spans["end_line"], 0), F.array_append(spans["first_line"], F.size(lines)))
-        return F.flatten(F.transform(gaps.cast(_SPANS), lambda gap: _lines_of(lines, gap)))
+        return F.flatten(F.transform(_gaps(lines, spans), lambda gap: _lines_of(lines, gap)))
 
     return F.array_join(let(all_lines, kept), "\n")

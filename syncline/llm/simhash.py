@@ -82,7 +82,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """Keep one row, with all its columns, of each of the ``near_duplicate_groups``: that with the least id.
 
-    If several rows have that id and text, any one of them stays.
+    If several rows have that id and text, the one whose other columns sort first as JSON stays.
     """
     grouped = near_duplicate_groups(docs, **settings).where(F.col("group_size") > 1)
     counted = grouped.groupBy(*IDENTITY, "is_first").count()
@@ -91,7 +91,8 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     repeated_firsts = surplus.where("is_first").select(*IDENTITY)
     if repeated_firsts.isEmpty():
         return kept
-    once = join_findings(bundle(docs), lookup_side(repeated_firsts), "left_semi").dropDuplicates(["doc_id", "text"])
+    copies = join_findings(bundle(docs), lookup_side(repeated_firsts), "left_semi")
+    once = copies.groupBy("doc_id", "text").agg(F.min_by("others", F.to_json("others")).alias("others"))
     return kept.union(unbundle(once, docs))
 
 

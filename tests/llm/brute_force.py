@@ -73,17 +73,27 @@ def chunks(lines, rolling_lines=2, min_lines=2):
         for end in range(min_lines, len(lines) - min_lines + 1)
         if all(rolling[end - 1] < rolling[at] for at in range(end - min_lines, end + min_lines - 1) if at != end - 1)
     ]
-    return list(zip([0, *cuts], [*cuts, len(lines)]))
+    longest, spans = 4 * min_lines, zip([0, *cuts], [*cuts, len(lines)])
+    return [range(start, min(start + longest, end)) for first, end in spans for start in range(first, end, longest)]
 
 
-def without_repeated_chunks(docs, keep_first, **settings):
+def without_repeated_chunks(docs, keep_first, digest=tuple, rolling_lines=2, min_lines=2):
     """The remaining text of each distinct ``(doc_id, text)``."""
-    places = {}
-    for doc in sorted({doc for doc in docs if doc[1] is not None}, key=lambda doc: id_order(*doc)):
-        lines = doc[1].split("\n")
-        for first, end in chunks(lines, **settings):
-            if sum(bool(words(line)) for line in lines[first:end]) >= settings.get("min_lines", 2):
-                places.setdefault(tuple(lines[first:end]), []).append((doc, range(first, end)))
+    texts = {doc: doc[1].split("\n") for doc in sorted(set(docs), key=lambda doc: id_order(*doc)) if doc[1] is not None}
+
+    def worded(doc, spans):
+        contents = ((span, tuple(texts[doc][at] for at in span)) for span in spans)
+        return [(span, lines) for span, lines in contents if sum(bool(words(line)) for line in lines) >= min_lines]
+
+    chunked = {doc: worded(doc, chunks(lines, rolling_lines, min_lines)) for doc, lines in texts.items()}
+    uses, places = Counter(digest(lines) for own in chunked.values() for _, lines in own), {}
+    for doc, own in chunked.items():
+        suspects = [span for span, lines in own if uses[digest(lines)] > 1]
+        inside = {at for span in suspects for at in span}
+        near = {at + step for at in inside for step in range(-4 * min_lines, 4 * min_lines + 1)} - inside
+        runs = (range(at, at + min_lines + 1) for at in range(len(texts[doc]) - min_lines))
+        for span, lines in worded(doc, sorted([*suspects, *filter(near.intersection, runs)], key=tuple)):
+            places.setdefault(lines, []).append((doc, span))
     repeats = (place for found in places.values() if len(found) > 1 for place in found[keep_first:])
     cut = {(doc, line) for doc, span in repeats for line in span}
     return {
@@ -209,3 +219,21 @@ def log_likelihood_ratios(examples, texts, discount=0.75):
         return [sum(math.log(probability(*pair)) for pair in pairs_of(text)) for text in texts]
 
     return [marked - ordinary for ordinary, marked in zip(log_likelihoods(0), log_likelihoods(1))]
+
+
+def quality(text):
+    """The five measures of a text, and whether the default rules keep it."""
+    split, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
+    letters, n_words = "".join(split), len(split)
+    n_symbols = sum(letter in "#*$%&|<>" for letter in letters)
+    n_dup_lines = sum(count - 1 for count in Counter(lines).values())
+    n_repeat_words = len(covered(split, 5, Counter(windows(split, 5))))
+    faults = (
+        n_words < 10,
+        5 * n_repeat_words > n_words,
+        n_dup_lines > 2 and 10 * n_dup_lines > 3 * len(lines),
+        10 * n_symbols > n_words,
+        not 2 * n_words <= len(letters) <= 15 * n_words,
+        2 * sum("A" <= letter <= "Z" for letter in letters) > len(letters),
+    )
+    return n_words, len(letters), n_symbols, n_dup_lines, n_repeat_words, not any(faults)

@@ -18,8 +18,8 @@ def corpus():
     return numbered(texts) + [(None, "\n".join(block), "a")] + odd_rows()
 
 
-def assert_equals_brute_force(spark, keep_first=True, **settings):
-    left = brute_force.without_repeated_chunks([row[:2] for row in corpus()], keep_first, **settings)
+def assert_equals_brute_force(spark, keep_first=True, digest=tuple, **settings):
+    left = brute_force.without_repeated_chunks([row[:2] for row in corpus()], keep_first, digest, **settings)
     result = remove_repeated_chunks(documents(spark, corpus()), keep_first=keep_first, **settings)
     expected = [(doc_id, left[doc_id, text], source) for doc_id, text, source in corpus()]
     assert bag(result.select("doc_id", "text", "source")) == bag(expected)
@@ -37,8 +37,8 @@ def test_other_settings(spark, settings):
 
 
 def test_chunks_that_only_share_a_hash_stay(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_chunk_hash", lambda chunk: F.xxhash64(chunk) % 3)
-    assert_equals_brute_force(spark)
+    monkeypatch.setattr(line_dedup, "_chunk_hash", lambda chunk: F.size(chunk) % 3)
+    assert_equals_brute_force(spark, digest=lambda chunk: len(chunk) % 3)
 
 
 def test_a_shared_block_goes_wherever_it_stands(spark):
@@ -50,6 +50,19 @@ def test_a_shared_block_goes_wherever_it_stands(spark):
         assert row.n_removed_lines == len(cut) >= 20 and set(cut) <= set(lines("shared", 30))
 
 
+def test_nine_tenths_of_long_blocks_go_and_so_do_runs_of_one_line(spark):
+    def text(length, block, copy):
+        own = lines(f"{length} {block} {copy}", 10)
+        return "\n".join([*own[: 3 + copy], *lines(f"block {length} {block}", length), *own[3 + copy :]])
+
+    rows = [(copy, text(n, block, copy), str(n)) for n in (10, 20) for block in range(400) for copy in range(2)]
+    rows += [(copy, "again\n" * (1_000 - copy), "run") for copy in range(2)]
+    removed = remove_repeated_chunks(documents(spark, rows)).groupBy("source", "doc_id").avg("n_removed_lines")
+    mean = {(source, copy): n_lines for source, copy, n_lines in removed.collect()}
+    assert mean["10", 0] == mean["20", 0] == 0 and 9 <= mean["10", 1] <= 10 and 19.5 <= mean["20", 1] <= 20
+    assert mean["run", 0] > 980 and mean["run", 1] > 990
+
+
 def test_the_job_on_the_sample(spark, sample_dir, sample_sql):
     left = brute_force.without_repeated_chunks(sample_sql("SELECT doc_id, text FROM documents"), keep_first=True)
     assert any(text != remainder for (_, text), remainder in left.items())

@@ -6,12 +6,13 @@ import pyarrow as pa
 from syncline.llm import queries
 from syncline.llm.quality import Rule, judge_quality, plan_cascade
 from syncline.llm.result_sql import QUALITY_RULES_SQL
+from tests.llm import brute_force
 from tests.llm.corpus import bag, documents, numbered, odd_rows, prose
 
 MEASURES = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
-def test_odd_texts_equal_the_sql(spark):
+def test_odd_texts_equal_the_sql_and_plain_counting(spark):
     # The second of each pair is just over a threshold that the first is exactly on.
     texts = [
         *(f"a b c d e {prose(1, n_words)} a b c d e" for n_words in (40, 39)),
@@ -26,6 +27,7 @@ def test_odd_texts_equal_the_sql(spark):
         database.register("documents", pa.table({"doc_id": range(len(texts)), "text": texts}))
         expected = database.sql(f"SELECT * EXCLUDE base_failed FROM ({QUALITY_RULES_SQL}) ORDER BY 1").fetchall()
     assert [row[-1] for row in expected[:8]] == [True, False] * 4
+    assert [row[1:] for row in expected] == list(map(brute_force.quality, texts))
     result = judge_quality(documents(spark, numbered(texts)), report=MEASURES)
     assert bag(result.select("doc_id", *MEASURES, "kept")) == bag(expected)
 

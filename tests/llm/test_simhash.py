@@ -41,6 +41,11 @@ def test_one_row_of_each_group_stays(spark, either_join):
     assert bag(drop_near_duplicates(documents(spark, near_copies()))) == bag(expected)
 
 
+def test_of_rows_equal_in_id_and_text_the_same_one_always_stays(spark):
+    rows = [(1, "one and the same text", source) for source in "cadb"]
+    assert bag(drop_near_duplicates(documents(spark, rows))) == bag([rows[1]])
+
+
 @pytest.mark.parametrize(("tile_size", "shard_size"), [(1_024, 16_384), (16, 100), (64, 0.01)])
 def test_tiles_lose_no_link_and_a_dense_group_gives_few(spark, tile_size, shard_size):
     chance = random.Random(2)
