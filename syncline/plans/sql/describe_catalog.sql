@@ -6,7 +6,10 @@ WITH answers AS (
         AND len(json_keys(doc, 'result')) = list_unique(json_keys(doc, 'result'))
 ), descriptors AS (
     SELECT describe_no, poller, member ->> 'name' AS module_name, member ->> 'idPrefix' AS id_prefix,
-        list_distinct([name ->> '$' FOR name IN (member -> '$.fields[*].name') IF json_type(name) = 'VARCHAR']) AS names
+        list_distinct([
+            json_extract_string(name, '$') FOR name IN json_extract(member, '$.fields[*].name')
+            IF json_type(name) = 'VARCHAR'
+        ]) AS names
     FROM (SELECT *, unnest(members) AS member FROM answers)
     WHERE json_type(member, 'name') = 'VARCHAR' AND json_type(member, 'idPrefix') = 'VARCHAR'
         AND (member ->> 'name') <> '' AND (member ->> 'idPrefix') <> ''
