@@ -134,7 +134,8 @@ class KeyedTable:
         flags = F.lit(removed).alias("_removed"), F.lit(batch_id).cast("bigint").alias("_batch")
         flagged = rows.select(*self._columns, *flags)
         buckets = _buckets_for(cache(flagged).count() if about is None else about)
-        self._write(_Part(batch_id, _DELTA, buckets=buckets), flagged)
+        is_surely_small = about is None and buckets == 1
+        self._write(_Part(batch_id, _DELTA, buckets=buckets), flagged.coalesce(1) if is_surely_small else flagged)
         self._compact(batch_id)
 
     def accumulate(self, batch_id: int, rows: DataFrame, **totals: Column) -> None:

@@ -85,8 +85,12 @@ def start_polling(
 
     A round's answers are written to ``polls`` first, so a restart publishes the same messages without asking
     again. ``catalog`` holds for all sources, or is the table of each one's own that ``describe_catalog`` writes.
+    A source that this table lacks goes to ``undescribed`` and is not polled, so none of its changes is passed over.
     """
-    spark = sources.sparkSession
+    spark, sources = sources.sparkSession, sources.select("poller").distinct()
+    if not isinstance(catalog, Catalog):
+        write_table(sources.join(catalog, "poller", "left_anti"), f"{out_dir}/undescribed")
+        sources = sources.join(catalog, "poller", "left_semi")
     cursors = SourceCursors(spark, f"{out_dir}/cursors", connections)
     cursors.list_sources(sources)
 
@@ -152,7 +156,7 @@ def _messages(
 ) -> DataFrame:
     if isinstance(catalog, Catalog):
         return sync_messages(polls, catalog.only(modules), topic, partitions, "poller", "poll_no")
-    # Without a catalog all of a source's changes would be dropped while its cursor moved on.
+    # An interrupted round may hold the answers of a source that has lost its catalog since.
     complaint = F.raise_error(F.concat(F.lit("no catalog describes the source "), "poller"))
     described = skew_join(polls, prefixes_by_source(catalog, modules), ["poller"])
     own = Prefixes(F.coalesce("prefixes", complaint))

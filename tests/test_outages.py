@@ -7,11 +7,12 @@ from contextlib import nullcontext
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from syncline.operators.clients import read_response
+from syncline.operators.clients import Courier, read_response
+from syncline.operators.conversations import send_each
 from tests.rows import change, command
 from tests.sequential.messaging import response_classify
 from tests.services import CUT_OFF, GATEWAY_PAGE, success
-from tests.support import read_output, run_job, write_rows
+from tests.support import read_output, rows_of, run_job, write_rows
 
 
 @pytest.fixture
@@ -98,6 +99,14 @@ def test_a_killed_task_leaves_one_create_in_doubt_and_repeats_none(dataset, serv
     assert {number: row.failure for number, row in fates.items() if row.outcome != "ok"} == {130: "interrupted"}
 
 
+def test_a_task_that_runs_again_takes_its_answers_from_its_journal(spark, service, tmp_path):
+    columns = "string(id) AS command_id", "'create' AS op_name", "map('element', '{}') AS parameters", "'' AS user_id"
+    creates, lane = spark.range(300).selectExpr(*columns), ["command_id"]
+    courier, journal = Courier(**service.client(), connections=2), (tmp_path / "journal").as_uri()
+    answers = courier.run(creates, lane, lane, send_each, "command_id string, response_body string", journal)
+    assert rows_of(answers.select("*")) == rows_of(answers.select("*")) and len(service.ids()) == 300
+
+
 def test_a_module_is_not_put_on_one_connection_unasked(dataset, service, deliver):
     with pytest.raises(ValueError, match="would have to share one connection"):
         deliver(dataset(write_commands=[command(1, "upsert", search_on="phone", phone="1")]), service.client())

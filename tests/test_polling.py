@@ -115,7 +115,7 @@ def test_capture_and_polling_take_the_catalog_that_each_source_describes(spark,
         (5, "b", at(0), "", GATEWAY_PAGE),
     ]
     ids = ["7x1", "8x1", "9x1", "12x1"]
-    polls = [poll(number, poller, success({"deleted": ids})) for number, poller in enumerate("ab")]
+    polls = [poll(number, poller, success({"deleted": ids})) for number, poller in enumerate("abc")]
     journal = [(seq, record_id, at(0), True, None) for seq, record_id in enumerate(ids)]
     data = dataset(describe_responses=answers, source_changes=journal, sync_polls=polls)
     described = run_job(spark, "describe_catalog", data, tmp_path / "described").out_dir
@@ -131,3 +131,4 @@ def test_capture_and_polling_take_the_catalog_that_each_source_describes(spark,
         ("a", "8x1", "Contacts"),
         ("b", "7x1", "Accounts"),
     ]
+    assert read_output(out, "undescribed") == [{"poller": "c"}]
