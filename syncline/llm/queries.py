@@ -139,15 +139,10 @@ def exact_dedup(spark: SparkSession, data_dir: str, *, batches: int = 2) -> Data
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("sha256")).alias("text_sha256"))
 
 
-def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine three hard negatives for each of five positives of every fiftieth embedding, under noisy labels.
-
-    Every seventh row counts under the next of the ten labels.
-    """
-    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
-    noisy_label = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
-    rows = read_corpus_table(spark, data_dir, "embeddings").withColumn("label", noisy_label)
-    return mine_hard_negatives(rows, vec_id % 50 == 0, scale=EMBEDDING_SCALE)
+def hard_negatives(spark: SparkSession, data_dir: str, *, anchor_every: int = 50) -> DataFrame:
+    """Mine three hard negatives for each of five positives of the embeddings whose id ``anchor_every`` divides."""
+    rows = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(rows, F.col("vec_id") % anchor_every == 0, scale=EMBEDDING_SCALE)
 
 
 def embedding_whitening(spark: SparkSession, data_dir: str, *, components: int = 4) -> DataFrame:

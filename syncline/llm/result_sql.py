@@ -57,26 +57,3 @@ SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_s
 FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS body FROM documents)
 WINDOW equal AS (PARTITION BY body)
 """
-
-HARD_NEGATIVES_SQL = """
-WITH usable AS (
-    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
-        [floor(256 * value::DOUBLE) FOR value IN embedding] AS x
-    FROM embeddings
-    WHERE label IS NOT NULL AND len([1 FOR value IN embedding IF isfinite(value)]) = len(embedding)
-),
-scored AS (
-    SELECT a.vec_id AS anchor_id, r.vec_id, a.label = r.label AS is_alike, list_dot_product(a.x, r.x)::BIGINT AS score
-    FROM usable a JOIN usable r ON a.vec_id % 50 = 0 AND r.vec_id <> a.vec_id
-),
-positives AS (
-    SELECT * FROM scored WHERE is_alike
-    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
-)
-SELECT anchor_id, p.vec_id AS positive_id,
-    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INTEGER AS rank,
-    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
-FROM positives p JOIN scored n USING (anchor_id)
-WHERE NOT n.is_alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
-QUALIFY rank <= 3
-"""

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from syncline.llm import queries, result_sql
+from syncline.llm import queries
 from syncline.llm.hard_negatives import mine_hard_negatives
 from syncline.llm.shared_lists import NO_SCORE, Rows, Search, cluster_by_angle
 from tests.llm import brute_force
@@ -57,6 +57,7 @@ def test_tables_without_a_triple_give_an_empty_result(spark):
         mine_hard_negatives(embeddings(spark, [(10, [1e30], 1)]), F.col("vec_id") % 10 == 0)
 
 
-def test_the_job_equals_its_sql(spark, sample_dir, sample_sql):
-    expected = bag(sample_sql(result_sql.HARD_NEGATIVES_SQL))
+def test_the_job_on_the_sample(spark, sample_dir, sample_sql):
+    table = sample_sql("SELECT vec_id, embedding, label FROM embeddings")
+    expected = bag(brute_force.hard_negatives(table, lambda vec_id: vec_id % 50 == 0))
     assert expected and bag(queries.hard_negatives(spark, sample_dir)) == expected
