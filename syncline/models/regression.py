@@ -4,10 +4,11 @@ import math
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncline.workspace import cache
+from syncline.sources.folders import ScratchFolder
+from syncline.workspace import cache, fresh_folder
 
 PROBABILITY_DIGITS = 6
 
@@ -28,9 +29,20 @@ def fit_regression(examples: DataFrame, prior_strength: float) -> LogisticRegres
     regression = LogisticRegression(
         weightCol="count", regParam=prior_strength / cases, standardization=False, maxIter=30
     )
-    return regression.fit(arranged.sortWithinPartitions(place, "label", "count"))
+    fitted = regression.fit(arranged.sortWithinPartitions(place, "label", "count"))
+    return _without_summary(examples.sparkSession, fitted)
 
 
 def probability() -> Column:
     """The chance of a true label in a model's output, without the noise in its last digits."""
     return F.round(vector_to_array(F.col("probability"))[1], PROBABILITY_DIGITS)
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """A new model's summary holds the session, which Spark 4.1 cannot send to tasks once it has observed a write."""
+    folder = ScratchFolder(spark, fresh_folder(spark, "model"))
+    try:
+        model.save(f"{folder.path}/model")
+        return LogisticRegressionModel.load(f"{folder.path}/model")
+    finally:
+        folder.remove()
