@@ -38,9 +38,9 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut non-null texts into runs of about ``SLICE_BYTES``. A longer text is never split."""
-    bounds = run_bounds(offsets_of(pc.binary_length(texts).to_numpy())[:-1] // SLICE_BYTES).tolist()
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut non-null texts into runs of about ``size`` bytes. A longer text is never split."""
+    bounds = run_bounds(offsets_of(pc.binary_length(texts).to_numpy())[:-1] // size).tolist()
     return map(slice, bounds, bounds[1:])
 
 

@@ -204,4 +204,6 @@ def _pair_keys(previous: np.ndarray, terms: np.ndarray) -> np.ndarray:
 def _find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted key, or the number of keys where it is absent."""
     places = np.searchsorted(ordered, wanted)
-    return np.where(np.append(ordered, _START)[places] == wanted, places, len(ordered))
+    if not len(ordered):
+        return places
+    return np.where(ordered.take(places, mode="clip") == wanted, places, len(ordered))

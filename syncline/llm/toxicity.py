@@ -15,6 +15,8 @@ from syncline.workspace import scratch, stage
 
 # Added to every length, so that one doubtful word does not decide a very short text.
 _LENGTH_PRIOR = 100
+# Scoring needs many times the size of its text in memory, beside the model.
+_SCORED_BYTES = 256 << 10
 _COPY_SKETCHES = 4
 _NEWTON_STEPS = 50
 
@@ -33,7 +35,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def log_likelihood_ratio(texts: pa.Array) -> pa.Array:
-            scored = (models.log_ratios(texts[rows]) for rows in slices(texts))
+            scored = (models.log_ratios(texts[rows]) for rows in slices(texts, _SCORED_BYTES))
             return pa.array(np.concatenate([[], *(ratios / (lengths + _LENGTH_PRIOR) for ratios, lengths in scored)]))
 
         return log_likelihood_ratio.asNondeterministic()(text)
