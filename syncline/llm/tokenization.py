@@ -1,6 +1,7 @@
 """Tokenizers, loaded from a vocabulary file that travels with the tasks."""
 
 import base64
+import json
 import os
 import re
 import string
@@ -21,11 +22,26 @@ from syncline.llm.batches import Words, cut_binary, flat_bytes, offsets_of
 # How the public byte-level vocabularies split a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SPACING_PROBE = " Of the  New\tYork's\n\n1 000 , e ́ \r\n'll\x0b-\x0cΣ Α end. "
+# Steps of a tokenizer's configuration, each given by the settings that it must have.
+# These respell a letter whatever its neighbours are, and leave white space where it is.
+_RESPELLINGS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+# This keeps runs of letters whole, splits all else off and drops white space.
+_LETTER_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_SPACE_DROPPING_SPLITS = [_LETTER_SPLIT, {"type": "Whitespace"}, {"type": "WhitespaceSplit"}]
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+
 # A plain word is letters of ASCII or Latin-1, none of which a neighbour can change, and at most one closing mark.
 _PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD, _MARKS = re.compile(f"([{_PLAIN_LETTERS}]+)([.,]?)"), ["", ".", ","]
-_PLAIN_PROBES = ["a", "à", "The,", "unbelievable.", "Été,", "McDONALD", _PLAIN_LETTERS]
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _MAX_REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 256
@@ -93,17 +109,17 @@ class IdEncoder:
     """Encodes texts to ids, without special tokens.
 
     A tokenizer that drops white space encodes each word on its own. Its ids for a bounded number of
-    words are therefore remembered, which is several times faster and gives the same ids.
+    words are therefore remembered, which is several times faster and gives the same ids. That is done only
+    if every step of the tokenizer's configuration is known to allow it; any other encodes whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer = vocabulary.tokenizer()
         self._remembered: dict[str, bytes] = {}
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        self.is_wordwise = self._encode([_SPACING_PROBE]) == [b"".join(self._encode(_SPACING_PROBE.split()))]
+        self.is_wordwise, self._takes_plain_words = _shortcuts(json.loads(vocabulary.content))
         self._merge, self._marks = self._tokenizer.model.tokenize, dict(zip(_MARKS, self._encode(_MARKS)))
         self._spelling = {ord(letter): self._spell(letter) for letter in _PLAIN_LETTERS}
-        self._takes_plain_words = [*map(self._encode_plain, _PLAIN_PROBES)] == self._encode(_PLAIN_PROBES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets between the texts."""
@@ -157,3 +173,31 @@ class IdEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]
+
+
+def _shortcuts(configuration: dict) -> tuple[bool, bool]:
+    """Whether a tokenizer encodes each word on its own, and whether a plain word may go straight to its model."""
+    normalizers = _steps(configuration.get("normalizer"), "normalizers")
+    first_split, *later_splits = _steps(configuration.get("pre_tokenizer"), "pretokenizers") or [{}]
+    added = [token["content"] for token in configuration.get("added_tokens", [])]
+    is_wordwise = (
+        all(_is_one_of(step, _RESPELLINGS) for step in normalizers)
+        and _is_one_of(first_split, _SPACE_DROPPING_SPLITS)
+        and all(_is_one_of(step, [_BYTE_SPELLING]) for step in later_splits)
+        and all(token.split() == [token] for token in added)
+        and not configuration["model"].get("dropout")
+    )
+    # An added token is matched before any splitting, so it needs a character that no plain word has.
+    is_apart = all(any(char.isascii() and char not in [*_PLAIN_LETTERS, *_MARKS] for char in token) for token in added)
+    return is_wordwise, is_wordwise and is_apart and _is_one_of(first_split, [_LETTER_SPLIT])
+
+
+def _steps(step: dict | None, members: str) -> list[dict]:
+    """The steps of a normalizer or pre-tokenizer in order, with sequences unfolded."""
+    if step is None:
+        return []
+    return [inner for each in step[members] for inner in _steps(each, members)] if members in step else [step]
+
+
+def _is_one_of(step: dict, known: list[dict]) -> bool:
+    return any(settings.items() <= step.items() for settings in known)
