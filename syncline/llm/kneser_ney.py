@@ -21,6 +21,8 @@ from syncline.llm.batches import Words, hash_strings, offsets_of, scramble, slic
 from syncline.workspace import scratch, stage
 
 CLASSES = (0, 1)
+# Splitting, counting and scoring terms needs dozens of times the size of their text in memory.
+TERM_SLICE_BYTES = 256 << 10
 
 _STEM_CHARS = 5
 _DISCOUNT = 0.75
@@ -111,7 +113,7 @@ def fit_class_models(examples: DataFrame) -> ClassModels:
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, totals = ["previous", "term", "label"], [([], "count_all"), ("is_new_pair", "sum"), ("is_new_term", "sum")]
     for batch in batches:
-        for rows in slices(batch["text"]):
+        for rows in slices(batch["text"], TERM_SLICE_BYTES):
             terms = Terms.of(batch["text"][rows])
             uses = pa.table(
                 {

@@ -7,16 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncline.llm.batches import scramble, slices
+from syncline.llm.batches import scramble, slices, small_batches
 from syncline.llm.columns import readable_text
-from syncline.llm.kneser_ney import CLASSES, ClassModels, Terms, fit_class_models
+from syncline.llm.kneser_ney import CLASSES, TERM_SLICE_BYTES, ClassModels, Terms, fit_class_models
 from syncline.operators.joins import union_all
 from syncline.workspace import scratch, stage
 
 # Added to every length, so that one doubtful word does not decide a very short text.
 _LENGTH_PRIOR = 100
-# Scoring needs many times the size of its text in memory, beside the model.
-_SCORED_BYTES = 256 << 10
 _COPY_SKETCHES = 4
 _NEWTON_STEPS = 50
 
@@ -35,7 +33,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def log_likelihood_ratio(texts: pa.Array) -> pa.Array:
-            scored = (models.log_ratios(texts[rows]) for rows in slices(texts, _SCORED_BYTES))
+            scored = (models.log_ratios(texts[rows]) for rows in slices(texts, TERM_SLICE_BYTES))
             return pa.array(np.concatenate([[], *(ratios / (lengths + _LENGTH_PRIOR) for ratios, lengths in scored)]))
 
         return log_likelihood_ratio.asNondeterministic()(text)
@@ -55,7 +53,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_docs_per_class: int
     one id, the one that sorts last is used. Without examples of both classes the model knows no telling
     expression and gives every text the same score.
     """
-    with scratch():
+    with scratch(), small_batches(docs.sparkSession):
         examples = stage(_without_copies(stage(_labelled_sample(docs, labels, max_docs_per_class))))
         model = ToxicityModel(fit_class_models(examples))
         scored = examples.select(model.evidence(F.col("text")).alias("evidence"), "label").toArrow()
@@ -93,7 +91,8 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def min_hashes(texts: pa.Array) -> pa.Array:
-        return pa.array((row for rows in slices(texts) for row in _min_hashes(texts[rows])), pa.list_(pa.int64()))
+        sketched = (row for rows in slices(texts, TERM_SLICE_BYTES) for row in _min_hashes(texts[rows]))
+        return pa.array(sketched, pa.list_(pa.int64()))
 
     sketches = sample.select("doc_id", "label", F.posexplode(min_hashes("text")).alias("sketch", "value"))
     firsts = sketches.groupBy("label", "sketch", "value").agg(F.min("doc_id").alias("doc_id"))
