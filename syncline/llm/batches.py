@@ -1,6 +1,7 @@
 """Arrow and numpy helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 SLICE_BYTES = 2 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+BatchTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
@@ -26,6 +29,25 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_BATCH_BYTES_SETTING, previous)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its workers, and allocators keep what a task once needed."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(ctypes.c_size_t(0))
+
+
+def releasing(task: BatchTask) -> BatchTask:
+    """The same task, which neither adds to the freed memory of a worker's earlier tasks nor leaves its own behind."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncline.llm.batches import Words, hash_strings, offsets_of, scramble, slices
+from syncline.llm.batches import Words, hash_strings, offsets_of, releasing, scramble, slices
 from syncline.workspace import scratch, stage
 
 CLASSES = (0, 1)
@@ -96,7 +96,7 @@ def fit_class_models(examples: DataFrame) -> ClassModels:
             for name in ("uses", "pair_docs", "term_docs")
             for label in CLASSES
         )
-        counted = examples.select("text", "label").mapInArrow(_count_pairs, _COUNTS)
+        counted = examples.select("text", "label").mapInArrow(releasing(_count_pairs), _COUNTS)
         pairs = stage(counted.groupBy("previous", "term").agg(*sums))
         ordinary, marked = (1 + (total or 0) for total in pairs.agg(F.sum("term_docs_0"), F.sum("term_docs_1")).first())
         shares = np.array([ordinary, marked]) / (ordinary + marked)

@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from syncline.llm.batches import SLICE_BYTES, cut_binary, offsets_of, run_bounds, slices, small_batches
+from syncline.llm.batches import SLICE_BYTES, cut_binary, offsets_of, releasing, run_bounds, slices, small_batches
 from syncline.llm.columns import hash_sample, readable_text
 from syncline.llm.joins import lookup_side
 from syncline.llm.tokenization import IdEncoder, Vocabulary
@@ -86,7 +86,7 @@ class TokenStore:
         index = self.index() if where is None else self.index().where(where)
         read_frames = partial(_read_frames, self._uri, self.manifest, self._dictionary)
         in_file_order = index.sortWithinPartitions("start")
-        return in_file_order.mapInArrow(read_frames, "doc_id bigint, start bigint, ids binary")
+        return in_file_order.mapInArrow(releasing(read_frames), "doc_id bigint, start bigint, ids binary")
 
 
 def write_tokens(
@@ -118,7 +118,7 @@ def write_tokens(
     is_short = F.octet_length("text") <= max_sample_doc_bytes
     total_bytes, n_short = texts.agg(F.sum(F.octet_length("text")), F.count_if(is_short)).first()
     sample = hash_sample(texts.where(is_short), sample_docs, n_short).orderBy(F.xxhash64("text")).limit(sample_docs)
-    train = partial(_train_dictionary, vocabulary, end_id, dictionary_bytes)
+    train = releasing(partial(_train_dictionary, vocabulary, end_id, dictionary_bytes))
     ((id_type, dictionary),) = sample.repartition(1).mapInArrow(train, "id_type string, dictionary binary").collect()
 
     digests = (hashlib.sha256(content).hexdigest() for content in (vocabulary.content, dictionary))
@@ -133,7 +133,7 @@ def write_tokens(
     ordered = placed.repartitionByRange(min(n_shards, _MAX_SHARDS), *order, "origin").sortWithinPartitions(*order)
     write_shard = partial(_write_shard, f"{root}/{manifest.data}", manifest, dictionary, vocabulary, level)
     with small_batches(spark):
-        ordered.mapInArrow(write_shard, _INDEX).write.parquet(f"{data}/index")
+        ordered.mapInArrow(releasing(write_shard), _INDEX).write.parquet(f"{data}/index")
 
     totals = spark.read.schema(_INDEX).parquet(f"{data}/index").groupBy("shard").agg(F.sum("n_tokens").alias("own"))
     first_token = F.sum("own").over(Window.orderBy("shard")) - F.col("own")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncline.llm.batches import scramble, slices, small_batches
+from syncline.llm.batches import release_memory, scramble, slices, small_batches
 from syncline.llm.columns import readable_text
 from syncline.llm.kneser_ney import CLASSES, TERM_SLICE_BYTES, ClassModels, Terms, fit_class_models
 from syncline.operators.joins import union_all
@@ -33,6 +33,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def log_likelihood_ratio(texts: pa.Array) -> pa.Array:
+            release_memory()
             scored = (models.log_ratios(texts[rows]) for rows in slices(texts, TERM_SLICE_BYTES))
             return pa.array(np.concatenate([[], *(ratios / (lengths + _LENGTH_PRIOR) for ratios, lengths in scored)]))
 
