@@ -1,43 +1,41 @@
 """Removing repeated passages: a count-min sketch finds the suspects, and only those are grouped exactly.
 
-Documents are dealt by hash into *parts* of bounded size. A sketch wide enough for a large corpus fits
-no machine, so it is cut by window hash into as many *shards*. Parts and shards exchange packed arrays:
+Documents are dealt by hash into *parts* of bounded size. The sketch is as wide as the corpus needs, so
+it fits no machine; ``counters`` adds it up in ranges.
 
-1. Each part sketches its windows, in sparse form and counting up to two.
-2. Each shard adds the parts' sketches up and tells every part which of its entries reach two. A
-   count-min estimate is never too low, so no repeated window is lost.
-3. Each part sends a digest of the words of each such suspect.
-4. Each shard groups the digests and tells the parts which windows really are repeated.
-5. Each part cuts those windows out of its texts.
+1. Each part counts its own windows into a sketch.
+2. The sketches are merged, counter by counter, and each part learns which of its counters reach two.
+3. A window is a suspect if its counter does so in every row. That estimate is never too low, so no
+   repeated window is lost.
+4. The suspects are counted again, in the same way but exactly: by a digest of their words.
+5. Each part cuts the repeated ones out of its texts.
 
-A part sends a window at most twice, so a passage that most of the corpus shares overloads no shard.
+A part sends each counter once, so a passage that most of the corpus shares overloads no task.
 The texts are shuffled once, and all three passes over them read that shuffle.
 """
 
 import hashlib
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from syncline.llm.batches import Words, cut_binary, flat_bytes, hash_strings, offsets_of, run_bounds, scramble
+from syncline.llm.batches import Words, cut_binary, flat_bytes, hash_strings, offsets_of, scramble
 from syncline.llm.columns import bundle, unbundle, word_count
+from syncline.llm.counters import MESSAGES, Butterfly, Counters, note, reaches_two, read_note
 from syncline.llm.joins import IDENTITY, join_findings, lookup_side, text_hash
 from syncline.operators.joins import union_all
 from syncline.workspace import stage
 
-_MESSAGES = "receiver int, sender int, is_settled boolean, payload binary"
-_SUSPECT = np.dtype([("high", "<u8"), ("low", "<u8"), ("start", "<u4")])
 _ROLLING_BASE = 0x9E3779B97F4A7C15
 _ROW_BYTES = 64
+_USUAL_WORD_BYTES = 6
 _LEADING_SPACE = r"\A[\x20\x09-\x0D]*"
-_HALF = np.uint64(32)
 
 
 def remove_repeated_passages(
@@ -45,8 +43,9 @@ def remove_repeated_passages(
     *,
     window_words: int = 35,
     part_bytes: int = 6 << 20,
-    sketch_depth: int = 4,
-    counters_per_window: float = 4.0,
+    sketch_depth: int = 2,
+    counters_per_window: float = 12.0,
+    fan_out: int = 1_024,
 ) -> DataFrame:
     """Cut out every word covered by a window whose words also start anywhere else, in any document.
 
@@ -55,8 +54,8 @@ def remove_repeated_passages(
     grouped by a 128-bit BLAKE2 digest of their words.
 
     ``part_bytes`` is the text that a task holds at a time; it needs about 25 times that in memory.
-    Raise it with the corpus, since fewer parts exchange fewer and longer arrays. Neither it nor the
-    sketch's depth and width affect the result.
+    A task sends at most ``fan_out`` messages. Each of the sketch's ``sketch_depth`` rows has about
+    ``counters_per_window`` counters for each window of the corpus. None of these affects the result.
 
     A null text stays null, and a text shorter than a window stays whole. A text of any length is
     handled in one piece. Every row is a document whatever its id, so repeated rows repeat each other.
@@ -66,7 +65,9 @@ def remove_repeated_passages(
     census = stage(rows.groupBy("doc_id", text_hash()).agg(F.max(size).alias("size"), F.count("*").alias("copies")))
     is_repeated = F.col("copies") > 1
     total_bytes, n_repeated = census.agg(F.sum("size"), F.count_if(is_repeated)).first()
-    steps = _Steps(window_words, math.ceil((total_bytes or 1) / part_bytes), sketch_depth, counters_per_window)
+    n_parts = math.ceil((total_bytes or 1) / part_bytes)
+    width = math.ceil((total_bytes or 1) / _USUAL_WORD_BYTES * counters_per_window)
+    steps = _Steps(window_words, n_parts, sketch_depth, width, fan_out)
     cut = _cut_with_stand_ins(rows, census.where(is_repeated), steps) if n_repeated else _cut_in_parts(rows, steps)
     return unbundle(cut, docs, "n_words", "n_removed")
 
@@ -94,27 +95,14 @@ def _cut_in_parts(rows: DataFrame, steps: "_Steps") -> DataFrame:
     parts = rows.withColumn("part", part).groupBy("part")
     schema = StructType([*rows.schema, *StructType.fromDDL("n_words bigint, n_removed bigint")])
 
-    estimates = _in_shards(_per_group(parts, steps.sketch), steps.merge_sketches)
-    repeats = _in_shards(_in_parts(parts, estimates, steps.digest_suspects, _MESSAGES), steps.group_suspects)
-    return _in_parts(parts, repeats, steps.cut, schema)
-
-
-def _per_group(groups: GroupedData, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
     # Spark reads the signature of what it is given, and would count a method's ``self``.
-    def run(group: pa.Table) -> pa.Table:
-        return step(group)
-
-    return groups.applyInArrow(run, _MESSAGES)
+    def sketch(texts: pa.Table) -> pa.Table:
+        return steps.sketch(texts)
 
-
-def _in_shards(messages: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    return _per_group(messages.groupBy("receiver"), step)
-
-
-def _in_parts(
-    parts: GroupedData, messages: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
-) -> DataFrame:
-    return parts.cogroup(messages.groupBy("receiver")).applyInArrow(lambda part, inbox: step(part, inbox), schema)
+    estimates = steps.sketch_routes.add_up(parts.applyInArrow(sketch, MESSAGES)).groupBy("receiver")
+    suspects = parts.cogroup(estimates).applyInArrow(lambda texts, inbox: steps.count_suspects(texts, inbox), MESSAGES)
+    repeats = steps.digest_routes.add_up(suspects).groupBy("receiver")
+    return parts.cogroup(repeats).applyInArrow(lambda texts, inbox: steps.cut(texts, inbox), schema)
 
 
 @dataclass(frozen=True)
@@ -122,51 +110,34 @@ class _Steps:
     window_words: int
     n_parts: int
     depth: int
-    counters_per_window: float
+    width: int
+    fan_out: int
 
-    def sketch(self, part: pa.Table) -> pa.Table:
-        entries = np.sort(self._windows(Words.of(_in_order(part)["text"].combine_chunks()))[1])
-        entries = entries[_first_two(entries)]
-        return _send(part["part"][0], entries >> _HALF, entries.astype("<u4"))
-
-    def merge_sketches(self, messages: pa.Table) -> pa.Table:
-        parts, keys = _receive(messages, "<u4")
-        width = math.ceil(len(keys) * self.counters_per_window)
-        reaches_two = np.ones(len(keys), bool)
-        for row in range(self.depth):
-            cells = (scramble(keys | np.uint64(row << 32)) % np.uint64(width)).astype(np.intp)
-            reaches_two &= (np.bincount(cells, minlength=width) > 1)[cells]
-        return _send(messages["receiver"][0], parts[reaches_two], keys[reaches_two])
-
-    def digest_suspects(self, part: pa.Table, messages: pa.Table) -> pa.Table:
-        shards, keys = _receive(messages, "<u4")
-        words = Words.of(_in_order(part)["text"].combine_chunks())
-        starts, entries = self._windows(words)
-        is_suspect = pc.is_in(entries, pa.array(shards.astype(np.uint64) << _HALF | keys))
-        suspects = self._digests(words, starts[is_suspect.to_numpy(zero_copy_only=False)])
-
-        # What repeats within the part is settled already; two of its copies tell the other parts.
-        order, group, is_repeated = _group(suspects)
-        sent = suspects[order[_first_two(group)]]
-        settled, own = suspects["start"][order[is_repeated]], part["part"][0]
-        return pa.concat_tables(
-            [
-                _send(own, sent["high"] % np.uint64(self.n_parts), sent),
-                _send(own, np.full(len(settled), own.as_py()), settled, is_settled=True),
-            ]
-        )
+    @property
+    def sketch_routes(self) -> Butterfly:
+        return Butterfly.joining(self.n_parts, self.fan_out, self.depth * self.width - 1)
 
-    def group_suspects(self, messages: pa.Table) -> pa.Table:
-        parts, suspects = _receive(messages.filter(pc.invert(messages["is_settled"])), _SUSPECT)
-        order, _, is_repeated = _group(suspects)
-        repeated = order[is_repeated]
-        answers = _send(messages["receiver"][0], parts[repeated], suspects["start"][repeated], is_settled=True)
-        return pa.concat_tables([answers, messages.filter(messages["is_settled"]).cast(answers.schema)])
+    @property
+    def digest_routes(self) -> Butterfly:
+        return Butterfly.joining(self.n_parts, self.fan_out)
 
-    def cut(self, part: pa.Table, messages: pa.Table) -> pa.Table:
+    def sketch(self, part: pa.Table) -> pa.Table:
+        hashes = self._windows(Words.of(_in_order(part)["text"].combine_chunks()))[1]
+        return self.sketch_routes.send(part["part"][0].as_py(), Counters.add_up(self._cells(hashes))[0])
+
+    def count_suspects(self, part: pa.Table, estimates: pa.Table) -> pa.Table:
+        words, own = Words.of(_in_order(part)["text"].combine_chunks()), part["part"][0].as_py()
+        starts, hashes = self._windows(words)
+        places = Counters.add_up(self._cells(hashes))[1].reshape(self.depth, len(starts))
+        suspects = starts[reaches_two(estimates)[places].all(axis=0)]
+        counters, places = Counters.add_up(self._digests(words, suspects))
+        return pa.concat_tables([self.digest_routes.send(own, counters), note(own, np.stack([suspects, places]))])
+
+    def cut(self, part: pa.Table, repeats: pa.Table) -> pa.Table:
         part = _in_order(part).drop_columns("part")
         texts = part["text"].combine_chunks()
-        words, starts = Words.of(texts), _receive(messages, "<u4")[1].astype(np.intp)
+        suspects, places = read_note(repeats).astype(np.intp)
+        words, starts = Words.of(texts), suspects[reaches_two(repeats)[places]]
         opened, closed = (np.bincount(at, minlength=len(words) + 1) for at in (starts, starts + self.window_words))
         is_cut = np.cumsum(opened - closed)[:-1] > 0
         kept = pc.if_else(texts.is_valid(), _without(words, is_cut).view(pa.string()), None)
@@ -177,23 +148,24 @@ class _Steps:
         )
 
     def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each window's first word, and its sketch entry: the shard in the high half, the key in the low."""
+        """Each window's first word and its rolling hash."""
         starts = np.flatnonzero(np.arange(len(words)) + self.window_words <= words.per_word(words.word_offsets[1:]))
         sums = np.zeros(len(words) + 1, np.uint64)
         np.cumsum(hash_strings(words.values()) * _powers(_ROLLING_BASE, len(words)), out=sums[1:])
         shift_back = _powers(pow(_ROLLING_BASE, -1, 1 << 64), len(words))[starts]
-        hashes = scramble((sums[starts + self.window_words] - sums[starts]) * shift_back)
-        return starts, hashes % np.uint64(self.n_parts << 32)
+        return starts, scramble((sums[starts + self.window_words] - sums[starts]) * shift_back)
+
+    def _cells(self, hashes: np.ndarray) -> np.ndarray:
+        """The addresses of the windows' counters, row after row of the sketch."""
+        rows = [scramble(hashes + row) % self.width + row * self.width for row in range(self.depth)]
+        return np.concatenate(rows)[None]
 
     def _digests(self, words: Words, starts: np.ndarray) -> np.ndarray:
         spaced, offsets = flat_bytes(pc.binary_join_element_wise(words.values(), b"", b" "))
         text, digests = memoryview(spaced), bytearray()
         for first, end in zip(offsets[starts].data, offsets[starts + self.window_words].data):
             digests += hashlib.blake2b(text[first:end], digest_size=16).digest()
-        suspects = np.empty(len(starts), _SUSPECT)
-        suspects["high"], suspects["low"] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
-        suspects["start"] = starts
-        return suspects
+        return np.frombuffer(digests, "<u8").reshape(-1, 2).T
 
 
 def _in_order(part: pa.Table) -> pa.Table:
@@ -205,19 +177,6 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
-def _first_two(ordered: np.ndarray) -> np.ndarray:
-    is_kept = np.ones(len(ordered), bool)
-    is_kept[2:] = ordered[2:] != ordered[:-2]
-    return is_kept
-
-
-def _group(suspects: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts by digest and, in that order, each suspect's group and whether it has company."""
-    order = np.lexsort((suspects["low"], suspects["high"]))
-    sizes = np.diff(run_bounds(suspects["high"][order], suspects["low"][order]))
-    return order, np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes > 1, sizes)
-
-
 def _without(words: Words, is_cut: np.ndarray) -> pa.Array:
     """The texts without the marked words and the white space after each."""
     stops = np.minimum(np.append(words.starts[1:], len(words.data)), words.per_word(words.byte_offsets[1:]))
@@ -225,24 +184,3 @@ def _without(words: Words, is_cut: np.ndarray) -> pa.Array:
     is_kept = np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))
     cut_before = offsets_of((stops - words.starts) * is_cut)[words.word_offsets]
     return cut_binary(words.data[is_kept], words.byte_offsets - cut_before)
-
-
-def _send(sender: pa.Scalar, receivers: np.ndarray, values: np.ndarray, is_settled: bool = False) -> pa.Table:
-    """One message per receiver, with its ``values`` packed."""
-    order = np.argsort(receivers, kind="stable")
-    bounds = run_bounds(receivers[order])
-    return pa.table(
-        {
-            "receiver": receivers[order[bounds[:-1]]].astype(np.int32),
-            "sender": pa.repeat(sender, len(bounds) - 1),
-            "is_settled": pa.repeat(is_settled, len(bounds) - 1),
-            "payload": cut_binary(values[order], bounds),
-        }
-    )
-
-
-def _receive(messages: pa.Table, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
-    """The sender of each value in the messages, and the values."""
-    data, offsets = flat_bytes(messages["payload"].combine_chunks())
-    values = data.view(dtype)
-    return np.repeat(messages["sender"].to_numpy(), np.diff(offsets) // values.itemsize), values

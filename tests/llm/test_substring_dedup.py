@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from syncline.llm import queries, substring_dedup
+from syncline.llm.counters import read_note
 from syncline.llm.result_sql import SUBSTRING_DEDUP_SQL
 from syncline.llm.substring_dedup import remove_repeated_passages
 from tests.llm import brute_force
@@ -19,6 +20,8 @@ from tests.llm.corpus import bag, documents, numbered, odd_rows, prose
         {"window_words": 1, "part_bytes": 100_000},
         # A sketch so narrow that nearly every window is a suspect.
         {"window_words": 6, "part_bytes": 60_000, "sketch_depth": 1, "counters_per_window": 0.01},
+        # Sketches that are merged over several levels.
+        {"window_words": 6, "part_bytes": 20_000, "fan_out": 4},
     ],
 )
 def test_equals_brute_force(spark, settings):
@@ -55,13 +58,34 @@ def test_a_row_with_very_many_copies_fills_no_part(spark, either_join, monkeypat
     assert bag(remove_repeated_passages(docs, window_words=3, part_bytes=2_000)) == bag(expected)
 
 
-def test_the_sketch_clears_most_windows_and_sends_a_hot_one_twice():
-    texts = [prose(seed, 1_034) for seed in range(20)] + [prose("hot", 35)] * 5_000
-    part = pa.table({"text": texts, "part": np.zeros(len(texts), np.int32)})
-    steps = substring_dedup._Steps(window_words=35, n_parts=1, depth=4, counters_per_window=4)
+def one_part(texts):
+    return pa.table({"text": texts, "part": np.zeros(len(texts), np.int32)})
+
+
+def test_the_sketch_clears_most_windows_and_sends_a_hot_one_once(spark):
+    part = one_part([prose(seed, 1_034) for seed in range(20)] + [prose("hot", 35)] * 5_000)
+    steps = substring_dedup._Steps(window_words=35, n_parts=1, depth=2, width=12 * 20_000, fan_out=2)
     sketch = steps.sketch(part)
-    assert len(substring_dedup._receive(sketch, "<u4")[1]) == 20_002
-    assert 2 <= len(substring_dedup._receive(steps.merge_sketches(sketch), "<u4")[1]) < 200
+    assert sum(sketch["size"].to_pylist()) <= steps.depth * 20_001
+    suspects = steps.count_suspects(part, steps.sketch_routes.add_up(spark.createDataFrame(sketch)).toArrow())
+    assert 1 <= sum(suspects["size"].drop_null().to_pylist()) < 200
+    assert 5_000 <= read_note(suspects).shape[1] < 5_200
+
+
+@pytest.mark.parametrize(("corpus_bytes", "levels", "bytes_per_window"), [(1e9, 1, 4), (1e12, 2, 7), (1e14, 3, 9)])
+def test_a_part_sends_few_long_messages_however_large_the_corpus(corpus_bytes, levels, bytes_per_window):
+    steps = substring_dedup._Steps(35, int(corpus_bytes) // (6 << 20), 2, 2 * int(corpus_bytes), 1_024)
+    sketch = steps.sketch(one_part([prose(seed, 10_034) for seed in range(80)]))
+    assert steps.sketch_routes.levels == levels and len(sketch) <= 400
+    assert sketch.nbytes < 800_000 * bytes_per_window
+
+
+def test_several_levels_still_shuffle_the_texts_once(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    result = remove_repeated_passages(docs, part_bytes=100_000, fan_out=4)
+    assert bag(result.collect()) == bag(remove_repeated_passages(docs))
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("FlatMapCoGroupsInArrow") > 2 and plan.count("FileScan") == 1
 
 
 def test_the_texts_are_shuffled_once(spark, sample_dir):
