@@ -1,8 +1,11 @@
-"""Quality rules, run as a cascade that tries the most rewarding rule first and stops at the first rejection."""
+"""Quality rules, run as a cascade that tries the most rewarding rule first and stops at the first rejection.
+
+Cost is counted in *steps*, not read from a clock, so the same sample gives the same cascade on any machine.
+Scanning a byte is one step; making or hashing a word or line takes about as long as thirty.
+"""
 
 import copy
 import string
-import time
 from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -19,23 +22,33 @@ from syncline.llm.columns import hash_sample, readable_text, with_fields
 _SYMBOLS = b"#*$%&|<>"
 # ASCII white space, and the bytes that continue a UTF-8 character.
 _NO_WORD_CHARACTER = string.whitespace.encode() + bytes(range(0x80, 0xC0))
+_NO_LETTER = bytes(byte for byte in range(0x80) if chr(byte) not in string.ascii_letters + string.whitespace)
 _REPEAT_WINDOW = 5
+_STEPS_PER_PIECE = 30
 
 
 class Measures:
-    """Counts over one UTF-8 text, each computed when a rule first asks for it."""
+    """Counts over one UTF-8 text, each computed when a rule first asks for it. ``spent`` has the steps of each."""
 
     def __init__(self, text: bytes):
-        self.text = text
+        self.text, self.spent = text, {}
+
+    def spend(self, work: str, *, n_bytes: int = 0, n_pieces: int = 0) -> None:
+        """Record the bytes that some ``work`` scans, and the words or lines that it makes or hashes."""
+        self.spent[work] = n_bytes + _STEPS_PER_PIECE * n_pieces
 
     @cached_property
     def words(self) -> list[bytes]:
-        return self.text.split()
+        words = self.text.split()
+        self.spend("words", n_bytes=len(self.text), n_pieces=len(words))
+        return words
 
     @cached_property
     def lines(self) -> list[bytes]:
         """The lines that have a word."""
-        return [line for line in self.text.split(b"\n") if line.strip()]
+        lines = self.text.split(b"\n")
+        self.spend("lines", n_bytes=len(self.text), n_pieces=2 * len(lines))
+        return [line for line in lines if line.strip()]
 
     @property
     def n_words(self) -> int:
@@ -43,33 +56,55 @@ class Measures:
 
     @cached_property
     def word_chars(self) -> int:
-        return len(self.text) - self.count(_NO_WORD_CHARACTER)
+        return len(self.text) - self._count("word_chars", _NO_WORD_CHARACTER)
 
     @cached_property
     def n_symbols(self) -> int:
-        return self.count(_SYMBOLS)
+        return self._count("n_symbols", _SYMBOLS)
+
+    @cached_property
+    def n_capitals(self) -> int:
+        return self._count("n_capitals", string.ascii_uppercase.encode())
+
+    @cached_property
+    def n_lettered_words(self) -> int:
+        """The words with a letter. Every character beyond ASCII counts as one."""
+        self.spend("n_lettered_words", n_bytes=2 * len(self.text), n_pieces=self.n_words)
+        return len(self.text.translate(None, _NO_LETTER).split())
 
     @cached_property
     def n_dup_lines(self) -> int:
+        self.spend("n_dup_lines", n_bytes=len(self.text), n_pieces=len(self.lines))
         return len(self.lines) - len(set(self.lines))
 
+    @cached_property
+    def top_pair_uses(self) -> int:
+        """How often the commonest pair of neighbouring words occurs."""
+        self.spend("top_pair_uses", n_pieces=2 * self.n_words)
+        return max(Counter(self._windows(2)).values(), default=0)
+
     @cached_property
     def n_repeat_words(self) -> int:
         """The words in five-word windows that the text has more than once."""
-        uses = Counter(self._windows())
+        self.spend("n_repeat_words", n_pieces=_REPEAT_WINDOW * self.n_words)
+        uses = Counter(self._windows(_REPEAT_WINDOW))
         if len(uses) == uses.total():
             return 0
-        is_repeated = np.fromiter(map(uses.get, self._windows()), np.int64) > 1
+        self.spend("n_repeat_words", n_pieces=2 * _REPEAT_WINDOW * self.n_words)
+        is_repeated = np.fromiter(map(uses.get, self._windows(_REPEAT_WINDOW)), np.int64) > 1
         return int(np.convolve(is_repeated, np.ones(_REPEAT_WINDOW, bool)).sum())
 
-    def count(self, byte_values: bytes) -> int:
+    def _count(self, work: str, byte_values: bytes) -> int:
+        self.spend(work, n_bytes=len(self.text))
         return len(self.text) - len(self.text.translate(None, byte_values))
 
-    def _windows(self) -> zip:
-        return zip(*(islice(self.words, skipped, None) for skipped in range(_REPEAT_WINDOW)))
+    def _windows(self, n_words: int) -> zip:
+        return zip(*(islice(self.words, skipped, None) for skipped in range(n_words)))
 
 
 class Rule(NamedTuple):
+    """A rule that does work of its own, beyond asking for measures, records it by ``Measures.spend``."""
+
     name: str
     rejects: Callable[[Measures], bool]
 
@@ -79,7 +114,7 @@ class RuleEstimate(NamedTuple):
 
     rule: Rule
     selectivity: float
-    nanoseconds: float
+    steps: float
 
 
 DEFAULT_RULES = (
@@ -88,35 +123,43 @@ DEFAULT_RULES = (
     Rule("repeated_lines", lambda text: text.n_dup_lines > 2 and 100 * text.n_dup_lines > 30 * len(text.lines)),
     Rule("symbols", lambda text: 100 * text.n_symbols > 10 * text.n_words),
     Rule("word_length", lambda text: not 2 * text.n_words <= text.word_chars <= 15 * text.n_words),
-    Rule("capitals", lambda text: 2 * text.count(string.ascii_uppercase.encode()) > text.word_chars),
+    Rule("capitals", lambda text: 2 * text.n_capitals > text.word_chars),
+    Rule("few_letters", lambda text: 2 * text.n_lettered_words < text.n_words),
+    Rule("dominant_pair", lambda text: text.top_pair_uses > 3 and 10 * text.top_pair_uses > text.n_words),
 )
 
 
 def plan_cascade(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, *, report: Sequence[str] = (), sample_docs: int = 1_000
 ) -> list[RuleEstimate]:
-    """Order ``rules`` by rejections per unit of time, measured on up to ``sample_docs`` whole texts.
+    """Order ``rules`` by rejections per step, counted on up to ``sample_docs`` whole texts.
 
     Each rule is judged on the texts that the rules before it let pass, so one that only repeats another's
-    rejections goes last. The measures in ``report`` are computed anyway and so cost a rule nothing.
+    rejections goes last. Measures that those rules or ``report`` need anyway cost it nothing. Of equally
+    rewarding rules the cheapest goes first, and then the one listed first.
     """
 
-    @F.arrow_udf("array<struct<rejects:boolean,nanoseconds:bigint>>")
+    @F.arrow_udf("array<struct<rejects:boolean,spent:map<string,bigint>>>")
     def try_rules(texts: pa.Array) -> pa.Array:
-        trial = pa.struct({"rejects": pa.bool_(), "nanoseconds": pa.int64()})
+        trial = pa.struct({"rejects": pa.bool_(), "spent": pa.map_(pa.string(), pa.int64())})
         return pa.array((_trials(text.as_py(), rules, report) for text in texts), pa.list_(trial))
 
     tried = hash_sample(docs, sample_docs).select(F.xxhash64("text"), try_rules(readable_text().cast("binary")))
-    rows = [row.trials for row in tried.toDF("order", "trials").orderBy("order").take(sample_docs)]
-    trials = np.array(rows, float).reshape(len(rows), len(rules), 2)
+    # Each text that is still in the cascade: its trial of every rule, and the work already done on it.
+    passing = [(row.trials, {}) for row in tried.toDF("order", "trials").orderBy("order").take(sample_docs)]
+
+    def estimate(rule: int) -> RuleEstimate:
+        rejections = sum(trials[rule].rejects for trials, _ in passing)
+        steps = sum(cost for trials, done in passing for work, cost in trials[rule].spent.items() if work not in done)
+        return RuleEstimate(rules[rule], rejections / max(len(passing), 1), steps / max(len(passing), 1))
 
     plan, waiting = [], list(range(len(rules)))
     while waiting:
-        selectivity, cost = trials.sum(axis=0).T / max(len(trials), 1)
-        best = max(waiting, key=lambda rule: (selectivity[rule] / (cost[rule] + 1), -cost[rule]))
-        plan.append(RuleEstimate(rules[best], float(selectivity[best]), float(cost[best])))
+        found = {rule: estimate(rule) for rule in waiting}
+        best = max(waiting, key=lambda rule: (found[rule].selectivity / (found[rule].steps + 1), -found[rule].steps))
+        plan.append(found[best])
         waiting.remove(best)
-        trials = trials[trials[:, best, 0] == 0]
+        passing = [(trials, done | trials[best].spent) for trials, done in passing if not trials[best].rejects]
     return plan
 
 
@@ -126,7 +169,8 @@ def judge_quality(
     """Add ``kept``, ``rejected_by`` and the ``Measures`` named in ``report``.
 
     A text is kept if no rule rejects it. The rules run in the order of ``plan_cascade``, which decides
-    the time taken and which of several failed rules is named, but never what is kept.
+    the time taken and which of several failed rules is named, but never what is kept. The same rows give the
+    same order, however they are partitioned.
 
     A null text is an empty one, with all measures 0. Texts of any length are read whole. A text exactly on
     a default threshold passes. Each row is judged by its text alone, so ids and repeated rows do not
@@ -147,11 +191,12 @@ def _verdict(text: Measures, cascade: Sequence[Rule], report: Sequence[str]) ->
     return rejected_by is None, rejected_by, *(getattr(text, name) for name in report)
 
 
-def _trials(text: bytes, rules: Sequence[Rule], report: Sequence[str]) -> list[tuple[bool, int]]:
+def _trials(text: bytes, rules: Sequence[Rule], report: Sequence[str]) -> list[tuple[bool, dict[str, int]]]:
     reported = Measures(text)
     _verdict(reported, (), report)
     trials = []
     for rule in rules:
-        measures, began = copy.copy(reported), time.thread_time_ns()
-        trials.append((bool(rule.rejects(measures)), time.thread_time_ns() - began))
+        measures = copy.copy(reported)
+        measures.spent = {}
+        trials.append((bool(rule.rejects(measures)), measures.spent))
     return trials

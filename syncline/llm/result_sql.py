@@ -36,10 +36,14 @@ judged AS (SELECT doc_id, place, is_whole AND count(*) OVER (PARTITION BY doc_id
 covered AS (
     SELECT doc_id, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS repeats FROM judged
 ),
+pairs AS (SELECT doc_id, word || ' ' || lead(word) OVER (PARTITION BY doc_id ORDER BY place) AS pair FROM places),
+pair_uses AS (SELECT doc_id, count(pair) AS uses FROM pairs GROUP BY doc_id, pair),
 measured AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         length(regexp_replace(body, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
         length(regexp_replace(body, '[^A-Z]', '', 'g')) AS n_capitals,
+        len(list_filter(words, lambda word: regexp_matches(word, '[A-Za-z]|[^\x00-\x7F]'))) AS n_lettered_words,
+        (SELECT coalesce(max(uses), 0) FROM pair_uses WHERE pair_uses.doc_id = worded.doc_id) AS top_pair_uses,
         len(lines) AS n_lines, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         (SELECT count(*) FROM covered WHERE covered.doc_id = worded.doc_id AND repeats) AS n_repeat_words
     FROM worded
@@ -47,7 +51,8 @@ measured AS (
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
     NOT base_failed AND (n_dup_lines <= 2 OR 100 * n_dup_lines <= 30 * n_lines) AND 100 * n_symbols <= 10 * n_words
-        AND word_chars BETWEEN 2 * n_words AND 15 * n_words AND 2 * n_capitals <= word_chars AS kept
+        AND word_chars BETWEEN 2 * n_words AND 15 * n_words AND 2 * n_capitals <= word_chars
+        AND 2 * n_lettered_words >= n_words AND (top_pair_uses <= 3 OR 10 * top_pair_uses <= n_words) AS kept
 FROM measured
 """
 

@@ -221,19 +221,28 @@ def log_likelihood_ratios(examples, texts, discount=0.75):
     return [marked - ordinary for ordinary, marked in zip(log_likelihoods(0), log_likelihoods(1))]
 
 
-def quality(text):
-    """The five measures of a text, and whether the default rules keep it."""
+def quality_faults(text):
+    """The five measures of a text, and whether each of the default rules rejects it."""
     split, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     letters, n_words = "".join(split), len(split)
     n_symbols = sum(letter in "#*$%&|<>" for letter in letters)
     n_dup_lines = sum(count - 1 for count in Counter(lines).values())
     n_repeat_words = len(covered(split, 5, Counter(windows(split, 5))))
-    faults = (
-        n_words < 10,
-        5 * n_repeat_words > n_words,
-        n_dup_lines > 2 and 10 * n_dup_lines > 3 * len(lines),
-        10 * n_symbols > n_words,
-        not 2 * n_words <= len(letters) <= 15 * n_words,
-        2 * sum("A" <= letter <= "Z" for letter in letters) > len(letters),
-    )
-    return n_words, len(letters), n_symbols, n_dup_lines, n_repeat_words, not any(faults)
+    n_lettered = sum(any(letter.isalpha() or not letter.isascii() for letter in word) for word in split)
+    faults = {
+        "too_short": n_words < 10,
+        "repeated_words": 5 * n_repeat_words > n_words,
+        "repeated_lines": n_dup_lines > 2 and 10 * n_dup_lines > 3 * len(lines),
+        "symbols": 10 * n_symbols > n_words,
+        "word_length": not 2 * n_words <= len(letters) <= 15 * n_words,
+        "capitals": 2 * sum("A" <= letter <= "Z" for letter in letters) > len(letters),
+        "few_letters": 2 * n_lettered < n_words,
+        "dominant_pair": any(uses > max(3, n_words / 10) for uses in Counter(windows(split, 2)).values()),
+    }
+    return (n_words, len(letters), n_symbols, n_dup_lines, n_repeat_words), faults
+
+
+def quality(text):
+    """The five measures of a text, and whether the default rules keep it."""
+    measures, faults = quality_faults(text)
+    return *measures, not any(faults.values())

@@ -1,10 +1,8 @@
-import time
-
 import duckdb
 import pyarrow as pa
 
 from syncline.llm import queries
-from syncline.llm.quality import Rule, judge_quality, plan_cascade
+from syncline.llm.quality import DEFAULT_RULES, Measures, Rule, judge_quality, plan_cascade
 from syncline.llm.result_sql import QUALITY_RULES_SQL
 from tests.llm import brute_force
 from tests.llm.corpus import bag, documents, numbered, odd_rows, prose
@@ -12,6 +10,18 @@ from tests.llm.corpus import bag, documents, numbered, odd_rows, prose
 MEASURES = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
+def stuffed(seed, uses):
+    return " ".join(f"buy now {word}" for word in prose(seed, uses).split())
+
+
+def mixed_texts():
+    """Clean texts, and bad ones of which most break several rules."""
+    texts = [prose(seed, 40 + seed) for seed in range(60)]
+    texts += [f"{prose(seed, 30).upper()}\n" * 5 for seed in range(40)]
+    texts += [stuffed(seed, 20) + " #" * (seed % 12) for seed in range(30)]
+    return texts + [" ".join(map(str, range(seed))) for seed in range(30)]
+
+
 def test_odd_texts_equal_the_sql_and_plain_counting(spark):
     # The second of each pair is just over a threshold that the first is exactly on.
     texts = [
@@ -19,6 +29,8 @@ def test_odd_texts_equal_the_sql_and_plain_counting(spark):
         *(f"{prose(2, 19)} {'#' * n_symbols}" for n_symbols in (2, 3)),
         *(prose(3, n_words) for n_words in (10, 9)),
         *(prose(4, 20) + "\nagain" * n_lines for n_lines in (3, 4)),
+        *(" ".join([prose(5, 10), *map(str, range(100, 100 + n_numbers))]) for n_numbers in (10, 11)),
+        *(f"{stuffed(6, 5)} {prose(6, n_words)}" for n_words in (35, 34)),
         "aa " * 6,
         "x\nx\r\nx\n \n \n\nx",
         *(text for _, text, _ in odd_rows()),
@@ -26,7 +38,7 @@ def test_odd_texts_equal_the_sql_and_plain_counting(spark):
     with duckdb.connect() as database:
         database.register("documents", pa.table({"doc_id": range(len(texts)), "text": texts}))
         expected = database.sql(f"SELECT * EXCLUDE base_failed FROM ({QUALITY_RULES_SQL}) ORDER BY 1").fetchall()
-    assert [row[-1] for row in expected[:8]] == [True, False] * 4
+    assert [row[-1] for row in expected[:12]] == [True, False] * 6
     assert [row[1:] for row in expected] == list(map(brute_force.quality, texts))
     result = judge_quality(documents(spark, numbered(texts)), report=MEASURES)
     assert bag(result.select("doc_id", *MEASURES, "kept")) == bag(expected)
@@ -35,17 +47,15 @@ def test_odd_texts_equal_the_sql_and_plain_counting(spark):
 def test_rules_are_ordered_by_rejections_per_cost_and_stop_at_the_first(spark):
     calls = spark.sparkContext.accumulator(0)
 
-    def taking(microseconds, rejects):
+    def taking(steps, rejects):
         def rule(text):
-            until = time.thread_time_ns() + 1_000 * microseconds
-            while time.thread_time_ns() < until:
-                pass
+            text.spend(f"a scan of {steps} bytes", n_bytes=steps)
             return rejects(text)
 
         return rule
 
     rules = [
-        Rule("never", taking(100, lambda text: calls.add(1))),
+        Rule("never", taking(90, lambda text: calls.add(1))),
         Rule("costly", taking(3_000, lambda text: text.n_words % 4 != 1)),
         Rule("redundant", taking(500, lambda text: text.n_words % 4 == 0)),
         Rule("cheap", taking(100, lambda text: text.n_words % 2 == 0)),
@@ -60,6 +70,40 @@ def test_rules_are_ordered_by_rejections_per_cost_and_stop_at_the_first(spark):
     assert calls.value == 25
 
 
+def test_a_measure_is_paid_for_once(spark):
+    rules = [Rule("short", lambda text: text.n_words < 2), Rule("long", lambda text: text.n_words > 2)]
+    docs = documents(spark, numbered(["a", "b", "c d", "e f g"]))
+    assert [estimate[1:] for estimate in plan_cascade(docs, rules)] == [(0.5, (10 + 30 * 7) / 4), (0.5, 0)]
+    assert [estimate.steps for estimate in plan_cascade(docs, rules, report=["n_words"])] == [0, 0]
+
+
+def test_every_run_names_the_first_broken_rule_of_the_plan(spark):
+    texts = mixed_texts()
+    docs, faults = documents(spark, numbered(texts)), [brute_force.quality_faults(text)[1] for text in texts]
+    plan, passing = plan_cascade(docs), faults
+    for rule, selectivity, _ in plan:
+        assert selectivity == sum(broken[rule.name] for broken in passing) / len(passing)
+        passing = [broken for broken in passing if not broken[rule.name]]
+
+    expected = [next((each.rule.name for each in plan if broken[each.rule.name]), None) for broken in faults]
+    for partitions in (1, 5):
+        judged = judge_quality(docs.repartition(partitions)).select("doc_id", "rejected_by")
+        assert bag(judged) == bag(enumerate(expected))
+
+
+def test_the_plan_skips_most_of_the_work_on_bad_texts(spark):
+    def steps(text, rules, run):
+        measures = Measures(text.encode())
+        run(rule.rejects(measures) for rule in rules)
+        return sum(measures.spent.values())
+
+    planned = [estimate.rule for estimate in plan_cascade(documents(spark, numbered(mixed_texts())))]
+    bad = [text for text in mixed_texts() if not brute_force.quality(text)[-1]]
+    ways = (planned, any), (DEFAULT_RULES, any), (DEFAULT_RULES, list)
+    as_planned, as_listed, all_rules = (sum(steps(text, *way) for text in bad) for way in ways)
+    assert 5 * as_planned < as_listed < all_rules
+
+
 def test_the_job_equals_its_sql_and_agrees_with_the_labels(spark, sample_dir, sample_sql):
     rows = queries.quality_rules(spark, sample_dir).collect()
     assert bag(rows) == bag(sample_sql(QUALITY_RULES_SQL))
