@@ -9,6 +9,8 @@ from syncline.workspace import stage
 # A table of more values than this is shuffled instead of broadcast.
 MAX_BROADCAST_SETTING = "spark.syncline.llm.maxBroadcastValues"
 _MAX_BROADCAST_VALUES = 500_000
+# A task's hash table cannot spill, so beyond this many values for each the join sorts instead.
+_MAX_HASHED_VALUES = 2_000_000
 _MAX_SALTS = 1_024
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of its text.
@@ -20,14 +22,17 @@ def text_hash() -> Column:
 
 
 def lookup_side(table: DataFrame, values_per_row: Column | None = None) -> DataFrame:
-    """Mark a written table as the hashed side of a join, so that the texts it meets are never sorted.
+    """Mark a written table as the hashed side of a join, so that the texts it meets need not be sorted.
 
-    It is measured first, and broadcast only if it is small. ``values_per_row`` gives the size of a row
-    whose width varies.
+    It is measured first, broadcast only if it is small, and hashed only if a task's share of it is.
+    ``values_per_row`` gives the size of a row whose width varies.
     """
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_MAX_BROADCAST_VALUES)))
     values = table.count() if values_per_row is None else table.agg(F.sum(values_per_row)).first()[0] or 0
-    return table.hint("broadcast" if values <= limit else "shuffle_hash")
+    if values <= limit:
+        return table.hint("broadcast")
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.hint("shuffle_hash" if values <= partitions * _MAX_HASHED_VALUES else "merge")
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:

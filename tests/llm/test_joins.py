@@ -1,4 +1,7 @@
-from syncline.llm.joins import stage_salted
+import pytest
+from pyspark.sql import functions as F
+
+from syncline.llm.joins import lookup_side, stage_salted
 from tests.llm.corpus import bag, documents
 
 
@@ -6,3 +9,11 @@ def test_equal_rows_get_many_salts_and_keep_them(spark):
     salted = stage_salted(documents(spark, [(1, "same", "a")] * 1_000))
     assert max(bag(salted).values()) < 150
     assert bag(salted.coalesce(1)) == bag(salted)
+
+
+@pytest.mark.parametrize(
+    ("values_per_row", "join"), [(1, "BroadcastHashJoin"), (1_000, "ShuffledHashJoin"), (100_000, "SortMergeJoin")]
+)
+def test_a_lookup_is_held_in_memory_only_while_its_size_allows(spark, values_per_row, join):
+    joined = spark.range(5_000).join(lookup_side(spark.range(1_000), F.lit(values_per_row)), "id", "left_anti")
+    assert join in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 4_000
