@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncline.operators.joins import skew_join
+from syncline.operators.joins import salted_join, skew_join
 from syncline.workspace import stage, staged_result
 
 
@@ -19,15 +19,11 @@ def follow_parents(links: DataFrame) -> DataFrame:
     open_before, open_now = None, walks.count()
     while open_now not in (0, open_before):
         onward = walks.select(F.col("node").alias("root"), F.struct("root", "depth", "is_settled").alias("onward"))
-        extended = (
-            walks.where(~F.col("is_settled"))
-            .join(onward, "root", "left")
-            .select(
-                "node",
-                F.coalesce("onward.root", "root").alias("root"),
-                (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
-                F.coalesce("onward.is_settled", F.lit(True)).alias("is_settled"),
-            )
+        extended = salted_join(walks.where(~F.col("is_settled")), onward, ["root"], spread_by="node").select(
+            "node",
+            F.coalesce("onward.root", "root").alias("root"),
+            (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
+            F.coalesce("onward.is_settled", F.lit(True)).alias("is_settled"),
         )
         walks = stage(walks.where("is_settled").unionByName(extended))
         open_before, open_now = open_now, walks.where(~F.col("is_settled")).count()

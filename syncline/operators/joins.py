@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SALTS_PER_PARTITION = 4
+
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot partitions adaptive execution is free to split.
@@ -19,6 +21,18 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_hash")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """A left join that deals a hot key's ``rows`` out by their column ``spread_by``, whatever the session's settings.
+
+    ``lookup`` has few rows per key. They are copied once for each salt that their key's rows have, so those
+    of a rare key are not copied at all.
+    """
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = lookup.join(salted.select(*keys, "_salt").distinct(), list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = (), **totals: Column
 ) -> DataFrame:

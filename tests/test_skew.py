@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from syncline.catalog import Catalog
 from syncline.defaults import DEFAULT_INDEX
 from syncline.operators import capture, graphs, replay
-from syncline.operators.joins import skew_join
+from syncline.operators.joins import salted_join, skew_join
 from syncline.operators.timelines import (
     Timeline,
     following,
@@ -119,6 +119,17 @@ def test_long_chains_and_loops_take_few_passes(spark):
     assert passes.call_count <= 13
 
 
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, skewed, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lookup = spark.range(-1, 400).select(F.col("id").alias("key"), (2 * F.col("id")).alias("value"))
+    joined = salted_join(skewed, lookup, ["key"], spread_by="id")
+    assert rows_of(joined) == rows_of(skewed.join(lookup, "key", "left"))
+    loads = Counter(row[0] for row in joined.select(F.spark_partition_id(), "value").collect())
+    assert max(loads.values()) < 12_000 / 8
+
+
 def test_components_of_a_shuffled_path_and_a_big_star(spark):
     path = random.Random(0).sample(range(300), 300)
     edges = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(1000, 3000)), (9000, 9000)]
