@@ -78,7 +78,8 @@ def get_probes(gets: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def probes_for(rows: DataFrame, module: ColumnOrName, field_name: str, text: ColumnOrName) -> DataFrame:
     """One probe per row, for the records of a module in which that field, or ``BY_ID`` the id, has that text."""
-    return rows.select(as_column(module), F.lit(field_name), as_column(text)).toDF(*_PROBE)
+    any_time = F.lit(None).cast("timestamp_ntz")
+    return rows.select(as_column(module), F.lit(field_name), as_column(text), any_time).toDF(*_PROBE, "asked_at")
 
 
 def _searched(gets: DataFrame) -> dict[str, list[str]]:

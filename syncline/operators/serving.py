@@ -130,7 +130,7 @@ def serve_requests(
         revises = revises.unionByName(_effects(judged).withColumn("is_effect", F.lit(True)))
 
     has_revises, gets = demand.has_revises or bool(rules), valid_requests(placed, GET)
-    probes = [get_probes(gets)] if demand.searched else []
+    probes = [get_probes(gets, "asked_at")] if demand.searched else []
     if has_revises:
         probes.append(probes_for(revises, "module_name", BY_ID, "record_id"))
     records = read_records(union_all(*probes)) if probes else read_records(None).limit(0)

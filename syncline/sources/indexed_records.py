@@ -2,7 +2,8 @@
 
 The index has a row for every filled field of every record. Its *term* is a hash of the module, the
 field's name and its text. Two texts with the same term cost a needless read and no more, since whoever
-asks compares the texts of the records that come back.
+asks compares the texts of the records that come back. A row also has its record's creation time, so a
+dated lookup by a common text fetches only the records of that instant.
 """
 
 from collections.abc import Callable
@@ -12,13 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.functions.json_values import ColumnOrName, texts_of, with_computed, with_objects
+from syncline.operators.joins import skew_join
 from syncline.operators.lookups import BY_ID
 from syncline.operators.records import RECORD_NAME, as_records, number_mark
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import SCHEMAS
 from syncline.workspace import cache, write_together
 
-_INDEX_SCHEMA = "term bigint, record_no bigint, module_name string, record_id string"
+INDEX_SCHEMA = "term bigint, record_no bigint, module_name string, record_id string, created_at timestamp_ntz"
+_POINTER = ("record_no", *RECORD_NAME, "created_at")
 _USUAL_FIELDS = 8
 
 
@@ -32,14 +35,14 @@ class IndexedRecords:
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{SCHEMAS['target_records']}, is_hidden boolean"
         self.table = KeyedTable(spark, f"{path}/target_records", schema, ["record_no"], RECORD_NAME, number_mark())
-        self.index = KeyedTable(spark, f"{path}/field_index", _INDEX_SCHEMA, ["term", "record_no"], ["term"])
+        self.index = KeyedTable(spark, f"{path}/field_index", INDEX_SCHEMA, ["term", "record_no"], ["term"])
 
     def seed(self, records: DataFrame) -> None:
         """Write and index the records that the table starts from, unless an earlier start has."""
         if self.table.is_seeded() and self.index.is_seeded():
             return
         n_records, parsed = records.count(), with_objects(records, stored="record_json")
-        entries = parsed.select(F.explode(_terms("stored")).alias("term"), "record_no", *RECORD_NAME)
+        entries = parsed.select(F.explode(_terms("stored")).alias("term"), *_POINTER)
         write_together(
             partial(self.table.seed, records, n_records), partial(self.index.seed, entries, _USUAL_FIELDS * n_records)
         )
@@ -52,11 +55,15 @@ class IndexedRecords:
         """The records that match a probe, and perhaps a few others, as that batch found them.
 
         A probe has a ``module_name``, a ``text``, and the ``field_name`` that must have that text or else
-        ``BY_ID``.
+        ``BY_ID``. Its ``asked_at``, unless null, is when the record must have been created.
         """
         is_by_id = F.col("field_name") == BY_ID
-        terms = probes.where(~is_by_id).select(_term("field_name", "text").alias("term")).distinct()
-        indexed = self.index.read(batch_id, matching=terms).select(*RECORD_NAME)
+        # A hash passes over nulls, so an undated probe has the same one as its term alone.
+        asked = probes.where(~is_by_id).withColumn("term", _term("field_name", "text"))
+        asked = asked.select("term", F.xxhash64("term", "asked_at").alias("timed")).distinct()
+        ways = F.explode(F.array(F.xxhash64("term"), F.xxhash64("term", "created_at")))
+        entries = self.index.read(batch_id, matching=asked).withColumn("timed", ways)
+        indexed = skew_join(entries, asked.select("timed"), ["timed"], "left_semi").select(*RECORD_NAME)
         names = cache(indexed.union(probes.where(is_by_id).select("module_name", "text")).distinct())
         return _visible(self.table.read(batch_id, matching=names))
 
@@ -72,7 +79,7 @@ class IndexedRecords:
             parsed = with_objects(pairs, now="record_json", before="was")
             termed = with_computed(parsed, new=_terms("now"), old=_terms("before"))
             differing = F.concat(F.array_except("new", "old"), F.array_except("old", "new"))
-            entries = termed.select(F.explode(differing).alias("term"), "record_no", *RECORD_NAME, "old")
+            entries = termed.select(F.explode(differing).alias("term"), *_POINTER, "old")
             self.index.commit(batch_id, entries, F.array_contains("old", F.col("term")), _USUAL_FIELDS * about)
 
         shown = changed.withColumn("is_hidden", F.lit(False))

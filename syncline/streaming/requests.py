@@ -16,7 +16,7 @@ from syncline.operators.requests import route_requests, validate_requests
 from syncline.operators.serving import REPLY_IDENTITY, serve_requests
 from syncline.operators.ticketing import DEFAULT_RULES, Rule
 from syncline.routing import DEFAULT_ROUTING, Routing
-from syncline.sources.indexed_records import IndexedRecords
+from syncline.sources.indexed_records import INDEX_SCHEMA, IndexedRecords
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import MESSAGE_SCHEMA, read_table, stream_table
 from syncline.sources.topics import Publisher, open_topics, subscribe
@@ -52,7 +52,8 @@ def start_request_service(
     see only that one too.
     """
     spark, rules = target.sparkSession, rules or {}
-    pin_settings(spark, out_dir, topics=routing.request_topics, rules=sorted(rules), hide_twins=hide_twins)
+    layout = {"hide_twins": hide_twins, "index": INDEX_SCHEMA}
+    pin_settings(spark, out_dir, topics=routing.request_topics, rules=sorted(rules), **layout)
     records, delivered = IndexedRecords(spark, out_dir), DeliveredOffsets(spark, f"{out_dir}/delivered")
     records.seed(_with_twins_hidden(as_records(target)) if hide_twins else _shown(as_records(target)))
 
