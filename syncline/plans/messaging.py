@@ -17,6 +17,7 @@ from syncline.functions.messages import POSITION, split_topics, trace_line
 from syncline.operators import activity, outbox, redrive, responses
 from syncline.operators.joins import union_all
 from syncline.routing import DEFAULT_ROUTING, Routing
+from syncline.sources.file_trees import list_tree
 from syncline.sources.json_files import ARRIVAL_SCHEMA, fetch_files, read_files
 from syncline.sources.tables import MESSAGE_LOGS, read_table, write_table
 from syncline.sources.topics import TopicFolder, distinct_messages, subscribe
@@ -147,16 +148,22 @@ def failed_write_redrive(
 
 
 def scan_folder(
-    spark: SparkSession, folder: str, out_dir: str | None = None, *, arrivals_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    *,
+    arrivals_dir: str | None = None,
+    nested: bool = False,
 ) -> DataFrame:
     """Load a folder of activity files into the fixed nested schema, one row per file.
 
     Under ``files``, ``verdict=readable`` is the table and ``verdict=quarantine`` keeps the text of
     every other file. With ``arrivals_dir``, a Parquet table with a ``file_name`` per file, the folder is
-    not listed; a file that is named there but absent counts as unreadable.
+    not listed; a file that is named there but absent counts as unreadable. Without one, ``nested`` takes the
+    files of all folders beneath it too, which many tasks list at once.
     """
     if arrivals_dir is None:
-        files = read_files(spark, folder)
+        files = fetch_files(list_tree(spark, folder), folder) if nested else read_files(spark, folder)
     else:
         files = fetch_files(spark.read.schema(ARRIVAL_SCHEMA).parquet(arrivals_dir), folder)
     parsed = activity.parse_activity(files)

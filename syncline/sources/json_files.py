@@ -5,6 +5,7 @@ arrays, repeated members and trailing text, and could not hand a broken file ove
 
 A flat folder can only be listed in one piece. For one with very many files, whoever delivers them also
 adds their names to an *arrival table*; Spark then spreads those over the tasks, and nothing is listed.
+Files that lie in a tree of folders need no such help; see ``file_trees``.
 """
 
 import re
@@ -69,7 +70,7 @@ def fetch_files(names: DataFrame, folder: str) -> DataFrame:
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    spread = names.select("file_name").dropna().repartition(_tasks(names.sparkSession), "file_name").distinct()
+    spread = names.select("file_name").dropna().repartition(file_tasks(names.sparkSession), "file_name").distinct()
     fetched = spread.mapInArrow(fetch, "file_name string, content binary")
     return fetched.select("file_name", F.col("content").cast("string").alias("file_text"))
 
@@ -104,13 +105,14 @@ def export_records(records: DataFrame, path: str) -> DataFrame:
     return reader.json(path).drop("module")
 
 
-def _named_texts(files: DataFrame) -> DataFrame:
-    """Spark gives a task only a few dozen tiny files; each task would then write a tiny file of its own."""
-    return files.select(_file_name(), F.col("value").alias("file_text")).coalesce(_tasks(files.sparkSession))
+def file_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the work on files is spread."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _tasks(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def _named_texts(files: DataFrame) -> DataFrame:
+    """Spark gives a task only a few dozen tiny files; each task would then write a tiny file of its own."""
+    return files.select(_file_name(), F.col("value").alias("file_text")).coalesce(file_tasks(files.sparkSession))
 
 
 def _file_name() -> Column:

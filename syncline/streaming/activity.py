@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from syncline.defaults import DEFAULT_TOPIC, FEED_KEY, PERIOD, TOPIC_PARTITIONS
 from syncline.operators.activity import activity_messages, daily_totals, parse_activity, unreadable_files
 from syncline.sources import folders
+from syncline.sources.file_trees import TreeAnnouncer
 from syncline.sources.json_files import ARRIVAL_SCHEMA, fetch_files, skipped_files, stream_files
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import read_committed, stream_reader, stream_table
@@ -81,21 +82,30 @@ def feed_folder(
     period: str | None = None,
     files_per_batch: int | None = None,
     arrivals_dir: str | None = None,
+    nested: bool = False,
+    open_folders: int | None = None,
     sweep_seconds: int = 600,
 ) -> DataFrame:
     """Publish each new activity file of a folder in its fixed schema, and return all published so far.
 
     ``arrivals_dir`` is a growing Parquet table with a ``file_name`` for each delivered file. Without one, every
     batch lists the folder, and empty files and those named like hidden ones are taken every ``sweep_seconds``
-    and when the job ends.
+    and when the job ends. A ``nested`` folder is instead swept as a tree, at the start and then that often;
+    ``TreeAnnouncer`` explains ``open_folders``.
     """
     out_dir = out_dir or fresh_folder(spark)
     topics = TopicFolder(spark, f"{out_dir}/topics")
     feed = FileFeed(spark, folder, topics, out_dir, topic, key, partitions)
-    pin_settings(spark, out_dir, follows_arrivals=arrivals_dir is not None)
+    pin_settings(spark, out_dir, follows_arrivals=arrivals_dir is not None or (nested and "of its own sweeps"))
+    arrivals = stream_reader(spark, files_per_batch).schema(ARRIVAL_SCHEMA)
     if arrivals_dir is not None:
-        arrivals = stream_reader(spark, files_per_batch).schema(ARRIVAL_SCHEMA).parquet(arrivals_dir)
-        feed.follow(arrivals, period).awaitTermination()
+        feed.follow(arrivals.parquet(arrivals_dir), period).awaitTermination()
+    elif nested:
+        announcer = TreeAnnouncer(spark, folder, f"{out_dir}/tree", open_folders)
+        announcer.sweep()
+        query = feed.follow(arrivals.parquet(announcer.arrivals_dir), period)
+        while not query.awaitTermination(sweep_seconds):
+            announcer.sweep()
     else:
         query, has_ended = feed.start(period, files_per_batch), False
         while not has_ended:
