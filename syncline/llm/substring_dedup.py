@@ -45,7 +45,7 @@ def remove_repeated_passages(
     part_bytes: int = 6 << 20,
     sketch_depth: int = 2,
     counters_per_window: float = 12.0,
-    fan_out: int = 1_024,
+    fan_out: int = 8_192,
 ) -> DataFrame:
     """Cut out every word covered by a window whose words also start anywhere else, in any document.
 

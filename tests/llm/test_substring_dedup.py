@@ -80,6 +80,14 @@ def test_a_part_sends_few_long_messages_however_large_the_corpus(corpus_bytes, l
     assert sketch.nbytes < 800_000 * bytes_per_window
 
 
+@pytest.mark.parametrize(("corpus_bytes", "levels"), [(5e10, 1), (1e14, 2)])
+def test_a_wide_fan_out_saves_a_level_for_few_more_bytes(corpus_bytes, levels):
+    part, n_parts = one_part([prose(seed, 10_034) for seed in range(80)]), int(corpus_bytes) // (6 << 20)
+    narrow, wide = (substring_dedup._Steps(35, n_parts, 2, 2 * int(corpus_bytes), each) for each in (1_024, 8_192))
+    assert wide.sketch_routes.levels == levels < narrow.sketch_routes.levels
+    assert wide.sketch(part).nbytes < 1.4 * narrow.sketch(part).nbytes
+
+
 def test_several_levels_still_shuffle_the_texts_once(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     result = remove_repeated_passages(docs, part_bytes=100_000, fan_out=4)
