@@ -27,11 +27,11 @@ def service_key(seed):
     return made_up(seed, "demo_key_", string.ascii_letters + string.digits, 30)
 
 
-def base_spans(text):
+def base_spans(text, group=0):
     assign = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = ("assign", f"(?ai){assign}", 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)
     found = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(group), rank, kind, match.end(group))
         for rank, (kind, pattern, shortest) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -52,7 +52,16 @@ def test_fixed_patterns_equal_brute_force(spark):
     result = scan_secrets(docs, learn_grammar(pattern_matches(docs), docs)).collect()
     found = [(row.doc_id, tuple(span[:3] for span in row.secrets)) for row in result]
     assert bag(found) == bag((doc_id, base_spans(text)) for doc_id, text, _ in rows)
-    assert bag(pattern_matches(docs)) == bag((kind, text[a:b]) for text in texts for kind, a, b in base_spans(text))
+    assert bag(pattern_matches(docs)) == bag((kind, text[a:b]) for text in texts for kind, a, b in base_spans(text, 1))
+
+
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    rows = [(1, f"😀 Token = '{'ab' * 12}' passwd=12345"), (2, f"my_api_key:AKIA{'7' * 16}")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.secret_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = ["assign:2:35,hex:11:35", "assign:3:31,access:11:31"]
+    assert [row.spans for row in result] == expected
+    assert [row.base_sha256 for row in result] == [hashlib.sha256(each.encode()).hexdigest() for each in expected]
 
 
 def test_learned_formats_find_unseen_credentials_and_spare_ordinary_text(spark):
