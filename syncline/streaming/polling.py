@@ -52,7 +52,7 @@ class SourceCursors:
         path = f"{self.path}/save-{self._latest() + 1}"
         if not folders.exists(self._spark, path):
             self._own_saves.append(folders.ScratchFolder(self._spark, path))
-        write_table(merged, path)
+        write_table(merged.sortWithinPartitions("poller"), path)
         # The batch that is under way may run again, from the save before this one.
         while len(self._own_saves) > 2:
             self._own_saves.popleft().remove()
@@ -99,7 +99,9 @@ def start_polling(
         if not folders.is_committed(spark, path):
             write_table(batch, path)
         polls, is_good = read_folders(spark, [path], POLL_SCHEMA), F.isnull("reason")
-        messages = _messages(with_outcome(polls.where(is_good)), catalog, modules, topic, partitions)
+        # One task has to poll a source, but any number can parse its answers.
+        answers = polls.where(is_good).repartition("poller", "poll_no")
+        messages = _messages(with_outcome(answers), catalog, modules, topic, partitions)
         write_together(
             lambda: publisher.publish(messages, POLL_ORDER, batch_id),
             lambda: write_batch(polls.where(~is_good), f"{out_dir}/failed", batch_id),

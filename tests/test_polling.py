@@ -132,3 +132,14 @@ def test_capture_and_polling_take_the_catalog_that_each_source_describes(spark,
         ("b", "7x1", "Accounts"),
     ]
     assert read_output(out, "undescribed") == [{"poller": "c"}]
+
+
+def test_sources_are_polled_by_name_and_one_connection_feeds_many_tasks(spark, configure, dataset, tmp_path, out):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [f"source {number}" for number in range(20)] + ["busy"] * 40
+    polls = [poll(n, name, success({"deleted": ["12x1"]}), since_text="0") for n, name in enumerate(names)]
+    data, log = dataset(sync_polls=polls), tmp_path / "polls"
+    run_job(spark, "source_poll_stream", data, out, connect=playing_back(polls, log), connections=1, polls_per_round=40)
+    assert [json.loads(line)[0] for line in log.read_text().splitlines()] == sorted(names)
+    files = rows_of(spark.read.parquet(f"{out}/topics").where("poller = 'busy'").select("_metadata.file_name"))
+    assert files.total() == 40 and len(files) > 1
