@@ -123,6 +123,8 @@ def serve_requests(
     placed, creates, revises = _placed(requests), _creates(requests, catalog), valid_revises(requests, catalog)
     failures, revises = [placed.where(F.col("reason").isNotNull())], revises.withColumn("is_effect", F.lit(False))
     if rules := {name: rule for name, rule in rules.items() if name in demand.create_ops}:
+        # The rules make many passes over the writes, whose fields are costly to build.
+        creates, revises = stage(creates), stage(revises)
         judged = stage(judge_creates(creates, read_records, revises, rules))
         refused = judged.where(F.col("reason").isNotNull()).select("at", "reason")
         failures.append(placed.drop("reason").join(refused, "at"))
