@@ -18,7 +18,7 @@ from syncline.operators.lookups import BY_ID
 from syncline.operators.records import RECORD_NAME, as_records, number_mark
 from syncline.sources.keyed_tables import KeyedTable
 from syncline.sources.tables import SCHEMAS
-from syncline.workspace import cache, write_together
+from syncline.workspace import cache, stage, write_together
 
 INDEX_SCHEMA = "term bigint, record_no bigint, module_name string, record_id string, created_at timestamp_ntz"
 _POINTER = ("record_no", *RECORD_NAME, "created_at")
@@ -42,7 +42,8 @@ class IndexedRecords:
         if self.table.is_seeded() and self.index.is_seeded():
             return
         n_records, parsed = records.count(), with_objects(records, stored="record_json")
-        entries = parsed.select(F.explode(_terms("stored")).alias("term"), *_POINTER)
+        members = parsed.select(F.explode(texts_of("stored")).alias("field_name", "text"), *_POINTER)
+        entries = members.where(F.col("text") != "").select(_term("field_name", "text").alias("term"), *_POINTER)
         write_together(
             partial(self.table.seed, records, n_records), partial(self.index.seed, entries, _USUAL_FIELDS * n_records)
         )
@@ -60,7 +61,7 @@ class IndexedRecords:
         is_by_id = F.col("field_name") == BY_ID
         # A hash passes over nulls, so an undated probe has the same one as its term alone.
         asked = probes.where(~is_by_id).withColumn("term", _term("field_name", "text"))
-        asked = asked.select("term", F.xxhash64("term", "asked_at").alias("timed")).distinct()
+        asked = stage(asked.select("term", F.xxhash64("term", "asked_at").alias("timed")).distinct())
         ways = F.explode(F.array(F.xxhash64("term"), F.xxhash64("term", "created_at")))
         entries = self.index.read(batch_id, matching=asked).withColumn("timed", ways)
         indexed = skew_join(entries, asked.select("timed"), ["timed"], "left_semi").select(*RECORD_NAME)
