@@ -10,13 +10,13 @@ import sys
 import time
 import uuid
 from collections.abc import Callable, Collection, Iterator
-from contextlib import AbstractContextManager, ExitStack
+from contextlib import AbstractContextManager, ExitStack, suppress
 from dataclasses import dataclass
 from itertools import count, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,7 +32,7 @@ REPEATABLE = frozenset({"upsert", "update", "revise", "delete", "query", "lookup
 _ROWS_PER_BATCH = 1_000
 _COOL_DOWN_PAUSES = 30
 _PROBES = 3
-_NOTES_PER_FILE = 100
+_CALLS_PER_FILE = 100
 _CHARS_PER_FILE = 1 << 18
 
 # This code travels with the tasks, so executors need not have the package installed.
@@ -196,6 +196,9 @@ class _Journal:
     A call that must not be repeated is noted as in doubt before it is made. Answers are written with the
     next such note, or every hundred calls. A killed task thus leaves at most one call in doubt that was not
     so already, and at most a hundred repeatable ones to be made again, in their order.
+
+    Notes are only ever added, and a call's answer overrules its doubt. A note that a crash cut off counts as
+    not written: either its call was not made yet, or it is treated like any call whose answer was lost.
     """
 
     def __init__(self, uri: str, line: _Line):
@@ -204,9 +207,7 @@ class _Journal:
         self._files.create_dir(self._folder)
         for file in self._files.get_file_info(FileSelector(self._folder)):
             if file.extension == "json":
-                with self._files.open_input_stream(file.path) as stream:
-                    notes = map(json.loads, stream.read().splitlines())
-                self._known |= {note.pop("command_id"): Answer(**note) for note in notes}
+                self._known |= _read_notes(self._files, file.path)
         self._start_file()
 
     def call(self, call: Call) -> Answer:
@@ -219,22 +220,42 @@ class _Journal:
             self.flush()
         answer = self._line.call(call)
         self._note(call, answer)
-        if len(self._lines) >= _NOTES_PER_FILE or self._chars >= _CHARS_PER_FILE:
+        self._n_calls += 1
+        if self._n_calls >= _CALLS_PER_FILE or self._chars >= _CHARS_PER_FILE:
             self.flush()
             self._start_file()
         return answer
 
     def flush(self) -> None:
-        """Replace the current file as a whole."""
-        if self._lines:
+        """Append the new notes. Outside a mounted folder that may be impossible, so there the file is replaced."""
+        if self._n_written == len(self._lines):
+            return
+        path = f"{self._folder}/{self._name}.json"
+        if isinstance(self._files, LocalFileSystem):
+            # Only closing a file makes a network mount hand it to its server.
+            with self._files.open_append_stream(path, compression=None) as stream:
+                stream.write("".join(self._lines[self._n_written :]).encode())
+        else:
             draft = f"{self._folder}/.{self._name}.draft"
             with self._files.open_output_stream(draft) as stream:
-                stream.write("\n".join(self._lines.values()).encode())
-            self._files.move(draft, f"{self._folder}/{self._name}.json")
+                stream.write("".join(self._lines).encode())
+            self._files.move(draft, path)
+        self._n_written = len(self._lines)
 
     def _note(self, call: Call, answer: Answer) -> None:
-        self._lines[call.command_id] = json.dumps({"command_id": call.command_id, **answer._asdict()})
-        self._chars += len(self._lines[call.command_id])
+        self._lines.append(json.dumps({"command_id": call.command_id, **answer._asdict()}) + "\n")
+        self._chars += len(self._lines[-1])
 
     def _start_file(self) -> None:
-        self._name, self._lines, self._chars = uuid.uuid4().hex, {}, 0
+        self._name, self._lines = uuid.uuid4().hex, []
+        self._n_calls = self._n_written = self._chars = 0
+
+
+def _read_notes(files: FileSystem, path: str) -> dict[str, Answer]:
+    """The last whole note of each call in one file of a journal."""
+    notes = []
+    with files.open_input_stream(path) as stream:
+        for line in stream.read().splitlines():
+            with suppress(json.JSONDecodeError):
+                notes.append(json.loads(line))
+    return {note.pop("command_id"): Answer(**note) for note in notes}

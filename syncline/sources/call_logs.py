@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.functions.json_values import ANY_LENGTH
-from syncline.operators.clients import Conversation, Courier
+from syncline.operators.clients import INTERRUPTED, Answer, Conversation, Courier
+from syncline.operators.joins import last_per_key
 from syncline.sources import folders
 from syncline.sources.tables import read_committed, write_table
 
@@ -44,8 +45,10 @@ class CallLog:
         """Record the calls of a wave that did not finish. Do this before deciding what to send."""
         wave = self.next_wave()
         if tasks := folders.matching(self.spark, f"{self.path}/_journal/{wave}-*/task-*"):
-            reader = self.spark.read.schema(_ANSWER_SCHEMA).options(mode="FAILFAST", **ANY_LENGTH)
-            self._write(wave, reader.json(tasks))
+            # The crash may have cut off a task's last note.
+            notes = self.spark.read.schema(_ANSWER_SCHEMA).options(mode="DROPMALFORMED", **ANY_LENGTH).json(tasks)
+            marked = notes.withColumn("is_answer", ~F.col("failure").eqNullSafe(INTERRUPTED))
+            self._write(wave, last_per_key(marked, ["command_id"], ["is_answer"], Answer._fields).drop("is_answer"))
 
     def decide(self, command_ids: DataFrame, was_applied: bool) -> None:
         """End the doubt about some commands: they count as done, or may be sent again. Others are left alone."""

@@ -65,7 +65,7 @@ def start_remote_requests(
         requests = stage(_with_calls(validate_requests(route_requests(fresh, routing), catalog), order))
         log = CallLog(spark, f"{out_dir}/calls/batch={batch_id}")
         log.recover()
-        unsent = _in_lanes(requests.where(F.isnull("reason"))).join(log.rows(), "command_id", "left_anti")
+        unsent = _in_lanes(requests.where(F.isnull("reason")), order).join(log.rows(), "command_id", "left_anti")
         log.send(unsent, courier, send_each, ["lane"], order)
 
         answers = log.rows().drop("lane", "wave")
@@ -151,10 +151,12 @@ def _with_calls(requests: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _in_lanes(calls: DataFrame) -> DataFrame:
+def _in_lanes(calls: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each call's ``lane`` and what its connection needs. Any other column would pass through Python for nothing."""
     written = calls.where(~is_kind(GET)).select("named_id", F.col("named_id").alias("written_id")).distinct()
     lane = F.xxhash64(F.coalesce("written_id", "command_id"))
-    return skew_join(calls, written, ["named_id"]).withColumn("lane", lane).drop("request_key")
+    needed = dict.fromkeys(["command_id", "op_name", "parameters", "user_id", "session_id", *order])
+    return skew_join(calls, written, ["named_id"]).select(*needed, lane.alias("lane"))
 
 
 def _replies(served: DataFrame, routing: Routing) -> DataFrame:

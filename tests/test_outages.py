@@ -2,13 +2,16 @@
 
 import json
 from collections import Counter
-from contextlib import nullcontext
+from contextlib import contextmanager, nullcontext
 
 import pytest
+from pyarrow.fs import SubTreeFileSystem
 from pyspark.errors import StreamingQueryException
 
+from syncline.operators import clients
 from syncline.operators.clients import Courier, read_response
 from syncline.operators.conversations import send_each
+from syncline.sources.call_logs import CallLog
 from tests.rows import change, command
 from tests.sequential.messaging import response_classify
 from tests.services import CUT_OFF, GATEWAY_PAGE, success
@@ -24,6 +27,13 @@ def deliver(spark, out):
     return run
 
 
+def send_creates(spark, size, journal, **client):
+    """Run one task that sends so many creates, and return their answers in order."""
+    columns = "string(id) AS command_id", "'create' AS op_name", "map('element', '{}') AS parameters", "'' AS user_id"
+    creates, schema = spark.range(size).selectExpr("id", *columns), "response_body string, failure string"
+    return Courier(**client, connections=1).run(creates, ["id"], ["id"], send_each, schema, journal.as_uri()).collect()
+
+
 def test_tasks_judge_a_response_as_the_jobs_do(odd, sample):
     for tables in odd.tables, sample.tables:
         outcomes = [read_response(call["response_body"])[0] for call in tables["service_calls"]]
@@ -107,6 +117,47 @@ def test_a_task_that_runs_again_takes_its_answers_from_its_journal(spark, servic
     assert rows_of(answers.select("*")) == rows_of(answers.select("*")) and len(service.ids()) == 300
 
 
+def test_a_create_adds_to_the_journal_without_rewriting_it(spark, tmp_path):
+    @contextmanager
+    def connect():
+        """Each call is answered with the notes by which the file that was opened at the first one has grown."""
+        with next(tmp_path.rglob("*.json")).open() as file:
+            yield lambda _: json.dumps({"success": True, "result": [json.loads(line)["command_id"] for line in file]})
+
+    added = [json.loads(row.response_body)["result"] for row in send_creates(spark, 50, tmp_path, connect=connect)]
+    assert added == [["0"], *([str(number - 1), str(number)] for number in range(1, 50))]
+
+
+def test_a_store_that_cannot_append_keeps_a_whole_journal(spark, service, tmp_path, monkeypatch):
+    monkeypatch.setattr(clients, "LocalFileSystem", SubTreeFileSystem)
+    first, second = (send_creates(spark, 250, tmp_path / "journal", **service.client()) for _ in range(2))
+    assert first == second and service.ids() == list(map(str, range(250)))
+
+
+def test_a_task_that_finds_an_answer_cut_off_leaves_its_create_in_doubt(spark, service, tmp_path):
+    send_creates(spark, 3, tmp_path / "journal", **service.client())
+    # The damage of a crash, made up for the test.
+    (file,) = tmp_path.rglob("*.json")
+    file.write_text(file.read_text()[:-20])
+    answers = send_creates(spark, 4, tmp_path / "journal", **service.client())
+    assert [row.failure for row in answers] == [None, None, "interrupted", None] and service.ids() == list("0123")
+
+
+def test_recovery_takes_an_answer_only_if_it_was_noted_whole(spark, tmp_path):
+    doubt = {"attempts": 1, "response_body": None, "failure": "interrupted", "is_in_doubt": True}
+    answer = {"attempts": 1, "response_body": success({}), "failure": None, "is_in_doubt": False}
+    task, length = tmp_path / "_journal/1-a/task-0", len(json.dumps({"command_id": "000"} | answer))
+    task.mkdir(parents=True)
+    # Journals that break off at every place of an answer, made up for the test.
+    for cut in range(length + 1):
+        before, after = (json.dumps({"command_id": f"{cut:03}"} | note) for note in (doubt, answer))
+        (task / f"{cut}.json").write_text(f"{before}\n{after[:cut]}")
+    log = CallLog(spark, str(tmp_path))
+    log.recover()
+    recovered = log.rows().orderBy("command_id").select(*answer).collect()
+    assert [row.asDict() for row in recovered] == [*[doubt] * length, answer]
+
+
 def test_a_module_is_not_put_on_one_connection_unasked(dataset, service, deliver):
     with pytest.raises(ValueError, match="would have to share one connection"):
         deliver(dataset(write_commands=[command(1, "upsert", search_on="phone", phone="1")]), service.client())
