@@ -9,12 +9,15 @@ import json
 import sys
 import time
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Collection, Iterator
 from contextlib import AbstractContextManager, ExitStack, suppress
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import count, islice
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark import TaskContext, cloudpickle
@@ -109,7 +112,7 @@ class Courier:
                 if self.is_journaled:
                     line = _Journal(f"{journal}/task-{TaskContext.get().partitionId()}", line)
                     exits.callback(line.flush)
-                results = conversation(line.call, (row for batch in batches for row in batch.to_pylist()))
+                results = conversation(line.call, _rows_of(batches))
                 while some := list(islice(results, _ROWS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
@@ -143,6 +146,13 @@ def read_response(body: str | None) -> tuple[str, dict]:
     return "unreadable", {}
 
 
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows swell as Python objects, so only a few are converted at a time, however long Spark's batches are."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_BATCH):
+            yield from batch.slice(start, _ROWS_PER_BATCH).to_pylist()
+
+
 class _Line:
     """One connection, opened when it is first needed, with its retries and its circuit breaker."""
 
@@ -203,16 +213,13 @@ class _Journal:
 
     def __init__(self, uri: str, line: _Line):
         self._files, self._folder = FileSystem.from_uri(uri)
-        self._line, self._known = line, {}
         self._files.create_dir(self._folder)
-        for file in self._files.get_file_info(FileSelector(self._folder)):
-            if file.extension == "json":
-                self._known |= _read_notes(self._files, file.path)
+        self._line, self._earlier = line, _EarlierAnswers(self._files, self._folder)
         self._start_file()
 
     def call(self, call: Call) -> Answer:
-        if call.command_id in self._known:
-            return self._known[call.command_id]
+        if answer := self._earlier.find(call.command_id):
+            return answer
         if not self._line.admits(call):
             return self._line.call(call)
         if not self._line.can_repeat(call):
@@ -251,6 +258,28 @@ class _Journal:
         self._n_calls = self._n_written = self._chars = 0
 
 
+class _EarlierAnswers:
+    """What earlier attempts at a task have noted. The answers stay in their files, and a call takes 16 bytes here.
+
+    Calls may be asked for in any order. In the one that they were made in, each file is loaded once.
+    """
+
+    def __init__(self, files: FileSystem, folder: str):
+        paths = [file.path for file in files.get_file_info(FileSelector(folder)) if file.extension == "json"]
+        self._load = lru_cache(maxsize=2)(lambda file_no: _read_notes(files, paths[file_no]))
+        entries = ((hash(command_id), file_no) for file_no in range(len(paths)) for command_id in self._load(file_no))
+        hashes, file_nos = np.fromiter(entries, (np.int64, 2)).T
+        by_hash = hashes.argsort()
+        self._hashes, self._file_nos = hashes[by_hash], file_nos[by_hash]
+
+    def find(self, command_id: str) -> Answer | None:
+        first, end = bisect_left(self._hashes, hash(command_id)), bisect_right(self._hashes, hash(command_id))
+        for file_no in self._file_nos[first:end].tolist():
+            if answer := self._load(file_no).get(command_id):
+                return answer
+        return None
+
+
 def _read_notes(files: FileSystem, path: str) -> dict[str, Answer]:
     """The last whole note of each call in one file of a journal."""
     notes = []

@@ -1,8 +1,13 @@
 """Deleting replicas that only the service knows."""
 
+import tracemalloc
+from contextlib import nullcontext
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from syncline.operators.clients import Courier
+from syncline.operators.conversations import send_lookups
 from tests.rows import change, record
 from tests.services import GATEWAY_PAGE, success
 from tests.support import run_job, write_rows
@@ -21,6 +26,43 @@ def run_deletes(spark, out, service):
     return run
 
 
+def traced_lookups(spark, size, body, journal):
+    """Look up so many keys in one task. Returns how many were ``found``, and the ``peak`` of its Python objects."""
+
+    def converse(call, keys):
+        n_found = sum("target_id" in row for row in send_lookups(call, keys))
+        yield {"found": n_found, "peak": tracemalloc.get_traced_memory()[1]}
+
+    def traced(run):
+        def run_traced(batches):
+            tracemalloc.start()
+            try:
+                yield from run(batches)
+            finally:
+                tracemalloc.stop()
+
+        return run_traced
+
+    texts = (f"string(id) AS {name}" for name in ("module_name", "source_id", "search_on", "sent_user"))
+    keys = spark.range(size).selectExpr("id", "1 AS wanted", *texts)
+    courier, plain = Courier(lambda: nullcontext(lambda _: body), connections=1), type(keys).mapInArrow
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(keys), "mapInArrow", lambda rows, run, schema: plain(rows, traced(run), schema))
+        (result,) = courier.run(keys, ["id"], ["id"], converse, "found int, peak bigint", journal.as_uri()).collect()
+    return result
+
+
+def test_a_task_holds_few_of_its_keys_at_a_time(spark, tmp_path):
+    result = traced_lookups(spark, 12_000, found("12x1"), tmp_path)
+    assert result.found == 12_000 and result.peak < 2 << 20
+
+
+def test_a_task_that_runs_again_holds_few_of_its_earlier_answers(spark, tmp_path):
+    traced_lookups(spark, 2_000, success([{"id": "12x1", "description": "x" * 10_000}]), tmp_path)
+    again = traced_lookups(spark, 2_000, found(), tmp_path)
+    assert again.found == 2_000 and again.peak < 4 << 20
+
+
 def test_a_failed_lookup_is_not_taken_for_no_match(dataset, service, run_deletes):
     # An attempt at injection, made up for the test.
     odd_id = "x' or id != '"
